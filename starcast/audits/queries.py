@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.audits import distributions, tables
+from starcast.audits.correlation import correlations
 from starcast.features.columns import QUANTITIES
 from starcast.features.pairs import FeatureStore
+from starcast.geo.clusters import NO_CLUSTERS
 from starcast.operators.joins import stack
-from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_site, read_table
 
 
@@ -16,7 +17,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _quantities(spark: SparkSession, data_dir: str) -> FeatureStore:
     """The features without the clustering, which no audit looks at."""
-    return FeatureStore.build(read_site(spark, data_dir), clusters=None)
+    return FeatureStore.build(read_site(spark, data_dir), NO_CLUSTERS)
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def profile_rating_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category with its reach and mean rating, to choose which ones deserve a flag."""
-    return tables.category_reach(read_table(spark, data_dir, "businesses"), read_table(spark, data_dir, "ratings_train"))
+    businesses, ratings = (read_table(spark, data_dir, name) for name in ("businesses", "ratings_train"))
+    return tables.category_reach(businesses, ratings)
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,8 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the features with each other and with the stars, to find redundant and informative ones."""
-    variables = ["stars", *QUANTITIES]
     rows = _quantities(spark, data_dir).attach(read_table(spark, data_dir, "ratings_train"))
-    return distributions.correlations(materialize(rows.select(*variables), "features"), variables)
+    return correlations(rows, ["stars", *QUANTITIES])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH levels AS (
            max(rounded) FILTER (dataset = 'train') OVER whole AS high
     FROM (SELECT *, round(value, 9) AS rounded FROM $feature_values)
     WINDOW whole AS (PARTITION BY feature_name), up_to AS (PARTITION BY feature_name ORDER BY rounded))
-SELECT feature_name, avg(value) FILTER (dataset = 'train') AS train_mean, avg(value) FILTER (dataset = 'test') AS test_mean,
+SELECT feature_name, avg(value) FILTER (dataset = 'train') AS train_mean,
+       avg(value) FILTER (dataset = 'test') AS test_mean,
        count(*) FILTER (rounded < low) AS below_range, count(*) FILTER (rounded > high) AS above_range,
        max(abs(gap)) AS ks_distance
 FROM levels GROUP BY feature_name

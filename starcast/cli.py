@@ -4,60 +4,113 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from starcast.catalog import table_jobs
-from starcast.models.boosting import FULL, QUICK
-from starcast.models.regularized import Penalties
+from starcast.models.rating_model import CLUSTERS_FILE, newest_version
+from starcast.models.settings import FULL, QUICK
 from starcast.models.tuning import FULL_SEARCH, PATIENCE, QUICK_PATIENCE, QUICK_SEARCH
-from starcast.plans.prediction import predict_from_files, with_settings, with_tuning
+from starcast.plans import prediction
 from starcast.session import build_session
-from starcast.sources.files import replace_table
+from starcast.sources.files import replace_table, require_replaceable
 from starcast.sources.json_records import load_record_files
 from starcast.sources.rating_csv import load_rating_files
+from starcast.sources.scratch import discard_scratch
+from starcast.sources.text_lines import RejectedLineError
 
 # What ``run --full`` passes to the jobs that take these arguments.
 PRODUCTION_ARGUMENTS = {"settings": FULL, "space": FULL_SEARCH, "patience": PATIENCE, "quick": False}
 
+# The job arguments that each option of ``run`` can fill.
+JOB_OPTIONS = {
+    "keep": {"output"},
+    "model": {"model_path", "clusters_path"},
+    "every": {"every"},
+    "full": set(PRODUCTION_ARGUMENTS),
+}
+
+# The tree settings that ``predict`` can override, with their types.
+TREE_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong arguments end with a usage message before Spark starts."""
-    arguments = _parser().parse_args(argv)
+    """Run one command and print its report as JSON. Wrong arguments end with a usage message before Spark starts."""
+    arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
-    arguments.command(build_session(), arguments)
+    spark = build_session()
+    try:
+        print(json.dumps(arguments.command(spark, arguments), indent=2))
+    except (RejectedLineError, FileNotFoundError, FileExistsError) as problem:
+        sys.exit(f"starcast: {problem}")
+    finally:
+        discard_scratch(spark)
 
 
-def _parser() -> argparse.ArgumentParser:
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The checked arguments. Their ``command`` takes a session and these arguments, and returns a report."""
     parser = argparse.ArgumentParser(prog="starcast", description="Star-rating prediction on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    predict = commands.add_parser("predict", help="train on a folder of raw files and predict a test file")
-    predict.add_argument("data_folder", help="folder with the training ratings and the six JSON-lines files")
-    predict.add_argument("test_file", help="CSV file of the pairs to predict")
-    predict.add_argument("output", help="folder for the predictions; earlier ones are replaced")
+    _add_prediction_commands(commands.add_parser)
+    _add_load_commands(commands.add_parser)
+    _add_run_command(commands.add_parser)
+
+    arguments = parser.parse_args(argv)
+    if arguments.command is _run:
+        parameters = inspect.signature(table_jobs()[arguments.job]).parameters
+        for option, names in JOB_OPTIONS.items():
+            if getattr(arguments, option) and names.isdisjoint(parameters):
+                parser.error(f"--{option} does not apply to {arguments.job}")
+        if arguments.every and not arguments.keep:
+            parser.error("--every needs --keep, the folder in which the stream keeps its table")
+    return arguments
+
+
+def _add_prediction_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    predict = add_command("predict", help="train on a folder of raw files and predict a test file")
+    score = add_command("score", help="predict a test file with a stored model")
+    score.add_argument("model", help="folder of the stored model")
+    for command in (predict, score):
+        command.add_argument("data_folder", help="folder of raw files")
+        command.add_argument("test_file", help="CSV file of the pairs to predict")
+        command.add_argument("output", help="folder for the predictions; earlier ones are replaced")
+        command.add_argument("--unrated", action="store_true", help="the test file has no stars; report no error")
+    predict.add_argument("--save-model", metavar="FOLDER", help="keep the model for later scoring")
     predict.add_argument("--quick", action="store_true", help="use light settings that train in seconds")
-    predict.add_argument("--unrated", action="store_true", help="the test file has no stars; report no error")
-    training = predict.add_mutually_exclusive_group()
-    training.add_argument("--tune", action="store_true", help="search the settings and stop early")
-    training.add_argument("--penalized", action="store_true", help="use leaf penalties and a least split gain")
+    predict.add_argument("--tune", action="store_true", help="search the settings and stop early")
+    predict.add_argument("--penalized", action="store_true", help="use leaf penalties and a least split gain")
+    for name, kind in TREE_OPTIONS.items():
+        predict.add_argument(f"--{name.replace('_', '-')}", type=kind, metavar="N", help="fix this tree setting")
     predict.set_defaults(command=_predict)
+    score.set_defaults(command=_score)
 
-    for name, load, what in (("ratings", load_rating_files, "rating CSV"), ("records", load_record_files, "JSON-lines")):
-        loader = commands.add_parser(f"load-{name}", help=f"load delivered {what} files and quarantine unusable lines")
+    evaluate = add_command("evaluate", help="measure the error of published predictions")
+    evaluate.add_argument("predictions", help="published predictions")
+    evaluate.add_argument("test_file", help="CSV file of true ratings")
+    evaluate.set_defaults(command=_evaluate)
+
+
+def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    for name, load, what in (("ratings", load_rating_files, "CSV"), ("records", load_record_files, "JSON-lines")):
+        loader = add_command(f"load-{name}", help=f"load delivered {what} files and quarantine unusable lines")
         loader.add_argument("folder", help="folder of delivered files")
         loader.add_argument("output", help="folder for the typed tables; earlier ones are replaced")
         loader.add_argument("--strict", action="store_true", help="fail on any unusable line")
         loader.set_defaults(command=partial(_load, load))
 
+
+def _add_run_command(add_command: Callable[..., argparse.ArgumentParser]) -> None:
     jobs = table_jobs()
-    run = commands.add_parser(
+    summaries = (f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    run = add_command(
         "run",
         help="run a job on a folder of Parquet source tables",
-        epilog="jobs:\n" + "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()),
+        epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     run.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
@@ -65,32 +118,51 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("result", help="folder for the result as Parquet; an earlier one is replaced")
     run.add_argument("--keep", metavar="FOLDER", help="where a job that stores a table, model or state keeps it")
     run.add_argument("--model", metavar="FOLDER", help="the stored model for a job that scores or places")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, as in '5 minutes'")
     run.add_argument("--full", action="store_true", help="train with the production settings, not the light ones")
     run.set_defaults(command=_run)
-    return parser
 
 
-def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.tune:
-        train = with_tuning(QUICK_SEARCH, QUICK_PATIENCE) if arguments.quick else with_tuning()
-    else:
-        train = with_settings(QUICK if arguments.quick else FULL, Penalties() if arguments.penalized else None)
+def _predict(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     paths = arguments.data_folder, arguments.test_file, arguments.output
-    print(json.dumps(predict_from_files(spark, *paths, train, labelled=not arguments.unrated).report, indent=2))
+    options = {"labelled": not arguments.unrated, "model_path": arguments.save_model}
+    return prediction.predict_from_files(spark, *paths, _trainer(arguments), **options).report
+
+
+def _trainer(arguments: argparse.Namespace) -> prediction.Trainer:
+    fixed = {name: value for name in TREE_OPTIONS if (value := getattr(arguments, name)) is not None}
+    if not arguments.tune:
+        settings = replace(QUICK if arguments.quick else FULL, **fixed)
+        return prediction.with_settings(settings.penalized() if arguments.penalized else settings)
+    space, patience = (QUICK_SEARCH, QUICK_PATIENCE) if arguments.quick else (FULL_SEARCH, PATIENCE)
+    space = replace(space, **{name: (value, value) for name, value in fixed.items()})
+    return prediction.with_tuning(space.penalized() if arguments.penalized else space, patience)
+
+
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    paths = arguments.model, arguments.data_folder, arguments.test_file, arguments.output
+    return prediction.score_files(spark, *paths, labelled=not arguments.unrated).report
+
+
+def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    return prediction.evaluate_files(spark, arguments.predictions, arguments.test_file)
 
 
-def _load(load: Callable, spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _load(load: Callable, spark: SparkSession, arguments: argparse.Namespace) -> dict:
     outcomes = load(spark, arguments.folder, arguments.output, arguments.strict)
-    print(json.dumps(dict(sorted(outcomes.groupBy("status").count().collect())), indent=2))
+    return dict(sorted(outcomes.groupBy("status").count().collect()))
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    require_replaceable(spark, arguments.result)
     job = table_jobs()[arguments.job]
     offered = {
         "output": arguments.keep,
+        "every": arguments.every,
         "model_path": arguments.model,
-        "clusters_path": arguments.model and f"{arguments.model}/clusters.json",
+        "clusters_path": arguments.model and f"{newest_version(spark, arguments.model)}/{CLUSTERS_FILE}",
         **(PRODUCTION_ARGUMENTS if arguments.full else {}),
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    replace_table(job(spark, arguments.data_dir, **taken), arguments.result)
+    result = replace_table(job(spark, arguments.data_dir, **taken), arguments.result)
+    return {"row_count": result.count(), "columns": result.columns}

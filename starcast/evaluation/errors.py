@@ -23,6 +23,22 @@ def overall_rmse(scored: DataFrame) -> float | None:
     return scored.agg(rmse(F.col("prediction"), F.col("stars"))).first()[0]
 
 
+def error_report(scored: DataFrame) -> dict:
+    """The rows, those without a prediction, and the RMSE and error ranges of the others, from one pass."""
+    row_count, unpredicted, error, *counts = (
+        _with_absolute_error(scored)
+        .agg(
+            F.count("*"),
+            F.count_if(F.isnull("prediction")),
+            rmse(F.col("prediction"), F.col("stars")),
+            *_range_counts(),
+        )
+        .first()
+    )
+    by_error = dict(zip(ERROR_RANGES, counts))
+    return {"row_count": row_count, "unpredicted_rows": unpredicted, "rmse": error, "rows_by_error": by_error}
+
+
 def error_totals(scored: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
     """Per key, the sums behind :func:`error_summary`. They can be added up across groups and batches."""
     return scored.groupBy(*keys).agg(
@@ -84,11 +100,7 @@ def compare_predictors(rows: DataFrame, predictors: Mapping[str, Column]) -> Dat
 
 def error_range_counts(scored: DataFrame) -> DataFrame:
     """The rows in each of the five error ranges, counted once and as in :func:`compare_predictors`."""
-    sized = scored.withColumn("error", comparable(nan_as_null(F.expr("abs(prediction - stars)"))))
-    ranges = [f"error >= {low}" + (f" AND error < {high}" if high else "") for low, high in ERROR_RANGES.values()]
-    pairs = sized.groupBy(*PAIR).agg(
-        F.count("*").alias("n"), *(F.expr(f"count_if({test}) AS in_{place}") for place, test in enumerate(ranges))
-    )
+    pairs = _with_absolute_error(scored).groupBy(*PAIR).agg(F.count("*").alias("n"), *_range_counts())
     reports = (
         F.struct(
             F.lit(name).alias("error_range"),
@@ -142,6 +154,16 @@ def error_percentiles(scored: DataFrame, businesses: DataFrame, percentiles: Seq
     """Percentiles of the absolute error in each state, from mergeable summaries with a rank error of 0.01%."""
     shares = [percentile / 100 for percentile in percentiles]
     errors = F.percentile_approx(F.expr("abs(prediction - stars)"), shares, PERCENTILE_ACCURACY)
-    states = with_state(scored, businesses).groupBy("state").agg(F.count("*").alias("row_count"), errors.alias("errors"))
+    by_state = with_state(scored, businesses).groupBy("state")
+    states = by_state.agg(F.count("*").alias("row_count"), errors.alias("errors"))
     listed = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "errors")).alias("percentile_no", "abs_error")
     return states.select("state", "row_count", listed).select("state", "percentile_no", "row_count", "abs_error")
+
+
+def _with_absolute_error(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("error", comparable(nan_as_null(F.expr("abs(prediction - stars)"))))
+
+
+def _range_counts() -> list[Column]:
+    tests = (f"error >= {low}" + (f" AND error < {high}" if high else "") for low, high in ERROR_RANGES.values())
+    return [F.expr(f"count_if({test}) AS in_{place}") for place, test in enumerate(tests)]

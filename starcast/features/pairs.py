@@ -2,18 +2,20 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.features.columns import INTERACTIONS, LOCATION_FEATURES, MODEL_FEATURES
+from starcast.features.columns import BUSINESS_FEATURES, INTERACTIONS, MODEL_FEATURES
 from starcast.features.profiles import DEFAULT_AS_OF, business_features, user_features
 from starcast.functions.numeric import sql_double
 from starcast.geo.clusters import GeoClusters
-from starcast.geo.enrichment import LocationFeatures
+from starcast.geo.enrichment import last_places, unlocated_defaults
+from starcast.geo.locations import valid_locations
 from starcast.operators.joins import lookup
+from starcast.session import side_by_side
 from starcast.sources.files import read_json, replace_tables, write_json
-from starcast.sources.scratch import materialize_all
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import Site
 
 INTERACTION_FORMULAS = {
@@ -24,33 +26,57 @@ INTERACTION_FORMULAS = {
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """Stored features with one row per user and per business, so that any pair is described by two joins."""
+    """Stored features with one row per user and per business, so that any pair is described by two joins.
+
+    A feature that is null or has no row takes its value from ``defaults``, or else is 0.
+    """
 
     users: DataFrame
     businesses: DataFrame
     defaults: dict[str, float]
+    clusters: GeoClusters
+    as_of: datetime.date
 
     @classmethod
-    def build(cls, site: Site, clusters: GeoClusters | None, as_of: datetime.date = DEFAULT_AS_OF) -> "FeatureStore":
-        """Compute the features and keep them in the shared scratch folder."""
-        locations = LocationFeatures.build(site.businesses, clusters)
-        located = locations.located.select("business_id", *LOCATION_FEATURES)
-        users, businesses = materialize_all(
-            users=user_features(site.users, site.tips, as_of),
-            businesses=business_features(site).join(located, "business_id", "left"),
+    def build(
+        cls, site: Site, clusters: GeoClusters | None = None, as_of: datetime.date = DEFAULT_AS_OF
+    ) -> "FeatureStore":
+        """Compute the features into the shared scratch folder. Unless ``clusters`` are given, they are fitted."""
+        businesses, clusters, users, defaults = side_by_side(
+            site.businesses.sparkSession,
+            [
+                lambda: materialize(_with_places(site), "business-features"),
+                lambda: clusters or GeoClusters.fit(valid_locations(site.businesses)),
+                lambda: materialize(user_features(site.users, site.tips, as_of), "user-features"),
+                lambda: unlocated_defaults(site.businesses),
+            ],
+        )
+        businesses = clusters.assign(businesses).selectExpr(
+            "business_id",
+            *BUSINESS_FEATURES,
+            "if(latitude IS NULL, NULL, geo_cluster) AS geo_cluster",
+            "postal_density",
+            "state_avg_stars",
         )
-        return cls(users, businesses, {name: locations.defaults[name] for name in LOCATION_FEATURES})
+        return cls(users, businesses, defaults, clusters, as_of)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the features under ``path`` for other applications, in place of earlier ones."""
         replace_tables(path, users=self.users, businesses=self.businesses)
-        write_json(spark, f"{path}/defaults.json", self.defaults)
+        self.clusters.save(spark, f"{path}/clusters.json")
+        write_json(spark, f"{path}/features.json", {"defaults": self.defaults, "as_of": self.as_of.isoformat()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureStore":
         """Open the features that :meth:`save` stored under ``path``."""
         users, businesses = (spark.read.parquet(f"{path}/{table}") for table in ("users", "businesses"))
-        return cls(users, businesses, read_json(spark, f"{path}/defaults.json"))
+        clusters, stored = GeoClusters.load(spark, f"{path}/clusters.json"), read_json(spark, f"{path}/features.json")
+        return cls(users, businesses, stored["defaults"], clusters, datetime.date.fromisoformat(stored["as_of"]))
+
+    def narrowed_to(self, pairs: DataFrame) -> "FeatureStore":
+        """The store with only the businesses of ``pairs``. If they are few, Spark need not shuffle by business."""
+        named = self.businesses.join(pairs.select("business_id").distinct(), "business_id", "left_semi")
+        return replace(self, businesses=materialize(named, "business-features"))
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the 42 features, in the model's order, to rows that have a ``user_id`` and a ``business_id``.
@@ -65,3 +91,8 @@ class FeatureStore:
     def or_default(self, features: Sequence[str]) -> list[str]:
         """SQL for stored features after an outer join: doubles, with the default where nothing matched."""
         return [f"coalesce({name}, {sql_double(self.defaults.get(name, 0))}) AS {name}" for name in features]
+
+
+def _with_places(site: Site) -> DataFrame:
+    places = last_places(site.businesses).drop("state", "postal_code")
+    return business_features(site).join(places, "business_id", "left")

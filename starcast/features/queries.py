@@ -9,8 +9,6 @@ from starcast.features.history import prior_review_features
 from starcast.features.pairs import FeatureStore
 from starcast.features.profiles import DEFAULT_AS_OF
 from starcast.features.tastes import category_affinities, with_friend_ratings
-from starcast.geo.clusters import GeoClusters
-from starcast.geo.locations import valid_locations
 from starcast.sources.files import replace_table
 from starcast.sources.scratch import scratch_path
 from starcast.sources.tables import read_site, read_table
@@ -32,9 +30,7 @@ def business_feature_table(spark: SparkSession, data_dir: str, output: str | Non
 
 def training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training rating with its 42 features."""
-    site = read_site(spark, data_dir)
-    store = FeatureStore.build(site, GeoClusters.fit(valid_locations(site.businesses)))
-    return store.attach(read_table(spark, data_dir, "ratings_train"))
+    return FeatureStore.build(read_site(spark, data_dir)).attach(read_table(spark, data_dir, "ratings_train"))
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +80,8 @@ def point_in_time_review_features(spark: SparkSession, data_dir: str) -> DataFra
 
 def friend_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair with how the user's friends rated the business."""
-    pairs = read_table(spark, data_dir, "ratings_test").drop("stars")
-    return with_friend_ratings(pairs, read_table(spark, data_dir, "users"), read_table(spark, data_dir, "ratings_train"))
+    test, users, train = (read_table(spark, data_dir, name) for name in ("ratings_test", "users", "ratings_train"))
+    return with_friend_ratings(test.drop("stars"), users, train)
 
 
 def user_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

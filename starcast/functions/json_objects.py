@@ -1,12 +1,19 @@
-"""Strict parsing of one JSON object per line into typed fields."""
+"""Strict parsing of one JSON object per line into typed fields.
 
-from collections.abc import Collection, Mapping
+Spark's JSON reader is too forgiving to validate a delivery: it ignores whatever follows the first value of a line,
+unpacks arrays, and turns a numeric id into a string. It is also too strict in refusing quoted numbers.
+"""
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.text import finite_number, local_timestamp, whole_number
 
+# The column with the fields before their conversion. It is null unless the line is exactly one JSON object.
+RAW_OBJECT = "_object"
+
 COUNT_MAP = "map<string,bigint>"
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
@@ -15,37 +22,44 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 FROM_TEXT = {"double": finite_number, "bigint": whole_number, "timestamp_ntz": local_timestamp}
 
 
-def json_object(line: Column, fields: Mapping[str, str], strings_only: Collection[str] = ()) -> Column:
-    """The top-level ``fields`` of ``line`` as a struct, or null unless the line is exactly one standard JSON object.
+def with_json_fields(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``RAW_OBJECT`` and the top-level ``fields`` of each ``line``, which map names to SQL types.
 
-    A field that is absent or cannot be read as its type is null. A string field takes the text of any scalar,
-    unless it is listed in ``strings_only``.
+    A field that is absent or cannot be read as its type is null. A string field takes the text of any scalar.
     """
-    parsed_as = ", ".join(
-        f"`{name}`: {'string' if data_type in FROM_TEXT else 'variant'}"
-        for name, data_type in fields.items()
-        if data_type != COUNT_MAP
+    parsed_as = ", ".join(f"`{name}`: {'variant' if kind == 'string' else 'string'}" for name, kind in fields.items())
+    # The line is set in an array between two markers that it cannot imitate. They come out in their places only
+    # if the line is a single value with nothing after it.
+    mark = F.xxhash64("line")
+    opening, closing = (F.lit('{"items":[{"_mark":'), mark, F.lit("},")), (F.lit(',{"_mark":'), mark, F.lit("}]}"))
+    schema = f"items array<struct<_mark: bigint, {parsed_as}>>, _error string"
+    frame = F.from_json(F.concat(*opening, "line", *closing), schema, STANDARD_JSON)
+
+    before, value, after = (F.get("_frame.items", place) for place in range(3))
+    is_intact = F.isnull("_frame._error") & (before["_mark"] == mark) & (after["_mark"] == mark)
+    # Filters are not pushed through a generator, so a later test of a field does not parse the line again.
+    return (
+        lines.withColumn("_frame", F.explode(F.array(frame)))
+        .select(*lines.columns, F.when(is_intact, value).alias(RAW_OBJECT))
+        .withColumns({name: _typed(name, data_type) for name, data_type in fields.items()})
     )
-    # Spark's parser stops after the first value and ignores the rest of the line. So the line is set in an array
-    # between two markers that it cannot imitate; they come out in their places only around a single value.
-    mark = F.xxhash64(line)
-    framed = F.concat(F.lit('{"items":[{"_mark":'), mark, F.lit("},"), line, F.lit(',{"_mark":'), mark, F.lit("}]}"))
-    frame = F.from_json(framed, f"items array<struct<_mark: bigint, {parsed_as}>>, _error string", STANDARD_JSON)
-
-    def convert(value: Column, name: str) -> Column:
-        if fields[name] == COUNT_MAP:
-            counts = F.from_json(line, f"`{name}` map<string,string>")[name]
-            return F.transform_values(counts, lambda _, count: whole_number(count))
-        if fields[name] in FROM_TEXT:
-            return FROM_TEXT[fields[name]](value[name])
-        json_type = F.schema_of_variant(value[name])
-        readable = json_type == "STRING" if name in strings_only else ~json_type.contains("<")
-        return F.when(readable, value[name].cast("string"))
-
-    def unframe(parsed: Column) -> Column:
-        before, value, after = (F.get(parsed["items"], place) for place in range(3))
-        intact = F.isnull(parsed["_error"]) & (before["_mark"] == mark) & (after["_mark"] == mark)
-        return F.when(intact & value.isNotNull(), F.struct(*(convert(value, name).alias(name) for name in fields)))
-
-    # Passing the parsed frame through a function keeps the optimizer from repeating the parse for each field.
-    return F.transform(F.array(frame), unframe)[0]
+
+
+def has_json_type(name: str, data_type: str) -> Column:
+    """After :func:`with_json_fields`: whether a field was readable, and for a string, really written as one."""
+    return _json_type(name).eqNullSafe("STRING") if data_type == "string" else F.col(name).isNotNull()
+
+
+def _typed(name: str, data_type: str) -> Column:
+    raw = F.col(f"{RAW_OBJECT}.{name}")
+    if data_type in FROM_TEXT:
+        return FROM_TEXT[data_type](raw)
+    if data_type == COUNT_MAP:
+        counts = F.when(raw.isNotNull(), F.from_json("line", f"`{name}` map<string,string>")[name])
+        return F.transform_values(counts, lambda _, count: whole_number(count))
+    is_nested = _json_type(name).contains("<")
+    return F.when(~is_nested, raw.cast("string"))
+
+
+def _json_type(name: str) -> Column:
+    return F.schema_of_variant(f"{RAW_OBJECT}.{name}")

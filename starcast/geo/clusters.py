@@ -26,6 +26,8 @@ MAX_ITERATIONS = 300
 SETTLED_SHIFT = 5e-3
 POINTS_PER_TASK = 100_000
 
+Z_SCORES = ("latitude_z", "longitude_z")
+
 Centre = tuple[float, float]
 
 
@@ -48,15 +50,16 @@ class GeoClusters:
         if scaling.row_count == 0:
             return [cls(scaling, []) for _ in counts]
         # A seed gives the same clusters only on the same layout of rows, so the layout follows from the data alone.
-        spots = (
-            locations.groupBy(*COORDINATES)
+        points = checkpoint(
+            with_z_scores(locations, scaling)
+            .groupBy(*Z_SCORES)
             .agg(F.count("*").alias("weight"))
-            .repartition(math.ceil(scaling.row_count / POINTS_PER_TASK), *COORDINATES)
-            .sortWithinPartitions(*COORDINATES)
+            .repartition(math.ceil(scaling.row_count / POINTS_PER_TASK), *Z_SCORES)
+            .sortWithinPartitions(*Z_SCORES)
         )
-        points = checkpoint(with_z_scores(spots, scaling).drop(*COORDINATES))
-        found = side_by_side(points.sparkSession, (partial(_find_centres, points, k, seed) for k in counts))
-        return [cls(scaling, centres) for centres in found]
+        distinct = points.count()
+        searches = (partial(_find_centres, points, min(k, distinct), seed) for k in counts)
+        return [cls(scaling, centres) for centres in side_by_side(points.sparkSession, searches)]
 
     def assign(self, locations: DataFrame) -> DataFrame:
         """Add each location's z-scores, nearest cluster, that cluster's centre and the squared distance to it.
@@ -65,7 +68,7 @@ class GeoClusters:
         """
         if self.centres:
             return _with_nearest(with_z_scores(locations, self.scaling), self.centres)
-        unknown = ("latitude_z", "longitude_z", "centre_latitude_z", "centre_longitude_z", "squared_distance")
+        unknown = (*Z_SCORES, "centre_latitude_z", "centre_longitude_z", "squared_distance")
         return locations.selectExpr("*", f"{NO_CLUSTER} AS geo_cluster", *(f"double(NULL) AS {n}" for n in unknown))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -79,6 +82,10 @@ class GeoClusters:
         return cls(Scaling(**stored["scaling"]), [tuple(centre) for centre in stored["centres"]])
 
 
+# Stands in where cluster numbers are not needed, and puts nobody in a cluster.
+NO_CLUSTERS = GeoClusters(Scaling({}, {}, 0), [])
+
+
 def cluster_count_sweep(locations: DataFrame, counts: Sequence[int], seed: int = CLUSTER_SEED) -> DataFrame:
     """For each cluster count ``k``, the centre, size and summed squared distance of every cluster."""
     clusterings = GeoClusters.fit_each(locations, counts, seed)
@@ -103,8 +110,8 @@ def _with_nearest(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 def _find_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
     if k == 1:
         return [(0.0, 0.0)]
-    vectors = points.select(array_to_vector(F.array("latitude_z", "longitude_z")).alias("features"), "weight")
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(vectors)
+    vectors = points.select(array_to_vector(F.array(*Z_SCORES)).alias("features"), "weight")
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight", solver="row").fit(vectors)
     return _fill_up(points, sorted(tuple(centre.tolist()) for centre in model.clusterCenters()), k)
 
 

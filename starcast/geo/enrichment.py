@@ -1,7 +1,5 @@
 """The location features of a business: its cluster, its postal density and its state's average stars."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from starcast.geo.clusters import NO_CLUSTER, GeoClusters
@@ -10,31 +8,29 @@ from starcast.operators.joins import lookup, stack
 from starcast.operators.ordering import latest
 
 
-@dataclass(frozen=True)
-class LocationFeatures:
-    """One row per located business, and the values that stand in for every other business."""
+def last_places(businesses: DataFrame) -> DataFrame:
+    """Per located business, its last valid location with the ``postal_density`` and ``state_avg_stars`` there."""
+    locations = valid_locations(businesses)
+    places = lookup(latest(locations, "business_id"), postal_densities(locations), "postal_code")
+    return lookup(places, state_averages(businesses), "state").drop("line_no", "row_count")
 
-    located: DataFrame
-    defaults: dict[str, str | int | float]
 
-    @classmethod
-    def build(cls, businesses: DataFrame, clusters: GeoClusters | None) -> "LocationFeatures":
-        """Describe each business by its last valid location. Without ``clusters`` nobody gets a cluster."""
-        locations = valid_locations(businesses)
-        densities, averages = postal_densities(locations), state_averages(businesses)
+def unlocated_defaults(businesses: DataFrame) -> dict[str, int | float]:
+    """The three features of a business without a valid location, be it known or not.
 
-        places = latest(locations, "business_id")
-        places = clusters.assign(places) if clusters else places.selectExpr("*", f"{NO_CLUSTER} AS geo_cluster")
-        located = lookup(lookup(places, densities, "postal_code"), averages, "state")
+    It has no cluster, and shares the figures of the blank postal code and the blank state. Those are 0 if no
+    business at all is located.
+    """
+    groups = stack([postal_densities(valid_locations(businesses)), state_averages(businesses).where("state = ''")])
+    blank = groups.selectExpr(
+        "coalesce(max(postal_density) FILTER (WHERE postal_code = ''), 0) AS postal_density",
+        "if(count(postal_density) > 0, coalesce(max(state_avg_stars), 0), 0) AS state_avg_stars",
+    )
+    return {"geo_cluster": NO_CLUSTER, **blank.first().asDict()}
 
-        # A business without a location has a blank state and postal code, and shares the figures of those groups.
-        blank_groups = stack([densities, averages.where("state = ''")]).selectExpr(
-            "coalesce(max(postal_density) FILTER (WHERE postal_code = ''), 0) AS postal_density",
-            "if(count(postal_density) > 0, coalesce(max(state_avg_stars), 0), 0) AS state_avg_stars",
-        )
-        defaults = {"state": "", "postal_code": "", "geo_cluster": NO_CLUSTER, **blank_groups.first().asDict()}
-        return cls(located.select("business_id", *defaults), defaults)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the state, postal code and three location features of each row's business."""
-        return lookup(rows, self.located, "business_id").select(*rows.columns, *self.defaults).fillna(self.defaults)
+def with_location_features(rows: DataFrame, businesses: DataFrame, clusters: GeoClusters) -> DataFrame:
+    """Add the state, postal code and three location features of each row's business."""
+    defaults = {"state": "", "postal_code": "", **unlocated_defaults(businesses)}
+    located = clusters.assign(last_places(businesses)).select("business_id", *defaults)
+    return lookup(rows, located, "business_id").select(*rows.columns, *defaults).fillna(defaults)

@@ -60,7 +60,8 @@ def _spots(places: DataFrame, radius_km: float) -> DataFrame:
 def _totals_in_reach(spots: DataFrame, most_comparisons: int) -> DataFrame:
     """Per spot, the totals of all spots within reach, its own included."""
     sums = [F.sum(name).alias(name) for name in TOTALS]
-    around = (f"struct(here.x + {x} AS x, here.y + {y} AS y, here.z + {z} AS z)" for x, y, z in product((-1, 0, 1), repeat=3))
+    offsets = product((-1, 0, 1), repeat=3)
+    around = (f"struct(here.x + {x} AS x, here.y + {y} AS y, here.z + {z} AS z)" for x, y, z in offsets)
     cells = spots.selectExpr(f"{_cell(0)} AS here").distinct()
     pairs = cells.selectExpr("here", f"explode(array({', '.join(around)})) AS there")
 

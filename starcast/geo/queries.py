@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.geo.clusters import GeoClusters, cluster_count_sweep
-from starcast.geo.enrichment import LocationFeatures
+from starcast.geo.enrichment import with_location_features
 from starcast.geo.locations import postal_densities, standardize, state_averages, valid_locations
 from starcast.geo.nearby import surroundings
 from starcast.geo.trends import monthly_state_trends
@@ -50,9 +50,9 @@ def geo_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair with its business's cluster, postal density and state average."""
+    pairs = read_table(spark, data_dir, "ratings_test").drop("stars")
     clusters = GeoClusters.fit(_locations(spark, data_dir))
-    features = LocationFeatures.build(read_table(spark, data_dir, "businesses"), clusters)
-    return features.attach(read_table(spark, data_dir, "ratings_test").drop("stars"))
+    return with_location_features(pairs, read_table(spark, data_dir, "businesses"), clusters)
 
 
 def new_location_clusters(spark: SparkSession, data_dir: str, clusters_path: str | None = None) -> DataFrame:

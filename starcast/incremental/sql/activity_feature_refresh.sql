@@ -12,7 +12,8 @@ activity AS (
     UNION ALL BY NAME SELECT 'tip' AS kind, business_id, likes, text FROM tips
     UNION ALL BY NAME SELECT 'photo' AS kind, business_id, label FROM photos
     UNION ALL BY NAME
-    SELECT 'checkin' AS kind, false AS is_added, line_no, business_id, list_sum(map_values("time")) AS visits FROM checkins)
+    SELECT 'checkin' AS kind, false AS is_added, line_no, business_id, list_sum(map_values("time")) AS visits
+    FROM checkins)
 SELECT business_id, coalesce(COLUMNS(* EXCLUDE (business_id)), 0) FROM (
     SELECT business_id, count(*) FILTER (is_added) AS added_count,
            avg(coalesce(useful, 0)) FILTER (kind = 'review') AS review_useful_avg,

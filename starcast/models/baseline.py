@@ -34,8 +34,11 @@ class Baseline:
         """The same predictor with its means stored, for using it many times."""
         return Baseline(self.global_mean, *materialize_all(users=self.users, businesses=self.businesses))
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the unclipped ``prediction``, and the training count and mean of each row's user and business."""
+    def predict(self, pairs: DataFrame, *carried: str) -> DataFrame:
+        """Add the unclipped ``prediction``, and the training count and mean of each row's user and business.
+
+        ``carried`` names further columns of the two tables to take along.
+        """
         joined = lookup(lookup(pairs, self.users, "user_id"), self.businesses, "business_id")
         user_mean, business_mean = (F.coalesce(f"{side}_mean", self.global_mean) for side in SIDES)
         return joined.select(
@@ -44,4 +47,5 @@ class Baseline:
             user_mean.alias("user_mean"),
             business_mean.alias("business_mean"),
             (user_mean + business_mean - self.global_mean).alias("prediction"),
+            *carried,
         )

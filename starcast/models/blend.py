@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.baseline import Baseline
-from starcast.models.boosting import FULL, BoostedTrees, TreeSettings
+from starcast.models.learners import fit_trees
 from starcast.models.rating_model import TrainingSet
+from starcast.models.settings import FULL, TreeSettings
 from starcast.ratings.folds import in_last_third
 from starcast.session import side_by_side
 
@@ -35,7 +36,7 @@ def blend(training: TrainingSet, ratings: DataFrame, test: DataFrame, settings:
 
     def learn_weight() -> float:
         is_held_out = in_last_third(ratings)
-        trees = BoostedTrees.fit(training.rows.where(~is_held_out), settings)
+        trees = fit_trees(training.rows.where(~is_held_out), settings)
         held_out = trees.predict(training.rows.where(is_held_out), "tree_prediction")
         baseline = Baseline.fit(ratings.where(~is_held_out))
         return best_tree_weight(baseline.predict(held_out.select(*ratings.columns, "tree_prediction")))

@@ -1,43 +1,16 @@
 """Gradient-boosted regression trees on scaled features, trained by MLlib."""
 
 import math
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.features.columns import MODEL_FEATURES
 from starcast.functions.numeric import as_vector
+from starcast.models.settings import TreeSettings
 from starcast.operators.scaling import Scaling
-from starcast.sources.files import read_json, write_json
-from starcast.sources.scratch import shared_folder
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How an ensemble is grown. The defaults are the production settings."""
-
-    trees: int = 1800
-    max_depth: int = 8
-    learning_rate: float = 0.012
-    row_share: float = 0.85
-    feature_share: float = 0.8
-    min_leaf_rows: int = 12
-    max_bins: int = 256
-    seed: int = 16
-
-    def lighter(self) -> "TreeSettings":
-        """A stand-in that trains in seconds: a 180th of the trees, at half the depth and 25 times the rate."""
-        return replace(
-            self,
-            trees=math.ceil(self.trees / 180),
-            max_depth=math.ceil(self.max_depth / 2),
-            learning_rate=min(1.0, round(self.learning_rate * 25, 6)),
-        )
-
-
-FULL = TreeSettings()
-QUICK = FULL.lighter()
+from starcast.sources.scratch import scratch_path, shared_folder
 
 
 @dataclass(frozen=True)
@@ -49,11 +22,8 @@ class BoostedTrees:
     ensemble: GBTRegressionModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: TreeSettings = FULL, scaling: Scaling | None = None) -> "BoostedTrees":
-        """Learn ``stars`` under squared error from the columns of ``scaling``, by default from all 42 features."""
-        scaling = scaling or Scaling.to_unit_range(rows, MODEL_FEATURES)
-        if scaling.row_count == 0:
-            raise ValueError("there are no ratings to learn from")
+    def fit(cls, rows: DataFrame, settings: TreeSettings, scaling: Scaling) -> "BoostedTrees":
+        """Learn ``stars`` under squared error from the columns of ``scaling``."""
         # MLlib cuts the lineage of its residuals only once a checkpoint folder is set.
         shared_folder(rows.sparkSession)
         estimator = GBTRegressor(
@@ -85,24 +55,35 @@ class BoostedTrees:
         vectors = rows.select("stars", _input_vector(self.scaling))
         return [math.sqrt(error) for error in self.ensemble.evaluateEachIteration(vectors, "squared")]
 
-    def first_trees(self, spark: SparkSession, count: int) -> "BoostedTrees":
+    def first_trees(self, count: int) -> "BoostedTrees":
         """The model as it stood after ``count`` trees. Only MLlib's JVM class can be built from given trees."""
-        whole, regression = self.ensemble._java_obj, spark._jvm.org.apache.spark.ml.regression
+        whole, regression = self.ensemble._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression
         shorter = regression.GBTRegressionModel(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
         shorter.set(shorter.labelCol(), "stars")
         return BoostedTrees(replace(self.settings, trees=count), self.scaling, GBTRegressionModel(shorter))
 
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """One row per split, with its ``feature_no`` and the squared error that it ``removed``."""
+        # The stored form of an ensemble is the only one that lists its nodes as a table.
+        path = scratch_path(spark, "ensemble")
+        self.save(spark, path)
+        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+
+        # Gains are per row. The first tree realizes its gain in full; a later one, which is fitted to twice the
+        # residual and added with weight w, realizes w * (1 - w) of it.
+        step = self.settings.learning_rate / 2
+        realized = F.when(F.col("treeID") == 0, 1).otherwise(step * (1 - step))
+        removed = F.expr("gain * impurityStats[0]") * realized
+        return nodes.select(F.col("split.featureIndex").alias("feature_no"), removed.alias("removed"))
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder. A stored model is never overwritten, as it may be serving."""
-        self.ensemble.save(f"{path}/ensemble")
-        write_json(spark, f"{path}/inputs.json", {"settings": asdict(self.settings), "scaling": asdict(self.scaling)})
+        """Store the trees in a new folder, in MLlib's format."""
+        self.ensemble.write().session(spark).save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
-        """Read a model stored by :meth:`save`."""
-        inputs = read_json(spark, f"{path}/inputs.json")
-        ensemble = GBTRegressionModel.load(f"{path}/ensemble")
-        return cls(TreeSettings(**inputs["settings"]), Scaling(**inputs["scaling"]), ensemble)
+    def load(cls, spark: SparkSession, path: str, settings: TreeSettings, scaling: Scaling) -> "BoostedTrees":
+        """Read trees stored by :meth:`save`."""
+        return cls(settings, scaling, GBTRegressionModel.read().session(spark).load(path))
 
 
 def _input_vector(scaling: Scaling) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from starcast.features.columns import BUSINESS_FEATURES, LOCATION_FEATURES, MODEL_FEATURES, USER_FEATURES
 from starcast.functions.numeric import rmse
-from starcast.models.boosting import FULL, BoostedTrees, TreeSettings
+from starcast.models.learners import Trees, fit_trees
 from starcast.models.rating_model import TrainingSet
+from starcast.models.settings import FULL, TreeSettings
 from starcast.operators.scaling import Scaling
 from starcast.session import side_by_side
-from starcast.sources.scratch import materialize, scratch_path
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -56,19 +57,9 @@ def compare_feature_sets(
     return predictions.withColumn("feature_count", _value_for("feature_set", counts))
 
 
-def feature_importances(spark: SparkSession, trees: BoostedTrees) -> DataFrame:
+def feature_importances(spark: SparkSession, trees: Trees) -> DataFrame:
     """Per feature, its number of splits and its share of the squared error that all splits remove."""
-    # The stored form of an ensemble is the only one that lists its nodes as a table.
-    path = scratch_path(spark, "ensemble")
-    trees.ensemble.save(path)
-    splits = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
-
-    # Gains are per row. The first tree realizes its gain in full; a later one, which is fitted to twice the
-    # residual and added with weight w, realizes w * (1 - w) of it.
-    step = trees.settings.learning_rate / 2
-    removed = F.expr("gain * impurityStats[0]") * F.when(F.col("treeID") == 0, 1).otherwise(step * (1 - step))
-    used = splits.groupBy("split.featureIndex").agg(F.count("*"), F.sum(removed)).collect()
-
+    used = trees.splits(spark).groupBy("feature_no").agg(F.count("*"), F.sum("removed")).collect()
     total = sum(gain for *_, gain in used)
     counts = {number: count for number, count, _ in used}
     shares = {number: gain / total for number, _, gain in used if gain}
@@ -84,7 +75,7 @@ def _score_variants(
 ) -> tuple[DataFrame, dict[str, float]]:
     """Fit the variants side by side, and let all of them predict ``test`` in one pass over its features."""
     ranges = Scaling.to_unit_range(training.rows, MODEL_FEATURES)
-    fits = (partial(BoostedTrees.fit, training.rows, how, ranges.only(what)) for how, what in variants.values())
+    fits = (partial(fit_trees, training.rows, how, ranges.only(what)) for how, what in variants.values())
     rows = training.store.attach(test)
     for name, trees in zip(variants, side_by_side(test.sparkSession, fits)):
         rows = trees.predict(rows, name)

@@ -5,7 +5,7 @@ id are plain sums, which Spark adds up before the shuffle, so a very popular bus
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +58,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``baseline`` and the ``prediction``, which are equal where either id is unseen."""
-        rows = self.baseline.predict(pairs)
-        rows = lookup(rows, self.users.withColumnRenamed("factors", "taste"), "user_id")
-        rows = lookup(rows, self.businesses, "business_id")
+        users = self.baseline.users.join(self.users.withColumnRenamed("factors", "taste"), "user_id")
+        businesses = self.baseline.businesses.join(self.businesses, "business_id")
+        rows = replace(self.baseline, users=users, businesses=businesses).predict(pairs, "taste", "factors")
         product = "aggregate(zip_with(taste, factors, (x, y) -> x * y), 0D, (total, term) -> total + term)"
         return rows.selectExpr(
             *pairs.columns, "prediction AS baseline", f"prediction + coalesce({product}, 0) AS prediction"

@@ -3,8 +3,7 @@
 Unless told otherwise, these use the ``QUICK`` stand-ins of the production settings.
 """
 
-import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +11,12 @@ from pyspark.sql import functions as F
 from starcast.features.columns import MODEL_FEATURES
 from starcast.features.pairs import FeatureStore
 from starcast.functions.numeric import as_vector
-from starcast.geo.clusters import GeoClusters
-from starcast.geo.locations import valid_locations
 from starcast.models.biases import fit_biases
 from starcast.models.blend import blend
-from starcast.models.boosting import QUICK, TreeSettings
 from starcast.models.comparison import NAMED_SETTINGS, compare_feature_sets, compare_settings, feature_importances
 from starcast.models.factors import FactorModel
 from starcast.models.rating_model import RatingModel, TrainingSet
-from starcast.models.regularized import RegularizedTrees
+from starcast.models.settings import QUICK, TreeSettings
 from starcast.models.tuning import QUICK_PATIENCE, QUICK_SEARCH, SearchSpace, fit_with_early_stopping, random_search
 from starcast.operators.scaling import Scaling
 from starcast.sources.files import replace_table, write_json
@@ -30,8 +26,6 @@ from starcast.sources.schemas import RATINGS
 from starcast.sources.scratch import materialize, scratch_path
 from starcast.sources.tables import read_all_ratings, read_site, read_table
 
-log = logging.getLogger(__name__)
-
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The features of training and test pairs, scaled by their training ranges.
@@ -39,13 +33,13 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, output: str | Non
     Under ``output`` it stores the ranges as ``ranges.json``, and the rows with their features packed as ``vectors``.
     """
     output = output or scratch_path(spark, "model-input")
-    site, ratings = read_site(spark, data_dir), read_all_ratings(spark, data_dir)
-    rows = FeatureStore.build(site, GeoClusters.fit(valid_locations(site.businesses))).attach(ratings)
+    ratings = read_all_ratings(spark, data_dir)
+    rows = FeatureStore.build(read_site(spark, data_dir)).attach(ratings)
     scaling = Scaling.to_unit_range(rows.where("dataset = 'train'"), MODEL_FEATURES)
     write_json(spark, f"{output}/ranges.json", asdict(scaling))
-    vectors = replace_table(scaling.apply(rows).select(*ratings.columns, as_vector(MODEL_FEATURES)), f"{output}/vectors")
-    unpacked = (f"features[{place}] AS {name}" for place, name in enumerate(MODEL_FEATURES))
-    return vectors.withColumn("features", F.unwrap_udt("features")["values"]).selectExpr(*ratings.columns, *unpacked)
+    packed = scaling.apply(rows).select(*ratings.columns, as_vector(MODEL_FEATURES))
+    stored = replace_table(packed, f"{output}/vectors").withColumn("features", F.unwrap_udt("features")["values"])
+    return stored.selectExpr(*ratings.columns, *(f"features[{n}] AS {name}" for n, name in enumerate(MODEL_FEATURES)))
 
 
 def boosted_model_training(
@@ -55,7 +49,6 @@ def boosted_model_training(
     output = output or scratch_path(spark, "model")
     training = TrainingSet.from_tables(spark, data_dir)
     training.fit(settings).save(spark, output)
-    log.info("stored a model with %s at %s", settings, output)
     trees = RatingModel.load(spark, output).trees
     return trees.predict(training.rows, "fitted").selectExpr(
         *RATINGS, "fitted", "stars - fitted AS residual", f"{trees.tree_count} AS trees_used"
@@ -101,7 +94,8 @@ def early_stopping_refit(
 def parameter_set_comparison(spark: SparkSession, data_dir: str, quick: bool = True) -> DataFrame:
     """The test predictions and error of three hand-picked sets of tree settings."""
     named = {name: settings.lighter() if quick else settings for name, settings in NAMED_SETTINGS.items()}
-    compared = compare_settings(TrainingSet.from_tables(spark, data_dir), read_table(spark, data_dir, "ratings_test"), named)
+    test = read_table(spark, data_dir, "ratings_test")
+    compared = compare_settings(TrainingSet.from_tables(spark, data_dir), test, named)
     return compared.select("setting_name", "line_no", "stars", "prediction", "rmse", "is_best")
 
 
@@ -117,9 +111,21 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSetting
     return feature_importances(spark, TrainingSet.from_tables(spark, data_dir).fit(settings).trees)
 
 
-def regularized_tree_ensemble(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
-    """The nodes of a model trained with leaf penalties and a least split gain."""
-    return RegularizedTrees.fit(TrainingSet.from_tables(spark, data_dir).rows, settings).to_table(spark)
+def regularized_tree_ensemble(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = QUICK
+) -> DataFrame:
+    """The nodes of a model trained with leaf penalties and a least split gain. The model is stored at ``output``."""
+    model = TrainingSet.from_tables(spark, data_dir).fit(settings.penalized())
+    model.save(spark, output or scratch_path(spark, "model"))
+    return model.trees.to_table(spark)
+
+
+def regularized_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+    """The test predictions and error with and without leaf penalties, to see whether the penalties pay."""
+    named = {"plain": replace(settings, penalties=None), "penalized": settings.penalized()}
+    test = read_table(spark, data_dir, "ratings_test")
+    compared = compare_settings(TrainingSet.from_tables(spark, data_dir), test, named)
+    return compared.select("setting_name", *RATINGS, "prediction", "rmse", "is_best")
 
 
 def blended_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:

@@ -1,6 +1,7 @@
 """The rating model as a whole: preparing its training rows, and everything that later scoring needs."""
 
 import datetime
+import logging
 import math
 from dataclasses import dataclass
 
@@ -9,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.features.pairs import FeatureStore
 from starcast.features.profiles import DEFAULT_AS_OF
 from starcast.geo.clusters import GeoClusters
-from starcast.geo.locations import valid_locations
-from starcast.models.boosting import FULL, BoostedTrees, TreeSettings
-from starcast.sources.files import read_json, write_json
+from starcast.models.learners import Trees, fit_trees, load_trees, save_trees
+from starcast.models.settings import FULL, TreeSettings
+from starcast.sources.files import complete_folders, mark_complete, matching_paths, read_json, write_json
 from starcast.sources.scratch import checkpoint
 from starcast.sources.tables import Site, read_site, read_table
 
-FEWEST_ROWS_PER_TASK = 8_000
+log = logging.getLogger(__name__)
+
+CLUSTERS_FILE = "clusters.json"
+
+# Every task sends a histogram for every level of every tree, so very small tasks cost more than they save.
+FEWEST_ROWS_PER_TASK = 16_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -23,7 +29,7 @@ MOST_ROWS_PER_TASK = 1_000_000
 class RatingModel:
     """Trees, together with the location clusters and the as-of date that their features were built with."""
 
-    trees: BoostedTrees
+    trees: Trees
     clusters: GeoClusters
     as_of: datetime.date
 
@@ -36,33 +42,62 @@ class RatingModel:
         return self.trees.predict(store.attach(pairs), output).select(*pairs.columns, output)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder."""
-        self.trees.save(spark, path)
-        self.clusters.save(spark, f"{path}/clusters.json")
-        write_json(spark, f"{path}/model.json", {"as_of": self.as_of.isoformat()})
+        """Store the model as the next version under ``path``.
+
+        A version counts once it is complete, and earlier ones stay, so neither a stop nor a rerun disturbs scoring.
+        """
+        taken = (int(folder.rpartition("-")[2]) for folder in matching_paths(spark, f"{path}/version-*"))
+        folder = f"{path}/version-{max(taken, default=0) + 1:06d}"
+        save_trees(spark, self.trees, folder)
+        self.clusters.save(spark, f"{folder}/{CLUSTERS_FILE}")
+        write_json(spark, f"{folder}/model.json", {"as_of": self.as_of.isoformat()})
+        mark_complete(spark, folder)
+        log.info("stored a model with %s at %s", self.trees.settings, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
-        """Read a model stored by :meth:`save`."""
-        as_of = datetime.date.fromisoformat(read_json(spark, f"{path}/model.json")["as_of"])
-        return cls(BoostedTrees.load(spark, path), GeoClusters.load(spark, f"{path}/clusters.json"), as_of)
+        """Read the newest complete version under ``path``."""
+        folder = newest_version(spark, path)
+        as_of = datetime.date.fromisoformat(read_json(spark, f"{folder}/model.json")["as_of"])
+        return cls(load_trees(spark, folder), GeoClusters.load(spark, f"{folder}/{CLUSTERS_FILE}"), as_of)
+
+
+def stored_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the complete models under ``path``, oldest first."""
+    return [f"{path}/{name}" for name in complete_folders(spark, f"{path}/version-*")]
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the model that counts under ``path``."""
+    if versions := stored_versions(spark, path):
+        return versions[-1]
+    raise FileNotFoundError(f"no complete model is stored at {path}")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with their features attached, and what it takes to describe other pairs in the same way."""
+    """Ratings with their features attached, and the store that describes other pairs in the same way."""
 
     rows: DataFrame
     store: FeatureStore
-    clusters: GeoClusters
-    as_of: datetime.date
+
+    @classmethod
+    def from_store(cls, store: FeatureStore, ratings: DataFrame) -> "TrainingSet":
+        """Attach the features to ``ratings``, and keep the rows in the shared folder for the many passes of training.
+
+        Rows are dealt out by ``line_no``, so every task gets an even share however skewed the ids are. They are
+        sorted, so that a seed draws the same rows in every run.
+        """
+        count = ratings.count()
+        busy_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, count // FEWEST_ROWS_PER_TASK)
+        tasks = max(1, busy_cores, math.ceil(count / MOST_ROWS_PER_TASK))
+        rows = store.attach(ratings).repartition(tasks, "line_no").sortWithinPartitions("line_no")
+        return cls(checkpoint(rows), store)
 
     @classmethod
     def prepare(cls, site: Site, ratings: DataFrame, as_of: datetime.date = DEFAULT_AS_OF) -> "TrainingSet":
         """Cluster the locations, build the features and attach them to ``ratings``."""
-        clusters = GeoClusters.fit(valid_locations(site.businesses))
-        store = FeatureStore.build(site, clusters, as_of=as_of)
-        return cls(training_rows(store, ratings), store, clusters, as_of)
+        return cls.from_store(FeatureStore.build(site, as_of=as_of), ratings)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "TrainingSet":
@@ -71,20 +106,9 @@ class TrainingSet:
 
     def fit(self, settings: TreeSettings = FULL) -> RatingModel:
         """Train on all rows."""
-        return self.model(BoostedTrees.fit(self.rows, settings))
+        log.info("training with %s", settings)
+        return self.model(fit_trees(self.rows, settings))
 
-    def model(self, trees: BoostedTrees) -> RatingModel:
+    def model(self, trees: Trees) -> RatingModel:
         """Complete trees that were fitted to some of these rows."""
-        return RatingModel(trees, self.clusters, self.as_of)
-
-
-def training_rows(store: FeatureStore, ratings: DataFrame) -> DataFrame:
-    """``ratings`` with their features, stored for the many passes of training.
-
-    Rows are dealt out by ``line_no``, so every task gets an even share however skewed the ids are, and are sorted,
-    so that a seed draws the same rows in every run.
-    """
-    count = ratings.count()
-    busy_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, count // FEWEST_ROWS_PER_TASK)
-    tasks = max(1, busy_cores, math.ceil(count / MOST_ROWS_PER_TASK))
-    return checkpoint(store.attach(ratings).repartition(tasks, "line_no").sortWithinPartitions("line_no"))
+        return RatingModel(trees, self.store.clusters, self.store.as_of)

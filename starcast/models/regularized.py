@@ -1,211 +1,139 @@
-"""Boosted trees with penalized leaves and a least split gain, which MLlib's trees do not offer.
+"""An ensemble with penalized leaves: fitting it, scoring with it, and its trees as a table."""
 
-A tree grows level by level. Each level is one aggregation of the residuals by node and feature bin, and only that
-histogram is collected: its size is set by the depth and the bins, not by the number of rows.
-
-A node whose n residuals sum to r gets the value s / (n + l2), where s is r moved toward 0 by l1. A split is worth
-the rise in s * s / (n + l2) from the node to its two children.
-"""
-
-import json
-import random
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import deque
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.features.columns import MODEL_FEATURES
-from starcast.models.boosting import FULL, TreeSettings
-from starcast.sources.scratch import checkpoint
+from starcast.models.settings import TreeSettings
+from starcast.models.tree_growth import Node, Tree, grow_trees
+from starcast.operators.scaling import Scaling
 from starcast.sources.tables import small_table
 
-TREES_PER_CHECKPOINT = 10
-
-
-@dataclass(frozen=True)
-class Penalties:
-    """The penalties on a leaf's value, and the gain that a split must exceed."""
-
-    l2: float = 6.0
-    l1: float = 0.08
-    min_gain: float = 1.4
-
-    def leaf_value(self, residual_sum, row_count):
-        """The value that minimizes the penalized squared error of a node."""
-        return np.sign(residual_sum) * np.maximum(np.abs(residual_sum) - self.l1, 0) / (row_count + self.l2)
-
-    def score(self, residual_sum, row_count):
-        """How much penalized error that value removes."""
-        return self.leaf_value(residual_sum, row_count) ** 2 * (row_count + self.l2)
-
-
-@dataclass
-class Node:
-    """A leaf, or a split that sends values below ``threshold`` to node ``left`` and the rest to the one after it."""
-
-    depth: int
-    row_count: int = 0
-    value: float = 0.0
-    feature: int | None = None
-    threshold: float | None = None
-    slot: int | None = None
-    gain: float | None = None
-    left: int | None = None
-
-
-Tree = list[Node]
+NODE_TABLE = """tree_no int, node_no int, depth int, row_count bigint, is_leaf boolean, feature_name string,
+                threshold double, gain double, left_node int, right_node int, leaf_value double, base_score double"""
 
 
 @dataclass(frozen=True)
 class RegularizedTrees:
-    """Predicts ``base_score`` plus one leaf value from every tree. Thresholds are in the features' own units."""
+    """Predicts ``base_score`` plus one leaf value from every tree.
+
+    Scaling does not change which rows a cut separates, so thresholds stay in the features' own, readable units.
+    """
 
-    features: Sequence[str]
+    settings: TreeSettings
+    scaling: Scaling
     base_score: float
     trees: list[Tree]
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        settings: TreeSettings = FULL,
-        penalties: Penalties = Penalties(),
-        features: Sequence[str] = MODEL_FEATURES,
-    ) -> "RegularizedTrees":
-        """Learn ``stars`` under squared error. Each tree draws its rows by their ``line_no``."""
+    def fit(cls, rows: DataFrame, settings: TreeSettings, scaling: Scaling) -> "RegularizedTrees":
+        """Learn ``stars`` under penalized squared error from the columns of ``scaling``, starting at their mean."""
         base_score = rows.agg(F.avg("stars")).first()[0]
-        if base_score is None:
-            raise ValueError("there are no ratings to learn from")
-        binned, lower_edges = _binned(rows, features, settings.max_bins)
-        grower = _Grower(settings, penalties, lower_edges)
-
-        trees: list[Tree] = []
-        residuals = binned.select("line_no", "slots", (F.col("stars") - base_score).alias("residual"))
-        for first in range(0, settings.trees, TREES_PER_CHECKPOINT):
-            stored = residuals = checkpoint(residuals).persist()
-            try:
-                for number in range(first, min(first + TREES_PER_CHECKPOINT, settings.trees)):
-                    trees.append(grower.grow(residuals, number))
-                    explained = _sum_of_leaves(trees[first:], F.col("slots"), "slot")
-                    residuals = stored.withColumn("residual", F.col("residual") - explained)
-            finally:
-                stored.unpersist()
-        return cls(features, base_score, trees)
+        return cls(settings, scaling, base_score, grow_trees(rows, scaling.columns, base_score, settings))
+
+    @property
+    def tree_count(self) -> int:
+        """The number of trees in the ensemble."""
+        return len(self.trees)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the unclipped prediction to rows that hold the features."""
-        packed = rows.withColumn("_values", F.array(*self.features))
-        prediction = self.base_score + _sum_of_leaves(self.trees, F.col("_values"), "threshold")
-        return packed.withColumn(output, prediction).drop("_values")
+        """Add the unclipped prediction to rows that hold the unscaled features. Works on streams."""
+        after_each_tree = self._staged_predictor()
+
+        @F.arrow_udf("double")
+        def prediction(values: pa.Array) -> pa.Array:
+            return pa.array(deque(after_each_tree(values), maxlen=1)[0])
+
+        return rows.withColumn(output, prediction(F.array(*self.scaling.columns)))
+
+    def rmse_by_round(self, rows: DataFrame) -> list[float]:
+        """The error on ``rows`` of the first tree, of the first two, and so on, from one pass."""
+        after_each_tree = self._staged_predictor()
+
+        def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                stars = batch["stars"].to_numpy()
+                sums = [np.square(stars - predicted).sum() for predicted in after_each_tree(batch["values"])]
+                yield pa.record_batch({"row_count": [len(batch)], "sums": [sums]})
+
+        packed = rows.select("stars", F.array(*self.scaling.columns).alias("values"))
+        errors = (
+            packed.mapInArrow(squared_errors, "row_count bigint, sums array<double>")
+            .select("row_count", F.posexplode("sums").alias("tree", "squared_error"))
+            .groupBy("tree")
+            .agg(F.expr("sqrt(sum(squared_error) / sum(row_count))"))
+        )
+        return [error for _, error in sorted(errors.collect())]
+
+    def first_trees(self, count: int) -> "RegularizedTrees":
+        """The model as it stood after ``count`` trees."""
+        return replace(self, settings=replace(self.settings, trees=count), trees=self.trees[:count])
+
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """One row per split, with its ``feature_no`` and the penalized squared error that it ``removed``."""
+        realized = self.settings.learning_rate * (2 - self.settings.learning_rate)
+        rows = ((node.feature, node.gain * realized) for tree in self.trees for node in tree if node.gain is not None)
+        return small_table(spark, rows, "feature_no int, removed double")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per node, with all that it takes to compute a prediction. Node 0 is the root of its tree."""
+        """One row per node, with all that it takes to compute a prediction.
+
+        A row starts at node 0 of each tree, and goes left while its feature is below the threshold.
+        """
 
         def describe(node: Node) -> tuple:
-            if node.left is None:
+            if node.gain is None:
                 return True, None, None, None, None, None, node.value
-            return False, self.features[node.feature], node.threshold, node.gain, node.left, node.left + 1, None
+            return False, features[node.feature], node.threshold, node.gain, node.left, node.left + 1, None
 
+        features = self.scaling.columns
         rows = (
             (tree_no, node_no, node.depth, node.row_count, *describe(node), self.base_score)
             for tree_no, tree in enumerate(self.trees, 1)
             for node_no, node in enumerate(tree)
         )
-        schema = """tree_no int, node_no int, depth int, row_count bigint, is_leaf boolean, feature_name string,
-            threshold double, gain double, left_node int, right_node int, leaf_value double, base_score double"""
-        return small_table(spark, rows, schema)
+        return small_table(spark, rows, NODE_TABLE)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store :meth:`to_table` as Parquet in a new folder."""
+        self.to_table(spark).write.parquet(path)
 
-@dataclass(frozen=True)
-class _Grower:
-    settings: TreeSettings
-    penalties: Penalties
-    lower_edges: list[list[float]]
-
-    def grow(self, residuals: DataFrame, number: int) -> Tree:
-        """One tree on its own draw of the rows and of the features."""
-        settings, feature_count = self.settings, len(self.lower_edges)
-        seed = f"{settings.seed}/{number}"
-        drawn = random.Random(seed).sample(range(feature_count), max(1, int(feature_count * settings.feature_share)))
-        sample = residuals.where(F.pmod(F.xxhash64(F.lit(seed), "line_no"), 10**6) < settings.row_share * 10**6)
-
-        tree, level_start = [Node(depth=0)], 0
-        while level_start < len(tree) and tree[level_start].depth < settings.max_depth:
-            cuts = self._possible_cuts(sample, tree)
-            cuts = cuts[cuts["node"] >= level_start]
-            if level_start == 0 and len(cuts):
-                tree[0] = self._leaf(0, cuts["node_sum"].iloc[0], cuts["node_rows"].iloc[0])
-            level_start = len(tree)
-            for cut in self._best_cuts(cuts[cuts["feature"].isin(drawn)]).itertuples():
-                node = tree[cut.node]
-                node.feature, node.slot, node.gain, node.left = cut.feature, cut.slot, cut.gain, len(tree)
-                node.threshold = self.lower_edges[cut.feature][cut.slot % settings.max_bins]
-                tree.append(self._leaf(node.depth + 1, cut.left_sum, cut.left_rows))
-                tree.append(self._leaf(node.depth + 1, cut.node_sum - cut.left_sum, cut.node_rows - cut.left_rows))
-        return tree
-
-    def _possible_cuts(self, sample: DataFrame, tree: Tree) -> pd.DataFrame:
-        """Per leaf and filled slot, the rows and residual sum of the leaf, and of its part below the slot."""
-        placed = sample.withColumn("node", _leaf_of(_literal([tree], "slot")[0], F.col("slots"), tree[-1].depth))
-        histogram = (
-            placed.select("node", F.explode("slots").alias("slot"), "residual")
-            .groupBy("node", "slot")
-            .agg(F.sum("residual").alias("sum"), F.count("*").alias("rows"))
-        )
-        bins = histogram.toArrow().to_pandas().sort_values(["node", "slot"])
-        bins["feature"] = bins["slot"] // self.settings.max_bins
-        by_feature = bins.groupby(["node", "feature"])
-        for name in ("sum", "rows"):
-            bins[f"left_{name}"] = by_feature[name].cumsum() - bins[name]
-            bins[f"node_{name}"] = by_feature[name].transform("sum")
-        return bins
-
-    def _best_cuts(self, cuts: pd.DataFrame) -> pd.DataFrame:
-        """Per leaf, the cut with the highest gain among those that gain enough and leave enough rows each side."""
-        fewest, score = self.settings.min_leaf_rows, self.penalties.score
-        cuts = cuts[(cuts.left_rows >= fewest) & (cuts.node_rows - cuts.left_rows >= fewest)]
-        right = score(cuts.node_sum - cuts.left_sum, cuts.node_rows - cuts.left_rows)
-        cuts = cuts.assign(gain=score(cuts.left_sum, cuts.left_rows) + right - score(cuts.node_sum, cuts.node_rows))
-        worthwhile = cuts[cuts.gain > self.penalties.min_gain]
-        return worthwhile.loc[worthwhile.groupby("node").gain.idxmax()]
-
-    def _leaf(self, depth: int, residual_sum: float, row_count: int) -> Node:
-        value = self.settings.learning_rate * self.penalties.leaf_value(residual_sum, row_count)
-        return Node(depth, int(row_count), float(value))
-
-
-def _binned(rows: DataFrame, features: Sequence[str], max_bins: int) -> tuple[DataFrame, list[list[float]]]:
-    """Add ``slots``, which numbers the row's quantile bin of each feature consecutively across the features."""
-    bins = [f"_bin_{number}" for number in range(len(features))]
-    bucketizer = QuantileDiscretizer(numBuckets=max_bins, inputCols=list(features), outputCols=bins).fit(rows)
-    slots = ", ".join(f"int({name}) + {number * max_bins}" for number, name in enumerate(bins))
-    lower_edges = [list(splits) for splits in bucketizer.getSplitsArray()]
-    return bucketizer.transform(rows).withColumn("slots", F.expr(f"array({slots})")), lower_edges
-
-
-def _literal(trees: Sequence[Tree], bound: str) -> Column:
-    """Trees as data rather than as nested conditions, so that the plan stays small and its code is compiled once."""
-    nodes = [
-        [{"feature": n.feature, "bound": getattr(n, bound), "left": n.left, "value": n.value} for n in tree]
-        for tree in trees
-    ]
-    return F.from_json(F.lit(json.dumps(nodes)), "array<array<struct<feature:int,bound:double,left:int,value:double>>>")
-
-
-def _leaf_of(tree: Column, values: Column, depth: int) -> Column:
-    def step(number: Column, _: Column) -> Column:
-        node = tree[number]
-        return F.coalesce(node["left"] + (values[node["feature"]] >= node["bound"]).cast("int"), number)
-
-    return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)
-
-
-def _sum_of_leaves(trees: Sequence[Tree], values: Column, bound: str) -> Column:
-    depth = max(tree[-1].depth for tree in trees)
-    return F.aggregate(
-        _literal(trees, bound), F.lit(0.0), lambda total, tree: total + tree[_leaf_of(tree, values, depth)]["value"]
-    )
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, settings: TreeSettings, scaling: Scaling) -> "RegularizedTrees":
+        """Read trees stored by :meth:`save`."""
+        numbers = {name: number for number, name in enumerate(scaling.columns)}
+
+        def node_of(row: Row) -> Node:
+            if row.is_leaf:
+                return Node(row.depth, row.row_count, row.leaf_value, left=row.node_no)
+            feature = numbers[row.feature_name]
+            return Node(row.depth, row.row_count, math.nan, row.left_node, feature, row.threshold, row.gain)
+
+        rows = sorted(spark.read.schema(NODE_TABLE).parquet(path).collect())
+        trees = [[node_of(row) for row in nodes] for _, nodes in groupby(rows, lambda row: row.tree_no)]
+        return cls(settings, scaling, rows[0].base_score, trees)
+
+    def _staged_predictor(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+        """A function for Spark's tasks, from a batch of feature arrays to its predictions after each tree."""
+        base_score, width = self.base_score, len(self.scaling.columns)
+        fields = ("left", "feature", "threshold", "value")
+        trees = [(tree[-1].depth, *(np.array([getattr(n, f) for n in tree]) for f in fields)) for tree in self.trees]
+
+        def after_each_tree(arrays: pa.Array) -> Iterator[np.ndarray]:
+            values = arrays.flatten().to_numpy().reshape(-1, width)
+            rows, predicted = np.arange(len(values)), base_score
+            for depth, left, feature, threshold, value in trees:
+                node = np.zeros_like(rows)
+                for _ in range(depth):
+                    node = left[node] + (values[rows, feature[node]] >= threshold[node])
+                predicted = predicted + value[node]
+                yield predicted
+
+        return after_each_tree

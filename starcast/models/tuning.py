@@ -3,14 +3,15 @@
 import logging
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.features.columns import MODEL_FEATURES
-from starcast.models.boosting import FULL, BoostedTrees, TreeSettings
+from starcast.models.learners import Trees, fit_trees
+from starcast.models.settings import FULL, Penalties, TreeSettings
 from starcast.operators.scaling import Scaling
 from starcast.ratings.folds import FOLDS, fold_number, in_last_third
 from starcast.session import side_by_side
@@ -24,6 +25,9 @@ QUICK_PATIENCE = 3
 # How many times longer each attempt of early stopping is than the patience, and then than the attempt before.
 ATTEMPT_GROWTH = 4
 
+# The lowest and the highest penalties that a search with penalties tries.
+PENALTY_RANGE = (Penalties(l2=4.0, l1=0.05, min_gain=1.0), Penalties(l2=6.5, l1=0.09, min_gain=1.5))
+
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -37,8 +41,13 @@ class SearchSpace:
     row_share: tuple[float, float] = (0.83, 0.92)
     feature_share: tuple[float, float] = (0.75, 0.85)
     min_leaf_rows: tuple[int, int] = (10, 13)
+    penalties: tuple[Penalties, Penalties] | None = None
     seed: int = 16
 
+    def penalized(self) -> "SearchSpace":
+        """The same search, but over penalties as well."""
+        return replace(self, penalties=self.penalties or PENALTY_RANGE)
+
     def draw(self) -> list[TreeSettings]:
         """The candidates; the same seed draws the same ones."""
         dice = random.Random(self.seed)
@@ -50,6 +59,7 @@ class SearchSpace:
                 row_share=dice.uniform(*self.row_share),
                 feature_share=dice.uniform(*self.feature_share),
                 min_leaf_rows=dice.randint(*self.min_leaf_rows),
+                penalties=self.penalties and Penalties(*map(dice.uniform, *map(astuple, self.penalties))),
                 seed=self.seed,
             )
             for _ in range(self.candidates)
@@ -105,7 +115,7 @@ def random_search(rows: DataFrame, space: SearchSpace = FULL_SEARCH, fits_at_onc
 
     def fold_error(settings: TreeSettings, held: int) -> float:
         rest, held_out = splits[held]
-        return BoostedTrees.fit(rest, settings, scalings[held]).rmse_by_round(held_out)[-1]
+        return fit_trees(rest, settings, scalings[held]).rmse_by_round(held_out)[-1]
 
     candidates = space.draw()
     fits = (partial(fold_error, settings, held) for settings in candidates for held in range(space.folds))
@@ -119,7 +129,7 @@ def random_search(rows: DataFrame, space: SearchSpace = FULL_SEARCH, fits_at_onc
 class StoppedFit:
     """The model that ends at the best round, and the error curves up to the round at which training stopped."""
 
-    trees: BoostedTrees
+    trees: Trees
     train_rmse: list[float]
     validation_rmse: list[float]
     patience: int
@@ -132,7 +142,8 @@ class StoppedFit:
             (number, *errors, number == best, self.patience, self.round_limit)
             for number, errors in enumerate(zip(self.train_rmse, self.validation_rmse), 1)
         )
-        schema = "round_no int, train_rmse double, validation_rmse double, is_best boolean, patience int, round_limit int"
+        schema = """round_no int, train_rmse double, validation_rmse double, is_best boolean,
+                    patience int, round_limit int"""
         return small_table(spark, rows, schema)
 
 
@@ -160,7 +171,7 @@ def fit_with_early_stopping(rows: DataFrame, settings: TreeSettings = FULL, pati
     rounds = patience
     while True:
         rounds = min(rounds * ATTEMPT_GROWTH, settings.trees)
-        trees = BoostedTrees.fit(rest, replace(settings, trees=rounds), scaling)
+        trees = fit_trees(rest, replace(settings, trees=rounds), scaling)
         validation = trees.rmse_by_round(held_out)
         best = best_round(validation, patience)
         if best + patience <= rounds or rounds == settings.trees:
@@ -168,5 +179,5 @@ def fit_with_early_stopping(rows: DataFrame, settings: TreeSettings = FULL, pati
 
     end = best + patience
     log.info("best of at most %d trees: %d, with held-out RMSE %.6f", settings.trees, best, validation[best - 1])
-    kept = trees.first_trees(rows.sparkSession, best)
-    return StoppedFit(kept, trees.rmse_by_round(rest)[:end], validation[:end], patience, settings.trees)
+    train = trees.rmse_by_round(rest)
+    return StoppedFit(trees.first_trees(best), train[:end], validation[:end], patience, settings.trees)

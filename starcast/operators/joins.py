@@ -28,6 +28,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop("_key_hash")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply, which adaptive execution would pack into few tasks by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of all ``tables``, with null in the columns that a table lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

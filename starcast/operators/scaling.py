@@ -4,6 +4,7 @@ MLlib's scalers are not used: they take the sample deviation and map a constant
 deviation is that of the population and a constant column becomes 0.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,8 +50,12 @@ class Scaling:
         return Scaling({n: self.offsets[n] for n in kept}, {n: self.divisors[n] for n in kept}, self.row_count)
 
     def scaled(self, name: str) -> str:
-        """SQL for one scaled column. Values outside the learned range are not clipped."""
-        return f"nanvl(({name} - {sql_double(self.offsets[name])}) / {sql_double(self.divisors[name])}, 0D)"
+        """SQL for one scaled column. Values outside the learned range are not clipped; an endless range gives 0."""
+        offset, divisor = self.offsets[name], self.divisors[name] or 1.0
+        if not all(map(math.isfinite, (offset, divisor, 1 / divisor))):
+            return "0D"
+        # With dozens of checked divisions, Spark's generated method grows too long for the JVM to compile.
+        return f"(({name} - {sql_double(offset)}) * {sql_double(1 / divisor)})"
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the scaled columns in place of the plain ones."""

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import side_by_side
+from starcast.sources.files import matching_paths
 from starcast.sources.json_records import KINDS, read_records
 from starcast.sources.rating_csv import read_ratings
 from starcast.sources.tables import Site, read_site, read_table
@@ -52,17 +53,30 @@ class JobInputs:
 
         Unless ``labelled``, the test file needs no stars.
         """
-        paths = {name: f"{data_folder}/{pattern}" for name, pattern in patterns.items()}
         reads = [
-            partial(read_ratings, spark, paths["ratings"]),
-            partial(read_ratings, spark, test_file, labelled),
-            *(partial(read_records, spark, paths[kind], kind, UNUSED_FIELDS.get(kind, ())) for kind in KINDS),
+            partial(read_site_files, spark, data_folder, patterns),
+            partial(read_ratings, spark, _only_match(spark, f"{data_folder}/{patterns['ratings']}")),
+            partial(read_ratings, spark, _only_match(spark, test_file), labelled),
         ]
-        train, test, *tables = side_by_side(spark, reads)
-        return cls(Site(**{kind.table: table for kind, table in zip(KINDS.values(), tables)}), train, test)
+        return cls(*side_by_side(spark, reads))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "JobInputs":
         """Take the inputs from typed tables."""
         train, test = (read_table(spark, data_dir, name) for name in ("ratings_train", "ratings_test"))
         return cls(read_site(spark, data_dir), train, test)
+
+
+def read_site_files(spark: SparkSession, data_folder: str, patterns: Mapping[str, str] = FILE_PATTERNS) -> Site:
+    """Parse the six JSON-lines inputs of a data folder, keeping the fields that features are made of."""
+    paths = {kind: _only_match(spark, f"{data_folder}/{patterns[kind]}") for kind in KINDS}
+    reads = (partial(read_records, spark, path, kind, UNUSED_FIELDS.get(kind, ())) for kind, path in paths.items())
+    return Site(**{KINDS[kind].table: table for kind, table in zip(paths, side_by_side(spark, reads))})
+
+
+def _only_match(spark: SparkSession, pattern: str) -> str:
+    """``pattern``, once it is sure to name a single input."""
+    found = matching_paths(spark, pattern)
+    if len(found) != 1:
+        raise FileNotFoundError(f"expected one input like {pattern}, but found {', '.join(found) or 'none'}")
+    return pattern

@@ -5,23 +5,28 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.evaluation.errors import error_range_counts, overall_rmse
-from starcast.models.boosting import FULL, BoostedTrees, TreeSettings
-from starcast.models.rating_model import TrainingSet
-from starcast.models.regularized import Penalties, RegularizedTrees
+from starcast.evaluation.errors import error_report
+from starcast.models.learners import Trees, fit_trees
+from starcast.models.rating_model import RatingModel, TrainingSet
+from starcast.models.settings import FULL, TreeSettings
 from starcast.models.tuning import FULL_SEARCH, PATIENCE, SearchSpace, fit_with_early_stopping, random_search
-from starcast.plans.inputs import JobInputs
+from starcast.operators.joins import lookup
+from starcast.plans.inputs import JobInputs, read_site_files
+from starcast.ratings.statistics import PAIR
 from starcast.sources.files import REPORT_FILE, require_replaceable, write_json
-from starcast.sources.predictions_csv import write_predictions
+from starcast.sources.predictions_csv import read_predictions, write_predictions
+from starcast.sources.rating_csv import read_ratings
 from starcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Turns training rows into fitted trees and an account of how they were trained.
-Trainer = Callable[[DataFrame], tuple[BoostedTrees | RegularizedTrees, dict]]
+Trainer = Callable[[DataFrame], tuple[Trees, dict]]
 
 
 @dataclass(frozen=True)
@@ -32,20 +37,15 @@ class JobResult:
     report: dict
 
 
-def with_settings(settings: TreeSettings = FULL, penalties: Penalties | None = None) -> Trainer:
-    """Train once on all rows: by MLlib, or with penalized leaves if ``penalties`` are given."""
-
-    def train(rows: DataFrame):
-        trees = RegularizedTrees.fit(rows, settings, penalties) if penalties else BoostedTrees.fit(rows, settings)
-        return trees, {"settings": asdict(settings), "penalties": penalties and asdict(penalties)}
-
-    return train
+def with_settings(settings: TreeSettings = FULL) -> Trainer:
+    """Train once on all rows."""
+    return lambda rows: (fit_trees(rows, settings), {"settings": asdict(settings)})
 
 
 def with_tuning(space: SearchSpace = FULL_SEARCH, patience: int = PATIENCE) -> Trainer:
     """Search for settings, and refit the winner with early stopping."""
 
-    def train(rows: DataFrame):
+    def train(rows: DataFrame) -> tuple[Trees, dict]:
         best = random_search(rows, space).best
         trees = fit_with_early_stopping(rows, best.settings, patience).trees
         return trees, {
@@ -59,32 +59,64 @@ def with_tuning(space: SearchSpace = FULL_SEARCH, patience: int = PATIENCE) -> T
     return train
 
 
-def run_job(spark: SparkSession, read_inputs: Callable[[], JobInputs], output: str, train: Trainer) -> JobResult:
-    """Run the job and replace any earlier predictions at ``output``. Test rows take no part in training."""
+def run_job(
+    spark: SparkSession,
+    read_inputs: Callable[[], JobInputs],
+    output: str,
+    train: Trainer,
+    model_path: str | None = None,
+) -> JobResult:
+    """Run the job and replace any earlier predictions at ``output``. Test rows take no part in training.
+
+    With a ``model_path``, the model is kept there for :func:`score_files`.
+    """
     started = time.monotonic()
     require_replaceable(spark, output)
     inputs = read_inputs()
     training = TrainingSet.prepare(inputs.site, inputs.train)
     trees, account = train(training.rows)
-
-    scored = trees.predict(training.store.attach(inputs.test))
-    predictions = materialize(scored.select(*inputs.test.columns, "prediction"), "predictions")
-    write_predictions(predictions, output)
-    report = {
-        "rmse": overall_rmse(predictions),
-        "rows_by_error": {found.error_range: found.row_count for found in error_range_counts(predictions).collect()},
-        "seconds": round(time.monotonic() - started, 1),
-        **account,
-    }
-    write_json(spark, f"{output}/{REPORT_FILE}", report)
-    log.info("published predictions at %s: %s", output, json.dumps(report))
-    return JobResult(predictions, report)
+    model = training.model(trees)
+    if model_path:
+        model.save(spark, model_path)
+    return _publish(model.predict(inputs.test, training.store), output, started, account)
 
 
 def predict_from_files(
-    spark: SparkSession, data_folder: str, test_file: str, output: str, train: Trainer | None = None, labelled: bool = True
+    spark: SparkSession,
+    data_folder: str,
+    test_file: str,
+    output: str,
+    train: Trainer | None = None,
+    labelled: bool = True,
+    model_path: str | None = None,
 ) -> JobResult:
     """:func:`run_job` on a folder of raw files and a test file, by default with the production settings."""
-    return run_job(
-        spark, lambda: JobInputs.from_files(spark, data_folder, test_file, labelled), output, train or with_settings()
-    )
+    read_inputs = partial(JobInputs.from_files, spark, data_folder, test_file, labelled)
+    return run_job(spark, read_inputs, output, train or with_settings(), model_path)
+
+
+def score_files(
+    spark: SparkSession, model_path: str, data_folder: str, test_file: str, output: str, labelled: bool = True
+) -> JobResult:
+    """Like :func:`predict_from_files`, but with a stored model. Nothing is fitted, and no training file is needed."""
+    started = time.monotonic()
+    require_replaceable(spark, output)
+    model = RatingModel.load(spark, model_path)
+    pairs = read_ratings(spark, test_file, labelled)
+    scored = model.predict(pairs, model.features_of(read_site_files(spark, data_folder)))
+    return _publish(scored, output, started, {"settings": asdict(model.trees.settings)})
+
+
+def evaluate_files(spark: SparkSession, predictions_path: str, test_file: str) -> dict:
+    """The error of published predictions on ratings that became known later. Each rating counts once."""
+    published = read_predictions(spark, predictions_path).groupBy(*PAIR).agg(F.avg("prediction").alias("prediction"))
+    return error_report(lookup(read_ratings(spark, test_file), published, *PAIR))
+
+
+def _publish(scored: DataFrame, output: str, started: float, account: dict) -> JobResult:
+    predictions = materialize(scored, "predictions")
+    write_predictions(predictions, output)
+    report = {**error_report(predictions), "seconds": round(time.monotonic() - started, 1), **account}
+    write_json(scored.sparkSession, f"{output}/{REPORT_FILE}", report)
+    log.info("published predictions at %s: %s", output, json.dumps(report))
+    return JobResult(predictions, report)

@@ -17,7 +17,9 @@ TIERS_PER_ACTIVITY = 16
 SLACK = 1e-9
 
 
-def similar_audiences(ratings: DataFrame, min_jaccard: float = MIN_JACCARD, min_audience: int = MIN_AUDIENCE) -> DataFrame:
+def similar_audiences(
+    ratings: DataFrame, min_jaccard: float = MIN_JACCARD, min_audience: int = MIN_AUDIENCE
+) -> DataFrame:
     """Every pair of businesses whose sets of raters have at least the given size and Jaccard similarity.
 
     This is a prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). With

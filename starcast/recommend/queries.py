@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.boosting import QUICK, TreeSettings
 from starcast.models.rating_model import TrainingSet
+from starcast.models.settings import QUICK, TreeSettings
 from starcast.recommend.audiences import similar_audiences
 from starcast.recommend.shortlists import SHORTLIST, best_unrated, rerank
 from starcast.recommend.similarity import most_similar, predict_from_neighbours

@@ -8,10 +8,10 @@ from starcast.features.profiles import last_profiles
 from starcast.functions.numeric import comparable
 from starcast.models.baseline import Baseline
 from starcast.models.rating_model import RatingModel
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, spread
 from starcast.operators.ordering import top_per_group, with_rank
 from starcast.ratings.statistics import PAIR
-from starcast.sources.scratch import materialize_all
+from starcast.sources.scratch import materialize, materialize_all
 
 RECOMMENDATIONS = 10
 SHORTLIST = 50
@@ -29,15 +29,20 @@ def best_unrated(ratings: DataFrame, businesses: DataFrame, count: int = RECOMME
     profiles = profiles.where("state != ''")
 
     candidates = profiles.where("is_open = 1").join(baseline.businesses, "business_id", "left")
-    candidates = candidates.select("business_id", "state", F.coalesce("business_mean", baseline.global_mean).alias("mean"))
+    mean = F.coalesce("business_mean", baseline.global_mean)
+    candidates = candidates.select("business_id", "state", mean.alias("mean"))
     ranking = with_rank(candidates, ["state"], [comparable("mean").desc(), "business_id"], "place")
     ranking, homes = materialize_all(ranking=ranking, homes=home_states(ratings, profiles))
 
     rated = lookup(ratings.select(*PAIR).distinct(), ranking.drop("mean"), "business_id", how="inner")
     taken = lookup(rated, homes, "user_id", "state", how="left_semi")
-    free = _first_free_places(homes, taken, count).join(baseline.users, "user_id")
-    places = free.select("user_id", "state", "user_mean", F.posexplode("places").alias("index", "place"))
-    return lookup(places, ranking, "state", "place", how="inner").select(
+    free = materialize(_first_free_places(homes, taken, count).join(baseline.users, "user_id"), "free-places")
+
+    # The lists reach only the head of each ranking. Stored on its own, that is usually small enough to broadcast.
+    reach = free.groupBy("state").agg(F.max(F.array_max("places")).alias("reach"))
+    heads = materialize(lookup(ranking, reach, "state").where("place <= reach"), "ranking-heads")
+    places = spread(free, "user_id").select("*", F.posexplode("places").alias("index", "place"))
+    return lookup(places, heads, "state", "place", how="inner").select(
         "user_id",
         (F.col("index") + 1).alias("rank_no"),
         "business_id",
@@ -48,7 +53,7 @@ def best_unrated(ratings: DataFrame, businesses: DataFrame, count: int = RECOMME
 
 def rerank(shortlists: DataFrame, model: RatingModel, store: FeatureStore, count: int = RECOMMENDATIONS) -> DataFrame:
     """Per user, the ``count`` businesses of :func:`best_unrated` for which ``model`` predicts the most stars."""
-    scored = model.predict(shortlists.selectExpr(*PAIR, "rank_no AS shortlist_rank"), store)
+    scored = model.predict(shortlists.selectExpr(*PAIR, "rank_no AS shortlist_rank"), store.narrowed_to(shortlists))
     return top_per_group(scored, ["user_id"], [F.desc("prediction"), "business_id"], count, "rank_no").select(
         "user_id", "rank_no", "business_id", "shortlist_rank", "prediction"
     )

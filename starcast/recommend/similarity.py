@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import comparable
-from starcast.operators.joins import common_members, lookup, tiled_join
+from starcast.operators.joins import common_members, lookup, stack, tiled_join
 from starcast.operators.ordering import top_per_group
 from starcast.ratings.matrix import matrix_cells
 from starcast.ratings.statistics import PAIR, global_mean, rating_totals, with_smoothed_mean
@@ -13,6 +13,11 @@ from starcast.sources.scratch import materialize
 MIN_SHARED_USERS = 3
 NEIGHBOURS = 20
 
+# A user who rated at least this many businesses is busy.
+BUSY_FROM = 500
+
+CELL = ("user_id", "business_id", "stars")
+
 # What one shared user, who gave x and y stars, adds to the sums behind a correlation.
 MOMENTS = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
 
@@ -27,38 +32,12 @@ def active_cells(ratings: DataFrame) -> DataFrame:
     return materialize(lookup(cells, activity, "user_id"), "cells")
 
 
-def similarities(cells: DataFrame, min_shared: int = MIN_SHARED_USERS) -> DataFrame:
-    """Every positive Pearson correlation between two businesses with ``min_shared`` raters in common, both ways.
-
-    Pairing up each user's businesses would be quadratic in the most active users. So each business sets aside its
-    ``min_shared - 1`` busiest raters. Two businesses with enough raters in common still share one that neither set
-    aside, so no pair is lost, and the raters set aside are then looked up for just the pairs that were found.
-    """
+def similarities(cells: DataFrame, min_shared: int = MIN_SHARED_USERS, busy_from: int = BUSY_FROM) -> DataFrame:
+    """Every positive Pearson correlation between two businesses with ``min_shared`` raters in common, both ways."""
     if min_shared < 2:
         raise ValueError("a correlation needs at least two shared users")
-    set_aside = min_shared - 1
-    busiest = (
-        top_per_group(cells, ["business_id"], [F.desc("activity"), F.desc("user_id")], set_aside, "place")
-        .groupBy("business_id")
-        .agg(F.sort_array(F.collect_list(F.struct("activity", "user_id", "stars"))).alias("busiest"))
-    )
-    quiet = lookup(cells, busiest, "business_id").where("struct(activity, user_id, stars) < busiest[0]")
-    quiet = materialize(quiet.where("activity > 1").select("user_id", "business_id", "stars"), "cells")
-    pairs = (
-        tiled_join(quiet.toDF("user_id", "a", "x"), quiet.toDF("user_id", "b", "y"), "user_id")
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()))
-    )
-
-    pairs = _turned_to_lower_cutoff(pairs, busiest)
-    for place in range(set_aside):
-        probes = pairs.selectExpr("*", f"busiest[{place}].user_id AS user_id", f"busiest[{place}].stars AS x")
-        pairs = lookup(probes, cells.selectExpr("business_id AS b", "user_id", "stars AS y"), "b", "user_id").selectExpr(
-            "a", "b", "busiest", *(f"{name} + if(y IS NULL, 0, {term}) AS {name}" for name, term in MOMENTS.items())
-        )
-
-    spreads = pairs.where(F.col("n") >= min_shared).selectExpr("*", "n * sxx - sx * sx AS vx", "n * syy - sy * sy AS vy")
+    sums = _shared_sums(cells, min_shared, busy_from)
+    spreads = sums.selectExpr("*", "n * sxx - sx * sx AS vx", "n * syy - sy * sy AS vy")
     varying = spreads.where(f"vx > {CONSTANT_TOLERANCE} * n * sxx AND vy > {CONSTANT_TOLERANCE} * n * syy")
     scored = varying.withColumn("similarity", comparable(F.expr("try_divide(n * sxy - sx * sy, sqrt(vx * vy))")))
     return scored.where("similarity > 0").selectExpr(
@@ -66,15 +45,42 @@ def similarities(cells: DataFrame, min_shared: int = MIN_SHARED_USERS) -> DataFr
     )
 
 
-def _turned_to_lower_cutoff(pairs: DataFrame, busiest: DataFrame) -> DataFrame:
-    """Turn each pair so that ``a`` set aside the less busy rater, and add the ``busiest`` raters of ``a``.
+def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame:
+    """The ``MOMENTS`` summed over the shared raters of all businesses ``a < b`` that have enough of them.
 
-    Any shared rater whom ``b`` set aside is then among those too, so they are the only ones still to be counted.
+    Pairs are found through their shared raters, which would be quadratic in the most active users. So each business
+    sets aside up to ``min_shared - 1`` busy raters, the busiest first. Two businesses with enough raters in common
+    still share one that neither set aside, so no pair is lost. The raters set aside are then looked up for just
+    the pairs that can reach ``min_shared`` with them.
     """
-    both = lookup(lookup(pairs, busiest.toDF("a", "busiest"), "a"), busiest.toDF("b", "other"), "b")
-    mirror = {"a": "b", "b": "a", "busiest": "other", "sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
-    turned = (f"if(busiest[0] <= other[0], {name}, {opposite}) AS {name}" for name, opposite in mirror.items())
-    return both.selectExpr("n", "sxy", *turned)
+    busy = cells.where(F.col("activity") >= busy_from)
+    aside = top_per_group(busy, ["business_id"], [F.desc("activity"), "user_id"], min_shared - 1, "place")
+    aside = materialize(aside.select(*CELL), "busy-raters")
+    kept = cells.where("activity > 1").join(aside, list(PAIR), "left_anti").select(*CELL)
+    kept = lookup(kept, aside.groupBy("business_id").count(), "business_id")
+    kept = materialize(kept.selectExpr(*CELL, "coalesce(count, 0) AS aside"), "cells")
+    left, right = kept.toDF("user_id", "a", "x", "aside_a"), kept.toDF("user_id", "b", "y", "aside_b")
+
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()]
+    found = (
+        tiled_join(left, right, "user_id")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(*sums, F.expr("max(greatest(aside_a, aside_b)) AS uncounted"))
+        .where(F.col("n") + F.col("uncounted") >= min_shared)
+    )
+    if aside.isEmpty():
+        return found
+    found = materialize(found, "pairs")
+
+    open_pairs = found.where("uncounted > 0").select("a", "b")
+    by_a = lookup(open_pairs, aside.toDF("user_id", "a", "x"), "a", how="inner")
+    by_b = lookup(open_pairs, aside.toDF("user_id", "b", "y"), "b", how="inner")
+    late_raters = lookup(by_a, cells.select(*CELL).toDF("user_id", "b", "y"), "user_id", "b", how="inner").unionByName(
+        lookup(by_b, left.drop("aside_a"), "user_id", "a", how="inner")
+    )
+    parts = stack([found, late_raters.selectExpr("a", "b", *(f"{term} AS {name}" for name, term in MOMENTS.items()))])
+    return parts.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in MOMENTS)).where(F.col("n") >= min_shared)
 
 
 def most_similar(ratings: DataFrame, neighbours: int = NEIGHBOURS, min_shared: int = MIN_SHARED_USERS) -> DataFrame:

@@ -6,7 +6,8 @@ homes AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, state) = 1)
 SELECT h.user_id,
        row_number() OVER (PARTITION BY h.user_id
-                          ORDER BY round(coalesce(b.smoothed_mean, global_mean), 9) DESC, p.business_id)::INT AS rank_no,
+                          ORDER BY round(coalesce(b.smoothed_mean, global_mean), 9) DESC, p.business_id)::INT
+           AS rank_no,
        p.business_id, h.state, u.smoothed_mean + coalesce(b.smoothed_mean, global_mean) - global_mean AS prediction
 FROM homes h
 JOIN profiles p ON p.state = h.state AND p.is_open = 1

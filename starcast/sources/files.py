@@ -9,31 +9,33 @@ from starcast.session import side_by_side
 
 # Readers of a folder skip names that start with an underscore.
 REPORT_FILE = "_report.json"
+COMPLETE_MARK = "_SUCCESS"
 
 # How the entries of a folder that was written as output begin.
-OUTPUT_ENTRIES = ("part-", "_SUCCESS", "_temporary", ".spark-staging", REPORT_FILE)
+OUTPUT_ENTRIES = ("part-", COMPLETE_MARK, "_temporary", ".spark-staging", REPORT_FILE)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    store, location = _locate(spark, pattern)
+    store, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
 
 def path_depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its store to ``path``."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.makeQualified(location).depth()
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write one small JSON document as a single file."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     stream = store.create(location, True)
     try:
         stream.write(json.dumps(document, indent=1).encode())
@@ -43,7 +45,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document written by :func:`write_json`."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     stream = store.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -51,9 +53,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as completely written, in the way that Spark marks its own output."""
+    store, location = locate(spark, f"{folder}/{COMPLETE_MARK}")
+    store.create(location, True).close()
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the completely written folders that match a glob pattern, sorted."""
+    return [mark.rsplit("/", 2)[1] for mark in matching_paths(spark, f"{pattern}/{COMPLETE_MARK}")]
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a target that is not earlier Spark output, so that a mistyped path cannot wipe other data."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     if store.isFile(location):
         raise FileExistsError(f"{path} is a file, but output is written as a folder of parts")
     for entry in matching_paths(spark, f"{path}/*"):

@@ -6,11 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.json_objects import json_object
+from starcast.functions.json_objects import RAW_OBJECT, has_json_type, with_json_fields
 from starcast.sources.files import replace_tables
 from starcast.sources.schemas import TABLES
-from starcast.sources.scratch import materialize
-from starcast.sources.text_lines import OK, number_lines, read_delivery, rejected, require_all_accepted, scan_lines
+from starcast.sources.text_lines import (
+    OK,
+    POSITION,
+    accepted,
+    number_lines,
+    read_delivery,
+    rejected,
+    require_all_accepted,
+    scan_lines,
+    store_parsed,
+    store_strictly,
+)
 
 
 @dataclass(frozen=True)
@@ -20,15 +30,17 @@ class RecordKind:
     table: str
     required: tuple[str, ...]
 
-    def parse(self, skipped: Collection[str] = ()) -> Column:
-        """The column ``line`` as a struct typed like the table, or null if the line is malformed."""
-        fields = {name: data_type for name, data_type in TABLES[self.table].items() if name not in skipped}
-        return json_object(F.col("line"), fields, strings_only=self.required)
+    @property
+    def fields(self) -> dict[str, str]:
+        """The names and types of its fields, which are the columns of its table."""
+        return TABLES[self.table]
 
-    def status(self, record: str) -> str:
-        """SQL for the status of the column ``record``, a result of :meth:`parse`."""
-        missing = " OR ".join(f"`{record}`.`{name}` IS NULL" for name in self.required)
-        return f"CASE WHEN `{record}` IS NULL THEN 'malformed' WHEN {missing} THEN 'missing_field' ELSE '{OK}' END"
+    def status(self) -> Column:
+        """'malformed', 'missing_field' or 'ok', for a line that was parsed with at least the required fields."""
+        status = F.when(F.isnull(RAW_OBJECT), "malformed")
+        for name in self.required:
+            status = status.when(~has_json_type(name, self.fields[name]), "missing_field")
+        return status.otherwise(OK)
 
 
 KINDS = {
@@ -43,10 +55,9 @@ KINDS = {
 
 def parse_records(lines: DataFrame, kind: RecordKind, skipped: Collection[str] = ()) -> DataFrame:
     """Add the ``status`` and the typed fields of each ``line``, apart from the ``skipped`` ones. Works on streams."""
-    record = kind.parse(skipped={*skipped, *lines.columns})
-    # Filters are not pushed through a generator, so a later test of the status does not parse the line again.
-    parsed = lines.withColumn("record", F.explode(F.array(record)))
-    return parsed.selectExpr(*lines.columns, f"{kind.status('record')} AS status", "record.*")
+    left_out = {*skipped, *lines.columns}
+    fields = {name: data_type for name, data_type in kind.fields.items() if name not in left_out}
+    return with_json_fields(lines, fields).select(*lines.columns, kind.status().alias("status"), *fields)
 
 
 def delivered_records(delivery: DataFrame, kind: str, skipped: Collection[str] = ()) -> DataFrame:
@@ -55,41 +66,37 @@ def delivered_records(delivery: DataFrame, kind: str, skipped: Collection[str] =
 
 
 def read_records(spark: SparkSession, path: str, kind: str, skipped: Collection[str] = ()) -> DataFrame:
-    """One JSON-lines file, whole or in parts, as a stored table. Any unusable line stops the read.
+    """One JSON-lines file, whole or in parts, parsed once into a stored table. Any unusable line stops the read.
 
     Where the table has a ``line_no``, it is the record's own field of that name, or else its place in the file.
     """
-    parsed = parse_records(scan_lines(spark, path), KINDS[kind], skipped)
-    complaint = F.format_string("%s: %s: %s", "_file", "status", "line")
-    records = parsed.where(F.isnull(F.assert_true(F.col("status") == OK, complaint))).drop("line", "status")
-    if "line_no" not in records.columns:
-        return materialize(records.drop("_file", "_block", "_row"), KINDS[kind].table)
-    return number_lines(records, "place").withColumn("line_no", F.coalesce("line_no", "place")).drop("place")
+    stored = store_strictly(parse_records(scan_lines(spark, path), KINDS[kind], skipped), path)
+    if "line_no" not in stored.columns:
+        return accepted(stored).drop(*POSITION)
+    return accepted(number_lines(stored, "place")).withColumn("line_no", F.coalesce("line_no", "place")).drop("place")
 
 
 def load_record_lines(delivery: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Replace the six typed tables and ``quarantine`` under ``output``, and return the outcome of each line.
 
-    ``delivery`` has ``line_no``, ``kind`` and ``line``, and is read once. A ``strict`` load fails on any rejected
-    line, before it touches the output.
+    ``delivery`` has ``line_no``, ``kind`` and ``line``, and is parsed once. A ``strict`` load fails on any
+    rejected line, before it touches the output.
     """
-    records = {name: F.when(F.col("kind") == name, kind.parse(skipped=["line_no"])) for name, kind in KINDS.items()}
-    statuses = " ".join(f"WHEN '{name}' THEN {kind.status(name)}" for name, kind in KINDS.items())
-    parsed = delivery.withColumns(records).withColumn("status", F.expr(f"CASE kind {statuses} ELSE 'unknown_kind' END"))
-    is_ok = F.col("status") == OK
-    parsed = materialize(parsed.withColumn("line", F.when(~is_ok, F.col("line"))), "records")
+    # A field has the same type in every kind that has it, so one schema serves all lines.
+    fields = {name: kind.fields[name] for kind in KINDS.values() for name in kind.fields if name != "line_no"}
+    statuses = (F.when(F.col("kind") == name, kind.status()) for name, kind in KINDS.items())
+    status = F.coalesce(*statuses, F.lit("unknown_kind"))
+    parsed = store_parsed(with_json_fields(delivery, fields).withColumn("status", status).drop(RAW_OBJECT))
     if strict:
         require_all_accepted(parsed, "JSON delivery")
 
-    tables = {"quarantine": rejected(parsed, "kind")}
-    for name, kind in KINDS.items():
-        typed = parsed.where(is_ok & (F.col("kind") == name)).select("line_no", f"{name}.*")
-        tables[kind.table] = typed.select(*TABLES[kind.table])
-    replace_tables(output, **tables)
+    records = accepted(parsed)
+    tables = {kind.table: records.where(F.col("kind") == name).select(*kind.fields) for name, kind in KINDS.items()}
+    replace_tables(output, **tables, quarantine=rejected(parsed, "kind"))
 
     def required_id(key: str) -> Column:
-        sources = (f"{name}.{key}" for name, kind in KINDS.items() if key in kind.required)
-        return F.when(is_ok, F.coalesce(*sources)).alias(key)
+        requiring = [name for name, kind in KINDS.items() if key in kind.required]
+        return F.when((F.col("status") == OK) & F.col("kind").isin(requiring), F.col(key)).alias(key)
 
     return parsed.select("line_no", "kind", "status", required_id("user_id"), required_id("business_id"))
 

@@ -1,6 +1,6 @@
 """Repeatable updates of a table on plain Parquet.
 
-An update writes only its own rows, to a new folder, and counts once Spark has marked that folder complete. So a
+An update writes only its own rows, to a new folder, and counts once that folder is marked as complete. So a
 stop at any moment leaves the table as it was, and an update never rewrites the rest. Readers merge the folders by
 key. There must be one writer at a time.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.files import matching_paths
+from starcast.sources.files import complete_folders, mark_complete
 
 # How the values that successive updates give a key are merged.
 LAST = "max_by({0}, step)"
@@ -62,13 +62,13 @@ class KeyedTable:
         return _next_number(self._steps())
 
     def _steps(self, name: str = "*") -> list[str]:
-        markers = matching_paths(self.spark, f"{self.path}/step={'?' * 10}-{name}/_SUCCESS")
-        return [marker.rsplit("/", 2)[1].removeprefix("step=") for marker in markers]
+        folders = complete_folders(self.spark, f"{self.path}/step={'?' * 10}-{name}")
+        return [folder.removeprefix("step=") for folder in folders]
 
     def _append(self, steps: list[str], name: str, rows: DataFrame) -> list[str]:
         step = f"{_next_number(steps):010d}-{name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/step={step}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/step={step}")
+        mark_complete(self.spark, f"{self.path}/step={step}")
         return [*steps, step]
 
     def _merge(self, steps: list[str]) -> DataFrame:

@@ -11,7 +11,10 @@ FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "igno
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts with CRLF line ends, in place of earlier output. Every part has the header."""
+    """Write a folder of CSV parts in place of earlier output. Every part has the header.
+
+    An id with a comma, quote or line break is quoted. Every line feed is written as CRLF, also one within quotes.
+    """
     require_replaceable(predictions.sparkSession, path)
     lines = predictions.select("user_id", "business_id", "prediction").toDF(*HEADER)
     # The writer quotes a first field that starts with its comment mark, so the mark is one that is quoted anyway.

@@ -15,11 +15,14 @@ from starcast.sources.scratch import materialize
 from starcast.sources.text_lines import (
     OK,
     accepted,
+    first_line,
     number_lines,
     read_delivery,
     rejected,
     require_all_accepted,
     scan_lines,
+    store_parsed,
+    store_strictly,
 )
 
 
@@ -37,20 +40,19 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """One rating file, whole or in parts, as a ratings table. Any unusable line stops the read.
+    """One rating file, whole or in parts, parsed once into a stored table. Any unusable line stops the read.
 
     Unless ``labelled``, two fields are enough and ``stars`` is null.
     """
-    lines = number_lines(scan_lines(spark, path))
-    header = lines.where("line_no = 1").first()
-    lines = lines.where(F.col("line") != header.line) if header else lines
+    lines = scan_lines(spark, path)
     if labelled:
         parsed = _with_rating(lines)
     else:
         status = F.when(F.isnull("business_id"), "too_few_fields").otherwise(OK)
         parsed = _with_pair(lines).withColumns({"status": status, "stars": F.lit(None).cast("double")})
-    require_all_accepted(parsed, path)
-    return parsed.select(*RATINGS)
+    # A header keeps its place in the numbering, but without a status it is neither accepted nor rejected.
+    parsed = parsed.withColumn("status", F.when(F.col("line") != first_line(spark, path), F.col("status")))
+    return accepted(number_lines(store_strictly(parsed, path))).select(*RATINGS)
 
 
 def load_rating_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -58,7 +60,7 @@ def load_rating_lines(lines: DataFrame, output: str, strict: bool = False) -> Da
 
     A ``strict`` load fails on any rejected line, before it touches the output.
     """
-    parsed = materialize(parse_ratings(lines), "ratings")
+    parsed = store_parsed(parse_ratings(lines))
     if strict:
         require_all_accepted(parsed, "rating delivery")
     replace_tables(output, ratings=accepted(parsed).select(*RATINGS), quarantine=rejected(parsed, "file_name"))

@@ -8,9 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import side_by_side
+from starcast.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that this run makes for its intermediate tables.
+_OWN_FOLDER = f"starcast-{uuid.uuid4().hex}"
+
 _choosing_folder = threading.Lock()
 
 
@@ -31,7 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the subfolder that this run made for :func:`scratch_path`. Results must have been written by then."""
+    store, location = locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    store.delete(location, True)
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:

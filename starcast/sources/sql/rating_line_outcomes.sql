@@ -7,5 +7,6 @@ WITH judged AS (
                 ELSE 'bad_stars' END AS status
     FROM rating_lines QUALIFY line != arg_min(line, line_no) OVER (PARTITION BY file_name))
 SELECT line_no, file_name, status, if(status = 'ok', fields[1], NULL) AS user_id,
-       if(status = 'ok', fields[2], NULL) AS business_id, if(status = 'ok', try_cast(fields[3] AS DOUBLE), NULL) AS stars
+       if(status = 'ok', fields[2], NULL) AS business_id,
+       if(status = 'ok', try_cast(fields[3] AS DOUBLE), NULL) AS stars
 FROM judged

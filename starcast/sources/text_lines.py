@@ -1,24 +1,29 @@
-"""Text files as tables of numbered lines, and what happens to lines that cannot be used."""
+"""Text files as tables of numbered lines, and what happens to lines that cannot be used.
+
+A parsed line has a ``status``: ``OK``, or the reason for which it was rejected.
+"""
 
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
 from starcast.sources.files import path_depth
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 OK = "ok"
 
+# Where a scanned line lies: its file, the start of its block in the file, and a counter that rises within the block.
+POSITION = ("_file", "_block", "_row")
+
 
 class RejectedLineError(ValueError):
     """A strict load met a line that it cannot use."""
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` under a file, folder or pattern, with the position that :func:`number_lines` needs."""
+    """Every ``line`` under a file, folder or pattern, with its ``POSITION``."""
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block",
@@ -27,28 +32,38 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, number: str = "line_no") -> DataFrame:
-    """Number the rows of :func:`scan_lines` from 1, running across the files in name order.
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line under ``path``, taking its files in name order. Only that file is read."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    for file in sorted(lines.inputFiles()):
+        # A file's address is spelled with different slashes in these two places, so only its end is compared.
+        in_file = F.col("_metadata.file_path").endswith(file.partition(":")[2].lstrip("/"))
+        if first := lines.where(in_file & (F.col("_metadata.file_block_start") == 0)).first():
+            return first.value
+    return None
+
 
-    The rows may have been parsed, but not filtered. Large files are still read in parallel: each block is counted
-    on its own, and only one count per block is collected.
+def number_lines(stored: DataFrame, number: str = "line_no") -> DataFrame:
+    """Replace the ``POSITION`` of stored lines by their number from 1, running across the files in name order.
+
+    The lines may have been parsed, but not filtered. Nothing is sorted: each block is counted on its own and then
+    shifted. One count per block is collected, which is no more than Spark itself holds to plan the scan.
     """
-    stored = materialize(scanned, "lines")
-    blocks = sorted(stored.groupBy("_file", "_block").agg(F.min("_row"), F.count("*")).collect())
+    block_id = F.xxhash64("_file", "_block")
+    blocks = sorted(stored.groupBy("_file", "_block").agg(block_id, F.min("_row"), F.count("*")).collect())
     starts = accumulate((count for *_, count in blocks), initial=1)
-    shifts = [(file, block, start - first_row) for (file, block, first_row, _), start in zip(blocks, starts)]
-    by_block = small_table(scanned.sparkSession, shifts, "_file string, _block bigint, _shift bigint")
-    return lookup(stored, by_block, "_file", "_block").selectExpr(
-        f"_row + _shift AS {number}", "* EXCEPT (_file, _block, _row, _shift)"
-    )
+    shifts = [(block, start - first_row) for (*_, block, first_row, _), start in zip(blocks, starts)]
+    by_block = small_table(stored.sparkSession, shifts, "_block bigint, _shift bigint")
+    shifted = stored.withColumn("_block", block_id).join(by_block, "_block", "left")
+    return shifted.selectExpr(f"_row + _shift AS {number}", "*").drop(*POSITION, "_shift")
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line_no``, ``file_name`` and ``line`` of all files in ``folder``. A subfolder is one file in parts."""
     steps = "array_remove(split(regexp_replace(_file, '^[^:/]+:(//[^/]*)?', ''), '/'), '')"
     file_name = F.expr(f"url_decode(replace({steps}[{path_depth(spark, folder)}], '+', '%2B'))")
-    named = scan_lines(spark, folder).withColumn("file_name", file_name)
-    return number_lines(named).select("line_no", "file_name", "line")
+    stored = materialize(scan_lines(spark, folder).withColumn("file_name", file_name), "delivery")
+    return number_lines(stored).select("line_no", "file_name", "line")
 
 
 def fingerprint(delivery: DataFrame) -> str:
@@ -57,6 +72,19 @@ def fingerprint(delivery: DataFrame) -> str:
     return f"{count}-lines-{digest}"
 
 
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Keep parsed lines in the shared folder, with the text of the rejected ones only."""
+    return materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))), "parsed")
+
+
+def store_strictly(parsed: DataFrame, source: str) -> DataFrame:
+    """:func:`store_parsed` for lines that still have their ``POSITION``, failing if any of them is rejected."""
+    stored = store_parsed(parsed)
+    if not stored.where(F.col("status") != OK).isEmpty():
+        require_all_accepted(number_lines(stored.drop("line_no")), source)
+    return stored
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable rows of parsed lines, without their text and status."""
     return parsed.where(F.col("status") == OK).drop("line", "status")

@@ -1,78 +1,113 @@
 """Stream the source tables in a folder until caught up, and return the resulting table.
 
-Run again on the same ``output``, each job resumes where it stopped and takes in only the files that are new.
+Run again on the same ``output``, each job resumes where it stopped and takes in only the files that are new. Given
+``every``, such as '5 minutes', it keeps running and looks for new files that often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.baseline import Baseline
-from starcast.models.boosting import QUICK, TreeSettings
 from starcast.models.rating_model import TrainingSet
+from starcast.models.settings import QUICK, TreeSettings
 from starcast.sources.scratch import scratch_path
-from starcast.sources.tables import read_table
+from starcast.sources.tables import read_site, read_table
 from starcast.streaming.features import BusinessMeans, MonthlyActivity, ReviewVotes, TipStatistics, UserProfiles
 from starcast.streaming.ingest import ReviewIngest
+from starcast.streaming.refresh import ModelRefresh
 from starcast.streaming.runtime import stream_table
 from starcast.streaming.serving import ErrorMonitor, LiveScoring
 
 
-def stream_review_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_review_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Validate arriving JSON reviews and upsert them into a typed table."""
     reviews = ReviewIngest(spark, output or scratch_path(spark, "reviews"))
-    reviews.follow(stream_table(spark, data_dir, "json_lines")).awaitTermination()
+    reviews.follow(stream_table(spark, data_dir, "json_lines"), every).awaitTermination()
     return reviews.read()
 
 
-def stream_business_smoothed_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_business_smoothed_mean(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every business's smoothed mean current as ratings arrive."""
     means = BusinessMeans(spark, output or scratch_path(spark, "business-means"))
-    means.follow(stream_table(spark, data_dir, "ratings_train")).awaitTermination()
+    means.follow(stream_table(spark, data_dir, "ratings_train"), every).awaitTermination()
     return means.read()
 
 
-def stream_review_vote_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_review_vote_means(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each business's mean review votes current, counting every review once."""
     votes = ReviewVotes(spark, output or scratch_path(spark, "review-votes"))
-    votes.follow(stream_table(spark, data_dir, "reviews")).awaitTermination()
+    votes.follow(stream_table(spark, data_dir, "reviews"), every).awaitTermination()
     return votes.read()
 
 
-def stream_tip_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_tip_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the tip features of businesses and users current."""
     statistics = TipStatistics(spark, output or scratch_path(spark, "tip-statistics"))
-    statistics.follow(stream_table(spark, data_dir, "tips")).awaitTermination()
+    statistics.follow(stream_table(spark, data_dir, "tips"), every).awaitTermination()
     return statistics.read()
 
 
-def stream_monthly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each business's reviews and tips per calendar month, correcting past months for late rows."""
     months = MonthlyActivity(spark, output or scratch_path(spark, "monthly-activity"))
-    months.follow(stream_table(spark, data_dir, "reviews"), stream_table(spark, data_dir, "tips")).awaitTermination()
+    reviews, tips = (stream_table(spark, data_dir, name) for name in ("reviews", "tips"))
+    months.follow(reviews, tips, every).awaitTermination()
     return months.read()
 
 
-def stream_user_profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_user_profile_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the latest profile figures of every user."""
     profiles = UserProfiles(spark, output or scratch_path(spark, "user-profiles"))
-    profiles.follow(stream_table(spark, data_dir, "users")).awaitTermination()
+    profiles.follow(stream_table(spark, data_dir, "users"), every).awaitTermination()
     return profiles.read()
 
 
 def stream_model_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    settings: TreeSettings = QUICK,
 ) -> DataFrame:
     """Score the test pairs as they arrive. The first run trains the model, and later ones keep it."""
     scoring = LiveScoring(spark, output or scratch_path(spark, "live-scoring"))
-    if not scoring.deployment():
+    if not scoring.is_deployed():
         training = TrainingSet.from_tables(spark, data_dir)
         scoring.deploy(training.fit(settings), training.store)
-    scoring.follow(stream_table(spark, data_dir, "ratings_test")).awaitTermination()
+    scoring.follow(stream_table(spark, data_dir, "ratings_test"), every).awaitTermination()
     return scoring.read()
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track the baseline's error per business as the true test ratings arrive."""
     baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train")).materialized()
     monitor = ErrorMonitor(spark, output or scratch_path(spark, "error-monitor"))
-    monitor.follow(stream_table(spark, data_dir, "ratings_test"), baseline.predict).awaitTermination()
+    monitor.follow(stream_table(spark, data_dir, "ratings_test"), baseline.predict, every).awaitTermination()
     return monitor.read()
+
+
+def stream_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    settings: TreeSettings = QUICK,
+) -> DataFrame:
+    """Retrain as training ratings arrive, and replace the serving model only if the test error improves."""
+    held_out = TrainingSet.prepare(read_site(spark, data_dir), read_table(spark, data_dir, "ratings_test"))
+    refresh = ModelRefresh(spark, output or scratch_path(spark, "model-refresh"), settings)
+    refresh.follow(stream_table(spark, data_dir, "ratings_train"), held_out, every).awaitTermination()
+    return refresh.read()

@@ -1,5 +1,6 @@
 """What the streaming jobs share: sources, triggers, deduplication and a sink that survives restarts."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,15 @@ from starcast.sources.schemas import TABLES, ddl
 
 BYTES_PER_BATCH = 64 * 2**30
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on disk rather than on the heap, and a batch uploads only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -25,21 +33,26 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream. It looks for new rows ``every`` so often, or else ends once it has caught up.
 
-    State is kept on disk rather than on the heap, unless the session has chosen a state store itself.
+    It runs under ``STATE_SETTINGS`` wherever the session has made no choice of its own. A stream takes a copy of
+    the settings when it starts, so the session is left as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def keep_current(
-    table: KeyedTable, changes: DataFrame, every: str | None, prepare: Callable[[DataFrame, int], DataFrame] | None = None
+    table: KeyedTable,
+    changes: DataFrame,
+    every: str | None,
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch of ``changes`` to ``table`` exactly once.
 

@@ -1,26 +1,18 @@
-"""Scoring pairs, watching the error and refreshing the model as rows arrive."""
+"""Scoring pairs and watching the error as rows arrive."""
 
-import logging
-import uuid
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.evaluation.errors import error_summary, error_totals, overall_rmse
+from starcast.evaluation.errors import error_summary, error_totals
 from starcast.features.pairs import FeatureStore
 from starcast.functions.numeric import comparable
-from starcast.models.boosting import FULL, BoostedTrees, TreeSettings
-from starcast.models.rating_model import RatingModel, TrainingSet, training_rows
-from starcast.sources.files import matching_paths, replace_table, write_json
+from starcast.models.rating_model import RatingModel, stored_versions
 from starcast.sources.keyed_table import SUM, KeyedTable
-from starcast.sources.tables import small_table
 from starcast.streaming.runtime import keep_current, start
 
-log = logging.getLogger(__name__)
-
 LARGE_ERROR = 2
 
 
@@ -30,27 +22,21 @@ class LiveScoring:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def deployment(self) -> str | None:
-        """The folder of the completely stored model and features, if there is one."""
-        markers = matching_paths(self.spark, f"{self.path}/deployment-*/ready.json")
-        return markers[0].rpartition("/")[0] if markers else None
+    def is_deployed(self) -> bool:
+        """Whether a model and its features are completely stored."""
+        return bool(stored_versions(self.spark, f"{self.path}/model"))
 
     def deploy(self, model: RatingModel, store: FeatureStore) -> None:
         """Fix the model and features, once, so that equal pairs get equal predictions across restarts."""
-        if self.deployment():
+        if self.is_deployed():
             raise FileExistsError(f"{self.path} already has a model; score with another one under a new path")
-        folder = f"{self.path}/deployment-{uuid.uuid4().hex}"
-        model.save(self.spark, f"{folder}/model")
-        store.save(self.spark, f"{folder}/features")
-        write_json(self.spark, f"{folder}/ready.json", {})
+        store.save(self.spark, f"{self.path}/features")
+        model.save(self.spark, f"{self.path}/model")
 
     def follow(self, pairs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume scoring a stream of rows that have a ``user_id`` and a ``business_id``."""
-        folder = self.deployment()
-        if folder is None:
-            raise FileNotFoundError(f"no model is deployed at {self.path}")
-        model = RatingModel.load(self.spark, f"{folder}/model")
-        scored = model.predict(pairs, FeatureStore.load(self.spark, f"{folder}/features"))
+        model = RatingModel.load(self.spark, f"{self.path}/model")
+        scored = model.predict(pairs, FeatureStore.load(self.spark, f"{self.path}/features"))
         writer = scored.writeStream.format("parquet").option("path", f"{self.path}/predictions")
         return start(writer, self.spark, f"{self.path}/_checkpoint", every)
 
@@ -78,57 +64,3 @@ class ErrorMonitor:
     def read(self) -> DataFrame:
         """Per business, its error and how many of its ratings were missed by two stars or more."""
         return self.table.read().selectExpr("business_id", *error_summary(), "large_error_count")
-
-
-class ModelRefresh:
-    """Retrains on all ratings so far after each batch, and serves the new model only if its held-out error is lower.
-
-    The record of a decision names the serving model, so writing that record is what replaces the model. Errors
-    are compared across restarts, so the held-out ratings must stay the same.
-    """
-
-    DECISION = """batch_no bigint, training_rows bigint, held_out_rmse double, is_promoted boolean,
-                  serving_batch_no bigint, serving_rmse double, serving_model string"""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        self.decisions = KeyedTable(spark, f"{path}/decisions", ("batch_no",))
-
-    def follow(
-        self, ratings: DataFrame, held_out: TrainingSet, settings: TreeSettings = FULL, every: str | None = None
-    ) -> StreamingQuery:
-        """Start or resume. Arriving ``ratings`` get their features from the same store as ``held_out``."""
-        return keep_current(self.decisions, ratings, every, partial(self._retrain, held_out, settings))
-
-    def read(self) -> DataFrame:
-        """One row per retraining: its rows and error, whether it was promoted, and what served afterwards."""
-        return self.decisions.read().drop("serving_model")
-
-    def serving_model(self) -> RatingModel:
-        """The best model so far."""
-        last = self._last_decision()
-        if last is None:
-            raise FileNotFoundError(f"no model was trained at {self.path} yet")
-        return RatingModel.load(self.spark, f"{self.path}/{last.serving_model}")
-
-    def _last_decision(self) -> Row | None:
-        return self.decisions.read().orderBy(F.desc("batch_no")).first() if self.decisions.step_count() else None
-
-    def _retrain(self, held_out: TrainingSet, settings: TreeSettings, batch: DataFrame, number: int) -> DataFrame:
-        if replace_table(batch, f"{self.path}/ratings/batch={number}").isEmpty():
-            return small_table(self.spark, [], self.DECISION)
-        history = self.spark.read.parquet(f"{self.path}/ratings").drop("batch")
-        trees = BoostedTrees.fit(training_rows(held_out.store, history), settings)
-        error = overall_rmse(trees.predict(held_out.rows))
-        if error is None:
-            raise ValueError("there are no held-out ratings to judge a model by")
-
-        last = self._last_decision()
-        is_promoted = last is None or error < last.serving_rmse
-        if is_promoted:
-            serving = (number, error, f"models/{number}-{uuid.uuid4().hex}")
-            held_out.model(trees).save(self.spark, f"{self.path}/{serving[-1]}")
-        else:
-            serving = (last.serving_batch_no, last.serving_rmse, last.serving_model)
-        log.info("batch %d: held-out RMSE %.6f; serving the model of batch %d", number, error, serving[0])
-        return small_table(self.spark, [(number, trees.scaling.row_count, error, is_promoted, *serving)], self.DECISION)

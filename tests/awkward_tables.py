@@ -15,6 +15,16 @@ USERS = ["hub", "", " u1", "U1", 'say "hi"', "#tag", "None", "\U0001f600", "\uff
 USERS += [f"u{number}" for number in range(50)]
 BUSINESSES = ["star", "", "b1 ", "B1", '"quoted"', "\U0001f35c", "\uff5e"] + [f"b{number}" for number in range(45)]
 
+# Audiences that are equal, share exactly half, share just under half, or are too small to count.
+OVERLAPPING_AUDIENCES = {
+    "twin": USERS[:6],
+    "other twin": USERS[:6],
+    "double": USERS[:12],
+    "shifted": USERS[2:8],
+    "too large": USERS[:13],
+    "too small": USERS[:4],
+}
+
 CATEGORY_LISTS = [
     None,
     "",
@@ -45,7 +55,8 @@ ODD_COORDINATES = [
     ("89.999", "-170"),
     (".5", "5."),
 ]
-SIGN_UP_DATES = [None, "", "2014-03-09", "2015-1-5", "2016-02-30", "2024-02-29", " 2014-03-09", "2014-03-09\n", "2014-03"]
+SIGN_UP_DATES = [None, "", "2014-03-09", "2015-1-5", "2016-02-30", "2024-02-29"]
+SIGN_UP_DATES += [" 2014-03-09", "2014-03-09\n", "2014-03"]
 STAR_TEXTS = ["4", "3.0", " 2.5 ", "+3e0", "10", "-1", "five", "NaN", "", '"4"', "4d", "1e999", "4,5"]
 TIME_TEXTS = ["2019-12-16 22:26:04", "2019-03-10 02:30:00", "2019-02-30 10:00:00", "2019-12-16T22:26:04", "last week"]
 
@@ -58,12 +69,16 @@ def write_awkward_tables(folder, seed=7):
     tips = [maker.tip() for _ in range(150)]
     users = [maker.user() for _ in range(90)]
     checkins = [maker.checkin() for _ in range(60)]
+    checkins += [{**row, "time": dict(reversed(row["time"].items()))} for row in checkins]
+    ratings = [maker.rating() for _ in range(1601)]
+    for business_id, audience in OVERLAPPING_AUDIENCES.items():
+        ratings += [{**maker.rating(), "user_id": user_id, "business_id": business_id} for user_id in audience]
     tables = {
-        "ratings_train": maker.numbered(maker.rating() for _ in range(1601)),
+        "ratings_train": maker.numbered(ratings),
         "ratings_test": maker.numbered(maker.rating() for _ in range(300)),
         "users": maker.numbered(users + users[:10]),
         "businesses": maker.numbered(maker.business() for _ in range(120)),
-        "checkins": maker.numbered(checkins + [{**row, "time": dict(reversed(row["time"].items()))} for row in checkins]),
+        "checkins": maker.numbered(checkins),
         "reviews": reviews + reviews[:40] + reviews[:1] * 200,
         "tips": tips + tips[:20],
         "photos": photos + photos[:15],

@@ -1,11 +1,14 @@
-"""The shared session and data folders."""
+"""The shared session, data folders and model."""
 
 import os
 
 import pytest
 
+from starcast.models.rating_model import TrainingSet
+from starcast.models.settings import QUICK
 from starcast.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +38,23 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def training(spark, sample_dir):
+    return TrainingSet.from_tables(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def model(training):
+    return training.fit(QUICK)
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keeps small shuffles in many partitions, as large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -1,15 +1,17 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starcast.catalog import sql_definition
+from starcast.catalog import sql_definition, table_jobs
 from starcast.sources.schemas import TABLES, ddl
-from starcast.sources.tables import small_table
+from starcast.sources.tables import Site, small_table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -22,7 +24,8 @@ ARROW_TYPES = {
 
 def source_table(spark, name, records):
     """A source table from dicts. Missing fields are null, and ``line_no`` counts up unless it is given."""
-    rows = ([{"line_no": place, **record}.get(column) for column in TABLES[name]] for place, record in enumerate(records))
+    numbered = ({"line_no": place, **record} for place, record in enumerate(records))
+    rows = ([record.get(column) for column in TABLES[name]] for record in numbered)
     return small_table(spark, rows, ddl(TABLES[name]))
 
 
@@ -37,18 +40,51 @@ def write_records(path, name, records):
     pq.write_table(pa.Table.from_pylist(list(records), schema), path)
 
 
+def site_of(spark, **records):
+    """A site from lists of dicts, by table name. Tables that are not named are empty."""
+    names = ("users", "businesses", "checkins", "reviews", "tips", "photos")
+    return Site(*(source_table(spark, name, records.get(name, [])) for name in names))
+
+
+def source_frame(data_dir, name):
+    """A source table in pandas, in ``line_no`` order."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas().sort_values("line_no", ignore_index=True)
+
+
 def defined_result(data_dir, name):
     """The result of a SQL definition, as an Arrow table."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.execute(sql_definition(name)).to_arrow_table()
+        return database.sql(sql_definition(name)).to_arrow_table()
+
+
+def run_together(actions):
+    """Finished futures of named actions. Small Spark jobs mostly wait, so several of them run at once."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action) for name, action in actions.items()}
+
+
+def run_jobs(spark, data_dir, names):
+    """:func:`run_together` for table jobs; each result is an Arrow table."""
+    jobs = table_jobs()
+    return run_together({name: lambda job=jobs[name]: job(spark, data_dir).toArrow() for name in names})
+
+
+def root_mean_square(errors):
+    """The RMSE of an array of errors."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def final_plan(table):
+    """The physical plan of a DataFrame as text, after adaptive execution has run it."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def rows_of(table):
     """The rows of a DataFrame or Arrow table as tuples, in an order that does not depend on rounding noise."""
-    arrow = table if isinstance(table, pa.Table) else table.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _arrow(table).columns)), key=_sort_key)
 
 
 def assert_rows(actual, expected):
@@ -60,8 +96,8 @@ def assert_rows(actual, expected):
 
 
 def assert_same_table(actual, expected):
-    """A DataFrame has the columns, types and rows of an Arrow table."""
-    actual = actual.toArrow()
+    """Two DataFrames or Arrow tables have the same columns, types and rows."""
+    actual, expected = _arrow(actual), _arrow(expected)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_rows(actual, rows_of(expected))
@@ -83,6 +119,10 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def _arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(got) and math.isnan(wanted)

@@ -3,14 +3,20 @@
 import pytest
 
 from starcast.catalog import PACKAGE_FOLDER, table_jobs
-from tests.helpers import assert_same_table, defined_result
+from tests.helpers import assert_same_table, defined_result, run_jobs
 
-JOBS = table_jobs()
-DEFINED = sorted(file.stem for file in PACKAGE_FOLDER.glob("*/sql/*.sql") if file.stem in JOBS)
+DEFINED = sorted({file.stem for file in PACKAGE_FOLDER.glob("*/sql/*.sql")} & table_jobs().keys())
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The results of the jobs whose tests were selected."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.path == request.path}
+    return run_jobs(spark, data_dir, sorted(selected))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
+def test_job_matches_its_definition(results, data_dir, name):
     expected = defined_result(data_dir, name)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, data_dir), expected)
+    assert_same_table(results[name].result(), expected)
