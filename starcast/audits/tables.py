@@ -8,7 +8,7 @@ from starcast.features.profiles import last_profiles
 from starcast.functions.numeric import nan_as_null
 from starcast.functions.text import listed_names
 from starcast.geo.locations import valid_locations
-from starcast.operators.joins import lookup, merge_on_key, stack
+from starcast.operators.joins import lookup, stack
 from starcast.ratings.matrix import matrix_cells
 from starcast.ratings.statistics import PAIR, rating_totals
 from starcast.sources.tables import Site
@@ -66,13 +66,13 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 
 def leaked_pairs(test: DataFrame, train: DataFrame, reviews: DataFrame) -> DataFrame:
     """The test pairs that also occur among the training ratings or the reviews, and whether the stars agree."""
-    sources = [
-        matrix_cells(test).selectExpr(*PAIR, "rating_count AS test_rows", "stars AS test_stars"),
-        matrix_cells(train).selectExpr(*PAIR, "rating_count AS train_rows", "stars AS train_stars"),
-        reviews.groupBy(*PAIR).agg(F.count_distinct("review_id").alias("review_count")),
-    ]
-    counts = ["test_rows", "train_rows", "review_count"]
-    leaked = merge_on_key(sources, *PAIR).fillna(0, counts).where("test_rows > 0 AND train_rows + review_count > 0")
+    # All three are grouped by the keys in the same order, so the joins need no shuffle of their own.
+    keys, counts = ["business_id", "user_id"], ["test_rows", "train_rows", "review_count"]
+    tested = matrix_cells(test).toDF(*keys, "test_stars", "test_rows")
+    trained = matrix_cells(train).toDF(*keys, "train_stars", "train_rows")
+    reviewed = reviews.groupBy(*keys).agg(F.count_distinct("review_id").alias("review_count"))
+    joined = tested.join(trained, keys, "left").join(reviewed, keys, "left")
+    leaked = joined.fillna(0, counts).where("train_rows + review_count > 0")
     return leaked.selectExpr(*PAIR, *counts, "test_stars", "train_stars", "test_stars <=> train_stars AS same_stars")
 
 

@@ -1,8 +1,7 @@
 """An ensemble with penalized leaves: fitting it, scoring with it, and its trees as a table."""
 
 import math
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.models.settings import TreeSettings
-from starcast.models.tree_growth import Node, Tree, grow_trees
+from starcast.models.tree_growth import grow_trees
+from starcast.models.tree_nodes import Node, Tree, value_finder
 from starcast.operators.scaling import Scaling
 from starcast.sources.tables import small_table
 
@@ -45,27 +45,30 @@ class RegularizedTrees:
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to rows that hold the unscaled features. Works on streams."""
-        after_each_tree = self._staged_predictor()
+        base_score, width, trees = self.base_score, len(self.scaling.columns), list(map(value_finder, self.trees))
 
         @F.arrow_udf("double")
-        def prediction(values: pa.Array) -> pa.Array:
-            return pa.array(deque(after_each_tree(values), maxlen=1)[0])
+        def prediction(arrays: pa.Array) -> pa.Array:
+            values = arrays.flatten().to_numpy().reshape(-1, width)
+            return pa.array(sum((values_of(values) for values_of in trees), base_score))
 
         return rows.withColumn(output, prediction(F.array(*self.scaling.columns)))
 
     def rmse_by_round(self, rows: DataFrame) -> list[float]:
         """The error on ``rows`` of the first tree, of the first two, and so on, from one pass."""
-        after_each_tree = self._staged_predictor()
+        base_score, trees = self.base_score, list(map(value_finder, self.trees))
 
         def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                stars = batch["stars"].to_numpy()
-                sums = [np.square(stars - predicted).sum() for predicted in after_each_tree(batch["values"])]
+                errors, values, sums = batch["stars"].to_numpy() - base_score, np.column_stack(batch.columns[1:]), []
+                for values_of in trees:
+                    errors -= values_of(values)
+                    sums.append(errors @ errors)
                 yield pa.record_batch({"row_count": [len(batch)], "sums": [sums]})
 
-        packed = rows.select("stars", F.array(*self.scaling.columns).alias("values"))
         errors = (
-            packed.mapInArrow(squared_errors, "row_count bigint, sums array<double>")
+            rows.select("stars", *self.scaling.columns)
+            .mapInArrow(squared_errors, "row_count bigint, sums array<double>")
             .select("row_count", F.posexplode("sums").alias("tree", "squared_error"))
             .groupBy("tree")
             .agg(F.expr("sqrt(sum(squared_error) / sum(row_count))"))
@@ -119,21 +122,3 @@ class RegularizedTrees:
         rows = sorted(spark.read.schema(NODE_TABLE).parquet(path).collect())
         trees = [[node_of(row) for row in nodes] for _, nodes in groupby(rows, lambda row: row.tree_no)]
         return cls(settings, scaling, rows[0].base_score, trees)
-
-    def _staged_predictor(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-        """A function for Spark's tasks, from a batch of feature arrays to its predictions after each tree."""
-        base_score, width = self.base_score, len(self.scaling.columns)
-        fields = ("left", "feature", "threshold", "value")
-        trees = [(tree[-1].depth, *(np.array([getattr(n, f) for n in tree]) for f in fields)) for tree in self.trees]
-
-        def after_each_tree(arrays: pa.Array) -> Iterator[np.ndarray]:
-            values = arrays.flatten().to_numpy().reshape(-1, width)
-            rows, predicted = np.arange(len(values)), base_score
-            for depth, left, feature, threshold, value in trees:
-                node = np.zeros_like(rows)
-                for _ in range(depth):
-                    node = left[node] + (values[rows, feature[node]] >= threshold[node])
-                predicted = predicted + value[node]
-                yield predicted
-
-        return after_each_tree

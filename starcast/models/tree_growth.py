@@ -1,184 +1,91 @@
-"""Growing boosted trees with penalized leaves and a least split gain, which MLlib's trees do not offer.
+"""Choosing the splits of trees with penalized leaves and a least split gain, which MLlib's trees do not offer.
 
-A tree grows level by level. Each level is one Spark aggregation of the residuals by leaf, feature and quantile bin.
-Only that histogram is collected, and its size is set by the depth and the bins, not by the number of rows.
+A tree grows level by level, each from one Spark pass that yields the histograms of the level's leaves. A histogram
+holds residual sums and row counts (its first axis) by feature and bin.
 
-The objective is that of regularized tree boosting. A leaf whose n residuals sum to r gets the value s / (n + l2),
-where s is r moved toward 0 by l1. A split gains the rise in s * s / (n + l2) from the leaf to its two children.
+A leaf whose n residuals sum to r gets the value s / (n + l2), where s is r moved toward 0 by l1. A split gains the
+rise in s * s / (n + l2) from the leaf to its two children.
 """
 
-import json
-import math
 import random
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from starcast.models.residuals import Residuals
 from starcast.models.settings import Penalties, TreeSettings
-from starcast.sources.scratch import checkpoint
-
-# Residuals are stored this often. In between, they are recomputed from the newest trees on every pass.
-TREES_PER_CHECKPOINT = 5
-
-
-@dataclass(frozen=True)
-class Node:
-    """A split sends values below ``threshold`` to the node ``left`` and the others to the node after that.
-
-    A leaf has no ``gain``. Its ``left`` is its own number and no value reaches its threshold, so rows stay in it.
-    """
-
-    depth: int
-    row_count: int
-    value: float
-    left: int
-    feature: int = 0
-    threshold: float = math.nan
-    gain: float | None = None
-
-
-# The nodes of a tree, level by level; a node's number is its place in the list.
-Tree = list[Node]
-
-EMPTY_TREE = [Node(depth=0, row_count=0, value=0.0, left=0)]
+from starcast.models.tree_nodes import Node, Tree
 
 
 def grow_trees(rows: DataFrame, features: Sequence[str], base_score: float, settings: TreeSettings) -> list[Tree]:
-    """Trees whose leaves add up to what ``base_score`` leaves of the ``stars``. Rows are drawn by ``line_no``."""
-    binned, lower_edges = _with_bins(rows, features, settings.max_bins)
-    residuals = binned.select("line_no", "bins", (F.col("stars") - base_score).alias("residual"))
-
-    trees: list[Tree] = []
-    for first in range(0, settings.trees, TREES_PER_CHECKPOINT):
-        stored = checkpoint(residuals).persist()
-        try:
-            for number in range(first, min(first + TREES_PER_CHECKPOINT, settings.trees)):
-                trees.append(_Sapling(stored, trees[first:], settings, len(features), number).grow())
-        finally:
-            stored.unpersist()
-        residuals = _descend(stored, trees[first:], EMPTY_TREE, settings.max_depth).drop("leaf")
-
-    def in_feature_units(node: Node) -> Node:
-        return node if node.gain is None else replace(node, threshold=lower_edges[node.feature][int(node.threshold)])
-
-    return [[in_feature_units(node) for node in tree] for tree in trees]
-
-
-class _Sapling:
-    """One tree while it grows on its own draw of the rows and of the features. Its thresholds are bin numbers.
-
-    A histogram is an array of residual sums and row counts (first axis) by feature and bin.
-    """
-
-    def __init__(self, stored: DataFrame, earlier: list[Tree], settings: TreeSettings, feature_count: int, number: int):
-        dice = random.Random(f"{settings.seed}/{number}")
-        self.features = dice.sample(range(feature_count), max(1, int(feature_count * settings.feature_share)))
-        lot = F.pmod(F.xxhash64(F.lit(str(dice.random())), "line_no"), 2**32) / 2**32
-        self.rows = stored.where(lot < settings.row_share)
-        self.earlier, self.settings = earlier, settings
-        self.shape = (2, feature_count, settings.max_bins)
-        self.tree: Tree = []
-
-    def grow(self) -> Tree:
-        """Split leaves level by level, until none gains enough or the tree is at its full depth."""
-        level = self._measure([0])
-        self._add_leaf(0, level[0][:, self.features[0]].sum(axis=1))
-        for depth in range(1, self.settings.max_depth + 1):
-            parents = {number: histogram for number, histogram in level.items() if self._split(number, histogram)}
-            if not parents or depth == self.settings.max_depth:
-                break
-            level = self._histograms_below(parents)
-        return self.tree
-
-    def _split(self, number: int, histogram: np.ndarray) -> bool:
-        """Split a leaf at its best cut, if one gains enough and leaves enough rows on each side."""
-        penalties, fewest = self.settings.penalties, self.settings.min_leaf_rows
-        whole = histogram.sum(axis=2, keepdims=True)
-        left = histogram.cumsum(axis=2) - histogram
-        right = whole - left
-        is_allowed = (histogram[1] > 0) & (left[1] >= fewest) & (right[1] >= fewest)
-        gains = _score(left, penalties) + _score(right, penalties) - _score(whole, penalties)
-        gains = np.where(is_allowed, gains, -np.inf)
-
-        feature, cut = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[feature, cut] <= penalties.min_gain:
-            return False
-        leaf = self.tree[number]
-        self.tree[number] = replace(
-            leaf, left=len(self.tree), feature=int(feature), threshold=float(cut), gain=float(gains[feature, cut])
-        )
-        self._add_leaf(leaf.depth + 1, left[:, feature, cut])
-        self._add_leaf(leaf.depth + 1, right[:, feature, cut])
-        return True
-
-    def _add_leaf(self, depth: int, totals: np.ndarray) -> None:
-        value = self.settings.learning_rate * _leaf_value(totals, self.settings.penalties)
-        self.tree.append(Node(depth, int(totals[1]), float(value), left=len(self.tree)))
-
-    def _histograms_below(self, parents: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        """Only the smaller child of each parent is measured; the larger one has the rest of the parent's rows."""
-        children = {}
-        for number in parents:
-            left = self.tree[number].left
-            children[number] = sorted((left, left + 1), key=lambda child: self.tree[child].row_count)
-        level = self._measure([smaller for smaller, _ in children.values()])
-        level |= {larger: parents[number] - level[smaller] for number, (smaller, larger) in children.items()}
-        return dict(sorted(level.items()))
-
-    def _measure(self, leaves: Collection[int]) -> dict[int, np.ndarray]:
-        """The histograms of some leaves, from one pass over the rows."""
-        placed = _descend(self.rows, self.earlier, self.tree or EMPTY_TREE, self.settings.max_depth)
-        is_measured = F.array_contains(_constant(leaves, "array<int>"), F.col("leaf"))
-        totals = (
-            placed.withColumn("feature", F.explode(F.when(is_measured, _constant(self.features, "array<int>"))))
-            .groupBy("leaf", "feature", F.expr("bins[feature]"))
-            .agg(F.sum("residual"), F.count("*"))
-        )
-        leaf, feature, bin_no, sums, counts = (column.to_numpy() for column in totals.toArrow().columns)
-        numbers = sorted(leaves)
-        histograms = np.zeros((len(numbers), *self.shape))
-        histograms[np.searchsorted(numbers, leaf), :, feature, bin_no] = np.column_stack([sums, counts])
-        return dict(zip(numbers, histograms))
-
-
-def _leaf_value(totals: np.ndarray, penalties: Penalties) -> np.ndarray:
+    """Trees whose leaf values add up to about what ``base_score`` leaves of the ``stars``."""
+    trees, dice = [], random.Random(settings.seed)
+    with closing(Residuals(rows, features, base_score, settings.max_bins)) as residuals:
+        for _ in range(settings.trees):
+            tree = _grow_tree(residuals, settings, dice)
+            residuals.subtract(tree)
+            trees.append([_in_feature_units(node, residuals.cuts) for node in tree])
+    return trees
+
+
+def _grow_tree(residuals: Residuals, settings: TreeSettings, dice: random.Random) -> Tree:
+    """One tree on its own draw of the rows and of the features. Its thresholds are bin numbers."""
+    width = len(residuals.cuts)
+    drawn = dice.sample(range(width), max(1, int(width * settings.feature_share)))
+    measure = partial(residuals.histograms, features=drawn, row_share=settings.row_share, seed=dice.getrandbits(32))
+
+    (root,) = measure([Node(depth=0, row_count=0, value=0.0, left=0)], [0])
+    tree, level = [_leaf(0, 0, root[:, drawn[0]].sum(axis=1), settings)], {0: root}
+    for depth in range(1, settings.max_depth + 1):
+        parents = [number for number in sorted(level) if _split(tree, number, level[number], settings)]
+        if not parents or depth == settings.max_depth:
+            break
+        # Only the smaller child of each parent is measured; the larger one has the rest of the parent's rows.
+        siblings = ((tree[parent].left, tree[parent].left + 1) for parent in parents)
+        smaller, larger = zip(*(sorted(pair, key=lambda child: tree[child].row_count) for pair in siblings))
+        measured = measure(tree, smaller)
+        rest = (level[parent] - histogram for parent, histogram in zip(parents, measured))
+        level = dict(zip(smaller, measured)) | dict(zip(larger, rest))
+    return tree
+
+
+def _split(tree: Tree, number: int, histogram: np.ndarray, settings: TreeSettings) -> bool:
+    """Split a leaf at its best cut, if one gains enough and leaves enough rows on each side."""
+    whole = histogram.sum(axis=2)
+    below = histogram.cumsum(axis=2) - histogram
+    fewest = np.minimum(below[1], whole[1, :, None] - below[1])
+    features, cuts = np.nonzero((histogram[1] > 0) & (fewest >= max(1, settings.min_leaf_rows)))
+    left, whole = below[:, features, cuts], whole[:, features]
+    score = partial(_score, penalties=settings.penalties)
+    gains = score(left) + score(whole - left) - score(whole)
+    if not (gains > settings.penalties.min_gain).any():
+        return False
+
+    best, leaf = gains.argmax(), tree[number]
+    cut = {"feature": int(features[best]), "threshold": float(cuts[best]), "gain": float(gains[best])}
+    tree[number] = replace(leaf, left=len(tree), **cut)
+    for totals in (left[:, best], whole[:, best] - left[:, best]):
+        tree.append(_leaf(len(tree), leaf.depth + 1, totals, settings))
+    return True
+
+
+def _leaf(number: int, depth: int, totals: np.ndarray, settings: TreeSettings) -> Node:
+    return Node(depth, int(totals[1]), float(settings.learning_rate * _best_value(totals, settings.penalties)), number)
+
+
+def _best_value(totals: np.ndarray, penalties: Penalties) -> np.ndarray:
     residual_sum, row_count = totals
     shrunk_sum = np.sign(residual_sum) * np.maximum(np.abs(residual_sum) - penalties.l1, 0)
     return shrunk_sum / (np.maximum(row_count, 1) + penalties.l2)
 
 
 def _score(totals: np.ndarray, penalties: Penalties) -> np.ndarray:
-    return _leaf_value(totals, penalties) ** 2 * (totals[1] + penalties.l2)
-
-
-def _with_bins(rows: DataFrame, features: Sequence[str], max_bins: int) -> tuple[DataFrame, list[list[float]]]:
-    """Add ``bins``, the quantile bin of each feature, and also return the lower edges of each feature's bins."""
-    names = [f"_bin_{number}" for number in range(len(features))]
-    bucketizer = QuantileDiscretizer(numBuckets=max_bins, inputCols=list(features), outputCols=names).fit(rows)
-    bins = F.expr(f"array({', '.join(names)})").cast("array<smallint>")
-    return bucketizer.transform(rows).withColumn("bins", bins), [list(edges) for edges in bucketizer.getSplitsArray()]
-
-
-def _descend(rows: DataFrame, earlier: Sequence[Tree], growing: Tree, depth: int) -> DataFrame:
-    """Take the leaf values of the ``earlier`` trees off each ``residual``, and add the row's ``leaf`` in ``growing``.
-
-    Trees enter the plan as data and always in the same number, so all passes share one piece of generated code.
-    """
-    trees = [growing, *earlier, *[EMPTY_TREE] * (TREES_PER_CHECKPOINT - 1 - len(earlier))]
-    node_type = "array<struct<left: int, feature: int, threshold: double, value: double>>"
-    nodes = {f"node_{place}": _constant(list(map(vars, tree)), node_type) for place, tree in enumerate(trees)}
-    step = {at: tree[F.expr(f"{at}.left + int(bins[{at}.feature] >= {at}.threshold)")] for at, tree in nodes.items()}
-
-    rows = rows.withColumns({at: tree[0] for at, tree in nodes.items()})
-    for _ in range(depth):
-        rows = rows.withColumns(step)
-    explained = " + ".join(f"node_{place}.value" for place in range(1, len(trees)))
-    return rows.selectExpr("line_no", "bins", f"residual - ({explained}) AS residual", "node_0.left AS leaf")
+    return _best_value(totals, penalties) ** 2 * (totals[1] + penalties.l2)
 
 
-def _constant(values: Collection, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+def _in_feature_units(node: Node, cuts: Sequence[np.ndarray]) -> Node:
+    return node if node.gain is None else replace(node, threshold=float(cuts[node.feature][int(node.threshold) - 1]))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 
 TILE_SIDE = 1_000
@@ -30,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply, which adaptive execution would pack into few tasks by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import common_members, lookup, tiled_join
-from starcast.recommend.similarity import active_cells
+from starcast.recommend.similarity import stored_cells, user_activity
 from starcast.sources.scratch import materialize
 
 MIN_JACCARD = 0.5
@@ -26,9 +26,9 @@ def similar_audiences(
     each audience ordered from its least to its most active user, two similar ones must share a user near the front
     of both. Only those users propose pairs, so the most active ones propose almost none, and no pair is missed.
     """
-    members = active_cells(ratings).selectExpr(
-        "business_id", "user_id", f"activity * {TIERS_PER_ACTIVITY} + pmod(hash(user_id), {TIERS_PER_ACTIVITY}) AS tier"
-    )
+    raters = stored_cells(ratings).select("business_id", "user_id")
+    tier = f"activity * {TIERS_PER_ACTIVITY} + pmod(hash(user_id), {TIERS_PER_ACTIVITY}) AS tier"
+    members = materialize(lookup(raters, user_activity(raters).selectExpr("user_id", tier), "user_id"), "audiences")
     # Positions are counted by tier, so a window holds one row per level of activity rather than one per rater.
     audience = Window.partitionBy("business_id")
     tiers = (
@@ -57,7 +57,6 @@ def similar_audiences(
         .distinct()
     )
 
-    raters = members.drop("tier")
     shared = common_members(candidates, raters.toDF("a", "user_id"), raters.toDF("b", "user_id"), "user_id")
     overlaps = shared.groupBy("a", "b").agg(F.count("*").alias("shared_users"))
     sizes = raters.groupBy("business_id").count()

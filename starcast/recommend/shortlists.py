@@ -32,11 +32,15 @@ def best_unrated(ratings: DataFrame, businesses: DataFrame, count: int = RECOMME
     mean = F.coalesce("business_mean", baseline.global_mean)
     candidates = candidates.select("business_id", "state", mean.alias("mean"))
     ranking = with_rank(candidates, ["state"], [comparable("mean").desc(), "business_id"], "place")
-    ranking, homes = materialize_all(ranking=ranking, homes=home_states(ratings, profiles))
+    homes = home_states(ratings, profiles).join(baseline.users, "user_id")
+    ranking, homes = materialize_all(ranking=ranking, homes=homes)
 
-    rated = lookup(ratings.select(*PAIR).distinct(), ranking.drop("mean"), "business_id", how="inner")
-    taken = lookup(rated, homes, "user_id", "state", how="left_semi")
-    free = materialize(_first_free_places(homes, taken, count).join(baseline.users, "user_id"), "free-places")
+    # Only a rated place near the top can push a user's list down, and most users have none.
+    rated = lookup(ratings.select(*PAIR), ranking, "business_id", how="inner")
+    taken = lookup(rated, homes, "user_id", "state", how="inner").where(F.col("place") < F.col("user_count") + count)
+    shifted = _first_free_places(taken.select("user_id", "place").distinct(), count)
+    free = homes.join(materialize(shifted, "free-places"), "user_id", "left")
+    free = free.withColumn("places", F.expr(f"coalesce(places, sequence(1L, {count}))"))
 
     # The lists reach only the head of each ranking. Stored on its own, that is usually small enough to broadcast.
     reach = free.groupBy("state").agg(F.max(F.array_max("places")).alias("reach"))
@@ -65,18 +69,18 @@ def home_states(ratings: DataFrame, profiles: DataFrame) -> DataFrame:
     return visits.groupBy("user_id").agg(F.expr("min(struct(-count, state)).state AS state"))
 
 
-def _first_free_places(homes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
-    """Per user, the ``count`` lowest ``places`` from 1 up that are not taken."""
+def _first_free_places(taken: DataFrame, count: int) -> DataFrame:
+    """Per user with a ``taken`` place, the ``count`` lowest ``places`` from 1 up that are not taken."""
     # A run of free places opens at 1 and after each taken place, and closes at each taken place. Marks on the same
     # place cancel, so those that remain alternate, and the first 2 * count of them bound enough free places.
-    marks = taken.selectExpr("user_id", "state", "stack(2, place, -1, place + 1, 1) AS (place, step)")
-    marks = marks.union(homes.selectExpr("user_id", "state", "1L", "1"))
-    bounds = marks.groupBy("user_id", "state", "place").agg(F.sum("step").alias("step")).where("step != 0")
+    marks = taken.selectExpr("user_id", "stack(2, place, -1, place + 1, 1) AS (place, step)")
+    marks = marks.union(taken.selectExpr("user_id", "1L AS place", "1 AS step").distinct())
+    bounds = marks.groupBy("user_id", "place").agg(F.sum("step").alias("step")).where("step != 0")
     first_bounds = (
         top_per_group(bounds, ["user_id"], ["place"], 2 * count, "number")
-        .groupBy("user_id", "state")
+        .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("place")).alias("bounds"))
     )
     run = f"sequence(bounds[i], least(get(bounds, i + 1), bounds[i] + {count}) - 1)"
     runs = f"transform(sequence(0, size(bounds) - 1, 2), i -> {run})"
-    return first_bounds.selectExpr("user_id", "state", f"slice(flatten({runs}), 1, {count}) AS places")
+    return first_bounds.selectExpr("user_id", f"slice(flatten({runs}), 1, {count}) AS places")

@@ -25,11 +25,14 @@ MOMENTS = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy"
 CONSTANT_TOLERANCE = 1e-12
 
 
-def active_cells(ratings: DataFrame) -> DataFrame:
-    """The stored matrix cells, each with its user's ``activity``: the number of businesses that they rated."""
-    cells = matrix_cells(ratings).drop("rating_count")
-    activity = cells.groupBy("user_id").agg(F.count("stars").alias("activity"))
-    return materialize(lookup(cells, activity, "user_id"), "cells")
+def stored_cells(ratings: DataFrame) -> DataFrame:
+    """The last stars of every rated pair, stored for the several passes that similarities take."""
+    return materialize(matrix_cells(ratings).select(*CELL), "cells")
+
+
+def user_activity(cells: DataFrame) -> DataFrame:
+    """Each user's ``activity``: the number of businesses that they rated."""
+    return cells.groupBy("user_id").agg(F.count("*").alias("activity"))
 
 
 def similarities(cells: DataFrame, min_shared: int = MIN_SHARED_USERS, busy_from: int = BUSY_FROM) -> DataFrame:
@@ -53,40 +56,45 @@ def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame
     still share one that neither set aside, so no pair is lost. The raters set aside are then looked up for just
     the pairs that can reach ``min_shared`` with them.
     """
-    busy = cells.where(F.col("activity") >= busy_from)
-    aside = top_per_group(busy, ["business_id"], [F.desc("activity"), "user_id"], min_shared - 1, "place")
-    aside = materialize(aside.select(*CELL), "busy-raters")
-    kept = cells.where("activity > 1").join(aside, list(PAIR), "left_anti").select(*CELL)
-    kept = lookup(kept, aside.groupBy("business_id").count(), "business_id")
-    kept = materialize(kept.selectExpr(*CELL, "coalesce(count, 0) AS aside"), "cells")
-    left, right = kept.toDF("user_id", "a", "x", "aside_a"), kept.toDF("user_id", "b", "y", "aside_b")
-
-    sums = [F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()]
-    found = (
+    busy = materialize(user_activity(cells).where(F.col("activity") >= busy_from), "busy-users")
+    if busy.isEmpty():
+        return _paired_sums(cells.withColumn("aside", F.lit(0)), min_shared)
+
+    of_busy = lookup(cells, busy, "user_id", how="inner")
+    aside = top_per_group(of_busy, ["business_id"], [F.desc("activity"), "user_id"], min_shared - 1, "place")
+    aside = materialize(aside.select(*CELL), "cells")
+    by_business = aside.groupBy("business_id").agg(F.collect_list("user_id").alias("raters"))
+    kept = lookup(cells, by_business, "business_id").where("raters IS NULL OR NOT array_contains(raters, user_id)")
+    kept = materialize(kept.selectExpr(*CELL, "coalesce(array_size(raters), 0) AS aside"), "cells")
+    found = materialize(_paired_sums(kept, min_shared), "pairs")
+
+    # A rater whom both businesses set aside is counted on the side of a.
+    by_a = lookup(found.select("a", "b"), aside.toDF("user_id", "a", "x"), "a", how="inner")
+    by_a = lookup(by_a, cells.toDF("user_id", "b", "y"), "user_id", "b", how="inner")
+    by_b = lookup(found.select("a", "b"), aside.toDF("user_id", "b", "y"), "b", how="inner")
+    by_b = lookup(by_b, kept.drop("aside").toDF("user_id", "a", "x"), "user_id", "a", how="inner")
+    late = stack([by_a, by_b]).selectExpr("a", "b", *(f"{term} AS {name}" for name, term in MOMENTS.items()))
+    sums = stack([found, late]).groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in MOMENTS))
+    return sums.where(F.col("n") >= min_shared)
+
+
+def _paired_sums(cells: DataFrame, min_shared: int) -> DataFrame:
+    """The sums over ``cells`` for the pairs that may reach ``min_shared`` with the raters that were set ``aside``."""
+    left, right = cells.toDF("user_id", "a", "x", "aside_a"), cells.toDF("user_id", "b", "y", "aside_b")
+    return (
         tiled_join(left, right, "user_id")
         .where("a < b")
-        .groupBy("a", "b")
-        .agg(*sums, F.expr("max(greatest(aside_a, aside_b)) AS uncounted"))
+        .groupBy("a", "b", F.greatest("aside_a", "aside_b").alias("uncounted"))
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()))
         .where(F.col("n") + F.col("uncounted") >= min_shared)
+        .drop("uncounted")
     )
-    if aside.isEmpty():
-        return found
-    found = materialize(found, "pairs")
-
-    open_pairs = found.where("uncounted > 0").select("a", "b")
-    by_a = lookup(open_pairs, aside.toDF("user_id", "a", "x"), "a", how="inner")
-    by_b = lookup(open_pairs, aside.toDF("user_id", "b", "y"), "b", how="inner")
-    late_raters = lookup(by_a, cells.select(*CELL).toDF("user_id", "b", "y"), "user_id", "b", how="inner").unionByName(
-        lookup(by_b, left.drop("aside_a"), "user_id", "a", how="inner")
-    )
-    parts = stack([found, late_raters.selectExpr("a", "b", *(f"{term} AS {name}" for name, term in MOMENTS.items()))])
-    return parts.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in MOMENTS)).where(F.col("n") >= min_shared)
 
 
 def most_similar(ratings: DataFrame, neighbours: int = NEIGHBOURS, min_shared: int = MIN_SHARED_USERS) -> DataFrame:
     """Each business's closest ``neighbours``, by similarity, then by shared users, then by id."""
     order = [F.desc("similarity"), F.desc("shared_users"), "neighbour_id"]
-    similar = similarities(active_cells(ratings), min_shared)
+    similar = similarities(stored_cells(ratings), min_shared)
     return top_per_group(similar, ["business_id"], order, neighbours, "neighbour_rank").select(
         "business_id", "neighbour_rank", "neighbour_id", "shared_users", "similarity"
     )
@@ -98,7 +106,7 @@ def predict_from_neighbours(pairs: DataFrame, ratings: DataFrame, min_shared: in
     It is the business's smoothed mean, plus the similarity-weighted average of how far the user rated each such
     neighbour above that neighbour's mean.
     """
-    cells = active_cells(ratings)
+    cells = stored_cells(ratings)
     mean = global_mean(cells)
     means = with_smoothed_mean(rating_totals(cells, "business_id"), mean).select("business_id", "smoothed_mean")
     similar = materialize(similarities(cells, min_shared).drop("shared_users"), "similarities")

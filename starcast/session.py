@@ -7,16 +7,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is judged by compressed size, which understates it: the rows of a hot key compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Training checkpoints every few trees and shuffles histograms as JVM objects.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Iterations and micro-batches repeat the same plans, so generated code is kept and shared between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -26,6 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session shuffles, which is its measure of how large the data is."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable], at_once: int = 8) -> list:
     """Call ``actions`` from several threads, so that their Spark jobs share the cluster; results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:

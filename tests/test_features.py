@@ -7,13 +7,23 @@ import numpy as np
 import pytest
 
 from starcast.features.columns import MODEL_FEATURES, QUANTITIES
+from starcast.features.history import prior_review_features
 from starcast.features.pairs import FeatureStore
 from starcast.features.profiles import user_profile_features
 from starcast.features.queries import training_feature_rows, user_feature_table
 from starcast.models.queries import scaled_feature_vectors
 from starcast.sources.files import read_json
 from starcast.sources.schemas import RATINGS
-from tests.helpers import assert_rows, defined_result, ratings_table, site_of, source_table
+from starcast.sources.tables import read_table
+from tests.helpers import (
+    assert_rows,
+    assert_same_table,
+    defined_result,
+    ratings_table,
+    session_settings,
+    site_of,
+    source_table,
+)
 
 PROFILE = {"review_count": 10, "fans": 2, "useful": 3, "funny": 1, "cool": 5, "compliment_hot": 2}
 LISTS = {"elite": "2015, 2016", "friends": "u2,u3,u4", "member_since": "2016-01-01", "compliment_photos": 3}
@@ -96,6 +106,20 @@ def test_a_rerun_replaces_the_stored_feature_table(spark, sample_dir, awkward_di
     assert spark.read.parquet(str(tmp_path)).count() == defined_result(awkward_dir, "user_feature_table").num_rows
 
 
+def test_cutting_crowded_histories_into_periods_changes_nothing(spark, data_dir):
+    cut = prior_review_features(read_table(spark, data_dir, "reviews"), crowded_from=5)
+    assert_same_table(cut, defined_result(data_dir, "point_in_time_review_features"))
+
+
+def test_the_order_of_reviews_does_not_depend_on_the_time_zone(spark):
+    # Clocks in this zone skipped from two to three that night.
+    times = [datetime.datetime(2019, 3, 10, *time) for time in [(2, 30), (3, 15), (3, 30), (3, 30, 0, 1)]]
+    records = ({"review_id": str(n), "user_id": "u", "business_id": "b", "posted_at": t} for n, t in enumerate(times))
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        rows = prior_review_features(source_table(spark, "reviews", records))
+        assert_rows(rows.select("review_id", "user_prior_count"), [(str(n), n) for n in range(4)])
+
+
 @pytest.fixture(scope="module")
 def defined_rows(data_dir):
     return defined_result(data_dir, "pair_quantities").to_pandas().sort_values(["dataset", "line_no"])

@@ -6,7 +6,7 @@ import pytest
 
 from starcast.models.factors import FactorSettings
 from starcast.models.queries import alternating_bias_model, latent_factor_model
-from starcast.recommend.similarity import active_cells, similarities
+from starcast.recommend.similarity import similarities, stored_cells
 from starcast.sources.tables import read_table
 from tests.helpers import assert_rows, assert_same_table, defined_result, root_mean_square, source_frame
 
@@ -55,5 +55,5 @@ def test_each_user_vector_solves_its_ridge_regression(factor_model):
 
 @pytest.mark.parametrize("busy_from", [1, 20])
 def test_setting_busy_raters_aside_loses_no_similarity(spark, data_dir, busy_from):
-    cells = active_cells(read_table(spark, data_dir, "ratings_train"))
+    cells = stored_cells(read_table(spark, data_dir, "ratings_train"))
     assert_same_table(similarities(cells, busy_from=busy_from), defined_result(data_dir, "positive_similarities"))

@@ -36,7 +36,7 @@ def test_folds_are_consecutive_and_even_however_lines_are_numbered(spark, count)
 
 
 def test_pages_list_every_partner_once_and_in_order(spark, unmerged_partitions):
-    users = ["", "A", "a", "～", "\U0001f600", *(f"u{number}" for number in range(95))]
+    users = ["", "A", "a", "\uff5e", "\U0001f600", *(f"u{number}" for number in range(95))]
     ratings = ratings_table(spark, [(user, "hot", 3.0) for user in users * 2] + [("a", "quiet", 1.0)])
     pages = [sorted(users)[start : start + 30] for start in range(0, 100, 30)]
     expected = [("hot", number, len(page), page) for number, page in enumerate(pages, 1)] + [("quiet", 1, 1, ["a"])]
