@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.audits import distributions, tables
+from starcast.audits import distributions, repairs, tables
 from starcast.audits.correlation import correlations
 from starcast.features.columns import QUANTITIES
 from starcast.features.pairs import FeatureStore
 from starcast.geo.clusters import NO_CLUSTERS
 from starcast.operators.joins import stack
-from starcast.sources.tables import read_site, read_table
+from starcast.sources.tables import read_all_ratings, read_site, read_table
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -36,6 +36,19 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated ids that have no profile, each with the profile that was probably meant."""
+    ratings = read_all_ratings(spark, data_dir)
+    users = repairs.unmatched_ids(ratings, read_table(spark, data_dir, "users"), "user_id")
+    businesses = repairs.unmatched_ids(ratings, read_table(spark, data_dir, "businesses"), "business_id")
+    return users.selectExpr("'user' AS side", "*").union(businesses.selectExpr("'business' AS side", "*"))
+
+
+def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business rows whose coordinates are unusable, swapped or far from their state, and so distort clusters."""
+    return repairs.location_faults(read_table(spark, data_dir, "businesses"))
+
+
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pairs whose rating is already visible in training, which flatters the reported error."""
     return tables.leaked_pairs(**_ratings(spark, data_dir), reviews=read_table(spark, data_dir, "reviews"))

@@ -1,10 +1,10 @@
 """Error reports for the smoothed-mean baseline over a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.evaluation import errors
 from starcast.evaluation.ranking import normalized_gain
+from starcast.evaluation.significance import error_gaps
 from starcast.models.baseline import Baseline
 from starcast.sources.predictions_csv import read_predictions, write_predictions
 from starcast.sources.scratch import materialize, scratch_path
@@ -37,13 +37,13 @@ def prediction_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the global mean, the user mean, the business mean and the baseline that combines them."""
     baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train"))
-    predictors = {
-        "global_mean": baseline.global_mean,
-        "user_mean": F.col("user_mean"),
-        "business_mean": F.col("business_mean"),
-        "baseline": F.col("prediction"),
-    }
-    return errors.compare_predictors(baseline.predict(read_table(spark, data_dir, "ratings_test")), predictors)
+    return errors.compare_predictors(baseline.predict(read_table(spark, data_dir, "ratings_test")), baseline.parts())
+
+
+def predictor_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gaps in test error between the four mean-based predictors are too large to be chance."""
+    baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train"))
+    return error_gaps(baseline.predict(read_table(spark, data_dir, "ratings_test")), baseline.parts())
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.features.columns import BUSINESS_FEATURES, INTERACTIONS, MODEL_FEATURES
 from starcast.features.profiles import DEFAULT_AS_OF, business_features, user_features
@@ -85,14 +86,18 @@ class FeatureStore:
         """
         joined = lookup(lookup(pairs, self.users, "user_id"), self.businesses, "business_id")
         stored = [name for name in MODEL_FEATURES if name not in INTERACTIONS]
-        interactions = (f"nanvl({formula}, 0D) AS {name}" for name, formula in INTERACTION_FORMULAS.items())
-        return joined.selectExpr(*pairs.columns, *self.or_default(stored)).selectExpr("*", *interactions)
+        return with_interactions(joined.selectExpr(*pairs.columns, *self.or_default(stored)))
 
     def or_default(self, features: Sequence[str]) -> list[str]:
         """SQL for stored features after an outer join: doubles, with the default where nothing matched."""
         return [f"coalesce({name}, {sql_double(self.defaults.get(name, 0))}) AS {name}" for name in features]
 
 
+def with_interactions(rows: DataFrame) -> DataFrame:
+    """Add or renew the two features that combine others."""
+    return rows.withColumns({name: F.expr(f"nanvl({formula}, 0D)") for name, formula in INTERACTION_FORMULAS.items()})
+
+
 def _with_places(site: Site) -> DataFrame:
     places = last_places(site.businesses).drop("state", "postal_code")
     return business_features(site).join(places, "business_id", "left")

@@ -49,3 +49,12 @@ class Baseline:
             (user_mean + business_mean - self.global_mean).alias("prediction"),
             *carried,
         )
+
+    def parts(self) -> dict[str, Column]:
+        """The baseline and its three terms as predictors of their own, over the result of :meth:`predict`."""
+        return {
+            "global_mean": self.global_mean,
+            "user_mean": F.col("user_mean"),
+            "business_mean": F.col("business_mean"),
+            "baseline": F.col("prediction"),
+        }

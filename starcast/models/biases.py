@@ -4,39 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup, stack
-from starcast.ratings.statistics import PAIR, PRIOR_WEIGHT, global_mean, rating_totals
-from starcast.sources.scratch import materialize
+from starcast.ratings.statistics import PRIOR_WEIGHT, SIDES, global_mean
+from starcast.sources.scratch import materialize, materialize_all
 
 ITERATIONS = 10
 
-# Iterations within one plan share the shuffles of the pair table; storing the biases keeps that plan short.
+# Iterations within one plan share the shuffles of the ratings; storing the biases keeps that plan short.
 ITERATIONS_PER_PLAN = 5
 
 
 def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """The ``bias`` and ``rating_count`` of every user and business.
+    """The ``rating_count`` and ``bias`` of every user and business.
 
     Biases start at 0. Each iteration sets every business's bias, and then every user's, to the mean of what the
     other side leaves unexplained, shrunk toward 0 as if by ``prior_weight`` more ratings.
     """
-    excess = F.col("star_sum") - F.col("rating_count") * global_mean(ratings)
-    pairs = materialize(rating_totals(ratings, *PAIR).select(*PAIR, "rating_count", excess.alias("excess")), "pairs")
+    # The ratings are passed over many times, so short numbers stand in for their ids.
+    user_ids, business_ids = materialize_all(**{side: _numbered_ids(ratings, side) for side in SIDES})
+    numbered = lookup(lookup(ratings, user_ids, "user_id"), business_ids, "business_id")
+    excess = F.col("stars") - global_mean(ratings)
+    rows = materialize(numbered.select("user_no", "business_no", excess.alias("excess")), "ratings")
 
     def refit(key: str, with_other_bias: DataFrame) -> DataFrame:
-        bias = F.expr("sum(excess - rating_count * bias)") / (F.sum("rating_count") + prior_weight)
-        return with_other_bias.groupBy(key).agg(F.sum("rating_count").alias("ratings"), bias.alias("bias"))
+        bias = F.expr("sum(excess - bias)") / (F.count("*") + prior_weight)
+        return with_other_bias.groupBy(key).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
 
-    with_user_bias = pairs.withColumn("bias", F.lit(0.0))
+    with_user_bias = rows.withColumn("bias", F.lit(0.0))
     for iteration in range(1, iterations + 1):
-        businesses = refit("business_id", with_user_bias)
+        businesses = refit("business_no", with_user_bias)
         if iteration % ITERATIONS_PER_PLAN == 0 or iteration == iterations:
             businesses = materialize(businesses, "biases")
-        users = refit("user_id", lookup(pairs, businesses, "business_id"))
-        with_user_bias = lookup(pairs, users, "user_id")
-
-    return stack(
-        [
-            biases.selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "ratings AS rating_count", "bias")
-            for side, biases in (("user", users), ("business", businesses))
-        ]
-    )
+        users = refit("user_no", lookup(rows, businesses, "business_no"))
+        with_user_bias = lookup(rows, users, "user_no")
+    return stack([_under_ids(users, user_ids, "user"), _under_ids(businesses, business_ids, "business")])
+
+
+def _numbered_ids(ratings: DataFrame, side: str) -> DataFrame:
+    return ratings.select(f"{side}_id").distinct().withColumn(f"{side}_no", F.monotonically_increasing_id())
+
+
+def _under_ids(biases: DataFrame, ids: DataFrame, side: str) -> DataFrame:
+    named = biases.join(ids, f"{side}_no")
+    return named.selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "rating_count", "bias")

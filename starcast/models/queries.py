@@ -15,6 +15,7 @@ from starcast.models.biases import fit_biases
 from starcast.models.blend import blend
 from starcast.models.comparison import NAMED_SETTINGS, compare_feature_sets, compare_settings, feature_importances
 from starcast.models.factors import FactorModel
+from starcast.models.leakage import predict_without_profile_averages
 from starcast.models.rating_model import RatingModel, TrainingSet
 from starcast.models.settings import QUICK, TreeSettings
 from starcast.models.tuning import QUICK_PATIENCE, QUICK_SEARCH, SearchSpace, fit_with_early_stopping, random_search
@@ -134,6 +135,12 @@ def blended_predictions(spark: SparkSession, data_dir: str, settings: TreeSettin
     return blend(TrainingSet.from_tables(spark, data_dir), train, test, settings)
 
 
+def leak_free_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+    """Test predictions with and without the profiles' star averages, to see how much those flatter the error."""
+    train, test = (read_table(spark, data_dir, name) for name in ("ratings_train", "ratings_test"))
+    return predict_without_profile_averages(TrainingSet.from_tables(spark, data_dir), train, test, settings)
+
+
 def alternating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strict or generous each user is, and how weak or strong each business."""
     return fit_biases(read_table(spark, data_dir, "ratings_train"))

@@ -62,15 +62,15 @@ class RatingModel:
         return cls(load_trees(spark, folder), GeoClusters.load(spark, f"{folder}/{CLUSTERS_FILE}"), as_of)
 
 
-def stored_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the complete models under ``path``, oldest first."""
-    return [f"{path}/{name}" for name in complete_folders(spark, f"{path}/version-*")]
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model is stored under ``path``."""
+    return any(complete_folders(spark, f"{path}/version-*"))
 
 
 def newest_version(spark: SparkSession, path: str) -> str:
     """The folder of the model that counts under ``path``."""
-    if versions := stored_versions(spark, path):
-        return versions[-1]
+    if name := next(complete_folders(spark, f"{path}/version-*"), None):
+        return f"{path}/{name}"
     raise FileNotFoundError(f"no complete model is stored at {path}")
 
 
@@ -83,16 +83,8 @@ class TrainingSet:
 
     @classmethod
     def from_store(cls, store: FeatureStore, ratings: DataFrame) -> "TrainingSet":
-        """Attach the features to ``ratings``, and keep the rows in the shared folder for the many passes of training.
-
-        Rows are dealt out by ``line_no``, so every task gets an even share however skewed the ids are. They are
-        sorted, so that a seed draws the same rows in every run.
-        """
-        count = ratings.count()
-        busy_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, count // FEWEST_ROWS_PER_TASK)
-        tasks = max(1, busy_cores, math.ceil(count / MOST_ROWS_PER_TASK))
-        rows = store.attach(ratings).repartition(tasks, "line_no").sortWithinPartitions("line_no")
-        return cls(checkpoint(rows), store)
+        """Attach the features to ``ratings``."""
+        return cls(laid_out_for_training(store.attach(ratings), ratings.count()), store)
 
     @classmethod
     def prepare(cls, site: Site, ratings: DataFrame, as_of: datetime.date = DEFAULT_AS_OF) -> "TrainingSet":
@@ -112,3 +104,14 @@ class TrainingSet:
     def model(self, trees: Trees) -> RatingModel:
         """Complete trees that were fitted to some of these rows."""
         return RatingModel(trees, self.store.clusters, self.store.as_of)
+
+
+def laid_out_for_training(rows: DataFrame, row_count: int) -> DataFrame:
+    """``rows``, kept in the shared folder for the many passes of training.
+
+    They are dealt out by ``line_no``, so every task gets an even share however skewed the ids are, and are sorted,
+    so that a seed draws the same rows in every run.
+    """
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // FEWEST_ROWS_PER_TASK)
+    tasks = max(1, busy_cores, math.ceil(row_count / MOST_ROWS_PER_TASK))
+    return checkpoint(rows.repartition(tasks, "line_no").sortWithinPartitions("line_no"))

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import COMPARED_DECIMALS, rmse, shrunk_mean
 from starcast.operators.joins import lookup
 from starcast.ratings.folds import FOLDS, fold_number
-from starcast.ratings.statistics import PAIR, PRIOR_WEIGHT, SIDES
+from starcast.ratings.statistics import PRIOR_WEIGHT, SIDES
 from starcast.sources.tables import small_table
 
 TRIED_PRIOR_WEIGHTS = (1, 2, 5, 10, 20, 50)
 
 
 def out_of_fold_means(ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT, folds: int = FOLDS) -> DataFrame:
-    """Per rating, the count and smoothed mean of its user and of its business in the other folds."""
+    """Add each rating's fold, and the count and smoothed mean of its user and of its business in the other folds."""
     return _with_other_folds(ratings, folds).select(
-        "line_no",
-        *PAIR,
+        *ratings.columns,
         "fold",
         "user_count",
         _mean("user", prior_weight).alias("user_mean"),

@@ -36,7 +36,7 @@ def business_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed user and business means for each training row that never see the row's own rating."""
-    return out_of_fold_means(read_table(spark, data_dir, "ratings_train"))
+    return out_of_fold_means(read_table(spark, data_dir, "ratings_train")).drop("stars")
 
 
 def prior_weight_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames lack. They work on any store that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,19 +60,30 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     store.create(location, True).close()
 
 
-def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the completely written folders that match a glob pattern, sorted."""
-    return [mark.rsplit("/", 2)[1] for mark in matching_paths(spark, f"{pattern}/{COMPLETE_MARK}")]
+def complete_folders(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the completely written folders that match a glob pattern, last first and checked on demand."""
+    store, location = locate(spark, pattern)
+    for status in reversed(store.globStatus(location) or []):
+        if store.exists(status.getPath().suffix(f"/{COMPLETE_MARK}")):
+            yield status.getPath().getName()
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    store, location = locate(spark, folder)
+    return store.getContentSummary(location).getLength()
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a target that is not earlier Spark output, so that a mistyped path cannot wipe other data."""
     store, location = locate(spark, path)
+    if not store.exists(location):
+        return
     if store.isFile(location):
         raise FileExistsError(f"{path} is a file, but output is written as a folder of parts")
-    for entry in matching_paths(spark, f"{path}/*"):
-        if not entry.rsplit("/", 1)[1].startswith(OUTPUT_ENTRIES):
-            raise FileExistsError(f"{path} is not replaced, because {entry} is not earlier output")
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{','.join(OUTPUT_ENTRIES)}}}*")
+    if len(store.listStatus(location, is_output)) < len(store.listStatus(location)):
+        raise FileExistsError(f"{path} is not replaced, because it holds more than earlier output")
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:

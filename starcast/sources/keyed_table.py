@@ -1,18 +1,18 @@
 """Repeatable updates of a table on plain Parquet.
 
-An update writes only its own rows, to a new folder, and counts once that folder is marked as complete. So a
+An update writes only its own rows, to a new numbered folder, and counts once that folder is marked as complete. So a
 stop at any moment leaves the table as it was, and an update never rewrites the rest. Readers merge the folders by
-key. There must be one writer at a time.
+key, starting from the newest snapshot of such a merge. There must be one writer at a time.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.files import complete_folders, mark_complete
+from starcast.sources.files import complete_folders, mark_complete, size_in_bytes
 
 # How the values that successive updates give a key are merged.
 LAST = "max_by({0}, step)"
@@ -23,6 +23,19 @@ INITIAL_LOAD = "initial-load"
 SNAPSHOT = "snapshot"
 
 
+@dataclass(frozen=True)
+class Step:
+    """One update or snapshot of a table."""
+
+    number: int
+    name: str
+
+    @property
+    def folder(self) -> str:
+        """Its folder, which gives its rows the column ``step``."""
+        return f"step={self.number:010d}-{self.name}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key. Its other columns are merged by ``rule``, or by their own entry in ``column_rules``."""
@@ -32,62 +45,66 @@ class KeyedTable:
     keys: tuple[str, ...]
     rule: str = LAST
     column_rules: Mapping[str, str] = field(default_factory=dict)
-    updates_per_snapshot: int = 32
+    steps_per_snapshot: int = 32
 
     def has(self, name: str) -> bool:
         """Whether an update of this name was applied."""
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII) or name == SNAPSHOT:
             raise ValueError(f"{name!r} cannot name an update; use letters, digits, '.', '-' and '_'")
-        return bool(self._steps(name))
+        return any(self._newest_steps(name))
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Merge ``rows``, which have one row per key, into the table, unless an update of this name already was."""
         if self.has(name):
             return
-        steps = self._append(self._steps(), name, rows)
-        if len(_since_snapshot(steps)) > self.updates_per_snapshot:
-            self._append(steps, SNAPSHOT, self._merge(steps))
+        number = self.step_count()
+        self._write(Step(number, name), rows)
+        if number and number % self.steps_per_snapshot == 0:
+            steps = self._live_steps()
+            *updates, base = (size_in_bytes(self.spark, f"{self.path}/{step.folder}") for step in steps)
+            # Waiting until the updates outweigh the last snapshot keeps all rewriting in proportion to them.
+            if sum(updates) >= base:
+                self._write(Step(number + 1, SNAPSHOT), self._merge(steps))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later updates do not disturb the result."""
-        return self._merge(self._steps())
+        return self._merge(self._live_steps())
 
     def read_around(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The table as it was before the named update, and that update's rows."""
-        (update,) = self._steps(name)
-        return self._merge([step for step in self._steps() if step < update]), self._merge([update])
+        (update,) = self._newest_steps(name)
+        return self._merge(self._live_steps(before=update.number)), self._merge([update])
 
     def step_count(self) -> int:
         """How many updates and snapshots were written so far."""
-        return _next_number(self._steps())
-
-    def _steps(self, name: str = "*") -> list[str]:
-        folders = complete_folders(self.spark, f"{self.path}/step={'?' * 10}-{name}")
-        return [folder.removeprefix("step=") for folder in folders]
-
-    def _append(self, steps: list[str], name: str, rows: DataFrame) -> list[str]:
-        step = f"{_next_number(steps):010d}-{name}"
-        rows.write.mode("overwrite").parquet(f"{self.path}/step={step}")
-        mark_complete(self.spark, f"{self.path}/step={step}")
-        return [*steps, step]
-
-    def _merge(self, steps: list[str]) -> DataFrame:
+        return next((step.number + 1 for step in self._newest_steps()), 0)
+
+    def _newest_steps(self, name: str = "*") -> Iterator[Step]:
+        for folder in complete_folders(self.spark, f"{self.path}/step={'?' * 10}-{name}"):
+            number, _, found_name = folder.removeprefix("step=").partition("-")
+            yield Step(int(number), found_name)
+
+    def _live_steps(self, before: float = float("inf")) -> list[Step]:
+        """The steps that make up the table, from the newest back to the last snapshot."""
+        steps = []
+        for step in self._newest_steps():
+            if step.number < before:
+                steps.append(step)
+                if step.name == SNAPSHOT:
+                    break
+        return steps
+
+    def _write(self, step: Step, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{step.folder}")
+        mark_complete(self.spark, f"{self.path}/{step.folder}")
+
+    def _merge(self, steps: Sequence[Step]) -> DataFrame:
         if not steps:
             raise FileNotFoundError(f"nothing is stored at {self.path} yet")
-        folders = [f"{self.path}/step={step}" for step in _since_snapshot(steps)]
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.option("basePath", self.path).parquet(*(f"{self.path}/{step.folder}" for step in steps))
         columns = [name for name in rows.columns if name != "step"]
-        if len(folders) > 1:
+        if len(steps) > 1:
             rules = {name: self.column_rules.get(name, self.rule) for name in columns if name not in self.keys}
             merged = (F.expr(rule.format(f"`{name}`")).alias(name) for name, rule in rules.items())
             rows = rows.groupBy(*self.keys).agg(*merged)
         return rows.select(*columns)
-
-
-def _next_number(steps: list[str]) -> int:
-    return int(steps[-1].partition("-")[0]) + 1 if steps else 0
-
-
-def _since_snapshot(steps: list[str]) -> list[str]:
-    snapshots = [place for place, step in enumerate(steps) if step.partition("-")[2] == SNAPSHOT]
-    return steps[max(snapshots, default=0) :]

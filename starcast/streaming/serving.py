@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.evaluation.errors import error_summary, error_totals
 from starcast.features.pairs import FeatureStore
 from starcast.functions.numeric import comparable
-from starcast.models.rating_model import RatingModel, stored_versions
+from starcast.models.rating_model import RatingModel, has_model
 from starcast.sources.keyed_table import SUM, KeyedTable
 from starcast.streaming.runtime import keep_current, start
 
@@ -24,7 +24,7 @@ class LiveScoring:
 
     def is_deployed(self) -> bool:
         """Whether a model and its features are completely stored."""
-        return bool(stored_versions(self.spark, f"{self.path}/model"))
+        return has_model(self.spark, f"{self.path}/model")
 
     def deploy(self, model: RatingModel, store: FeatureStore) -> None:
         """Fix the model and features, once, so that equal pairs get equal predictions across restarts."""

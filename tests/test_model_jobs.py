@@ -18,6 +18,7 @@ JOBS = [
     "feature_group_ablation",
     "parameter_set_comparison",
     "blended_predictions",
+    "leak_free_predictions",
     "boosted_model_training",
     "saved_model_scoring",
     "stream_model_scoring",
@@ -170,6 +171,13 @@ def test_the_blend_mixes_the_model_with_the_baseline(result, sample_dir, held_ou
     np.testing.assert_allclose(rows.prediction, weight * rows.tree_prediction + (1 - weight) * baseline)
 
 
+def test_the_model_still_learns_without_profile_averages(result, held_out, predict, useful_rmse):
+    rows = result("leak_free_predictions", "line_no")
+    assert holds_ratings(rows, held_out)
+    np.testing.assert_allclose(rows.profile_prediction, predict(rows))
+    assert root_mean_square(rows.profile_prediction - rows.stars) < error_of(rows) < useful_rmse
+
+
 def test_recommendations_are_the_best_scored_of_each_shortlist(result, sample_dir, predict):
     shortlists = defined_result(sample_dir, "ranked_candidates").to_pandas().query("rank_no <= 50")
     scored = shortlists.assign(shortlist_rank=shortlists.rank_no, prediction=predict(shortlists))

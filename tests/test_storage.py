@@ -23,13 +23,20 @@ def test_the_last_update_of_a_key_wins_whole(spark, tmp_path):
 
 
 def test_an_update_counts_once_also_after_a_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ("key",), SUM, {"note": LAST_KNOWN}, updates_per_snapshot=2)
+    table = KeyedTable(spark, str(tmp_path), ("key",), SUM, {"note": LAST_KNOWN}, steps_per_snapshot=2)
     for name, note in [("one", "x"), ("two", "y"), ("one", "again"), ("three", None), ("four", None), ("two", "z")]:
         table.update(name, changes(spark, ("a", 1, note)))
     assert_rows(table.read(), [("a", 4, "y")])
     assert not any("-one/" in file for file in table.read().inputFiles())
 
 
+def test_small_updates_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("key",), steps_per_snapshot=1)
+    table.update("large", changes(spark, *((str(number), number, None) for number in range(5000))))
+    table.update("small", changes(spark, ("1", 0, None)))
+    assert table.step_count() == 2 and table.read().count() == 5000
+
+
 def test_a_stopped_update_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ("key",), SUM, {"note": LAST_KNOWN})
     table.update("one", changes(spark, ("a", 1, None)))
