@@ -13,7 +13,7 @@ from starcast.functions.numeric import sql_double
 from starcast.geo.clusters import GeoClusters
 from starcast.geo.enrichment import last_places, unlocated_defaults
 from starcast.geo.locations import valid_locations
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, narrow
 from starcast.session import side_by_side
 from starcast.sources.files import read_json, replace_tables, write_json
 from starcast.sources.scratch import materialize
@@ -75,9 +75,9 @@ class FeatureStore:
         return cls(users, businesses, stored["defaults"], clusters, datetime.date.fromisoformat(stored["as_of"]))
 
     def narrowed_to(self, pairs: DataFrame) -> "FeatureStore":
-        """The store with only the businesses of ``pairs``. If they are few, Spark need not shuffle by business."""
-        named = self.businesses.join(pairs.select("business_id").distinct(), "business_id", "left_semi")
-        return replace(self, businesses=materialize(named, "business-features"))
+        """The part of the store that ``pairs`` refer to, for describing a small batch from a large store."""
+        users, businesses = narrow(self.users, pairs, "user_id"), narrow(self.businesses, pairs, "business_id")
+        return replace(self, users=users, businesses=businesses)
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the 42 features, in the model's order, to rows that have a ``user_id`` and a ``business_id``.

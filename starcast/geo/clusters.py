@@ -49,12 +49,13 @@ class GeoClusters:
         scaling = Scaling.to_z_scores(locations, COORDINATES)
         if scaling.row_count == 0:
             return [cls(scaling, []) for _ in counts]
-        # A seed gives the same clusters only on the same layout of rows, so the layout follows from the data alone.
+        # A seed gives the same clusters only on the same layout of rows. So the layout follows from the coordinates
+        # as written, which unlike their z-scores carry no rounding noise.
         points = checkpoint(
             with_z_scores(locations, scaling)
             .groupBy(*Z_SCORES)
-            .agg(F.count("*").alias("weight"))
-            .repartition(math.ceil(scaling.row_count / POINTS_PER_TASK), *Z_SCORES)
+            .agg(F.count("*").alias("weight"), F.min(F.hash(*COORDINATES)).alias("lot"))
+            .repartition(math.ceil(scaling.row_count / POINTS_PER_TASK), "lot")
             .sortWithinPartitions(*Z_SCORES)
         )
         distinct = points.count()

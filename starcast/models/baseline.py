@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, narrow
 from starcast.ratings.statistics import PRIOR_WEIGHT, SIDES, global_mean, rating_totals, with_smoothed_mean
 from starcast.sources.scratch import materialize_all
 
@@ -34,6 +34,11 @@ class Baseline:
         """The same predictor with its means stored, for using it many times."""
         return Baseline(self.global_mean, *materialize_all(users=self.users, businesses=self.businesses))
 
+    def narrowed_to(self, pairs: DataFrame) -> "Baseline":
+        """The part of the predictor that ``pairs`` refer to, for predicting a small batch from large tables."""
+        users, businesses = narrow(self.users, pairs, "user_id"), narrow(self.businesses, pairs, "business_id")
+        return Baseline(self.global_mean, users, businesses)
+
     def predict(self, pairs: DataFrame, *carried: str) -> DataFrame:
         """Add the unclipped ``prediction``, and the training count and mean of each row's user and business.
 

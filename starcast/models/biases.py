@@ -10,7 +10,7 @@ from starcast.sources.scratch import materialize, materialize_all
 ITERATIONS = 10
 
 # Iterations within one plan share the shuffles of the ratings; storing the biases keeps that plan short.
-ITERATIONS_PER_PLAN = 5
+ITERATIONS_PER_PLAN = 2
 
 
 def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:

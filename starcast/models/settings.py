@@ -33,12 +33,13 @@ class TreeSettings:
         return cls(**{**stored, "penalties": stored["penalties"] and Penalties(**stored["penalties"])})
 
     def lighter(self) -> "TreeSettings":
-        """A stand-in that trains in seconds: a 180th of the trees, at half the depth and 25 times the rate."""
+        """A stand-in that trains in seconds: far fewer and shallower trees on coarser bins, at a higher rate."""
         return replace(
             self,
             trees=math.ceil(self.trees / 180),
             max_depth=math.ceil(self.max_depth / 2),
             learning_rate=min(1.0, round(self.learning_rate * 25, 6)),
+            max_bins=max(2, self.max_bins // 4),
         )
 
     def penalized(self) -> "TreeSettings":

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.features.columns import MODEL_FEATURES
 from starcast.models.learners import Trees, fit_trees
-from starcast.models.settings import FULL, Penalties, TreeSettings
+from starcast.models.settings import FULL, QUICK, Penalties, TreeSettings
 from starcast.operators.scaling import Scaling
 from starcast.ratings.folds import FOLDS, fold_number, in_last_third
 from starcast.session import side_by_side
@@ -42,6 +42,7 @@ class SearchSpace:
     feature_share: tuple[float, float] = (0.75, 0.85)
     min_leaf_rows: tuple[int, int] = (10, 13)
     penalties: tuple[Penalties, Penalties] | None = None
+    max_bins: int = FULL.max_bins
     seed: int = 16
 
     def penalized(self) -> "SearchSpace":
@@ -60,6 +61,7 @@ class SearchSpace:
                 feature_share=dice.uniform(*self.feature_share),
                 min_leaf_rows=dice.randint(*self.min_leaf_rows),
                 penalties=self.penalties and Penalties(*map(dice.uniform, *map(astuple, self.penalties))),
+                max_bins=self.max_bins,
                 seed=self.seed,
             )
             for _ in range(self.candidates)
@@ -67,7 +69,9 @@ class SearchSpace:
 
 
 FULL_SEARCH = SearchSpace()
-QUICK_SEARCH = SearchSpace(candidates=3, trees=(8, 11), max_depth=(4, 4), learning_rate=(0.25, 0.375))
+QUICK_SEARCH = SearchSpace(
+    candidates=3, trees=(8, 11), max_depth=(4, 4), learning_rate=(0.25, 0.375), max_bins=QUICK.max_bins
+)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 
 TILE_SIDE = 1_000
-MATCHES_PER_TASK = 4_000_000
+ROWS_PER_TASK = 4_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -29,6 +29,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop("_key_hash")
 
 
+def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` that ``rows`` refer to. If they name few keys, a large table is scanned, not shuffled."""
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply, which adaptive execution would pack into few tasks by their size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
@@ -56,7 +61,8 @@ def tiled_join(left: DataFrame, right: DataFrame, *keys: str, tile_side: int = T
     counted = stack([left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right")])
     sizes = counted.groupBy(*keys).agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
     matches = F.col("_left").cast("double") * F.col("_right")
-    total, largest = (value or 0 for value in sizes.agg(F.sum(matches), F.max(matches)).first())
+    work = matches + F.col("_left") + F.col("_right")
+    total, largest = (value or 0 for value in sizes.agg(F.sum(work), F.max(matches)).first())
 
     if largest > tile_side**2:
         grid = [f"int(ceil(_left / {tile_side})) AS _rows", f"int(ceil(_right / {tile_side})) AS _columns"]
@@ -65,7 +71,7 @@ def tiled_join(left: DataFrame, right: DataFrame, *keys: str, tile_side: int = T
         right = _place_on_tiles(right, grids, keys, own="_column", across="_row")
         keys = (*keys, "_row", "_column")
 
-    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MATCHES_PER_TASK))
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys)).drop("_row", "_column")
 
 

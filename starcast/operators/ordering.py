@@ -50,7 +50,9 @@ def totals_before(
     )
 
     earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumns({name: F.sum(value).over(earlier_rows) for name, value in totals.items()})
+    # Each range is stored as one file and gets one task; hashing would put several into the same task.
+    by_range = ranged.repartitionById(max(1, len(ranged.inputFiles())), "_range")
+    within = by_range.withColumns({name: F.sum(value).over(earlier_rows) for name, value in totals.items()})
     # Only the first group of a range can have begun earlier, so at most one row per range is broadcast.
     return within.join(F.broadcast(carried), [*keys, "_range"], "left").selectExpr(
         *rows.columns, *(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0) AS {name}" for name in totals)

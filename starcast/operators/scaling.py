@@ -24,20 +24,17 @@ class Scaling:
     @classmethod
     def to_unit_range(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
         """Map each column's minimum to 0 and its maximum to 1."""
-        return cls._fit(rows, columns, offset="min({0})", divisor="max({0}) - min({0})")
+        row_count, lows, highs = _measure(rows, columns, "min", "max")
+        return cls(lows, {name: highs[name] - lows[name] or 1.0 for name in columns}, row_count)
 
     @classmethod
     def to_z_scores(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
         """Map each column's mean to 0 and its standard deviation to 1."""
-        return cls._fit(rows, columns, offset="avg({0})", divisor="stddev_pop({0})")
-
-    @classmethod
-    def _fit(cls, rows: DataFrame, columns: Sequence[str], offset: str, divisor: str) -> "Scaling":
-        # A constant is told by its extremes, because its computed deviation need not be exactly 0.
-        measure = f"if(min({{0}}) < max({{0}}), array({offset}, {divisor}), array(coalesce(min({{0}}), 0D), 1D))"
-        row_count, *measured = rows.selectExpr("count(*)", *(measure.format(name) for name in columns)).first()
-        offsets, divisors = zip(*measured)
-        return cls(dict(zip(columns, offsets)), dict(zip(columns, divisors)), row_count)
+        row_count, lows, highs, means, deviations = _measure(rows, columns, "min", "max", "avg", "stddev_pop")
+        # A constant is told by its extremes, because its computed mean and deviation carry rounding noise.
+        constants = {name: low for name, low in lows.items() if low == highs[name]}
+        divisors = {name: 1.0 if name in constants else deviations[name] or 1.0 for name in columns}
+        return cls(means | constants, divisors, row_count)
 
     @property
     def columns(self) -> list[str]:
@@ -51,7 +48,7 @@ class Scaling:
 
     def scaled(self, name: str) -> str:
         """SQL for one scaled column. Values outside the learned range are not clipped; an endless range gives 0."""
-        offset, divisor = self.offsets[name], self.divisors[name] or 1.0
+        offset, divisor = self.offsets[name], self.divisors[name]
         if not all(map(math.isfinite, (offset, divisor, 1 / divisor))):
             return "0D"
         # Over dozens of columns, multiplying is markedly faster than Spark's checked division.
@@ -62,3 +59,10 @@ class Scaling:
         return rows.selectExpr(
             *(f"{self.scaled(name)} AS {name}" if name in self.offsets else name for name in rows.columns)
         )
+
+
+def _measure(rows: DataFrame, columns: Sequence[str], *aggregates: str) -> tuple:
+    """The number of rows, and for each of some SQL aggregates its value by column (0 without rows)."""
+    arrays = (f"array({', '.join(f'{aggregate}({name})' for name in columns)})" for aggregate in aggregates)
+    row_count, *results = rows.selectExpr("count(*)", *arrays).first()
+    return row_count, *({name: value or 0.0 for name, value in zip(columns, result)} for result in results)

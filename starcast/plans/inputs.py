@@ -1,5 +1,6 @@
 """The inputs of a prediction job, from raw files or from a folder of source tables."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -75,8 +76,8 @@ def read_site_files(spark: SparkSession, data_folder: str, patterns: Mapping[str
 
 
 def _only_match(spark: SparkSession, pattern: str) -> str:
-    """``pattern``, once it is sure to name a single input."""
+    """The single input that ``pattern`` names, escaped so that Spark does not read it as a pattern again."""
     found = matching_paths(spark, pattern)
     if len(found) != 1:
         raise FileNotFoundError(f"expected one input like {pattern}, but found {', '.join(found) or 'none'}")
-    return pattern
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", found[0])

@@ -1,5 +1,7 @@
 """Recommending open businesses in a user's home state that they have not rated."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def best_unrated(ratings: DataFrame, businesses: DataFrame, count: int = RECOMME
 
 def rerank(shortlists: DataFrame, model: RatingModel, store: FeatureStore, count: int = RECOMMENDATIONS) -> DataFrame:
     """Per user, the ``count`` businesses of :func:`best_unrated` for which ``model`` predicts the most stars."""
-    scored = model.predict(shortlists.selectExpr(*PAIR, "rank_no AS shortlist_rank"), store.narrowed_to(shortlists))
+    # Few businesses are on any list. Once Spark sees how few, it need not shuffle the lists by business.
+    listed = replace(store, businesses=materialize(store.narrowed_to(shortlists).businesses, "business-features"))
+    scored = model.predict(shortlists.selectExpr(*PAIR, "rank_no AS shortlist_rank"), listed)
     return top_per_group(scored, ["user_id"], [F.desc("prediction"), "business_id"], count, "rank_no").select(
         "user_id", "rank_no", "business_id", "shortlist_rank", "prediction"
     )

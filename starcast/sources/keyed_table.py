@@ -38,7 +38,10 @@ class Step:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. Its other columns are merged by ``rule``, or by their own entry in ``column_rules``."""
+    """One row per key. Its other columns are merged by ``rule``, or by their own entry in ``column_rules``.
+
+    A table without keys keeps every row of every update.
+    """
 
     spark: SparkSession
     path: str
@@ -103,7 +106,7 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing is stored at {self.path} yet")
         rows = self.spark.read.option("basePath", self.path).parquet(*(f"{self.path}/{step.folder}" for step in steps))
         columns = [name for name in rows.columns if name != "step"]
-        if len(steps) > 1:
+        if self.keys and len(steps) > 1:
             rules = {name: self.column_rules.get(name, self.rule) for name in columns if name not in self.keys}
             merged = (F.expr(rule.format(f"`{name}`")).alias(name) for name, rule in rules.items())
             rows = rows.groupBy(*self.keys).agg(*merged)

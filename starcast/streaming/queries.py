@@ -95,7 +95,8 @@ def stream_error_monitor(
     """Track the baseline's error per business as the true test ratings arrive."""
     baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train")).materialized()
     monitor = ErrorMonitor(spark, output or scratch_path(spark, "error-monitor"))
-    monitor.follow(stream_table(spark, data_dir, "ratings_test"), baseline.predict, every).awaitTermination()
+    ratings = stream_table(spark, data_dir, "ratings_test")
+    monitor.follow(ratings, lambda batch: baseline.narrowed_to(batch).predict(batch), every).awaitTermination()
     return monitor.read()
 
 

@@ -32,32 +32,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start or resume a stream. It looks for new rows ``every`` so often, or else ends once it has caught up.
-
-    It runs under ``STATE_SETTINGS`` wherever the session has made no choice of its own. A stream takes a copy of
-    the settings when it starts, so the session is left as it was.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, STATE_SETTINGS[name])
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def keep_current(
     table: KeyedTable,
     changes: DataFrame,
     every: str | None,
     prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Apply each micro-batch of ``changes`` to ``table`` exactly once.
+    """Start or resume applying each micro-batch of ``changes`` to ``table``, exactly once.
 
+    The stream looks for new rows ``every`` so often, or else ends once it has caught up.
     ``prepare`` turns a batch and its number into one row per key. The stream's checkpoint lies inside the table's
     folder, because batch numbers only mean something next to it.
     """
@@ -71,7 +54,7 @@ def keep_current(
             table.update(name, prepare(batch, number) if prepare else batch)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return start(writer, changes.sparkSession, f"{table.path}/_checkpoint", every)
+    return _start(writer, changes.sparkSession, f"{table.path}/_checkpoint", every)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -82,3 +65,20 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     """
     sightings = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns)
     return sightings.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a stream under ``STATE_SETTINGS``, wherever the session has made no choice of its own.
+
+    A stream takes a copy of the settings when it starts, so the session is left as it was.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -11,7 +11,7 @@ from starcast.features.pairs import FeatureStore
 from starcast.functions.numeric import comparable
 from starcast.models.rating_model import RatingModel, has_model
 from starcast.sources.keyed_table import SUM, KeyedTable
-from starcast.streaming.runtime import keep_current, start
+from starcast.streaming.runtime import keep_current
 
 LARGE_ERROR = 2
 
@@ -21,6 +21,7 @@ class LiveScoring:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self.table = KeyedTable(spark, f"{path}/predictions", keys=())
 
     def is_deployed(self) -> bool:
         """Whether a model and its features are completely stored."""
@@ -36,13 +37,12 @@ class LiveScoring:
     def follow(self, pairs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume scoring a stream of rows that have a ``user_id`` and a ``business_id``."""
         model = RatingModel.load(self.spark, f"{self.path}/model")
-        scored = model.predict(pairs, FeatureStore.load(self.spark, f"{self.path}/features"))
-        writer = scored.writeStream.format("parquet").option("path", f"{self.path}/predictions")
-        return start(writer, self.spark, f"{self.path}/_checkpoint", every)
+        store = FeatureStore.load(self.spark, f"{self.path}/features")
+        return keep_current(self.table, pairs, every, lambda batch, _: model.predict(batch, store.narrowed_to(batch)))
 
     def read(self) -> DataFrame:
         """Every row scored so far, once."""
-        return self.spark.read.parquet(f"{self.path}/predictions")
+        return self.table.read()
 
 
 class ErrorMonitor:

@@ -20,7 +20,9 @@ from starcast.sources.tables import small_table
 from tests.helpers import root_mean_square
 
 FEATURES = ["flag", "level", "noise", "constant"]
-EXHAUSTIVE = TreeSettings(trees=7, max_depth=3, learning_rate=0.5, row_share=1.0, feature_share=1.0, min_leaf_rows=9)
+
+# Nothing is drawn at random, and there are enough trees for the residuals to be checkpointed in between.
+EXHAUSTIVE = TreeSettings(trees=12, max_depth=3, learning_rate=0.2, row_share=1.0, feature_share=1.0, min_leaf_rows=9)
 
 
 @pytest.fixture(scope="module")
