@@ -30,9 +30,9 @@ def with_json_fields(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     parsed_as = ", ".join(f"`{name}`: {'variant' if kind == 'string' else 'string'}" for name, kind in fields.items())
     # The line is set in an array between two markers that it cannot imitate. They come out in their places only
     # if the line is a single value with nothing after it.
-    mark = F.xxhash64("line")
+    mark = F.xxhash64("line").cast("string")
     opening, closing = (F.lit('{"items":[{"_mark":'), mark, F.lit("},")), (F.lit(',{"_mark":'), mark, F.lit("}]}"))
-    schema = f"items array<struct<_mark: bigint, {parsed_as}>>, _error string"
+    schema = f"items array<struct<_mark: string, {parsed_as}>>, _error string"
     frame = F.from_json(F.concat(*opening, "line", *closing), schema, STANDARD_JSON)
 
     before, value, after = (F.get("_frame.items", place) for place in range(3))

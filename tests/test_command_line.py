@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast import cli
+from starcast.catalog import PACKAGE_FOLDER, table_jobs
 from starcast.plans.inputs import FILE_PATTERNS
 from starcast.sources import scratch
 from starcast.sources.json_records import KINDS
@@ -74,6 +75,11 @@ def test_wrong_arguments_end_with_a_usage_message(capsys, words):
     assert stop.value.code == 2 and capsys.readouterr().err.startswith("usage: starcast")
 
 
+def test_every_job_is_documented():
+    listed = (PACKAGE_FOLDER.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in table_jobs() if f"`{name}`" not in listed] == []
+
+
 def test_raw_files_give_the_predictions_of_the_typed_tables(spark, predicted, sample_dir, training, model):
     folder, report = predicted
     expected = model.predict(read_table(spark, sample_dir, "ratings_test"), training.store)

@@ -69,6 +69,7 @@ def test_only_a_single_standard_object_is_accepted(spark):
     # The damaged lines are made up for the test.
     whole = '{"id": "a}b", "n": [1, {"x": null}], "votes": -1.5e3, "open": true}'
     lines = {whole, "{}", "", "null", "[]", '{"votes": NaN}', '{"votes": 01}', "{} // note", '{},{"_mark":0}]}'}
+    lines |= {'{"_mark": "x", "_error": "y"}'}
     dice = random.Random(3)
     for _ in range(3000):
         start = dice.randrange(len(whole) + 1)

@@ -1,5 +1,6 @@
 """Both tree learners, early stopping and stored models, on rows that the tests build."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +14,9 @@ from starcast.models.blend import best_tree_weight
 from starcast.models.comparison import feature_importances
 from starcast.models.learners import fit_trees
 from starcast.models.rating_model import RatingModel
+from starcast.models.residuals import Residuals
 from starcast.models.settings import Penalties, TreeSettings
+from starcast.models.tree_nodes import Node
 from starcast.models.tuning import FULL_SEARCH, best_round, fit_with_early_stopping
 from starcast.operators.scaling import Scaling
 from starcast.sources.tables import small_table
@@ -85,6 +88,22 @@ def test_penalized_trees_equal_an_exhaustive_search(penalized_trees, rows, frame
     np.testing.assert_allclose(predictions(penalized_trees, rows), expected)
 
 
+def test_training_survives_the_loss_of_cached_rows_and_shuffle_files(spark, rows, frame):
+    leaf = [Node(depth=0, row_count=0, value=1.0, left=0)]
+    with closing(Residuals(rows.repartition(3), FEATURES, base_score=2.0, max_bins=300)) as residuals:
+        residuals.subtract(leaf)
+        before = residuals.histograms(leaf, [0], features=[0], row_share=0.5, seed=1)
+
+        executor = spark._jvm.org.apache.spark.SparkEnv.get()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            executor.blockManager().removeRdd(cached)
+
+        np.testing.assert_allclose(residuals.histograms(leaf, [0], features=[0], row_share=0.5, seed=1), before)
+        ((sums, _),) = residuals.histograms(leaf, [0], features=[0], row_share=1.0, seed=1)
+        assert sums.sum() == pytest.approx((frame.stars - 3).sum())
+
+
 def test_no_split_is_made_below_the_least_gain(spark, rows, frame):
     settings = replace(EXHAUSTIVE, trees=2, penalties=Penalties(min_gain=1e6))
     stumps = fit_trees(rows, settings, Scaling.to_unit_range(rows, FEATURES))

@@ -27,6 +27,9 @@ JOBS = [
     "feature_importance",
 ]
 
+# The columns that only splits, or only leaves, fill.
+NODE_DETAILS = ["threshold", "gain", "left_node", "right_node", "leaf_value"]
+
 
 @pytest.fixture(scope="module")
 def result(spark, sample_dir):
@@ -69,6 +72,23 @@ def holds_ratings(rows, ratings):
     return rows[list(RATINGS)].values.tolist() == ratings.values.tolist()
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir):
+    return run_jobs(spark, awkward_dir, JOBS)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_awkward_rows_are_kept_and_get_finite_predictions(awkward_results, awkward_dir, job):
+    rows = awkward_results[job].result().to_pandas()
+    numbers = rows.select_dtypes("number").drop(columns=NODE_DETAILS, errors="ignore")
+    assert len(rows) > 0 and np.isfinite(numbers).all(axis=None)
+    if set(RATINGS) <= set(rows):
+        source, predicted = ("ratings_train", "fitted") if "fitted" in rows else ("ratings_test", "prediction")
+        for _, variant in rows.groupby(rows.get("setting_name", rows.get("feature_set", rows.line_no * 0))):
+            assert holds_ratings(variant.sort_values("line_no"), source_frame(awkward_dir, source))
+            assert variant.groupby(["user_id", "business_id"])[predicted].nunique().max() == 1
+
+
 def test_the_stored_model_fits_its_training_rows(result, train, predict):
     rows = result("boosted_model_training", "line_no")
     assert holds_ratings(rows, train) and set(rows.trees_used) == {QUICK.trees}
