@@ -11,17 +11,17 @@ from starcast.operators.ordering import latest, top_per_group
 from starcast.ratings.statistics import PAIR
 from starcast.sources.scratch import materialize
 
-JUDGED_RANKS = 10
+COUNTED_RANKS = 10
 
 
-def normalized_gain(scored: DataFrame, depth: int = JUDGED_RANKS) -> DataFrame:
+def normalized_gain(scored: DataFrame, depth: int = COUNTED_RANKS) -> DataFrame:
     """Per user with at least two businesses, the predicted ranking's gain as a share of the best possible (NDCG).
 
     Of a repeated pair only the last row counts.
     """
     pairs = materialize(latest(scored.select(*PAIR, "line_no", "stars", "prediction"), *PAIR), "scored")
 
-    def judge(order: Sequence[Column | str], gain: str, *also: Column) -> DataFrame:
+    def gain_of(order: Sequence[Column | str], gain: str, *also: Column) -> DataFrame:
         ranked = top_per_group(pairs, ["user_id"], order, depth, "place")
         return ranked.groupBy("user_id").agg(F.expr("sum(stars / log2(place + 1))").alias(gain), *also)
 
@@ -29,8 +29,8 @@ def normalized_gain(scored: DataFrame, depth: int = JUDGED_RANKS) -> DataFrame:
     users = merge_on_key(
         [
             pairs.groupBy("user_id").agg(F.count("*").alias("business_count")),
-            judge([comparable("prediction").desc(), "business_id"], "gain", first),
-            judge([F.desc("stars")], "best_gain"),
+            gain_of([comparable("prediction").desc(), "business_id"], "gain", first),
+            gain_of([F.desc("stars")], "best_gain"),
         ],
         "user_id",
     )

@@ -40,9 +40,9 @@ def keep_current(
 ) -> StreamingQuery:
     """Start or resume applying each micro-batch of ``changes`` to ``table``, exactly once.
 
-    The stream looks for new rows ``every`` so often, or else ends once it has caught up.
-    ``prepare`` turns a batch and its number into one row per key. The stream's checkpoint lies inside the table's
-    folder, because batch numbers only mean something next to it.
+    The stream looks for new rows ``every`` so often, or else ends once it has caught up. ``prepare`` turns a batch
+    and its number into one row per key. The stream's checkpoint lies inside the table's folder, because batch
+    numbers only mean something next to it.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
