@@ -1,6 +1,7 @@
 """The command line."""
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
@@ -12,16 +13,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from starcast.catalog import table_jobs
+from starcast.features.profiles import DEFAULT_AS_OF
 from starcast.models.rating_model import CLUSTERS_FILE, newest_version
 from starcast.models.settings import FULL, QUICK
 from starcast.models.tuning import FULL_SEARCH, PATIENCE, QUICK_PATIENCE, QUICK_SEARCH
 from starcast.plans import prediction
+from starcast.plans.inputs import import_files
 from starcast.session import build_session
 from starcast.sources.files import replace_table, require_replaceable
-from starcast.sources.json_records import load_record_files
+from starcast.sources.json_records import load_record_files, read_record_delivery
 from starcast.sources.rating_csv import load_rating_files
 from starcast.sources.scratch import discard_scratch
-from starcast.sources.text_lines import RejectedLineError
+from starcast.sources.tables import table_path
+from starcast.sources.text_lines import RejectedLineError, read_delivery
 
 # What ``run --full`` passes to the jobs that take these arguments.
 PRODUCTION_ARGUMENTS = {"settings": FULL, "space": FULL_SEARCH, "patience": PATIENCE, "quick": False}
@@ -31,12 +35,18 @@ JOB_OPTIONS = {
     "keep": {"output"},
     "model": {"model_path", "clusters_path"},
     "every": {"every"},
+    "as_of": {"as_of"},
     "full": set(PRODUCTION_ARGUMENTS),
 }
 
 # The tree settings that ``predict`` can override, with their types.
 TREE_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float}
 
+# How each table of delivered lines is read from a folder of files.
+DELIVERY_READERS = {"rating_lines": read_delivery, "json_lines": read_record_delivery}
+
+AS_OF_OPTION = {"type": datetime.date.fromisoformat, "metavar": "DATE", "help": "the day up to which membership counts"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its report as JSON. Wrong arguments end with a usage message before Spark starts."""
@@ -65,12 +75,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         parameters = inspect.signature(table_jobs()[arguments.job]).parameters
         for option, names in JOB_OPTIONS.items():
             if getattr(arguments, option) and names.isdisjoint(parameters):
-                parser.error(f"--{option} does not apply to {arguments.job}")
+                parser.error(f"{_flag(option)} does not apply to {arguments.job}")
         if arguments.every and not arguments.keep:
             parser.error("--every needs --keep, the folder in which the stream keeps its table")
     return arguments
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_prediction_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
     predict = add_command("predict", help="train on a folder of raw files and predict a test file")
     score = add_command("score", help="predict a test file with a stored model")
@@ -81,11 +95,12 @@ def _add_prediction_commands(add_command: Callable[..., argparse.ArgumentParser]
         command.add_argument("output", help="folder for the predictions; earlier ones are replaced")
         command.add_argument("--unrated", action="store_true", help="the test file has no stars; report no error")
     predict.add_argument("--save-model", metavar="FOLDER", help="keep the model for later scoring")
+    predict.add_argument("--as-of", default=DEFAULT_AS_OF, **AS_OF_OPTION)
     predict.add_argument("--quick", action="store_true", help="use light settings that train in seconds")
     predict.add_argument("--tune", action="store_true", help="search the settings and stop early")
     predict.add_argument("--penalized", action="store_true", help="use leaf penalties and a least split gain")
     for name, kind in TREE_OPTIONS.items():
-        predict.add_argument(f"--{name.replace('_', '-')}", type=kind, metavar="N", help="fix this tree setting")
+        predict.add_argument(_flag(name), type=kind, metavar="N", help="fix this tree setting")
     predict.set_defaults(command=_predict)
     score.set_defaults(command=_score)
 
@@ -96,6 +111,18 @@ def _add_prediction_commands(add_command: Callable[..., argparse.ArgumentParser]
 
 
 def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    importer = add_command("import", help="turn a folder of raw files into source tables for the run command")
+    importer.add_argument("data_folder", help="folder of raw files")
+    importer.add_argument("test_file", help="CSV file of held-out ratings")
+    importer.add_argument("data_dir", help="folder for the source tables; earlier ones are replaced")
+    importer.set_defaults(command=_import)
+
+    delivery = add_command("import-delivery", help="turn delivered files into the table of lines that jobs apply")
+    delivery.add_argument("table", choices=DELIVERY_READERS, help="the table to replace")
+    delivery.add_argument("folder", help="folder of delivered files")
+    delivery.add_argument("data_dir", help="folder of source tables")
+    delivery.set_defaults(command=_import_delivery)
+
     for name, load, what in (("ratings", load_rating_files, "CSV"), ("records", load_record_files, "JSON-lines")):
         loader = add_command(f"load-{name}", help=f"load delivered {what} files and quarantine unusable lines")
         loader.add_argument("folder", help="folder of delivered files")
@@ -117,15 +144,16 @@ def _add_run_command(add_command: Callable[..., argparse.ArgumentParser]) -> Non
     run.add_argument("data_dir", help="folder of source tables")
     run.add_argument("result", help="folder for the result as Parquet; an earlier one is replaced")
     run.add_argument("--keep", metavar="FOLDER", help="where a job that stores a table, model or state keeps it")
-    run.add_argument("--model", metavar="FOLDER", help="the stored model for a job that scores or places")
+    run.add_argument("--model", metavar="FOLDER", help="a stored model to use, not the baseline or a new one")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, as in '5 minutes'")
+    run.add_argument("--as-of", **AS_OF_OPTION)
     run.add_argument("--full", action="store_true", help="train with the production settings, not the light ones")
     run.set_defaults(command=_run)
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     paths = arguments.data_folder, arguments.test_file, arguments.output
-    options = {"labelled": not arguments.unrated, "model_path": arguments.save_model}
+    options = {"labelled": not arguments.unrated, "model_path": arguments.save_model, "as_of": arguments.as_of}
     return prediction.predict_from_files(spark, *paths, _trainer(arguments), **options).report
 
 
@@ -148,6 +176,15 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     return prediction.evaluate_files(spark, arguments.predictions, arguments.test_file)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    return import_files(spark, arguments.data_folder, arguments.test_file, arguments.data_dir)
+
+
+def _import_delivery(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    lines = DELIVERY_READERS[arguments.table](spark, arguments.folder)
+    return {arguments.table: replace_table(lines, table_path(arguments.data_dir, arguments.table)).count()}
+
+
 def _load(load: Callable, spark: SparkSession, arguments: argparse.Namespace) -> dict:
     outcomes = load(spark, arguments.folder, arguments.output, arguments.strict)
     return dict(sorted(outcomes.groupBy("status").count().collect()))
@@ -159,6 +196,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     offered = {
         "output": arguments.keep,
         "every": arguments.every,
+        "as_of": arguments.as_of or DEFAULT_AS_OF,
         "model_path": arguments.model,
         "clusters_path": arguments.model and f"{newest_version(spark, arguments.model)}/{CLUSTERS_FILE}",
         **(PRODUCTION_ARGUMENTS if arguments.full else {}),

@@ -1,4 +1,7 @@
-"""Error reports for the smoothed-mean baseline over a folder of source tables."""
+"""Error reports on the test ratings in a folder of source tables.
+
+They describe the smoothed-mean baseline, or the stored model at ``model_path`` where they take one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,71 +9,84 @@ from starcast.evaluation import errors
 from starcast.evaluation.ranking import normalized_gain
 from starcast.evaluation.significance import error_gaps
 from starcast.models.baseline import Baseline
+from starcast.models.rating_model import RatingModel
 from starcast.sources.predictions_csv import read_predictions, write_predictions
 from starcast.sources.scratch import materialize, scratch_path
-from starcast.sources.tables import read_table
+from starcast.sources.tables import read_site, read_table
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _baseline(spark: SparkSession, data_dir: str) -> tuple[Baseline, DataFrame]:
+    """The baseline, and the test ratings with its predictions."""
     baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train"))
-    return baseline.predict(read_table(spark, data_dir, "ratings_test"))
-
+    return baseline, baseline.predict(read_table(spark, data_dir, "ratings_test"))
 
-def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test rating predicted from smoothed user and business means."""
-    return _scored(spark, data_dir).drop("user_count", "business_count")
 
+def _scored(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+    _, scored = _baseline(spark, data_dir)
+    if model_path is None:
+        return scored
+    model = RatingModel.load(spark, model_path)
+    return model.predict(scored.drop("prediction"), model.features_of(read_site(spark, data_dir)))
 
-def predictions_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the baseline's predictions as CSV, and return what the files hold."""
-    output = output or scratch_path(spark, "predictions")
-    write_predictions(_scored(spark, data_dir), output)
-    return read_predictions(spark, output)
 
-
-def prediction_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions matched to the true test ratings by pair, with the error of each match."""
-    predictions = _scored(spark, data_dir).select("line_no", "user_id", "business_id", "prediction")
-    return errors.match_to_actuals(materialize(predictions, "predictions"), read_table(spark, data_dir, "ratings_test"))
+def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test rating predicted from smoothed user and business means."""
+    _, scored = _baseline(spark, data_dir)
+    return scored.drop("user_count", "business_count")
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the global mean, the user mean, the business mean and the baseline that combines them."""
-    baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train"))
-    return errors.compare_predictors(baseline.predict(read_table(spark, data_dir, "ratings_test")), baseline.parts())
+    baseline, scored = _baseline(spark, data_dir)
+    return errors.compare_predictors(scored, baseline.parts())
 
 
 def predictor_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gaps in test error between the four mean-based predictors are too large to be chance."""
-    baseline = Baseline.fit(read_table(spark, data_dir, "ratings_train"))
-    return error_gaps(baseline.predict(read_table(spark, data_dir, "ratings_test")), baseline.parts())
+    baseline, scored = _baseline(spark, data_dir)
+    return error_gaps(scored, baseline.parts())
+
+
+def predictions_csv_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Publish the predictions as CSV, and return what the files hold."""
+    output = output or scratch_path(spark, "predictions")
+    write_predictions(_scored(spark, data_dir, model_path), output)
+    return read_predictions(spark, output)
+
+
+def prediction_actual_join(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predictions matched to the true test ratings by pair, with the error of each match."""
+    predictions = _scored(spark, data_dir, model_path).select("line_no", "user_id", "business_id", "prediction")
+    return errors.match_to_actuals(materialize(predictions, "predictions"), read_table(spark, data_dir, "ratings_test"))
 
 
-def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_histogram(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The test predictions counted by the size of their error, in steps of one star."""
-    return errors.error_range_counts(_scored(spark, data_dir))
+    return errors.error_range_counts(_scored(spark, data_dir, model_path))
 
 
-def error_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_history(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The test error by how many training ratings the user and the business have, cold starts included."""
-    return errors.errors_by_history(_scored(spark, data_dir))
+    return errors.errors_by_history(_scored(spark, data_dir, model_path))
 
 
-def error_by_business_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_business_segment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The test error in each state and category, to find the ones that are predicted worst."""
-    return errors.errors_by_segment(_scored(spark, data_dir), read_table(spark, data_dir, "businesses"))
+    return errors.errors_by_segment(_scored(spark, data_dir, model_path), read_table(spark, data_dir, "businesses"))
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted against true stars across the range of predictions."""
-    return errors.calibration(_scored(spark, data_dir))
+    return errors.calibration(_scored(spark, data_dir, model_path))
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The typical and the worst absolute test errors in each state."""
-    return errors.error_percentiles(_scored(spark, data_dir), read_table(spark, data_dir, "businesses"))
+    return errors.error_percentiles(_scored(spark, data_dir, model_path), read_table(spark, data_dir, "businesses"))
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """How well the predictions order each user's test businesses."""
-    return normalized_gain(_scored(spark, data_dir))
+    return normalized_gain(_scored(spark, data_dir, model_path))

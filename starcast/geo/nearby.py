@@ -63,7 +63,7 @@ def _totals_in_reach(spots: DataFrame, most_comparisons: int) -> DataFrame:
     offsets = product((-1, 0, 1), repeat=3)
     around = (f"struct(here.x + {x} AS x, here.y + {y} AS y, here.z + {z} AS z)" for x, y, z in offsets)
     cells = spots.selectExpr(f"{_cell(0)} AS here").distinct()
-    pairs = spread(cells, "here").selectExpr("here", f"explode(array({', '.join(around)})) AS there")
+    pairs = spread(cells, F.hash("here")).selectExpr("here", f"explode(array({', '.join(around)})) AS there")
 
     found = []
     for level in count():

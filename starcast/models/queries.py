@@ -107,8 +107,12 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, settings: TreeSet
     return compared.select("feature_set", *RATINGS, "feature_count", "prediction", "rmse")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = QUICK
+) -> DataFrame:
     """Which of the 42 features the model relies on."""
+    if model_path:
+        return feature_importances(spark, RatingModel.load(spark, model_path).trees)
     return feature_importances(spark, TrainingSet.from_tables(spark, data_dir).fit(settings).trees)
 
 

@@ -115,3 +115,14 @@ def laid_out_for_training(rows: DataFrame, row_count: int) -> DataFrame:
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // FEWEST_ROWS_PER_TASK)
     tasks = max(1, busy_cores, math.ceil(row_count / MOST_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, "line_no").sortWithinPartitions("line_no"))
+
+
+def stored_or_trained(
+    spark: SparkSession, data_dir: str, model_path: str | None, settings: TreeSettings
+) -> tuple[RatingModel, FeatureStore]:
+    """The model at ``model_path``, or else one trained now with ``settings``, and the tables' features for it."""
+    if model_path:
+        model = RatingModel.load(spark, model_path)
+        return model, model.features_of(read_site(spark, data_dir))
+    training = TrainingSet.from_tables(spark, data_dir)
+    return training.fit(settings), training.store

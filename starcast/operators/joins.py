@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
@@ -34,7 +34,7 @@ def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.select(key).distinct(), key, "left_semi")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out rows that are about to multiply, which adaptive execution would pack into few tasks by their size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 

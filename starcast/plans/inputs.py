@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import side_by_side
-from starcast.sources.files import matching_paths
+from starcast.sources.files import matching_paths, replace_table
 from starcast.sources.json_records import KINDS, read_records
 from starcast.sources.rating_csv import read_ratings
-from starcast.sources.tables import Site, read_site, read_table
+from starcast.sources.schemas import TABLES
+from starcast.sources.tables import Site, read_site, read_table, table_path
 
 # What the files in a data folder are called. Each may be a single file or a folder of parts.
 FILE_PATTERNS = {
@@ -75,6 +76,27 @@ def read_site_files(spark: SparkSession, data_folder: str, patterns: Mapping[str
     return Site(**{KINDS[kind].table: table for kind, table in zip(paths, side_by_side(spark, reads))})
 
 
+def import_files(
+    spark: SparkSession, data_folder: str, test_file: str, data_dir: str, patterns: Mapping[str, str] = FILE_PATTERNS
+) -> dict[str, int]:
+    """Store the eight raw inputs, with all their fields, as source tables in ``data_dir``; return their row counts.
+
+    Any unusable line stops the import before a table is replaced.
+    """
+    reads = {
+        "ratings_train": partial(read_ratings, spark, _only_match(spark, f"{data_folder}/{patterns['ratings']}")),
+        "ratings_test": partial(read_ratings, spark, _only_match(spark, test_file)),
+    }
+    for name, kind in KINDS.items():
+        reads[kind.table] = partial(read_records, spark, _only_match(spark, f"{data_folder}/{patterns[name]}"), name)
+    tables = dict(zip(reads, side_by_side(spark, reads.values())))
+
+    def store(name: str) -> int:
+        return replace_table(tables[name].select(*TABLES[name]), table_path(data_dir, name)).count()
+
+    return dict(zip(tables, side_by_side(spark, (partial(store, name) for name in tables))))
+
+
 def _only_match(spark: SparkSession, pattern: str) -> str:
     """The single input that ``pattern`` names, escaped so that Spark does not read it as a pattern again."""
     found = matching_paths(spark, pattern)

@@ -1,5 +1,6 @@
 """The whole job: build features, train, predict the test pairs, publish the predictions and report their error."""
 
+import datetime
 import json
 import logging
 import time
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.evaluation.errors import error_report
+from starcast.features.profiles import DEFAULT_AS_OF
 from starcast.models.learners import Trees, fit_trees
 from starcast.models.rating_model import RatingModel, TrainingSet
 from starcast.models.settings import FULL, TreeSettings
@@ -65,6 +67,7 @@ def run_job(
     output: str,
     train: Trainer,
     model_path: str | None = None,
+    as_of: datetime.date = DEFAULT_AS_OF,
 ) -> JobResult:
     """Run the job and replace any earlier predictions at ``output``. Test rows take no part in training.
 
@@ -73,7 +76,7 @@ def run_job(
     started = time.monotonic()
     require_replaceable(spark, output)
     inputs = read_inputs()
-    training = TrainingSet.prepare(inputs.site, inputs.train)
+    training = TrainingSet.prepare(inputs.site, inputs.train, as_of)
     trees, account = train(training.rows)
     model = training.model(trees)
     if model_path:
@@ -89,10 +92,11 @@ def predict_from_files(
     train: Trainer | None = None,
     labelled: bool = True,
     model_path: str | None = None,
+    as_of: datetime.date = DEFAULT_AS_OF,
 ) -> JobResult:
     """:func:`run_job` on a folder of raw files and a test file, by default with the production settings."""
     read_inputs = partial(JobInputs.from_files, spark, data_folder, test_file, labelled)
-    return run_job(spark, read_inputs, output, train or with_settings(), model_path)
+    return run_job(spark, read_inputs, output, train or with_settings(), model_path, as_of)
 
 
 def score_files(

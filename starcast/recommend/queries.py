@@ -1,12 +1,15 @@
 """Similar businesses and recommendations over a folder of source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.rating_model import TrainingSet
+from starcast.models.rating_model import stored_or_trained
 from starcast.models.settings import QUICK, TreeSettings
 from starcast.recommend.audiences import similar_audiences
 from starcast.recommend.shortlists import SHORTLIST, best_unrated, rerank
 from starcast.recommend.similarity import most_similar, predict_from_neighbours
+from starcast.session import side_by_side
 from starcast.sources.tables import read_table
 
 
@@ -31,8 +34,12 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_unrated(read_table(spark, data_dir, "ratings_train"), read_table(spark, data_dir, "businesses"))
 
 
-def model_recommendations(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def model_recommendations(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = QUICK
+) -> DataFrame:
     """For every user, the ten of their fifty best candidates that the boosted model rates highest."""
     ratings, businesses = (read_table(spark, data_dir, name) for name in ("ratings_train", "businesses"))
-    training = TrainingSet.from_tables(spark, data_dir)
-    return rerank(best_unrated(ratings, businesses, SHORTLIST), training.fit(settings), training.store)
+    shortlisting = partial(best_unrated, ratings, businesses, SHORTLIST)
+    modelling = partial(stored_or_trained, spark, data_dir, model_path, settings)
+    shortlists, (model, store) = side_by_side(spark, [shortlisting, modelling])
+    return rerank(shortlists, model, store)

@@ -23,9 +23,14 @@ class Site:
     photos: DataFrame
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a source table lies in its folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table, with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

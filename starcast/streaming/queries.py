@@ -7,7 +7,7 @@ Run again on the same ``output``, each job resumes where it stopped and takes in
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.baseline import Baseline
-from starcast.models.rating_model import TrainingSet
+from starcast.models.rating_model import TrainingSet, stored_or_trained
 from starcast.models.settings import QUICK, TreeSettings
 from starcast.sources.scratch import scratch_path
 from starcast.sources.tables import read_site, read_table
@@ -78,13 +78,13 @@ def stream_model_scoring(
     data_dir: str,
     output: str | None = None,
     every: str | None = None,
+    model_path: str | None = None,
     settings: TreeSettings = QUICK,
 ) -> DataFrame:
-    """Score the test pairs as they arrive. The first run trains the model, and later ones keep it."""
+    """Score the test pairs as they arrive. The first run loads or trains the model, and later ones keep it."""
     scoring = LiveScoring(spark, output or scratch_path(spark, "live-scoring"))
     if not scoring.is_deployed():
-        training = TrainingSet.from_tables(spark, data_dir)
-        scoring.deploy(training.fit(settings), training.store)
+        scoring.deploy(*stored_or_trained(spark, data_dir, model_path, settings))
     scoring.follow(stream_table(spark, data_dir, "ratings_test"), every).awaitTermination()
     return scoring.read()
 

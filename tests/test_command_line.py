@@ -16,7 +16,7 @@ from starcast.sources.json_records import KINDS
 from starcast.sources.predictions_csv import read_predictions
 from starcast.sources.tables import read_table
 from starcast.sources.text_lines import RejectedLineError
-from tests.helpers import assert_same_table, defined_result, root_mean_square, source_frame
+from tests.helpers import assert_same_table, defined_result, root_mean_square, source_frame, write_records
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +123,25 @@ def test_a_job_can_take_its_clusters_from_a_stored_model(command, predicted, sam
     assert report["row_count"] > 0
 
 
+def test_error_reports_can_describe_a_stored_model(spark, command, predicted, sample_dir, tmp_path):
+    folder, report = predicted
+    command("run", "error_histogram", sample_dir, tmp_path, "--model", folder / "model")
+    assert dict(spark.read.parquet(str(tmp_path)).drop("joined_count").collect()) == report["rows_by_error"]
+
+
+def test_imported_files_are_source_tables_again(spark, command, raw_dir, sample_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    counts = command("import", raw_dir, raw_dir / "ratings_test.csv", tables)
+    assert len(counts) == 8
+    for name in counts:
+        # The raw files hold neither line numbers nor NaN.
+        imported, given = (read_table(spark, folder, name).drop("line_no") for folder in (tables, sample_dir))
+        assert_same_table(imported, given.replace(float("nan"), None))
+
+    command("run", "user_feature_table", tables, tmp_path / "features", "--as-of", "1990-01-01")
+    assert spark.read.parquet(f"{tmp_path}/features").where("user_membership_years > 0").isEmpty()
+
+
 def test_run_keeps_its_results_and_clears_its_scratch(spark, sample_dir, tmp_path, own_scratch, capsys):
     cli.main(["run", "rating_matrix_upsert", sample_dir, f"{tmp_path}/result", "--keep", f"{tmp_path}/matrix"])
     expected = defined_result(sample_dir, "rating_matrix_upsert")
@@ -141,3 +160,15 @@ def test_a_load_reports_its_lines_by_status(command, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "ratings.csv").write_text("header\nu,b,4\nu,b,five\n")
     assert command("load-ratings", tmp_path / "in", tmp_path / "out") == {"bad_stars": 1, "ok": 1}
+
+
+def test_delivered_files_are_merged_one_delivery_after_another(spark, command, tmp_path):
+    tables, inbox = tmp_path / "tables", tmp_path / "in"
+    for folder in (tables, inbox):
+        folder.mkdir()
+    write_records(tables / "ratings_train.parquet", "ratings_train", [])
+    for stars in (2, 5):
+        (inbox / "ratings.csv").write_text(f"header\nu,b,{stars}\n")
+        assert command("import-delivery", "rating_lines", inbox, tables) == {"rating_lines": 2}
+        command("run", "rating_matrix_upsert", tables, tmp_path / "result", "--keep", tmp_path / "matrix")
+    assert spark.read.parquet(f"{tmp_path}/result").collect() == [("b", "u", 5, 2, "updated")]
