@@ -3,6 +3,7 @@
 MLlib grows them, unless the settings have penalties. Both kinds offer the same methods.
 """
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from starcast.models.settings import FULL, TreeSettings
 from starcast.operators.scaling import Scaling
 from starcast.sources.files import read_json, write_json
 
+log = logging.getLogger(__name__)
+
 Trees = BoostedTrees | RegularizedTrees
 
 
@@ -22,6 +25,8 @@ def fit_trees(rows: DataFrame, settings: TreeSettings = FULL, scaling: Scaling |
     scaling = scaling or Scaling.to_unit_range(rows, MODEL_FEATURES)
     if scaling.row_count == 0:
         raise ValueError("there are no ratings to learn from")
+    passes = settings.trees * settings.max_depth
+    log.info("training on %d rows in up to %d passes, with %s", scaling.row_count, passes, settings)
     return _learner(settings).fit(rows, settings, scaling)
 
 

@@ -98,7 +98,6 @@ class TrainingSet:
 
     def fit(self, settings: TreeSettings = FULL) -> RatingModel:
         """Train on all rows."""
-        log.info("training with %s", settings)
         return self.model(fit_trees(self.rows, settings))
 
     def model(self, trees: Trees) -> RatingModel:

@@ -7,6 +7,7 @@ A leaf whose n residuals sum to r gets the value s / (n + l2), where s is r move
 rise in s * s / (n + l2) from the leaf to its two children.
 """
 
+import logging
 import random
 from collections.abc import Sequence
 from contextlib import closing
@@ -20,6 +21,10 @@ from starcast.models.residuals import Residuals
 from starcast.models.settings import Penalties, TreeSettings
 from starcast.models.tree_nodes import Node, Tree
 
+log = logging.getLogger(__name__)
+
+TREES_PER_PROGRESS_NOTE = 50
+
 
 def grow_trees(rows: DataFrame, features: Sequence[str], base_score: float, settings: TreeSettings) -> list[Tree]:
     """Trees whose leaf values add up to about what ``base_score`` leaves of the ``stars``."""
@@ -29,6 +34,8 @@ def grow_trees(rows: DataFrame, features: Sequence[str], base_score: float, sett
             tree = _grow_tree(residuals, settings, dice)
             residuals.subtract(tree)
             trees.append([_in_feature_units(node, residuals.cuts) for node in tree])
+            if len(trees) % TREES_PER_PROGRESS_NOTE == 0:
+                log.info("grew %d of %d trees", len(trees), settings.trees)
     return trees
 
 
