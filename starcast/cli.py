@@ -5,6 +5,7 @@ import datetime
 import inspect
 import json
 import logging
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -23,6 +24,7 @@ from starcast.session import build_session
 from starcast.sources.files import replace_table, require_replaceable
 from starcast.sources.json_records import load_record_files, read_record_delivery
 from starcast.sources.rating_csv import load_rating_files
+from starcast.sources.schemas import TABLES
 from starcast.sources.scratch import discard_scratch
 from starcast.sources.tables import table_path
 from starcast.sources.text_lines import RejectedLineError, read_delivery
@@ -72,15 +74,24 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     arguments = parser.parse_args(argv)
     if arguments.command is _run:
-        parameters = inspect.signature(table_jobs()[arguments.job]).parameters
-        for option, names in JOB_OPTIONS.items():
-            if getattr(arguments, option) and names.isdisjoint(parameters):
-                parser.error(f"{_flag(option)} does not apply to {arguments.job}")
-        if arguments.every and not arguments.keep:
-            parser.error("--every needs --keep, the folder in which the stream keeps its table")
+        _check_run_arguments(parser, arguments)
     return arguments
 
 
+def _check_run_arguments(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    parameters = inspect.signature(table_jobs()[arguments.job]).parameters
+    for option, names in JOB_OPTIONS.items():
+        if getattr(arguments, option) and names.isdisjoint(parameters):
+            parser.error(f"{_flag(option)} does not apply to {arguments.job}")
+    if arguments.every and not arguments.keep:
+        parser.error("--every needs --keep, the folder in which the stream keeps its table")
+    # A source table that Spark wrote looks just like an earlier result.
+    sources = {posixpath.normpath(table_path(arguments.data_dir, name)) for name in TABLES}
+    for target in filter(None, (arguments.result, arguments.keep)):
+        if posixpath.normpath(target) in sources:
+            parser.error(f"{target} is a source table, and would be replaced")
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
