@@ -12,6 +12,7 @@ from starcast.sources.scratch import materialize
 
 TILE_SIDE = 1_000
 ROWS_PER_TASK = 4_000_000
+MOST_BROADCAST_ROWS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -29,6 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop("_key_hash")
 
 
+def broadcast_if_few(stored: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of a few numbers per row, and mark it for broadcast if that keeps it to some 100 MB.
+
+    A larger table comes back unmarked, so that joins with it shuffle.
+    """
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of ``table`` that ``rows`` refer to. If they name few keys, a large table is scanned, not shuffled."""
     return table.join(rows.select(key).distinct(), key, "left_semi")

@@ -34,16 +34,21 @@ def path_depth(spark: SparkSession, path: str) -> int:
     return store.makeQualified(location).depth()
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write one small JSON document as a single file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     store, location = locate(spark, path)
     stream = store.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write one small JSON document as a single file."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document written by :func:`write_json`."""
     store, location = locate(spark, path)
