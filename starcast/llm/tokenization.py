@@ -75,6 +75,8 @@ class ChunkTokenizer:
         spaces = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._may_begin_word[data[spaces + 1]]
+        # What follows the last byte of a text is another text, not a word.
+        is_cut[bounds - bounds[0] - 1] = False
         is_cut[bounds - bounds[0]] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
