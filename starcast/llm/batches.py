@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from starcast.functions.hashing import GOLDEN_RATIO, scramble
 from starcast.llm.columns import text_or_empty
 from starcast.workers import ship_package
 
 # Working arrays are some twenty times the size of their texts, so a batch is handled in portions of about this size.
 PORTION_BYTES = 2**21
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 def per_text(
     docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str, portion_bytes: int = PORTION_BYTES
@@ -47,20 +46,11 @@ def starts_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """Map whole numbers one to one to 64 random-looking bits (the SplitMix64 finalizer)."""
-    bits = numbers.astype(np.uint64) + _GOLDEN_RATIO
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(factor)
-    return bits ^ (bits >> np.uint64(31))
-
-
 def combine(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     """One hash from several arrays of 64-bit hashes, element by element. Their order matters."""
     combined = first.copy()
     for other in others:
-        combined *= _GOLDEN_RATIO
+        combined *= GOLDEN_RATIO
         combined += other
     return combined
 

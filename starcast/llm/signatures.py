@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcast.llm.batches import Words, combine, scramble, sorted_distinct, starts_of
+from starcast.functions.hashing import scramble
+from starcast.llm.batches import Words, combine, sorted_distinct, starts_of
 
 LONGEST_CHUNK = 8
 
