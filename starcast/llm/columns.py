@@ -1,13 +1,14 @@
 """Column expressions that several corpus operators share."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In a folded text: a run of a-z, digits and characters outside ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In a folded text: a run of a-z, digits and characters outside ASCII. Java looks listed characters up in a table,
+# which is much faster than its test of ranges.
+PLAIN_WORD = f"[{ascii_lowercase}{digits}\x80-\U0010ffff]+"
 
 
 def text_or_empty(name: str = "text") -> Column:

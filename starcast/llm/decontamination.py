@@ -9,8 +9,6 @@ The corpus is scanned twice, to count and to match, and no text is shuffled.
 """
 
 import math
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +54,7 @@ def find_passages(
 
     places = _document_shingles(docs, sorted(widths) or [1])
     portions = (windows.where(F.pmod(F.xxhash64("window_id"), F.lit(parts)) == part) for part in range(parts))
-    found = [_occurrences(places, _prefix_index(portion, places), window_words) for portion in portions]
+    found = [_occurrences(places, _prefix_index(portion, places)) for portion in portions]
     return stack(found), items.select("window_id", "item_id").distinct()
 
 
@@ -136,21 +134,27 @@ def _prefix_index(windows: DataFrame, places: DataFrame) -> DataFrame:
     return materialize(prefix.withColumnRenamed("shingle", "token"), "prefix-index")
 
 
-def _occurrences(places: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
+def _occurrences(places: DataFrame, index: DataFrame) -> DataFrame:
     start, length, n_words = F.col("place") - F.col("offset"), F.col("length"), F.size("words")
-
-    def has_shingle(offset: int) -> Column:
-        shifts = range(offset, offset + SHINGLE_WORDS)
-        same = ((length <= shift) | (F.get("words", start + shift) == F.get("window", shift)) for shift in shifts)
-        return reduce(operator.and_, same, F.col("shingles") > offset).cast("int")
-
     fits = (start >= 0) & (start + length <= n_words)
-    contained = sum(map(has_shingle, range(max(1, window_words - SHINGLE_WORDS + 1)))) >= F.col("needed")
-    joined = places.join(F.broadcast(index), (F.col("shingle") == F.col("token")) & fits & contained, "left")
-    found = joined.where("window_id IS NOT NULL OR coalesce(place, 0) = 0").select(
-        "doc_id", n_words.cast("bigint").alias("n_words"), start.alias("start"), "length", "window_id"
+    joined = places.join(F.broadcast(index), (F.col("shingle") == F.col("token")) & fits, "left")
+    # No filter is pushed through a generator, so the verification stays out of the stage that holds the words.
+    candidates = joined.where("window_id IS NOT NULL OR coalesce(place, 0) = 0").select(
+        "doc_id",
+        n_words.cast("bigint").alias("n_words"),
+        "place",
+        start.alias("start"),
+        F.explode_outer(F.array(F.slice("words", start + 1, length))).alias("stretch"),
+        *index.columns,
     )
-    return materialize(found, "occurrences")
+
+    def is_shared(first: Column) -> Column:
+        return F.slice("stretch", first, SHINGLE_WORDS) == F.slice("window", first, SHINGLE_WORDS)
+
+    is_contained = F.size(F.filter(F.sequence(F.lit(1), "shingles"), is_shared)) >= F.col("needed")
+    verified = candidates.withColumn("hit", F.when(is_contained, F.struct("start", "length", "window_id")))
+    found = verified.where("hit IS NOT NULL OR coalesce(place, 0) = 0")
+    return materialize(found.select("doc_id", "n_words", "hit.*"), "occurrences")
 
 
 def _covered(spans: Column) -> Column:
