@@ -49,7 +49,8 @@ def find_passages(
         .withColumn("needed", share_of(F.col("shingles"), containment_percent))
     )
     entry_bytes = F.expr("(shingles - needed + 1) * (octet_length(array_join(window, '')) + 16 * length + 150)")
-    total_bytes, widths = windows.agg(F.sum(entry_bytes), F.collect_set(F.least("length", F.lit(SHINGLE_WORDS)))).first()
+    shingle_width = F.least("length", F.lit(SHINGLE_WORDS))
+    total_bytes, widths = windows.agg(F.sum(entry_bytes), F.collect_set(shingle_width)).first()
     parts = math.ceil((total_bytes or 1) / index_bytes)
 
     places = _document_shingles(docs, sorted(widths) or [1])

@@ -154,7 +154,8 @@ def _compare_with_hubs(sets: DataFrame, test: _Test) -> DataFrame:
     is_close = F.size(F.array_remove(errors, False)) <= test.index.radius
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
     joined = is_close & test.is_met(common, F.col("n_shingles"), F.size("hub_shingles"))
-    compared = lookup(sets.where("node != hub"), hubs, "hub").select("node", "hub", "n_shingles", joined.alias("joined"))
+    paired = lookup(sets.where("node != hub"), hubs, "hub")
+    compared = paired.select("node", "hub", "n_shingles", joined.alias("joined"))
     own_hubs = sets.where("node = hub").selectExpr("node", "hub", "n_shingles", "true")
     return materialize(compared.union(own_hubs), "followers")
 

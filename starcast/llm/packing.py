@@ -37,9 +37,9 @@ class Slots(NamedTuple):
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's token ids and ``end_id``, as rows of doc_id, piece, start, length and binary ``ids``.
 
-    Ids are little-endian unsigned 32-bit numbers. Only a document longer than ``capacity`` is cut; its first piece takes
-    the remainder and the others are full. A null or empty text is one piece of just ``end_id``. Every row gives its own
-    pieces, also one with a repeated or null id. Other columns are ignored.
+    Ids are little-endian unsigned 32-bit numbers. Only a document longer than ``capacity`` is cut; its first piece
+    takes the remainder and the others are full. A null or empty text is one piece of just ``end_id``. Every row gives
+    its own pieces, also one with a repeated or null id. Other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(tokenizer_file))
     text_ids = per_text(docs, lambda texts: encoder.value.encode(texts), "binary", PORTION_BYTES)

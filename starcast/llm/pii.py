@@ -74,7 +74,8 @@ def _ssn(value: Column, cipher: Feistel) -> Column:
     area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
 
     def written(moved: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", moved[0] + 1 + (moved[0] >= 665).cast("int"), moved[1] + 1, moved[2] + 1)
+        new_area = moved[0] + 1 + (moved[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", new_area, moved[1] + 1, moved[2] + 1)
 
     symbols = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
     is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -182,8 +183,8 @@ def _rewrite(docs: DataFrame, cipher: Feistel, kinds: Sequence[Kind], report: st
     found = F.transform(F.regexp_extract_all("text", F.lit(candidate), 0), judged)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(found, F.array()).alias("found"))
     fillings = F.transform("found", lambda match: F.coalesce(match["pseudonym"], match["value"]))
-    text = F.when(F.size("found") > 0, interleave(F.split("row.text", candidate), fillings)).otherwise(F.col("row.text"))
-    row = F.col("row").withField("text", text)
+    rewritten = interleave(F.split("row.text", candidate), fillings)
+    row = F.col("row").withField("text", F.when(F.size("found") > 0, rewritten).otherwise(F.col("row.text")))
     if report:
         replaced = F.filter("found", lambda match: match["pseudonym"].isNotNull())
         row = row.withField(report, F.transform(replaced, lambda match: match.dropFields("value")))

@@ -91,8 +91,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
     """Count every document's bytes and tokens, and flag those that exceed a context of ``limit`` tokens."""
     counted = count_tokens(read_corpus_table(spark, data_dir), tokenizer_path("word_bpe_49k.json", tokenizer_dir))
-    n_bytes = F.octet_length(text_or_empty()).cast("bigint")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    n_bytes = F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,9 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     return ranked.select(placed.alias("record")).select("record.*")
 
 
-def moved_records(records: DataFrame, before: Sequence[float], after: Sequence[float], key: str = "doc_id") -> DataFrame:
+def moved_records(
+    records: DataFrame, before: Sequence[float], after: Sequence[float], key: str = "doc_id"
+) -> DataFrame:
     """The rows that change shards when the weights change, with ``old_shard`` and ``shard``."""
     both = records.withColumns({"old_shard": shard_of(F.col(key), before), "shard": shard_of(F.col(key), after)})
     return both.where("old_shard != shard")

@@ -13,7 +13,8 @@ stretches AS (
     SELECT doc_id, unnest(generate_series(1, len(words) - width + 1)) AS start,
            unnest([words[i:i + width - 1] FOR i IN generate_series(1, len(words) - width + 1)]) AS run
     FROM texts, (SELECT DISTINCT len(run) AS width FROM windows)),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + len(run))) AS place FROM stretches JOIN windows USING (run))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + len(run))) AS place FROM stretches JOIN windows USING (run))
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

@@ -32,7 +32,7 @@ class TokenCounter(ChunkTokenizer):
         """The number of tokens of each text."""
         chunks, places, starts = self.distinct_chunks(texts)
         remembered, afresh = self._count_chunk, self._count_chunk.__wrapped__
-        counts = [remembered(chunk) if len(chunk) <= LONGEST_REMEMBERED else afresh(chunk) for chunk in as_numpy(chunks)]
+        counts = [(afresh if len(chunk) > LONGEST_REMEMBERED else remembered)(chunk) for chunk in as_numpy(chunks)]
         return pa.array(np.diff(starts_of(np.array(counts, np.int64)[places])[starts]))
 
     @cached_property

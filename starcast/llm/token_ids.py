@@ -53,8 +53,8 @@ class TokenEncoder(ChunkTokenizer):
 
     @cached_property
     def _by_rank(self) -> tiktoken.Encoding:
-        separator = {_SEPARATOR: _SEPARATOR_ID}
-        return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens=separator)
+        special = {_SEPARATOR: _SEPARATOR_ID}
+        return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens=special)
 
     def _byte_ranks(self) -> dict[bytes, int]:
         """The vocabulary as bytes, or nothing if merging by lowest id could differ from following the list of merges.

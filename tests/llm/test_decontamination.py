@@ -10,7 +10,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 QUESTION = prose("question", 30)
-ITEMS = {2: QUESTION, 10: f"Intro: {QUESTION}"[:110], 3: "École!", 4: "b, C", 5: "same " * 20, 6: None, 7: "?", 8: "a b c d"}
+ITEMS = {2: QUESTION, 10: f"Intro: {QUESTION}"[:110], 3: "École!", 4: "b, C", 5: "same " * 20}
+ITEMS |= {6: None, 7: "?", 8: "a b c d"}
 
 
 def benchmark(spark, items):
@@ -19,7 +20,8 @@ def benchmark(spark, items):
 
 def test_the_job_finds_every_occurrence_in_odd_texts(spark, tmp_path):
     words = QUESTION.split()
-    quoting = [QUESTION.upper(), ",\n".join(words[5:18]), " ".join(words[5:17]), edited(QUESTION, 0, 1), f"{QUESTION} " * 3]
+    quoting = [QUESTION.upper(), ",\n".join(words[5:18]), " ".join(words[5:17])]
+    quoting += [edited(QUESTION, 0, 1), f"{QUESTION} " * 3]
     quoting += [f"{prose(1, filler)} {' '.join(words[:13])}" for filler in (247, 248)] + [f"{ODD_TEXTS[12]} {QUESTION}"]
     texts = ODD_TEXTS | dict(enumerate(quoting, 100))
     with_clashing_columns(documents(spark, [*texts.items()] * 2)).write.parquet(f"{tmp_path}/documents.parquet")

@@ -25,7 +25,8 @@ def on_empty_tables(spark, sample_dir, tmp_path_factory):
     def collect(job):
         return job(spark, str(folder)).collect()
 
-    return run_together({name: partial(collect, job) for name, job in {"pipeline": corpus_pipeline.run, **JOBS}.items()})
+    jobs = {"pipeline": corpus_pipeline.run, **JOBS}
+    return run_together({name: partial(collect, job) for name, job in jobs.items()})
 
 
 @pytest.mark.parametrize("name", ["pipeline", *JOBS])

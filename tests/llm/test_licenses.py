@@ -24,7 +24,7 @@ def test_no_filter_loses_a_match(spark, percent):
     blocks = {doc_id: [damaged() for _ in range(4)] for doc_id in range(100)}
     docs = documents(spark, {doc_id: "\n".join(lines) for doc_id, lines in blocks.items()})
     found = {row.doc_id: row.matches for row in scan_licenses(docs, containment_percent=percent).collect()}
-    assert found == {doc_id: brute_force.template_matches(lines, TEMPLATES, percent) for doc_id, lines in blocks.items()}
+    assert found == {doc_id: brute_force.template_matches(blocks[doc_id], TEMPLATES, percent) for doc_id in blocks}
     assert sum(map(len, found.values())) > 100
 
 
@@ -35,14 +35,15 @@ def test_phrases_are_found_at_every_place_in_odd_and_repeated_rows(spark):
         (doc_id, len(brute_force.plain_words(text)), brute_force.phrase_places(text, PHRASES), [])
         for doc_id, text in texts.items()
     ]
-    assert sorted(scan_licenses(docs).collect(), key=lambda row: str(row[0])) == sorted(expected, key=lambda r: str(r[0]))
+    scanned = scan_licenses(docs).collect()
+    assert len(scanned) == len(expected) and all(row in scanned for row in expected)
 
 
 def test_the_job_adds_the_labels_of_templates_to_those_of_phrases(spark, tmp_path):
     texts = {
         1: "Licensed under CC BY-NC 4.0.\nAll rights reserved",
-        2: "Permission is hereby granted,\r\nfree of charge, to any person obtaining\na copy of this work and associated "
-        "documentation files",
+        2: "Permission is hereby granted,\r\nfree of charge, to any person obtaining\na copy of this work and "
+        "associated documentation files",
         3: "Mit Gruß.\nLicensed under the Apache License, Version 2.0.",
         4: None,
     }

@@ -72,4 +72,5 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir, tmp_
 
     spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     rows.assign(quality=rows.quality.mask(rows.held_out, 1 - rows.quality)).to_parquet(tmp_path / "labels.parquet")
-    np.testing.assert_allclose(quality_scores(spark, str(tmp_path)).toArrow().sort_by("doc_id")["score"], scores["score"])
+    again = quality_scores(spark, str(tmp_path)).toArrow().sort_by("doc_id")
+    np.testing.assert_allclose(again["score"], scores["score"])

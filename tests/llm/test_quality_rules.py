@@ -63,7 +63,8 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
 
         return Rule(name, rejects)
 
-    rules = [rule("dear", 0, 90, 0.3), rule("covered", 0, 40, 0.01), rule("few", 50, 60, 0.01), rule("many", 0, 50, 0.01)]
+    rules = [rule("dear", 0, 90, 0.3), rule("covered", 0, 40, 0.01)]
+    rules += [rule("few", 50, 60, 0.01), rule("many", 0, 50, 0.01)]
     docs = documents(spark, {count: prose(count, count) for count in range(100)})
     assert [rule.name for rule in order_rules(rules, profile_rules(docs, rules))] == ["many", "few", "dear", "covered"]
 

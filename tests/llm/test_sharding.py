@@ -38,7 +38,8 @@ def test_slots_are_gapless_with_a_hot_key_null_keys_and_clashing_columns(spark,
     assert len({(row.doc_id, row.shard) for row in placed}) == len(set(keys))
     for shard in range(3):
         slots, ids = zip(*sorted((row.slot, row.doc_id) for row in placed if row.shard == shard))
-        assert slots == tuple(range(len(slots))) and list(ids) == sorted(ids, key=lambda key: -1 if key is None else key)
+        assert slots == tuple(range(len(slots)))
+        assert list(ids) == sorted(ids, key=lambda key: -1 if key is None else key)
 
 
 def test_written_shards_hold_every_record_once(spark, tmp_path):

@@ -33,7 +33,8 @@ def unpack(ids):
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 def test_random_texts_get_the_counts_and_ids_of_the_library(name):
     dice = random.Random(name)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0\0.,!'<|>07sdtΣİßé漢😀", "  ", " the", "'ll", "Ing", "<|endoftext|>", "\N{EM SPACE}"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\0.,!'<|>07sdtΣİßé漢😀\N{EM SPACE}"]
+    parts += ["  ", " the", "'ll", "Ing", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(4000)]
     texts += [f"a{chr(code)}b {chr(code)} 1{chr(code)}." for code in range(1, 0x3100)]
     batch, expected = pa.array(["skipped", *texts])[1:], library_ids(name, texts)

@@ -15,7 +15,7 @@ from starcast.sources.tables import small_table
 from tests.helpers import assert_rows
 from tests.llm.corpus import with_clashing_columns
 
-STEMS = {True: ["casino", "bet", "pills", "win", "free", "bonus"], False: ["news", "city", "lab", "school", "art", "docs"]}
+STEMS = {True: "casino bet pills win free bonus".split(), False: "news city lab school art docs".split()}
 
 
 def addresses(seed, count):
