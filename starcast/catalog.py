@@ -24,9 +24,11 @@ AREAS = (
 )
 
 
-def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every area's ``queries`` module, by name."""
-    modules = (import_module(f"starcast.{area}.queries") for area in AREAS)
+def table_jobs(quick: bool = False) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every area's ``queries`` module, by name; if ``quick``, light ones where they exist."""
+    modules = [import_module(f"starcast.{area}.queries") for area in AREAS]
+    if quick:
+        modules.append(import_module("starcast.quick"))
     return {
         name: job
         for module in modules

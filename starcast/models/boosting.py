@@ -1,90 +1,153 @@
-"""Gradient-boosted regression trees on scaled features, trained by MLlib."""
+"""A fitted ensemble of regression trees: scoring and explaining with it, and its trees as a table."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import as_vector
 from starcast.models.settings import TreeSettings
+from starcast.models.tree_nodes import Node, Router, Tree
 from starcast.operators.scaling import Scaling
-from starcast.sources.scratch import scratch_path, shared_folder
+from starcast.sources.tables import small_table
+from starcast.workers import ship_package
+
+NODE_TABLE = """tree_no int, node_no int, depth int, row_count bigint, is_leaf boolean, feature_name string,
+                threshold double, gain double, left_node int, right_node int, leaf_value double, base_score double"""
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble together with the order and training ranges of its features."""
+    """Predicts ``base_score`` plus one leaf value from every tree.
+
+    ``scaling`` holds the order and the training ranges of the features. Scaling does not change which rows a cut
+    separates, so thresholds stay in the features' own, readable units.
+    """
 
     settings: TreeSettings
     scaling: Scaling
-    ensemble: GBTRegressionModel
-
-    @classmethod
-    def fit(cls, rows: DataFrame, settings: TreeSettings, scaling: Scaling) -> "BoostedTrees":
-        """Learn ``stars`` under squared error from the columns of ``scaling``."""
-        # MLlib cuts the lineage of its residuals only once a checkpoint folder is set.
-        shared_folder(rows.sparkSession)
-        estimator = GBTRegressor(
-            labelCol="stars",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            # MLlib fits each further tree to twice the residual.
-            stepSize=settings.learning_rate / 2,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=repr(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
-        return cls(settings, scaling, estimator.fit(rows.select("stars", _input_vector(scaling))))
+    base_score: float
+    trees: list[Tree]
 
     @property
     def tree_count(self) -> int:
         """The number of trees in the ensemble."""
-        return self.ensemble.getNumTrees
+        return len(self.trees)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to rows that hold the unscaled features. Works on streams."""
-        vectors = rows.select("*", _input_vector(self.scaling))
-        return self.ensemble.transform(vectors, {self.ensemble.predictionCol: output}).drop("features")
+        base_score, routers = self.base_score, self._routers
+
+        def prediction(values: np.ndarray) -> pa.Array:
+            return pa.array(sum((tree.predict(values) for tree in routers), np.full(len(values), base_score)))
+
+        return rows.withColumn(output, self._of_features(rows, prediction, "double"))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction``, and a ``base_value`` and the features' ``contributions`` that add up to it.
+
+        Each split on a row's way credits its feature with the change in the mean prediction of the training rows.
+        """
+        routers = self._routers
+        expected = [tree.expected_values() for tree in routers]
+
+        def contributions(values: np.ndarray) -> pa.Array:
+            credited = np.zeros(values.shape)
+            for tree, of_nodes in zip(routers, expected):
+                tree.add_contributions(values, of_nodes, credited)
+            return pa.array(list(credited), pa.list_(pa.float64()))
+
+        base_value = F.lit(self.base_score + math.fsum(of_nodes[0] for of_nodes in expected))
+        credited = self._of_features(rows, contributions, "array<double>")
+        return self.predict(rows).withColumns({"base_value": base_value, "contributions": credited})
 
     def rmse_by_round(self, rows: DataFrame) -> list[float]:
         """The error on ``rows`` of the first tree, of the first two, and so on, from one pass."""
-        vectors = rows.select("stars", _input_vector(self.scaling))
-        return [math.sqrt(error) for error in self.ensemble.evaluateEachIteration(vectors, "squared")]
+        ship_package(rows.sparkSession)
+        base_score, routers = self.base_score, self._routers
+
+        def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                errors, values, sums = batch["stars"].to_numpy() - base_score, np.column_stack(batch.columns[1:]), []
+                for tree in routers:
+                    errors -= tree.predict(values)
+                    sums.append(np.square(errors).sum())
+                yield pa.record_batch({"row_count": [len(batch)], "sums": [sums]})
+
+        errors = (
+            rows.select("stars", *self.scaling.columns)
+            .mapInArrow(squared_errors, "row_count bigint, sums array<double>")
+            .select("row_count", F.posexplode("sums").alias("tree", "squared_error"))
+            .groupBy("tree")
+            .agg(F.expr("sqrt(sum(squared_error) / sum(row_count))"))
+        )
+        return [error for _, error in sorted(errors.collect())]
 
     def first_trees(self, count: int) -> "BoostedTrees":
-        """The model as it stood after ``count`` trees. Only MLlib's JVM class can be built from given trees."""
-        whole, regression = self.ensemble._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression
-        shorter = regression.GBTRegressionModel(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
-        shorter.set(shorter.labelCol(), "stars")
-        return BoostedTrees(replace(self.settings, trees=count), self.scaling, GBTRegressionModel(shorter))
-
-    def splits(self, spark: SparkSession) -> DataFrame:
-        """One row per split, with its ``feature_no`` and the squared error that it ``removed``."""
-        # The stored form of an ensemble is the only one that lists its nodes as a table.
-        path = scratch_path(spark, "ensemble")
-        self.save(spark, path)
-        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
-
-        # Gains are per row. The first tree realizes its gain in full; a later one, which is fitted to twice the
-        # residual and added with weight w, realizes w * (1 - w) of it.
-        step = self.settings.learning_rate / 2
-        realized = F.when(F.col("treeID") == 0, 1).otherwise(step * (1 - step))
-        removed = F.expr("gain * impurityStats[0]") * realized
-        return nodes.select(F.col("split.featureIndex").alias("feature_no"), removed.alias("removed"))
+        """The model as it stood after ``count`` trees."""
+        return replace(self, settings=replace(self.settings, trees=count), trees=self.trees[:count])
+
+    def splits(self) -> Iterator[tuple[int, float]]:
+        """The feature number and the gain of every split."""
+        return ((node.feature, node.gain) for tree in self.trees for node in tree if node.gain is not None)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per node, with all that it takes to compute a prediction.
+
+        A row starts at node 0 of each tree, and goes left while its feature is below the threshold.
+        """
+
+        def describe(node: Node) -> tuple:
+            if node.gain is None:
+                return True, None, None, None, None, None, node.value
+            return False, features[node.feature], node.threshold, node.gain, node.left, node.left + 1, None
+
+        features = self.scaling.columns
+        rows = (
+            (tree_no, node_no, node.depth, node.row_count, *describe(node), self.base_score)
+            for tree_no, tree in enumerate(self.trees, 1)
+            for node_no, node in enumerate(tree)
+        )
+        return small_table(spark, rows, NODE_TABLE)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees in a new folder, in MLlib's format."""
-        self.ensemble.write().session(spark).save(path)
+        """Store :meth:`to_table` as Parquet in a new folder."""
+        self.to_table(spark).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, settings: TreeSettings, scaling: Scaling) -> "BoostedTrees":
         """Read trees stored by :meth:`save`."""
-        return cls(settings, scaling, GBTRegressionModel.read().session(spark).load(path))
-
-
-def _input_vector(scaling: Scaling) -> Column:
-    return as_vector([scaling.scaled(name) for name in scaling.columns])
+        numbers = {name: number for number, name in enumerate(scaling.columns)}
+
+        def node_of(row: dict) -> Node:
+            if row["is_leaf"]:
+                return Node(row["depth"], row["row_count"], row["leaf_value"], left=row["node_no"])
+            cut = row["left_node"], numbers[row["feature_name"]], row["threshold"], row["gain"]
+            return Node(row["depth"], row["row_count"], math.nan, *cut)
+
+        stored = spark.read.schema(NODE_TABLE).parquet(path).toArrow().to_pylist()
+        if not stored:
+            raise FileNotFoundError(f"{path} holds no table of trees; train the model again")
+        rows = sorted(stored, key=itemgetter("tree_no", "node_no"))
+        trees = [list(map(node_of, nodes)) for _, nodes in groupby(rows, itemgetter("tree_no"))]
+        return cls(settings, scaling, rows[0]["base_score"], trees)
+
+    @cached_property
+    def _routers(self) -> list[Router]:
+        return list(map(Router, self.trees))
+
+    def _of_features(self, rows: DataFrame, compute: Callable[[np.ndarray], pa.Array], returns: str) -> Column:
+        ship_package(rows.sparkSession)
+        width = len(self.scaling.columns)
+
+        @F.arrow_udf(returns)
+        def of_matrix(arrays: pa.Array) -> pa.Array:
+            return compute(arrays.flatten().to_numpy().reshape(-1, width))
+
+        return of_matrix(F.array(*self.scaling.columns))

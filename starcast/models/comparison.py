@@ -1,6 +1,7 @@
 """Comparing tree settings and feature sets on the same test ratings, and what a fitted model relies on."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starcast.features.columns import BUSINESS_FEATURES, LOCATION_FEATURES, MODEL_FEATURES, USER_FEATURES
 from starcast.functions.numeric import rmse
-from starcast.models.learners import Trees, fit_trees
+from starcast.models.boosting import BoostedTrees
+from starcast.models.learners import fit_trees
 from starcast.models.rating_model import TrainingSet
 from starcast.models.settings import FULL, TreeSettings
 from starcast.operators.scaling import Scaling
@@ -57,15 +59,15 @@ def compare_feature_sets(
     return predictions.withColumn("feature_count", _value_for("feature_set", counts))
 
 
-def feature_importances(spark: SparkSession, trees: Trees) -> DataFrame:
+def feature_importances(spark: SparkSession, trees: BoostedTrees) -> DataFrame:
     """Per feature, its number of splits and its share of the squared error that all splits remove."""
-    used = trees.splits(spark).groupBy("feature_no").agg(F.count("*"), F.sum("removed")).collect()
-    total = sum(gain for *_, gain in used)
-    counts = {number: count for number, count, _ in used}
-    shares = {number: gain / total for number, _, gain in used if gain}
-    names = trees.scaling.columns
-    ranking = sorted(range(len(names)), key=lambda number: -shares.get(number, 0))
-    rows = ((names[n], n, counts.get(n, 0), shares.get(n, 0.0), rank) for rank, n in enumerate(ranking, 1))
+    counts, gains = Counter(), Counter()
+    for number, gain in trees.splits():
+        counts[number] += 1
+        gains[number] += gain
+    names, total = trees.scaling.columns, gains.total() or 1
+    ranking = sorted(range(len(names)), key=lambda number: -gains[number] / total)
+    rows = ((names[n], n, counts[n], gains[n] / total, rank) for rank, n in enumerate(ranking, 1))
     schema = "feature_name string, feature_no int, split_count bigint, importance double, importance_rank int"
     return small_table(spark, rows, schema)
 

@@ -1,47 +1,117 @@
-"""Fitting and storing boosted trees, whichever learner their settings call for.
+"""Fitting boosted trees in steps that can be halted, stored and resumed, and storing the result.
 
-MLlib grows them, unless the settings have penalties. Both kinds offer the same methods.
+MLlib's boosting can do none of these, has no leaf penalties, and draws other rows when the partitions change.
 """
 
+import hashlib
 import logging
+from contextlib import closing
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.features.columns import MODEL_FEATURES
+from starcast.models.binning import Binning
 from starcast.models.boosting import BoostedTrees
-from starcast.models.regularized import RegularizedTrees
+from starcast.models.residuals import Residuals
 from starcast.models.settings import FULL, TreeSettings
+from starcast.models.tree_growth import grow_trees
+from starcast.models.tree_nodes import Node, Router, Tree
 from starcast.operators.scaling import Scaling
-from starcast.sources.files import read_json, write_json
+from starcast.sources.files import complete_folders, mark_complete, read_json, write_json
 
 log = logging.getLogger(__name__)
 
-Trees = BoostedTrees | RegularizedTrees
+# A stop loses fewer trees than this.
+TREES_PER_SAVE = 10
 
 
-def fit_trees(rows: DataFrame, settings: TreeSettings = FULL, scaling: Scaling | None = None) -> Trees:
-    """Learn ``stars`` from the columns of a ``scaling`` of ``rows``, by default from all 42 features."""
-    scaling = scaling or Scaling.to_unit_range(rows, MODEL_FEATURES)
-    if scaling.row_count == 0:
-        raise ValueError("there are no ratings to learn from")
-    passes = settings.trees * settings.max_depth
-    log.info("training on %d rows in up to %d passes, with %s", scaling.row_count, passes, settings)
-    return _learner(settings).fit(rows, settings, scaling)
+class Training:
+    """A fit of ``stars`` to the columns of a ``scaling`` of ``rows``, by default all 42 features. Close it after use.
 
+    With a ``progress`` folder, the trees are stored as they grow, and a later fit of the same rows with the same
+    settings starts from them. It ends with the very same model as a fit that was never stopped.
+    """
 
-def save_trees(spark: SparkSession, trees: Trees, folder: str) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        settings: TreeSettings = FULL,
+        scaling: Scaling | None = None,
+        progress: str | None = None,
+    ):
+        self.spark, self.settings = rows.sparkSession, settings
+        self.scaling = scaling or Scaling.to_unit_range(rows, MODEL_FEATURES)
+        if self.scaling.row_count == 0:
+            raise ValueError("there are no ratings to learn from")
+        self._folder = progress and f"{progress}/fit-{_fingerprint(rows, settings, self.scaling)}"
+        self._trees = self._stored_trees() if progress else []
+        self.resumed_from = self._saved = len(self._trees)
+        log.info("training on %d rows from tree %d, with %s", self.scaling.row_count, self.resumed_from, settings)
+        self._binning = Binning.fit(rows, self.scaling.columns, settings.max_bins)
+        self._residuals, self._subtracted = Residuals(rows, self._binning), 0
+
+    def grow_to(self, count: int) -> BoostedTrees:
+        """The model of the first ``count`` trees, of which only the missing ones are grown."""
+        per_round = self.settings.trees_per_round
+        while (grown := len(self._trees)) < count:
+            round_start = grown - grown % per_round
+            for tree in self._trees[self._subtracted : round_start]:
+                self._residuals.subtract(Router(tree))
+            self._subtracted = round_start
+            self._trees += grow_trees(self._residuals, self.settings, range(grown, min(count, round_start + per_round)))
+            if len(self._trees) >= min(count, self._saved + TREES_PER_SAVE):
+                self._save_new_trees()
+        trees = [self._in_feature_units(tree) for tree in self._trees[:count]]
+        return BoostedTrees(self.settings, self.scaling, self._binning.mean_stars, trees).first_trees(count)
+
+    def close(self) -> None:
+        """Release the cached rows."""
+        self._residuals.close()
+
+    def _save_new_trees(self) -> None:
+        if self._folder:
+            part = f"{self._folder}/trees-{self._saved:06d}"
+            write_json(self.spark, f"{part}/nodes.json", {"trees": self._trees[self._saved :]}, indent=None)
+            mark_complete(self.spark, part)
+        self._saved = len(self._trees)
+        log.info("grew %d of %d trees", self._saved, self.settings.trees)
+
+    def _stored_trees(self) -> list[Tree]:
+        parts = sorted(complete_folders(self.spark, f"{self._folder}/trees-*"))
+        stored = (read_json(self.spark, f"{self._folder}/{part}/nodes.json")["trees"] for part in parts)
+        return [[Node(*node) for node in tree] for trees in stored for tree in trees]
+
+    def _in_feature_units(self, tree: Tree) -> Tree:
+        cuts = list(self._binning.cuts.values())
+        return [
+            node if node.gain is None else node._replace(threshold=float(cuts[node.feature][int(node.threshold) - 1]))
+            for node in tree
+        ]
+
+
+def fit_trees(
+    rows: DataFrame, settings: TreeSettings = FULL, scaling: Scaling | None = None, progress: str | None = None
+) -> BoostedTrees:
+    """Run a :class:`Training` to its end."""
+    with closing(Training(rows, settings, scaling, progress)) as training:
+        return training.grow_to(settings.trees)
+
+
+def save_trees(spark: SparkSession, trees: BoostedTrees, folder: str) -> None:
     """Store the trees with their settings and the order and ranges of their features."""
     trees.save(spark, f"{folder}/trees")
     write_json(spark, f"{folder}/trees.json", {"settings": asdict(trees.settings), "scaling": asdict(trees.scaling)})
 
 
-def load_trees(spark: SparkSession, folder: str) -> Trees:
+def load_trees(spark: SparkSession, folder: str) -> BoostedTrees:
     """Read what :func:`save_trees` stored."""
     stored = read_json(spark, f"{folder}/trees.json")
     settings = TreeSettings.from_dict(stored["settings"])
-    return _learner(settings).load(spark, f"{folder}/trees", settings, Scaling(**stored["scaling"]))
+    return BoostedTrees.load(spark, f"{folder}/trees", settings, Scaling(**stored["scaling"]))
 
 
-def _learner(settings: TreeSettings) -> type[Trees]:
-    return RegularizedTrees if settings.penalties else BoostedTrees
+def _fingerprint(rows: DataFrame, settings: TreeSettings, scaling: Scaling) -> str:
+    """A name for everything that a fit depends on."""
+    content = tuple(rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(28)))").first())
+    return hashlib.sha256(repr((content, settings, scaling.columns)).encode()).hexdigest()[:32]

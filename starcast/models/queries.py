@@ -1,8 +1,6 @@
-"""Training, tuning and comparing models over a folder of source tables.
-
-Unless told otherwise, these use the ``QUICK`` stand-ins of the production settings.
-"""
+"""Training, tuning, comparing and explaining models over a folder of source tables."""
 
+from collections.abc import Mapping
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +14,9 @@ from starcast.models.blend import blend
 from starcast.models.comparison import NAMED_SETTINGS, compare_feature_sets, compare_settings, feature_importances
 from starcast.models.factors import FactorModel
 from starcast.models.leakage import predict_without_profile_averages
-from starcast.models.rating_model import RatingModel, TrainingSet
-from starcast.models.settings import QUICK, TreeSettings
-from starcast.models.tuning import QUICK_PATIENCE, QUICK_SEARCH, SearchSpace, fit_with_early_stopping, random_search
+from starcast.models.rating_model import PROGRESS_FOLDER, RatingModel, TrainingSet, stored_or_trained
+from starcast.models.settings import FULL, TreeSettings
+from starcast.models.tuning import FULL_SEARCH, PATIENCE, SearchSpace, fit_with_early_stopping, random_search
 from starcast.operators.scaling import Scaling
 from starcast.sources.files import replace_table, write_json
 from starcast.sources.predictions_csv import write_predictions
@@ -44,12 +42,12 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def boosted_model_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Train the model on all training ratings, store it at ``output``, and show how the stored model fits them."""
     output = output or scratch_path(spark, "model")
     training = TrainingSet.from_tables(spark, data_dir)
-    training.fit(settings).save(spark, output)
+    training.fit(settings, f"{output}/{PROGRESS_FOLDER}").save(spark, output)
     trees = RatingModel.load(spark, output).trees
     return trees.predict(training.rows, "fitted").selectExpr(
         *RATINGS, "fitted", "stars - fitted AS residual", f"{trees.tree_count} AS trees_used"
@@ -57,7 +55,11 @@ def boosted_model_training(
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_path: str | None = None,
+    settings: TreeSettings = FULL,
 ) -> DataFrame:
     """Score the delivered pairs with the model at ``model_path``, and publish the predictions at ``output``.
 
@@ -65,7 +67,7 @@ def saved_model_scoring(
     """
     if model_path is None:
         model_path = scratch_path(spark, "model")
-        TrainingSet.from_tables(spark, data_dir).fit(QUICK).save(spark, model_path)
+        TrainingSet.from_tables(spark, data_dir).fit(settings).save(spark, model_path)
     model = RatingModel.load(spark, model_path)
     pairs = parse_pairs(read_table(spark, data_dir, "rating_lines"))
     predictions = materialize(model.predict(pairs, model.features_of(read_site(spark, data_dir))), "predictions")
@@ -73,7 +75,7 @@ def saved_model_scoring(
     return predictions
 
 
-def random_search_cv(spark: SparkSession, data_dir: str, space: SearchSpace = QUICK_SEARCH) -> DataFrame:
+def random_search_cv(spark: SparkSession, data_dir: str, space: SearchSpace = FULL_SEARCH) -> DataFrame:
     """Tree settings drawn at random, each scored by three-fold cross-validation."""
     return random_search(TrainingSet.from_tables(spark, data_dir).rows, space).to_table(spark)
 
@@ -82,25 +84,27 @@ def early_stopping_refit(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: TreeSettings = QUICK,
-    patience: int = QUICK_PATIENCE,
+    settings: TreeSettings = FULL,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """The error after each tree until the held-out error stops improving. The best model is stored at ``output``."""
+    output = output or scratch_path(spark, "model")
     training = TrainingSet.from_tables(spark, data_dir)
-    stopped = fit_with_early_stopping(training.rows, settings, patience)
-    training.model(stopped.trees).save(spark, output or scratch_path(spark, "model"))
+    stopped = fit_with_early_stopping(training.rows, settings, patience, progress=f"{output}/{PROGRESS_FOLDER}")
+    training.model(stopped.trees).save(spark, output)
     return stopped.to_table(spark)
 
 
-def parameter_set_comparison(spark: SparkSession, data_dir: str, quick: bool = True) -> DataFrame:
+def parameter_set_comparison(
+    spark: SparkSession, data_dir: str, named: Mapping[str, TreeSettings] = NAMED_SETTINGS
+) -> DataFrame:
     """The test predictions and error of three hand-picked sets of tree settings."""
-    named = {name: settings.lighter() if quick else settings for name, settings in NAMED_SETTINGS.items()}
     test = read_table(spark, data_dir, "ratings_test")
     compared = compare_settings(TrainingSet.from_tables(spark, data_dir), test, named)
     return compared.select("setting_name", "line_no", "stars", "prediction", "rmse", "is_best")
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def feature_group_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = FULL) -> DataFrame:
     """What the user, business, geographic and interaction features each add, by training on growing sets of them."""
     test = read_table(spark, data_dir, "ratings_test")
     compared = compare_feature_sets(TrainingSet.from_tables(spark, data_dir), test, settings)
@@ -108,7 +112,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, settings: TreeSet
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Which of the 42 features the model relies on."""
     if model_path:
@@ -116,16 +120,29 @@ def feature_importance(
     return feature_importances(spark, TrainingSet.from_tables(spark, data_dir).fit(settings).trees)
 
 
+def prediction_explanations(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = FULL
+) -> DataFrame:
+    """Each test prediction as a base value plus the stars that every feature adds, and the feature that does most."""
+    model, store = stored_or_trained(spark, data_dir, model_path, settings)
+    pairs = read_table(spark, data_dir, "ratings_test").drop("stars")
+    sizes = F.transform("contributions", F.abs)
+    top_feature = F.lit(model.trees.scaling.columns)[F.array_position(sizes, F.array_max(sizes)) - 1]
+    explained = model.trees.explain(store.attach(pairs)).withColumn("top_feature", top_feature)
+    return explained.select(*pairs.columns, "prediction", "base_value", "contributions", "top_feature")
+
+
 def regularized_tree_ensemble(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """The nodes of a model trained with leaf penalties and a least split gain. The model is stored at ``output``."""
-    model = TrainingSet.from_tables(spark, data_dir).fit(settings.penalized())
-    model.save(spark, output or scratch_path(spark, "model"))
+    output = output or scratch_path(spark, "model")
+    model = TrainingSet.from_tables(spark, data_dir).fit(settings.penalized(), f"{output}/{PROGRESS_FOLDER}")
+    model.save(spark, output)
     return model.trees.to_table(spark)
 
 
-def regularized_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def regularized_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = FULL) -> DataFrame:
     """The test predictions and error with and without leaf penalties, to see whether the penalties pay."""
     named = {"plain": replace(settings, penalties=None), "penalized": settings.penalized()}
     test = read_table(spark, data_dir, "ratings_test")
@@ -133,13 +150,13 @@ def regularized_predictions(spark: SparkSession, data_dir: str, settings: TreeSe
     return compared.select("setting_name", *RATINGS, "prediction", "rmse", "is_best")
 
 
-def blended_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def blended_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = FULL) -> DataFrame:
     """Test predictions that blend the trees with the baseline, by a weight learned on held-out training ratings."""
     train, test = (read_table(spark, data_dir, name) for name in ("ratings_train", "ratings_test"))
     return blend(TrainingSet.from_tables(spark, data_dir), train, test, settings)
 
 
-def leak_free_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def leak_free_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = FULL) -> DataFrame:
     """Test predictions with and without the profiles' star averages, to see how much those flatter the error."""
     train, test = (read_table(spark, data_dir, name) for name in ("ratings_train", "ratings_test"))
     return predict_without_profile_averages(TrainingSet.from_tables(spark, data_dir), train, test, settings)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.features.pairs import FeatureStore
 from starcast.features.profiles import DEFAULT_AS_OF
 from starcast.geo.clusters import GeoClusters
-from starcast.models.learners import Trees, fit_trees, load_trees, save_trees
+from starcast.models.boosting import BoostedTrees
+from starcast.models.learners import fit_trees, load_trees, save_trees
 from starcast.models.settings import FULL, TreeSettings
 from starcast.sources.files import complete_folders, mark_complete, matching_paths, read_json, write_json
 from starcast.sources.scratch import checkpoint
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 CLUSTERS_FILE = "clusters.json"
 
+# The subfolder of a model's folder in which running fits keep their trees.
+PROGRESS_FOLDER = "progress"
+
 # Every task sends a histogram for every level of every tree, so very small tasks cost more than they save.
 FEWEST_ROWS_PER_TASK = 16_000
 MOST_ROWS_PER_TASK = 1_000_000
@@ -29,7 +33,7 @@ MOST_ROWS_PER_TASK = 1_000_000
 class RatingModel:
     """Trees, together with the location clusters and the as-of date that their features were built with."""
 
-    trees: Trees
+    trees: BoostedTrees
     clusters: GeoClusters
     as_of: datetime.date
 
@@ -96,11 +100,11 @@ class TrainingSet:
         """:meth:`prepare` for all training ratings in a folder of source tables."""
         return cls.prepare(read_site(spark, data_dir), read_table(spark, data_dir, "ratings_train"))
 
-    def fit(self, settings: TreeSettings = FULL) -> RatingModel:
-        """Train on all rows."""
-        return self.model(fit_trees(self.rows, settings))
+    def fit(self, settings: TreeSettings = FULL, progress: str | None = None) -> RatingModel:
+        """Train on all rows. With a ``progress`` folder, a fit that was stopped goes on from its stored trees."""
+        return self.model(fit_trees(self.rows, settings, progress=progress))
 
-    def model(self, trees: Trees) -> RatingModel:
+    def model(self, trees: BoostedTrees) -> RatingModel:
         """Complete trees that were fitted to some of these rows."""
         return RatingModel(trees, self.store.clusters, self.store.as_of)
 
@@ -108,12 +112,12 @@ class TrainingSet:
 def laid_out_for_training(rows: DataFrame, row_count: int) -> DataFrame:
     """``rows``, kept in the shared folder for the many passes of training.
 
-    They are dealt out by ``line_no``, so every task gets an even share however skewed the ids are, and are sorted,
-    so that a seed draws the same rows in every run.
+    They are dealt out by ``line_no``, so every task gets an even share however skewed the ids are. The number of tasks
+    affects only the speed: a seed gives the same model on any layout.
     """
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // FEWEST_ROWS_PER_TASK)
     tasks = max(1, busy_cores, math.ceil(row_count / MOST_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(tasks, "line_no").sortWithinPartitions("line_no"))
+    return checkpoint(rows.repartition(tasks, "line_no"))
 
 
 def stored_or_trained(

@@ -1,111 +1,159 @@
 """The Spark side of boosting: the binned training rows, their residuals, and histograms of them."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.tree_nodes import Tree, leaf_finder, value_finder
+from starcast.functions.hashing import scramble
+from starcast.models.binning import Binning
+from starcast.models.tree_nodes import Router
 from starcast.sources.scratch import checkpoint
+from starcast.workers import ship_package
 
 # Residuals are stored this often. In between, the newest trees are taken off them anew on every pass.
-TREES_PER_CHECKPOINT = 10
+TREES_PER_CHECKPOINT = 8
 
-QUANTILE_ERROR = 0.001
+# No task, and not the driver either, receives the histograms of more tasks than this.
+FAN_IN = 16
 
 # Thousands of rows travel as one block, so the many passes do not convert them one by one.
-BLOCK = "first_line_no bigint, bins binary, residuals binary"
+BLOCK = "lots binary, bins binary, residuals binary"
+PACKED = "request int, size bigint, cells binary"
 
 
-class Residuals:
-    """What the trees so far leave unexplained of each row's stars, beside the quantile bins of its features.
+class Request(NamedTuple):
+    """Histograms wanted for some ``leaves`` of a tree, over some ``features``, from the rows that ``seed`` draws."""
+
+    tree: Router
+    leaves: Sequence[int]
+    features: np.ndarray
+    row_share: float
+    seed: int
 
-    The rows are checkpointed in the shared folder and cached on top of that, so a lost executor costs a reread.
-    """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], base_score: float, max_bins: int):
-        shares = [place / max_bins for place in range(1, max_bins + 1)]
-        quantiles = rows.approxQuantile(list(features), shares, QUANTILE_ERROR)
-        # A feature's bin b starts at its cut b - 1. Its maximum is a cut if there is room, so a rare flag gets a bin.
-        self.cuts = cuts = [np.unique(found)[: max_bins - 1] for found in quantiles]
-        self.shape = (len(features), max_bins)
-        self._bin_type = bin_type = np.min_scalar_type(max_bins - 1)
+class Residuals:
+    """What the trees so far leave unexplained of each row's stars, beside the bins of its features.
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                line_nos, stars, *values = (column.to_numpy() for column in batch.columns)
-                bins = np.column_stack([edges.searchsorted(x, "right") for edges, x in zip(cuts, values)])
-                block = {"bins": [bins.astype(bin_type).tobytes()], "residuals": [(stars - base_score).tobytes()]}
-                yield pa.record_batch({"first_line_no": line_nos[:1], **block})
+    A row is drawn by a hash of its content, and residuals are added up as whole numbers, so histograms do not depend on
+    partitions, batches or retries. The rows are checkpointed in the shared folder and cached on top of that, so a lost
+    executor costs a reread.
+    """
 
-        self._blocks = checkpoint(rows.select("line_no", "stars", *features).mapInArrow(pack, BLOCK)).persist()
-        self._pending: list[Callable[[np.ndarray], np.ndarray]] = []
+    def __init__(self, rows: DataFrame, binning: Binning):
+        ship_package(rows.sparkSession)
+        self.binning = binning
+        lot = F.xxhash64(*(name for name in rows.columns if name != "line_no"))
+        packed = rows.select(lot, "stars", *binning.cuts).mapInArrow(partial(_to_blocks, binning), BLOCK)
+        self._blocks = checkpoint(packed).persist()
+        self._tasks = self._blocks.rdd.getNumPartitions()
+        self._pending: list[Router] = []
 
     def close(self) -> None:
         """Release the cached rows."""
         self._blocks.unpersist()
 
-    def subtract(self, tree: Tree) -> None:
+    def subtract(self, tree: Router) -> None:
         """Take the leaf values of a tree, whose thresholds are bin numbers, off the residuals."""
-        self._pending.append(value_finder(tree))
+        self._pending.append(tree)
 
-    def histograms(
-        self, tree: Tree, leaves: Sequence[int], features: Sequence[int], row_share: float, seed: int
-    ) -> np.ndarray:
-        """For each of some ``leaves``, the residual sums and the row counts by feature and bin, from one pass.
+    def histograms(self, requests: Sequence[Request]) -> list[np.ndarray]:
+        """Answer all ``requests`` in one pass. Axes: residual sum in units or row count; leaf; the features' bins.
 
-        Only the given ``features`` are filled in, from the share of the rows that ``seed`` draws. Each task adds
-        up its own rows first, so what is shuffled and collected depends on the leaves and bins, not on the rows.
+        A task sends one packed array per request, whatever its rows, and these are added up in stages.
         """
         if len(self._pending) >= TREES_PER_CHECKPOINT:
-            self._store_pending()
-        unpack, pending, leaves_of = self._unpacker(), self._pending, leaf_finder(tree)
-        (width, max_bins), drawn = self.shape, np.array(features)
-        cell_count = len(leaves) * width * max_bins
-        first_cell = np.full(len(tree), -1)
-        first_cell[list(leaves)] = np.arange(0, cell_count, width * max_bins)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, counts = np.zeros(cell_count), np.zeros(cell_count, np.int64)
-            for line_no, bins, residuals in unpack(batches):
-                lots, starts = np.random.default_rng([seed, line_no % 2**64]), first_cell[leaves_of(bins)]
-                chosen = (lots.random(len(bins)) < row_share) & (starts >= 0)
-                bins = bins[chosen]
-                residuals = residuals[chosen] - sum(values_of(bins) for values_of in pending)
-                cells = (starts[chosen, None] + drawn * max_bins + bins[:, drawn]).ravel()
-                np.add.at(sums, cells, residuals.repeat(len(drawn)))
-                np.add.at(counts, cells, 1)
-            filled = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": filled, "sum": sums[filled], "count": counts[filled]})
-
-        of_tasks = self._blocks.mapInArrow(add_up, "cell bigint, sum double, count bigint")
-        cells, *totals = of_tasks.groupBy("cell").agg(F.sum("sum"), F.sum("count")).toArrow().columns
-        dense = np.zeros((2, cell_count))
-        dense[:, cells.to_numpy()] = [total.to_numpy() for total in totals]
-        return dense.reshape(2, len(leaves), *self.shape).swapaxes(0, 1)
-
-    def _store_pending(self) -> None:
-        unpack, pending = self._unpacker(), self._pending
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for line_no, bins, residuals in unpack(batches):
-                rest = residuals - sum(values_of(bins) for values_of in pending)
-                block = {"bins": [bins.tobytes()], "residuals": [rest.tobytes()]}
-                yield pa.record_batch({"first_line_no": [line_no], **block})
-
-        updated = checkpoint(self._blocks.mapInArrow(update, BLOCK))
-        self.close()
-        self._blocks, self._pending = updated.persist(), []
-
-    def _unpacker(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray, np.ndarray]]]:
-        width, bin_type = self.shape[0], self._bin_type
-
-        def unpack(batches):
+            updated = checkpoint(self._blocks.mapInArrow(self._on_blocks(_updated_blocks), BLOCK))
+            self.close()
+            self._blocks, self._pending = updated.persist(), []
+
+        add_up = partial(_add_up, requests, self.binning.bin_counts, self.binning.unit)
+        partial_sums, tasks = self._blocks.mapInArrow(self._on_blocks(add_up), PACKED), self._tasks
+        while tasks > FAN_IN:
+            tasks = -(-tasks // FAN_IN)
+            dealt = partial_sums.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
+            partial_sums = dealt.mapInArrow(_merge, PACKED)
+        totals = _total(partial_sums.collect())
+        return [totals[number].reshape(2, len(request.leaves), -1) for number, request in enumerate(requests)]
+
+    def _on_blocks(self, work: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """``work(blocks, pending trees)`` as a function of Arrow batches."""
+        width, bin_type, pending = len(self.binning.cuts), _bin_type(self.binning), self._pending
+
+        def blocks(batches):
             for batch in batches:
-                for line_no, bins, residuals in zip(*batch.columns):
+                for lots, bins, residuals in zip(*batch.columns):
                     matrix = np.frombuffer(bins.as_buffer(), bin_type).reshape(-1, width)
-                    yield line_no.as_py(), matrix, np.frombuffer(residuals.as_buffer())
+                    yield np.frombuffer(lots.as_buffer(), np.uint64), matrix, np.frombuffer(residuals.as_buffer())
+
+        return lambda batches: work(blocks(batches), pending)
+
+
+def _bin_type(binning: Binning) -> np.dtype:
+    return np.min_scalar_type(binning.bin_counts.max() - 1)
+
+
+def _block(lots: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"lots": [lots.tobytes()], "bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
+
+
+def _to_blocks(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        lots, stars, *values = (column.to_numpy() for column in batch.columns)
+        bins = np.column_stack([cuts.searchsorted(x, "right") for cuts, x in zip(binning.cuts.values(), values)])
+        yield _block(lots, bins.astype(_bin_type(binning)), stars - binning.mean_stars)
+
+
+def _less(residuals: np.ndarray, bins: np.ndarray, trees: Sequence[Router]) -> np.ndarray:
+    """Subtracting one tree at a time gives the same bits wherever the checkpoints fall."""
+    for tree in trees:
+        residuals = residuals - tree.predict(bins)
+    return residuals
+
+
+def _updated_blocks(blocks: Iterator[tuple], pending: Sequence[Router]) -> Iterator[pa.RecordBatch]:
+    for lots, bins, residuals in blocks:
+        yield _block(lots, bins, _less(residuals, bins, pending))
+
+
+def _add_up(
+    requests: Sequence[Request], bin_counts: np.ndarray, unit: float, blocks: Iterator[tuple], pending: Sequence[Router]
+) -> Iterator[pa.RecordBatch]:
+    ends = [np.cumsum(bin_counts[request.features]) for request in requests]
+    # The real part of a cell takes the residuals and the imaginary part counts the rows, in one sweep.
+    totals = [np.zeros(len(request.leaves) * end[-1], complex) for request, end in zip(requests, ends)]
+    for lots, bins, residuals in blocks:
+        for request, end, cells in zip(requests, ends, totals):
+            first_cell = np.full(len(request.tree.left), -1)
+            first_cell[list(request.leaves)] = np.arange(0, len(cells), end[-1])
+            starts = first_cell[request.tree.leaves(bins)]
+            is_drawn = scramble(lots ^ np.uint64(request.seed)) >> np.uint64(11) < request.row_share * 2**53
+            chosen = np.flatnonzero(is_drawn & (starts >= 0))
+            own_bins = bins[chosen]
+            amounts = np.rint(_less(residuals[chosen], own_bins, pending) / unit) + 1j
+            for feature, first_bin in zip(request.features, end - bin_counts[request.features]):
+                np.add.at(cells[first_bin:], starts[chosen] + own_bins[:, feature], amounts)
+    yield _pack({number: np.concatenate([cells.real, cells.imag]) for number, cells in enumerate(totals)})
+
+
+def _pack(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Most cells of deep levels are empty, so the arrays compress well."""
+    arrays = [cells.astype(np.int64) for cells in totals.values()]
+    packed = [pa.compress(cells, "lz4", asbytes=True) for cells in arrays]
+    columns = {"request": list(totals), "size": [cells.nbytes for cells in arrays], "cells": packed}
+    return pa.record_batch(columns, pa.schema({"request": pa.int32(), "size": pa.int64(), "cells": pa.binary()}))
+
+
+def _total(packed: Iterator[tuple[int, int, bytes]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for request, size, cells in packed:
+        totals[request] = totals.get(request, 0) + np.frombuffer(pa.decompress(cells, size, "lz4"), np.int64)
+    return totals
+
 
-        return unpack
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _pack(_total(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[:3]))))

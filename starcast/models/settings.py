@@ -13,9 +13,17 @@ class Penalties:
     min_gain: float = 1.4
 
 
+# The least gain only keeps rounding noise from splitting rows with equal residuals.
+NO_PENALTIES = Penalties(l2=0.0, l1=0.0, min_gain=1e-9)
+
+
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of an ensemble and what each tree may draw on. The defaults are the production settings."""
+    """The size of an ensemble and what each tree may draw on. The defaults are the production settings.
+
+    With ``trees_per_round`` above 1, that many trees are grown on the same residuals and share their Spark passes.
+    That gives another model, which is about as good while their learning rates add up to 0.1 or less.
+    """
 
     trees: int = 1800
     max_depth: int = 8
@@ -26,6 +34,7 @@ class TreeSettings:
     max_bins: int = 256
     seed: int = 16
     penalties: Penalties | None = None
+    trees_per_round: int = 1
 
     @classmethod
     def from_dict(cls, stored: dict) -> "TreeSettings":

@@ -1,98 +1,82 @@
-"""Choosing the splits of trees with penalized leaves and a least split gain, which MLlib's trees do not offer.
+"""Choosing a tree's splits from the histograms that Spark adds up.
 
-A tree grows level by level, each from one Spark pass that yields the histograms of the level's leaves. A histogram
-holds residual sums and row counts (its first axis) by feature and bin.
-
-A leaf whose n residuals sum to r gets the value s / (n + l2), where s is r moved toward 0 by l1. A split gains the
-rise in s * s / (n + l2) from the leaf to its two children.
+A tree grows level by level, each from one pass. A leaf whose n residuals sum to r gets the value s / (n + l2), where s
+is r moved toward 0 by l1. A split gains the rise in s * s / (n + l2) from the leaf to its two children.
 """
 
-import logging
 import random
-from collections.abc import Sequence
-from contextlib import closing
-from dataclasses import replace
-from functools import partial
+from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from starcast.models.residuals import Residuals
-from starcast.models.settings import Penalties, TreeSettings
-from starcast.models.tree_nodes import Node, Tree
-
-log = logging.getLogger(__name__)
-
-TREES_PER_PROGRESS_NOTE = 50
-
-
-def grow_trees(rows: DataFrame, features: Sequence[str], base_score: float, settings: TreeSettings) -> list[Tree]:
-    """Trees whose leaf values add up to about what ``base_score`` leaves of the ``stars``."""
-    trees, dice = [], random.Random(settings.seed)
-    with closing(Residuals(rows, features, base_score, settings.max_bins)) as residuals:
-        for _ in range(settings.trees):
-            tree = _grow_tree(residuals, settings, dice)
-            residuals.subtract(tree)
-            trees.append([_in_feature_units(node, residuals.cuts) for node in tree])
-            if len(trees) % TREES_PER_PROGRESS_NOTE == 0:
-                log.info("grew %d of %d trees", len(trees), settings.trees)
-    return trees
-
-
-def _grow_tree(residuals: Residuals, settings: TreeSettings, dice: random.Random) -> Tree:
-    """One tree on its own draw of the rows and of the features. Its thresholds are bin numbers."""
-    width = len(residuals.cuts)
-    drawn = dice.sample(range(width), max(1, int(width * settings.feature_share)))
-    measure = partial(residuals.histograms, features=drawn, row_share=settings.row_share, seed=dice.getrandbits(32))
-
-    (root,) = measure([Node(depth=0, row_count=0, value=0.0, left=0)], [0])
-    tree, level = [_leaf(0, 0, root[:, drawn[0]].sum(axis=1), settings)], {0: root}
-    for depth in range(1, settings.max_depth + 1):
-        parents = [number for number in sorted(level) if _split(tree, number, level[number], settings)]
-        if not parents or depth == settings.max_depth:
-            break
-        # Only the smaller child of each parent is measured; the larger one has the rest of the parent's rows.
-        siblings = ((tree[parent].left, tree[parent].left + 1) for parent in parents)
-        smaller, larger = zip(*(sorted(pair, key=lambda child: tree[child].row_count) for pair in siblings))
-        measured = measure(tree, smaller)
-        rest = (level[parent] - histogram for parent, histogram in zip(parents, measured))
-        level = dict(zip(smaller, measured)) | dict(zip(larger, rest))
-    return tree
-
-
-def _split(tree: Tree, number: int, histogram: np.ndarray, settings: TreeSettings) -> bool:
-    """Split a leaf at its best cut, if one gains enough and leaves enough rows on each side."""
-    whole = histogram.sum(axis=2)
-    below = histogram.cumsum(axis=2) - histogram
-    fewest = np.minimum(below[1], whole[1, :, None] - below[1])
-    features, cuts = np.nonzero((histogram[1] > 0) & (fewest >= max(1, settings.min_leaf_rows)))
-    left, whole = below[:, features, cuts], whole[:, features]
-    score = partial(_score, penalties=settings.penalties)
-    gains = score(left) + score(whole - left) - score(whole)
-    if not (gains > settings.penalties.min_gain).any():
-        return False
-
-    best, leaf = gains.argmax(), tree[number]
-    cut = {"feature": int(features[best]), "threshold": float(cuts[best]), "gain": float(gains[best])}
-    tree[number] = replace(leaf, left=len(tree), **cut)
-    for totals in (left[:, best], whole[:, best] - left[:, best]):
-        tree.append(_leaf(len(tree), leaf.depth + 1, totals, settings))
-    return True
-
-
-def _leaf(number: int, depth: int, totals: np.ndarray, settings: TreeSettings) -> Node:
-    return Node(depth, int(totals[1]), float(settings.learning_rate * _best_value(totals, settings.penalties)), number)
-
-
-def _best_value(totals: np.ndarray, penalties: Penalties) -> np.ndarray:
-    residual_sum, row_count = totals
-    shrunk_sum = np.sign(residual_sum) * np.maximum(np.abs(residual_sum) - penalties.l1, 0)
-    return shrunk_sum / (np.maximum(row_count, 1) + penalties.l2)
-
-
-def _score(totals: np.ndarray, penalties: Penalties) -> np.ndarray:
-    return _best_value(totals, penalties) ** 2 * (totals[1] + penalties.l2)
-
 
-def _in_feature_units(node: Node, cuts: Sequence[np.ndarray]) -> Node:
-    return node if node.gain is None else replace(node, threshold=float(cuts[node.feature][int(node.threshold) - 1]))
+from starcast.models.binning import Binning
+from starcast.models.residuals import Request, Residuals
+from starcast.models.settings import NO_PENALTIES, TreeSettings
+from starcast.models.tree_nodes import Node, Router, Tree
+
+
+def grow_trees(residuals: Residuals, settings: TreeSettings, numbers: Iterable[int]) -> list[Tree]:
+    """The trees with these ``numbers``, grown on the same residuals in shared passes. Thresholds are bin numbers."""
+    saplings = [_Sapling(number, settings, residuals.binning) for number in numbers]
+    while growing := [sapling for sapling in saplings if sapling.wanted]:
+        for sapling, histograms in zip(growing, residuals.histograms([sapling.request() for sapling in growing])):
+            sapling.add_level(histograms)
+    return [sapling.nodes for sapling in saplings]
+
+
+class _Sapling:
+    """A tree in the making, with its own draw of the rows and of the features."""
+
+    def __init__(self, number: int, settings: TreeSettings, binning: Binning):
+        dice, width = random.Random(f"{settings.seed}/{number}"), len(binning.cuts)
+        self.features = np.sort(dice.sample(range(width), max(1, int(width * settings.feature_share))))
+        self.seed = dice.getrandbits(64)
+        self.settings, self.penalties, self.unit = settings, settings.penalties or NO_PENALTIES, binning.unit
+        # The drawn feature, by its place among them, and the bin that each cell of a histogram stands for.
+        sizes = binning.bin_counts[self.features]
+        self.cell_place = np.arange(len(sizes)).repeat(sizes)
+        self.cell_bin = np.concatenate([np.arange(size) for size in sizes])
+        self.nodes, self.wanted = [Node(depth=0, row_count=0, value=0.0, left=0)], [0]
+        self.siblings, self.parents = [], None
+
+    def request(self) -> Request:
+        return Request(Router(self.nodes), self.wanted, self.features, self.settings.row_share, self.seed)
+
+    def add_level(self, measured: np.ndarray) -> None:
+        """Split the deepest leaves. Only the smaller of two siblings is measured; the other has the parent's rest."""
+        leaves = self.wanted + self.siblings
+        level = np.concatenate([measured, self.parents - measured], axis=1) if self.siblings else measured
+        whole = level[:, :, self.cell_place == 0].sum(axis=2, keepdims=True)
+        if not self.siblings:
+            self.nodes[0] = self._leaf(0, 0, *whole[:, 0, 0].tolist())
+
+        # Every feature's cells hold all rows once, so a running total over all cells restarts by taking off wholes.
+        below = level.cumsum(axis=2) - level - whole * self.cell_place
+        above = whole - below
+        allowed = (level[1] > 0) & (np.minimum(below[1], above[1]) >= max(1, self.settings.min_leaf_rows))
+        gains = np.where(allowed, self._score(below) + self._score(above) - self._score(whole), -np.inf)
+        cells = gains.argmax(axis=1)
+        split = np.flatnonzero(gains.max(axis=1) > self.penalties.min_gain)
+
+        depth, self.wanted, self.siblings = self.nodes[-1].depth + 1, [], []
+        for place in split:
+            cell, left = cells[place], len(self.nodes)
+            feature, threshold = int(self.features[self.cell_place[cell]]), float(self.cell_bin[cell])
+            cut = {"left": left, "feature": feature, "threshold": threshold, "gain": float(gains[place, cell])}
+            self.nodes[leaves[place]] = self.nodes[leaves[place]]._replace(**cut)
+            for side in (below, above):
+                self.nodes.append(self._leaf(len(self.nodes), depth, *side[:, place, cell].tolist()))
+            if depth < self.settings.max_depth:
+                smaller, larger = sorted((left, left + 1), key=lambda child: self.nodes[child].row_count)
+                self.wanted.append(smaller)
+                self.siblings.append(larger)
+        self.parents = level[:, split]
+
+    def _score(self, totals: np.ndarray) -> np.ndarray:
+        pull = np.maximum(np.abs(totals[0]) * self.unit - self.penalties.l1, 0)
+        return pull * pull / (np.maximum(totals[1], 1) + self.penalties.l2)
+
+    def _leaf(self, number: int, depth: int, units: int, row_count: int) -> Node:
+        pull = max(abs(units) * self.unit - self.penalties.l1, 0) * (1 if units > 0 else -1)
+        value = self.settings.learning_rate * pull / (max(row_count, 1) + self.penalties.l2)
+        return Node(depth, row_count, value, number)

@@ -1,17 +1,14 @@
-"""A regression tree as a list of nodes, and sending batches of rows down it.
-
-The functions that run in Spark's tasks are closures over plain arrays, so executors need not import this package.
-"""
+"""A regression tree as a list of nodes, and sending batches of rows down it."""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 
-@dataclass(frozen=True)
-class Node:
+class Node(NamedTuple):
     """A split sends values below ``threshold`` to the node ``left`` and the others to the node after that.
 
     A leaf has no ``gain``. Its ``left`` is its own number and no value reaches its threshold, so rows stay in it.
@@ -30,22 +27,39 @@ class Node:
 Tree = list[Node]
 
 
-def leaf_finder(tree: Tree) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from a matrix of rows by features to the number of each row's leaf."""
-    left, feature, threshold = map(np.array, zip(*((node.left, node.feature, node.threshold) for node in tree)))
-    depth = tree[-1].depth
+class Router:
+    """A tree as arrays, which are cheap to send to tasks. Its methods take a matrix of rows by features."""
 
-    def leaves(values: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(values))
-        node = np.zeros_like(rows)
-        for _ in range(depth):
-            node = left[node] + (values[rows, feature[node]] >= threshold[node])
-        return node
+    def __init__(self, tree: Tree):
+        depths, *columns, _ = zip(*tree)
+        self.row_count, self.value, self.left, self.feature, self.threshold = map(np.array, columns)
+        self.depth = depths[-1]
+
+    def leaves(self, values: np.ndarray) -> np.ndarray:
+        """The number of each row's leaf."""
+        *_, last = self._path(values)
+        return last
 
-    return leaves
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The value of each row's leaf."""
+        return self.value[self.leaves(values)]
 
+    def expected_values(self) -> np.ndarray:
+        """Per node, the mean leaf value of the training rows that passed through it."""
+        expected = self.value.copy()
+        for number in reversed(np.flatnonzero(self.left != np.arange(len(self.left)))):
+            children = slice(self.left[number], self.left[number] + 2)
+            expected[number] = expected[children] @ self.row_count[children] / self.row_count[number]
+        return expected
+
+    def add_contributions(self, values: np.ndarray, expected: np.ndarray, contributions: np.ndarray) -> None:
+        """Credit the feature of each split on a row's way with the change in ``expected`` value that it brings."""
+        rows = np.arange(len(values))
+        for node, child in pairwise(self._path(values)):
+            contributions[rows, self.feature[node]] += expected[child] - expected[node]
 
-def value_finder(tree: Tree) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from a matrix of rows by features to the value of each row's leaf."""
-    leaves, leaf_values = leaf_finder(tree), np.array([node.value for node in tree])
-    return lambda values: leaf_values[leaves(values)]
+    def _path(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        flat, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+        yield (node := np.zeros_like(row_starts))
+        for _ in range(self.depth):
+            yield (node := self.left[node] + (flat[row_starts + self.feature[node]] >= self.threshold[node]))

@@ -3,6 +3,7 @@
 import logging
 import random
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 from statistics import fmean
@@ -10,7 +11,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.features.columns import MODEL_FEATURES
-from starcast.models.learners import Trees, fit_trees
+from starcast.models.boosting import BoostedTrees
+from starcast.models.learners import Training, fit_trees
 from starcast.models.settings import FULL, QUICK, Penalties, TreeSettings
 from starcast.operators.scaling import Scaling
 from starcast.ratings.folds import FOLDS, fold_number, in_last_third
@@ -22,9 +24,6 @@ log = logging.getLogger(__name__)
 PATIENCE = 50
 QUICK_PATIENCE = 3
 
-# How many times longer each attempt of early stopping is than the patience, and then than the attempt before.
-ATTEMPT_GROWTH = 4
-
 # The lowest and the highest penalties that a search with penalties tries.
 PENALTY_RANGE = (Penalties(l2=4.0, l1=0.05, min_gain=1.0), Penalties(l2=6.5, l1=0.09, min_gain=1.5))
 
@@ -111,15 +110,20 @@ class SearchResult:
         return small_table(spark, rows, schema)
 
 
-def random_search(rows: DataFrame, space: SearchSpace = FULL_SEARCH, fits_at_once: int = 9) -> SearchResult:
-    """Score each candidate on consecutive folds of the training ``rows``. Ranges too are learned per fold."""
+def random_search(
+    rows: DataFrame, space: SearchSpace = FULL_SEARCH, fits_at_once: int = 9, progress: str | None = None
+) -> SearchResult:
+    """Score each candidate on consecutive folds of the training ``rows``. Ranges too are learned per fold.
+
+    With a ``progress`` folder, a search that is run again grows only the trees that are not stored yet.
+    """
     spark, fold = rows.sparkSession, fold_number(rows, space.folds)
     splits = [(rows.where(fold != held), rows.where(fold == held)) for held in range(space.folds)]
     scalings = side_by_side(spark, (partial(Scaling.to_unit_range, rest, MODEL_FEATURES) for rest, _ in splits))
 
     def fold_error(settings: TreeSettings, held: int) -> float:
         rest, held_out = splits[held]
-        return fit_trees(rest, settings, scalings[held]).rmse_by_round(held_out)[-1]
+        return fit_trees(rest, settings, scalings[held], progress).rmse_by_round(held_out)[-1]
 
     candidates = space.draw()
     fits = (partial(fold_error, settings, held) for settings in candidates for held in range(space.folds))
@@ -133,7 +137,7 @@ def random_search(rows: DataFrame, space: SearchSpace = FULL_SEARCH, fits_at_onc
 class StoppedFit:
     """The model that ends at the best round, and the error curves up to the round at which training stopped."""
 
-    trees: Trees
+    trees: BoostedTrees
     train_rmse: list[float]
     validation_rmse: list[float]
     patience: int
@@ -162,26 +166,34 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best
 
 
-def fit_with_early_stopping(rows: DataFrame, settings: TreeSettings = FULL, patience: int = PATIENCE) -> StoppedFit:
-    """Hold out the last third of ``rows``, and boost on the rest until the held-out error stops improving.
+def fit_with_early_stopping(
+    rows: DataFrame,
+    settings: TreeSettings = FULL,
+    patience: int = PATIENCE,
+    held_out: DataFrame | None = None,
+    progress: str | None = None,
+) -> StoppedFit:
+    """Boost on ``rows`` until the error on ``held_out`` stops improving. By default their last third is held out."""
+    if held_out is None:
+        is_held_out = in_last_third(rows)
+        rows, held_out = rows.where(~is_held_out), rows.where(is_held_out)
+    with closing(Training(rows, settings, progress=progress)) as training:
+        trees, validation = grow_while_improving(training, held_out, patience)
+    best = best_round(validation, patience)
+    return StoppedFit(trees.first_trees(best), trees.rmse_by_round(rows), validation, patience, settings.trees)
 
-    MLlib can neither wait out a patience nor resume a fit. So short ensembles are tried first, and a longer one
-    only while the error is still falling at the end; under one seed it begins with the same trees.
-    """
-    is_held_out = in_last_third(rows)
-    rest, held_out = rows.where(~is_held_out), rows.where(is_held_out)
-    scaling = Scaling.to_unit_range(rest, MODEL_FEATURES)
-
-    rounds = patience
-    while True:
-        rounds = min(rounds * ATTEMPT_GROWTH, settings.trees)
-        trees = fit_trees(rest, replace(settings, trees=rounds), scaling)
-        validation = trees.rmse_by_round(held_out)
-        best = best_round(validation, patience)
-        if best + patience <= rounds or rounds == settings.trees:
-            break
 
-    end = best + patience
-    log.info("best of at most %d trees: %d, with held-out RMSE %.6f", settings.trees, best, validation[best - 1])
-    train = trees.rmse_by_round(rest)
-    return StoppedFit(trees.first_trees(best), train[:end], validation[:end], patience, settings.trees)
+def grow_while_improving(training: Training, held_out: DataFrame, patience: int) -> tuple[BoostedTrees, list[float]]:
+    """The trees up to the round at which ``patience`` runs out, and the held-out error after each.
+
+    The error is looked at whenever that round might have come, so no tree is grown beyond it.
+    """
+    if patience < 1 or held_out.isEmpty():
+        raise ValueError("early stopping needs held-out ratings and a patience of at least 1")
+    best, errors = 1, []
+    while len(errors) < (due := min(best + patience, training.settings.trees)):
+        trees = training.grow_to(due)
+        errors = trees.rmse_by_round(held_out)
+        best = best_round(errors, patience)
+    log.info("best of %d trees: %d, with held-out RMSE %.6f", len(errors), best, errors[best - 1])
+    return trees, errors

@@ -44,9 +44,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
+def write_json(spark: SparkSession, path: str, document: dict, indent: int | None = 1) -> None:
     """Write one small JSON document as a single file."""
-    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+    write_bytes(spark, path, json.dumps(document, indent=indent).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -59,6 +59,19 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, address: str, count: int) -> bytes:
+    """How the file at a URI begins, after undoing the compression that its name tells of."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(address))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as completely written, in the way that Spark marks its own output."""
     store, location = locate(spark, f"{folder}/{COMPLETE_MARK}")

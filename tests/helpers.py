@@ -66,8 +66,8 @@ def run_together(actions):
 
 
 def run_jobs(spark, data_dir, names):
-    """:func:`run_together` for table jobs; each result is an Arrow table."""
-    jobs = table_jobs()
+    """:func:`run_together` for table jobs, with light settings where they train; each result is an Arrow table."""
+    jobs = table_jobs(quick=True)
     return run_together({name: lambda job=jobs[name]: job(spark, data_dir).toArrow() for name in names})
 
 

@@ -1,4 +1,4 @@
-"""Both tree learners, early stopping and stored models, on rows that the tests build."""
+"""Boosting with and without penalties, resuming, early stopping and stored models, on rows that the tests build."""
 
 from contextlib import closing
 from dataclasses import replace
@@ -6,26 +6,32 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
+from starcast.evaluation.errors import overall_rmse
 from starcast.features.columns import MODEL_FEATURES
 from starcast.features.profiles import DEFAULT_AS_OF
+from starcast.functions.numeric import as_vector
 from starcast.geo.clusters import NO_CLUSTERS
+from starcast.models import learners
+from starcast.models.binning import Binning
 from starcast.models.blend import best_tree_weight
 from starcast.models.comparison import feature_importances
-from starcast.models.learners import fit_trees
+from starcast.models.learners import Training, fit_trees
 from starcast.models.rating_model import RatingModel
-from starcast.models.residuals import Residuals
-from starcast.models.settings import Penalties, TreeSettings
-from starcast.models.tree_nodes import Node
+from starcast.models.residuals import Request, Residuals
+from starcast.models.settings import QUICK, Penalties, TreeSettings
+from starcast.models.tree_nodes import Node, Router
 from starcast.models.tuning import FULL_SEARCH, best_round, fit_with_early_stopping
 from starcast.operators.scaling import Scaling
-from starcast.sources.tables import small_table
-from tests.helpers import root_mean_square
+from starcast.sources.tables import read_table, small_table
+from tests.helpers import root_mean_square, session_settings
 
 FEATURES = ["flag", "level", "noise", "constant"]
 
 # Nothing is drawn at random, and there are enough trees for the residuals to be checkpointed in between.
 EXHAUSTIVE = TreeSettings(trees=12, max_depth=3, learning_rate=0.2, row_share=1.0, feature_share=1.0, min_leaf_rows=9)
+DRAWING = replace(EXHAUSTIVE, trees=3, max_depth=2, row_share=0.6, feature_share=0.75)
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +63,19 @@ def trees(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def grown(monkeypatch):
+    """The numbers of the trees that are grown during a test."""
+    numbers, grow = [], learners.grow_trees
+
+    def noting(residuals, settings, wanted):
+        numbers.extend(wanted)
+        return grow(residuals, settings, wanted)
+
+    monkeypatch.setattr(learners, "grow_trees", noting)
+    return numbers
+
+
 def predictions(trees, rows):
     return trees.predict(rows).toArrow().sort_by("line_no")["prediction"].to_numpy()
 
@@ -89,19 +108,71 @@ def test_penalized_trees_equal_an_exhaustive_search(penalized_trees, rows, frame
 
 
 def test_training_survives_the_loss_of_cached_rows_and_shuffle_files(spark, rows, frame):
-    leaf = [Node(depth=0, row_count=0, value=1.0, left=0)]
-    with closing(Residuals(rows.repartition(3), FEATURES, base_score=2.0, max_bins=300)) as residuals:
+    leaf, binning = Router([Node(depth=0, row_count=0, value=1.0, left=0)]), Binning.fit(rows, FEATURES, max_bins=300)
+    half, everything = (Request(leaf, [0], np.array([0]), row_share, seed=1) for row_share in (0.5, 1.0))
+    with closing(Residuals(rows.repartition(3), binning)) as residuals:
         residuals.subtract(leaf)
-        before = residuals.histograms(leaf, [0], features=[0], row_share=0.5, seed=1)
+        (before,) = residuals.histograms([half])
 
         executor = spark._jvm.org.apache.spark.SparkEnv.get()
         executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
         for cached in spark.sparkContext._jsc.getPersistentRDDs():
             executor.blockManager().removeRdd(cached)
 
-        np.testing.assert_allclose(residuals.histograms(leaf, [0], features=[0], row_share=0.5, seed=1), before)
-        ((sums, _),) = residuals.histograms(leaf, [0], features=[0], row_share=1.0, seed=1)
-        assert sums.sum() == pytest.approx((frame.stars - 3).sum())
+        after, (sums, _) = residuals.histograms([half, everything])
+        np.testing.assert_array_equal(after, before)
+        assert 250 < before[1].sum() < 350
+        assert sums.sum() * binning.unit == pytest.approx((frame.stars - binning.mean_stars - 1).sum())
+
+
+@pytest.mark.parametrize("settings", [DRAWING, DRAWING.penalized()])
+def test_one_seed_gives_one_model_on_any_layout(spark, settings):
+    features = [f"pmod(hash(id, '{name}'), 5000) / 7D AS {name}" for name in FEATURES]
+    stars = "1 + flag / 300 + sin(id) + log1p(level) AS stars"
+    rows = spark.range(64_000).selectExpr("id AS line_no", *features, stars)
+    scaling, models = Scaling.to_unit_range(rows, FEATURES), []
+    for tasks, batch_rows in [(2, "10000"), (19, "777")]:
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            models.append(fit_trees(rows.repartition(tasks), settings, scaling).to_table(spark).collect())
+    assert models[0] == models[1] and len(models[0]) == 21
+
+
+@pytest.mark.parametrize("per_round", [1, 3])
+def test_a_stopped_fit_resumes_to_the_same_model_and_grows_no_tree_twice(spark, rows, tmp_path, grown, per_round):
+    settings, scaling = replace(DRAWING, trees=11, trees_per_round=per_round), Scaling.to_unit_range(rows, FEATURES)
+    with closing(Training(rows, settings, scaling, str(tmp_path))) as stopped:
+        stopped.grow_to(4)
+    # What a stop in the middle of storing the next trees leaves behind.
+    (half_written := next(tmp_path.iterdir()) / "trees-000004").mkdir()
+    (half_written / "nodes.json").write_text('{"trees": [[')
+
+    resumed = fit_trees(rows.repartition(3), settings, scaling, str(tmp_path))
+    assert grown == list(range(11))
+    assert resumed.to_table(spark).collect() == fit_trees(rows, settings, scaling).to_table(spark).collect()
+
+
+def test_trees_of_other_rows_or_settings_are_never_resumed(rows, tmp_path):
+    scaling = Scaling.to_unit_range(rows, FEATURES)
+    fit_trees(rows, DRAWING, scaling, str(tmp_path))
+    one_changed = rows.withColumn("stars", rows.stars + (rows.line_no == 7).cast("int"))
+    for data, settings, kept in [(rows, DRAWING, 3), (one_changed, DRAWING, 0), (rows, replace(DRAWING, seed=1), 0)]:
+        with closing(Training(data, settings, scaling, str(tmp_path))) as training:
+            assert training.resumed_from == kept
+
+
+def test_an_infinite_value_leaves_its_feature_useful(spark, rows):
+    endless = rows.replace(8.0, float("inf"), "level")
+    trees = fit_trees(endless, DRAWING, Scaling.to_unit_range(endless, FEATURES))
+    assert np.isfinite(predictions(trees, endless)).all()
+    assert feature_importances(spark, trees).where("importance_rank = 1").first().feature_name == "level"
+
+
+def test_the_trees_predict_as_well_as_those_of_mllib(spark, sample_dir, training, model):
+    test = training.store.attach(read_table(spark, sample_dir, "ratings_test"))
+    theirs = GBTRegressor(labelCol="stars", maxIter=QUICK.trees, maxDepth=QUICK.max_depth, minInstancesPerNode=12)
+    fitted = theirs.fit(training.rows.select("stars", as_vector(MODEL_FEATURES)))
+    their_error = overall_rmse(fitted.transform(test.select("stars", as_vector(MODEL_FEATURES))))
+    assert overall_rmse(model.trees.predict(test)) < 1.01 * their_error
 
 
 def test_no_split_is_made_below_the_least_gain(spark, rows, frame):
@@ -152,12 +223,13 @@ def test_a_patience_of_two_looks_two_rounds_ahead(errors, best):
     assert best_round(errors, patience=2) == best
 
 
-def test_training_on_noise_stops_early(spark):
+def test_training_on_noise_stops_early(spark, grown):
     noise = (f"double(pmod(hash(id, '{name}'), 5) + 1) AS {name}" for name in ("stars", *MODEL_FEATURES))
     rows = spark.range(0, 302, 1, 1).selectExpr("id AS line_no", *noise)
     stopped = fit_with_early_stopping(rows, replace(EXHAUSTIVE, trees=500, max_depth=2), patience=2)
     best = stopped.trees.tree_count
     assert len(stopped.train_rmse) == len(stopped.validation_rmse) == best + 2 < 20
+    assert grown == list(range(best + 2))
     last_third = stopped.trees.predict(rows.where("line_no >= 202")).toArrow().to_pandas()
     assert root_mean_square(last_third.prediction - last_third.stars) == pytest.approx(min(stopped.validation_rmse))
 

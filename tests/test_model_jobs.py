@@ -25,6 +25,9 @@ JOBS = [
     "stream_model_refresh",
     "early_stopping_refit",
     "feature_importance",
+    "prediction_explanations",
+    "resumable_training_job",
+    "delivery_rescoring_job",
 ]
 
 # The columns that only splits, or only leaves, fill.
@@ -175,7 +178,7 @@ def test_business_features_add_to_user_features(result, held_out, predict, usefu
 def test_importances_are_ranked_shares(result, model):
     rows = result("feature_importance", "feature_no")
     assert tuple(rows.feature_name) == MODEL_FEATURES
-    assert rows.split_count.sum() == (model.trees.ensemble.totalNumNodes - QUICK.trees) / 2
+    assert rows.split_count.sum() == (sum(map(len, model.trees.trees)) - QUICK.trees) / 2
     assert rows.importance.sum() == pytest.approx(1) and ((rows.importance > 0) == (rows.split_count > 0)).all()
     assert rows.importance_rank.tolist() == rows.importance.rank(method="first", ascending=False).tolist()
     assert rows.set_index("feature_name").importance_rank["user_avg_stars"] <= 5
@@ -223,3 +226,33 @@ def test_the_exported_nodes_are_enough_to_predict(result, training):
     rows = training.store.attach(training.rows.sparkSession.createDataFrame(scored)).toArrow().to_pandas()
     trees = (list(tree.itertuples()) for _, tree in nodes.groupby("tree_no"))
     np.testing.assert_allclose(nodes.base_score[0] + sum(value(tree, 0, rows) for tree in trees), rows.prediction)
+
+
+def test_contributions_add_up_and_follow_their_features(result, spark, training, model, train, held_out, predict):
+    rows = result("prediction_explanations", "line_no")
+    contributions, (base_value,) = np.stack(rows.contributions), set(rows.base_value)
+    np.testing.assert_allclose(rows.prediction, predict(held_out))
+    np.testing.assert_allclose(base_value + contributions.sum(axis=1), rows.prediction)
+    assert abs(base_value - train.stars.mean()) < 0.1
+    assert rows.top_feature.tolist() == [MODEL_FEATURES[number] for number in np.abs(contributions).argmax(axis=1)]
+    assert set(np.flatnonzero(contributions.any(axis=0))) <= {number for number, _ in model.trees.splits()}
+
+    features = training.store.attach(spark.createDataFrame(held_out)).toArrow().sort_by("line_no")
+    for name in ("user_avg_stars", "biz_stars"):
+        values, credited = features[name].to_numpy(), contributions[:, MODEL_FEATURES.index(name)]
+        assert np.corrcoef(values[values != 0], credited[values != 0])[0, 1] > 0.5
+
+
+def test_a_fit_in_two_sittings_publishes_the_usual_predictions_in_test_order(result, held_out, predict):
+    rows = result("resumable_training_job", "row_no")
+    assert rows.row_no.tolist() == list(range(1, len(held_out) + 1))
+    assert rows[["user_id", "business_id"]].values.tolist() == held_out[["user_id", "business_id"]].values.tolist()
+    np.testing.assert_array_equal(rows.prediction, predict(held_out))
+    assert set(zip(rows.trees_kept, rows.trees_added, rows.trees_used)) == {(5, 5, 10)}
+
+
+def test_rescoring_starts_from_the_usual_predictions_and_stays_useful(result, held_out, predict, useful_rmse):
+    rows = result("delivery_rescoring_job", "line_no")
+    np.testing.assert_allclose(rows.previous_prediction, predict(held_out))
+    assert (rows.prediction != rows.previous_prediction).any()
+    assert root_mean_square(rows.prediction - held_out.stars) < useful_rmse
