@@ -112,7 +112,8 @@ def _find_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
     if k == 1:
         return [(0.0, 0.0)]
     vectors = points.select(array_to_vector(F.array(*Z_SCORES)).alias("features"), "weight")
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight", solver="row").fit(vectors)
+    search = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT / 2, weightCol="weight", solver="row")
+    model = search.fit(vectors)
     return _fill_up(points, sorted(tuple(centre.tolist()) for centre in model.clusterCenters()), k)
 
 
@@ -134,4 +135,4 @@ def _fill_up(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
         if not seeds and all(math.dist(found.mean, centres[found.geo_cluster]) < SETTLED_SHIFT for found in clusters):
             return sorted(centres[found.geo_cluster] for found in clusters)
         centres = sorted(map(tuple, [found.mean for found in clusters] + seeds))
-    return centres
+    raise RuntimeError(f"{k} location clusters did not settle in {MAX_ITERATIONS} passes")

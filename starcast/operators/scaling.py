@@ -23,7 +23,7 @@ class Scaling:
 
     @classmethod
     def to_unit_range(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        """Map each column's minimum to 0 and its maximum to 1."""
+        """Map each column's least finite value to 0 and its greatest to 1. Infinite values stay infinite."""
         row_count, lows, highs = _measure(rows, columns, "min", "max")
         return cls(lows, {name: highs[name] - lows[name] or 1.0 for name in columns}, row_count)
 
@@ -47,10 +47,10 @@ class Scaling:
         return Scaling({n: self.offsets[n] for n in kept}, {n: self.divisors[n] for n in kept}, self.row_count)
 
     def scaled(self, name: str) -> str:
-        """SQL for one scaled column. Values outside the learned range are not clipped; an endless range gives 0."""
+        """SQL for one scaled column. Values outside the learned range are not clipped."""
         offset, divisor = self.offsets[name], self.divisors[name]
         if not all(map(math.isfinite, (offset, divisor, 1 / divisor))):
-            return "0D"
+            raise ValueError(f"the values of {name} are too extreme to be scaled")
         # Over dozens of columns, multiplying is markedly faster than Spark's checked division.
         return f"(({name} - {sql_double(offset)}) * {sql_double(1 / divisor)})"
 
@@ -62,7 +62,8 @@ class Scaling:
 
 
 def _measure(rows: DataFrame, columns: Sequence[str], *aggregates: str) -> tuple:
-    """The number of rows, and for each of some SQL aggregates its value by column (0 without rows)."""
+    """The number of rows, and for each of some SQL aggregates its value over each column's finite values, or 0."""
+    finite = rows.selectExpr(*(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in columns))
     arrays = (f"array({', '.join(f'{aggregate}({name})' for name in columns)})" for aggregate in aggregates)
-    row_count, *results = rows.selectExpr("count(*)", *arrays).first()
+    row_count, *results = finite.selectExpr("count(*)", *arrays).first()
     return row_count, *({name: value or 0.0 for name, value in zip(columns, result)} for result in results)

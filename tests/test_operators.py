@@ -80,10 +80,16 @@ def test_totals_before_carries_over_ranges(spark, unmerged_partitions):
 
 def test_unit_range_is_learned_on_one_table_and_not_clipped_on_another(spark):
     schema = "x double, constant double, endless double"
-    train = small_table(spark, [(0.0, 7.0, 1.0), (2.0, 7.0, math.inf)], schema)
+    train = small_table(spark, [(0.0, 7.0, 1.0), (1.0, 7.0, 5.0), (2.0, 7.0, math.inf)], schema)
     scaling = Scaling.to_unit_range(train, train.columns)
-    assert_rows(scaling.apply(train), [(0, 0, 0), (1, 0, 0)])
-    assert_rows(scaling.apply(small_table(spark, [(4.0, 9.0, 3.0)], schema)), [(2, 2, 0)])
+    assert_rows(scaling.apply(train), [(0, 0, 0), (0.5, 0, 1), (1, 0, math.inf)])
+    assert_rows(scaling.apply(small_table(spark, [(4.0, 9.0, 3.0)], schema)), [(2, 2, 0.5)])
+
+
+def test_a_range_that_no_double_can_hold_fails_with_its_name(spark):
+    rows = small_table(spark, [(-1e308,), (1e308,)], "vast double")
+    with pytest.raises(ValueError, match="vast"):
+        Scaling.to_unit_range(rows, ["vast"]).apply(rows)
 
 
 @pytest.mark.parametrize(
