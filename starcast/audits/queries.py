@@ -1,15 +1,21 @@
 """Audits over a folder of source tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.audits import distributions, repairs, tables
 from starcast.audits.correlation import correlations
+from starcast.audits.fields import field_usage
 from starcast.features.columns import QUANTITIES
 from starcast.features.pairs import FeatureStore
 from starcast.geo.clusters import NO_CLUSTERS
 from starcast.operators.joins import stack
 from starcast.sources.tables import read_all_ratings, read_site, read_table
 
+# Field names that some deliveries write in upper case.
+UPPER_CASE_FIELDS = {"USER_ID": "user_id", "BUSINESS_ID": "business_id", "TIME": "time"}
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {dataset: read_table(spark, data_dir, f"ratings_{dataset}") for dataset in ("train", "test")}
@@ -87,3 +93,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut points that split each feature into 256 equally filled bins."""
     return distributions.quantile_cuts(_quantities(spark, data_dir), read_table(spark, data_dir, "ratings_train"))
+
+
+def raw_field_mapping(spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = UPPER_CASE_FIELDS) -> DataFrame:
+    """The fields of the delivered records that feed no column, and the columns that stay empty, under a mapping."""
+    return field_usage(read_table(spark, data_dir, "json_lines"), mapping)

@@ -4,7 +4,7 @@ Spark's JSON reader is too forgiving to validate a delivery: it ignores whatever
 unpacks arrays, and turns a numeric id into a string. It is also too strict in refusing quoted numbers.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from starcast.functions.text import finite_number, local_timestamp, whole_number
 # The column with the fields before their conversion. It is null unless the line is exactly one JSON object.
 RAW_OBJECT = "_object"
 
+# The column that tells, for each string field, whether it was really written as a string.
+QUOTED = "_quoted"
+
 COUNT_MAP = "map<string,bigint>"
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
@@ -21,45 +24,82 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 # Values of these types may come quoted, so they are parsed as text and then converted.
 FROM_TEXT = {"double": finite_number, "bigint": whole_number, "timestamp_ntz": local_timestamp}
 
+# What the text of a value that is no string can look like.
+_MAY_BE_UNQUOTED = r'^(?:[\[{"]|(?:true|false|-?Infinity|-?\d[\d.eE+-]*+)\z)'
+
 
-def with_json_fields(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``RAW_OBJECT`` and the top-level ``fields`` of each ``line``, which map names to SQL types.
+def with_json_fields(
+    lines: DataFrame, fields: Mapping[str, str], mapping: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add ``RAW_OBJECT``, ``QUOTED`` and the top-level ``fields`` of each ``line``, which map names to SQL types.
 
     A field that is absent or cannot be read as its type is null. A string field takes the text of any scalar.
+    ``mapping`` leads from other names to fields, which they fill where the field's own name is absent or null.
     """
-    parsed_as = ", ".join(f"`{name}`: {'variant' if kind == 'string' else 'string'}" for name, kind in fields.items())
+    mapping = mapping or {}
+    sources = {field: [name for name in (field, *mapping) if mapping.get(name, name) == field] for field in fields}
+    names = list(dict.fromkeys(name for of_field in sources.values() for name in of_field))
+    # Names that differ only in case would be ambiguous to Spark, so the parsed values go by number.
+    as_written = ", ".join(f"{_quoted(name)}: string" for name in ("_mark", *names))
+    numbered = ", ".join(["_mark: string", *(f"_{number}: string" for number in range(len(names)))])
+
+    def from_first_source(field: str, read: Callable[[str, Column], Column]) -> Column:
+        value = F.lit(None)
+        for name in reversed(sources[field]):
+            text = F.col(RAW_OBJECT)[f"_{names.index(name)}"]
+            value = F.when(text.isNotNull(), read(name, text)).otherwise(value)
+        return value
+
+    typed = {field: from_first_source(field, _reader(kind)).cast(kind) for field, kind in fields.items()}
+    strings = (field for field, kind in fields.items() if kind == "string")
+    quoted = F.struct(*(from_first_source(field, _is_quoted).eqNullSafe(True).alias(field) for field in strings))
+    return _with_object(lines, f"struct<{as_written}>", f"struct<{numbered}>").withColumns(typed | {QUOTED: quoted})
+
+
+def with_json_entries(lines: DataFrame) -> DataFrame:
+    """Add ``RAW_OBJECT`` as a map from all top-level names, repeats included, to the text of their values."""
+    return _with_object(lines, "map<string, string>", "map<string, string>")
+
+
+def has_json_type(name: str, data_type: str) -> Column:
+    """After :func:`with_json_fields`: whether a field was readable, and for a string, really written as one."""
+    return F.col(QUOTED)[name] if data_type == "string" else F.col(name).isNotNull()
+
+
+def _with_object(lines: DataFrame, parsed_as: str, kept_as: str) -> DataFrame:
     # The line is set in an array between two markers that it cannot imitate. They come out in their places only
     # if the line is a single value with nothing after it.
     mark = F.xxhash64("line").cast("string")
     opening, closing = (F.lit('{"items":[{"_mark":'), mark, F.lit("},")), (F.lit(',{"_mark":'), mark, F.lit("}]}"))
-    schema = f"items array<struct<_mark: string, {parsed_as}>>, _error string"
-    frame = F.from_json(F.concat(*opening, "line", *closing), schema, STANDARD_JSON)
+    frame_type = "struct<items: array<{}>, _error: string>"
+    frame = F.from_json(F.concat(*opening, "line", *closing), frame_type.format(parsed_as), STANDARD_JSON)
 
     before, value, after = (F.get("_frame.items", place) for place in range(3))
     is_intact = F.isnull("_frame._error") & (before["_mark"] == mark) & (after["_mark"] == mark)
     # Filters are not pushed through a generator, so a later test of a field does not parse the line again.
-    return (
-        lines.withColumn("_frame", F.explode(F.array(frame)))
-        .select(*lines.columns, F.when(is_intact, value).alias(RAW_OBJECT))
-        .withColumns({name: _typed(name, data_type) for name, data_type in fields.items()})
-    )
+    framed = lines.withColumn("_frame", F.explode(F.array(frame.cast(frame_type.format(kept_as)))))
+    return framed.select(*lines.columns, F.when(is_intact, value).alias(RAW_OBJECT))
 
 
-def has_json_type(name: str, data_type: str) -> Column:
-    """After :func:`with_json_fields`: whether a field was readable, and for a string, really written as one."""
-    return _json_type(name).eqNullSafe("STRING") if data_type == "string" else F.col(name).isNotNull()
+def _reader(data_type: str) -> Callable[[str, Column], Column]:
+    def read(name: str, text: Column) -> Column:
+        if data_type in FROM_TEXT:
+            return FROM_TEXT[data_type](text)
+        if data_type == COUNT_MAP:
+            return F.transform_values(_parsed_again(name, "map<string,string>"), lambda _, count: whole_number(count))
+        return F.when(~F.left(text, F.lit(1)).isin("{", "[") | _is_quoted(name, text), text)
+
+    return read
+
+
+def _is_quoted(name: str, text: Column) -> Column:
+    """Only the rare text that might be another kind of value costs a second look at the line."""
+    return ~text.rlike(_MAY_BE_UNQUOTED) | F.schema_of_variant(_parsed_again(name, "variant")).eqNullSafe("STRING")
 
 
-def _typed(name: str, data_type: str) -> Column:
-    raw = F.col(f"{RAW_OBJECT}.{name}")
-    if data_type in FROM_TEXT:
-        return FROM_TEXT[data_type](raw)
-    if data_type == COUNT_MAP:
-        counts = F.when(raw.isNotNull(), F.from_json("line", f"`{name}` map<string,string>")[name])
-        return F.transform_values(counts, lambda _, count: whole_number(count))
-    is_nested = _json_type(name).contains("<")
-    return F.when(~is_nested, raw.cast("string"))
+def _parsed_again(name: str, data_type: str) -> Column:
+    return F.from_json("line", f"{_quoted(name)} {data_type}")[name]
 
 
-def _json_type(name: str) -> Column:
-    return F.schema_of_variant(f"{RAW_OBJECT}.{name}")
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))

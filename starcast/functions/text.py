@@ -10,7 +10,6 @@ WHITE_SPACE = (
 )
 
 DECIMAL_PATTERN = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
-ZERO_FRACTION_PATTERN = r"^ *+([+-]?\d++)\.0*+ *+\z"
 DATE_PATTERN = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 TIMESTAMP_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -25,8 +24,10 @@ def finite_number(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The 64-bit integer in ``text``, or null. A fraction of zeros, as in ``12.0``, is allowed."""
-    return F.coalesce(text.try_cast("bigint"), F.regexp_extract(text, ZERO_FRACTION_PATTERN, 1).try_cast("bigint"))
+    """The 64-bit integer in ``text``, or null. It may be written like ``12.0`` or ``1e1``."""
+    number, exact = finite_number(text), text.try_cast("decimal(38, 19)")
+    is_whole = (number == F.rint(number)) & (exact == F.floor(exact))
+    return F.coalesce(text.try_cast("bigint"), F.when(number == 0, 0).when(is_whole, exact.try_cast("bigint")))
 
 
 def calendar_date(text: Column) -> Column:

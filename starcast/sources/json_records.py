@@ -1,14 +1,18 @@
 """Profile and activity records, delivered as one JSON object per line."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.json_objects import RAW_OBJECT, has_json_type, with_json_fields
+from starcast.operators.joins import stack
+from starcast.session import side_by_side
 from starcast.sources.files import replace_tables
 from starcast.sources.schemas import TABLES
+from starcast.sources.scratch import materialize
 from starcast.sources.text_lines import (
     OK,
     POSITION,
@@ -51,62 +55,96 @@ KINDS = {
     "tip": RecordKind("tips", ("user_id", "business_id")),
     "photo": RecordKind("photos", ("business_id",)),
 }
+OTHER_KINDS = "other"
 
+ID_FIELDS = ("user_id", "business_id")
 
-def parse_records(lines: DataFrame, kind: RecordKind, skipped: Collection[str] = ()) -> DataFrame:
-    """Add the ``status`` and the typed fields of each ``line``, apart from the ``skipped`` ones. Works on streams."""
+# From the names that fields have in the files to those of the columns they fill.
+FieldMapping = Mapping[str, str] | None
+
+
+def parse_records(
+    lines: DataFrame,
+    kind: RecordKind,
+    skipped: Collection[str] = (),
+    mapping: FieldMapping = None,
+    fractional: Collection[str] = (),
+) -> DataFrame:
+    """Add the ``status`` and the typed fields of each ``line``, apart from the ``skipped`` ones. Works on streams.
+
+    The ``fractional`` fields are read as doubles, although their table holds whole numbers.
+    """
     left_out = {*skipped, *lines.columns}
-    fields = {name: data_type for name, data_type in kind.fields.items() if name not in left_out}
-    return with_json_fields(lines, fields).select(*lines.columns, kind.status().alias("status"), *fields)
+    types = kind.fields | dict.fromkeys(fractional, "double")
+    fields = {name: data_type for name, data_type in types.items() if name not in left_out}
+    return with_json_fields(lines, fields, mapping).select(*lines.columns, kind.status().alias("status"), *fields)
 
 
-def delivered_records(delivery: DataFrame, kind: str, skipped: Collection[str] = ()) -> DataFrame:
+def delivered_records(delivery: DataFrame, kind: str, skipped: Collection[str] = (), **options) -> DataFrame:
     """:func:`parse_records` for the lines of one kind in a table of ``line_no``, ``kind`` and ``line``."""
-    return parse_records(delivery.where(F.col("kind") == kind).drop("kind"), KINDS[kind], skipped)
+    lines = delivery.where(F.col("kind") == kind).select("line_no", "line")
+    return parse_records(lines, KINDS[kind], skipped, **options)
+
 
+def parse_delivery(delivery: DataFrame, mapping: FieldMapping = None) -> dict[str, DataFrame]:
+    """The lines of each kind, parsed once with that kind's fields and stored, and under ``OTHER_KINDS`` the rest."""
+    group = F.when(F.col("kind").isin(*KINDS), F.col("kind")).otherwise(OTHER_KINDS).alias("kind_group")
+    grouped = materialize(delivery.select("line_no", "kind", "line", group), "delivery", split_by="kind_group")
 
-def read_records(spark: SparkSession, path: str, kind: str, skipped: Collection[str] = ()) -> DataFrame:
+    def parse(name: str) -> DataFrame:
+        lines = grouped.where(F.col("kind_group") == name).drop("kind_group")
+        if name == OTHER_KINDS:
+            return lines.withColumn("status", F.lit("unknown_kind"))
+        return store_parsed(parse_records(lines, KINDS[name], mapping=mapping))
+
+    names = [*KINDS, OTHER_KINDS]
+    return dict(zip(names, side_by_side(delivery.sparkSession, (partial(parse, name) for name in names))))
+
+
+def read_records(
+    spark: SparkSession, path: str, kind: str, skipped: Collection[str] = (), mapping: FieldMapping = None
+) -> DataFrame:
     """One JSON-lines file, whole or in parts, parsed once into a stored table. Any unusable line stops the read.
 
     Where the table has a ``line_no``, it is the record's own field of that name, or else its place in the file.
     """
-    stored = store_strictly(parse_records(scan_lines(spark, path), KINDS[kind], skipped), path)
+    stored = store_strictly(parse_records(scan_lines(spark, path), KINDS[kind], skipped, mapping), path)
     if "line_no" not in stored.columns:
         return accepted(stored).drop(*POSITION)
     return accepted(number_lines(stored, "place")).withColumn("line_no", F.coalesce("line_no", "place")).drop("place")
 
 
-def load_record_lines(delivery: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def load_record_lines(
+    delivery: DataFrame, output: str, strict: bool = False, mapping: FieldMapping = None
+) -> DataFrame:
     """Replace the six typed tables and ``quarantine`` under ``output``, and return the outcome of each line.
 
-    ``delivery`` has ``line_no``, ``kind`` and ``line``, and is parsed once. A ``strict`` load fails on any
-    rejected line, before it touches the output.
+    ``delivery`` has ``line_no``, ``kind`` and ``line``. A ``strict`` load fails on any rejected line, before it
+    touches the output.
     """
-    # A field has the same type in every kind that has it, so one schema serves all lines.
-    fields = {name: kind.fields[name] for kind in KINDS.values() for name in kind.fields if name != "line_no"}
-    statuses = (F.when(F.col("kind") == name, kind.status()) for name, kind in KINDS.items())
-    status = F.coalesce(*statuses, F.lit("unknown_kind"))
-    parsed = store_parsed(with_json_fields(delivery, fields).withColumn("status", status).drop(RAW_OBJECT))
+    parsed = parse_delivery(delivery, mapping)
+    quarantine = stack([rejected(lines, "kind") for lines in parsed.values()])
     if strict:
-        require_all_accepted(parsed, "JSON delivery")
-
-    records = accepted(parsed)
-    tables = {kind.table: records.where(F.col("kind") == name).select(*kind.fields) for name, kind in KINDS.items()}
-    replace_tables(output, **tables, quarantine=rejected(parsed, "kind"))
+        require_all_accepted(quarantine, "JSON delivery")
+    tables = {kind.table: accepted(parsed[name]).select(*kind.fields) for name, kind in KINDS.items()}
+    replace_tables(output, **tables, quarantine=quarantine)
 
-    def required_id(key: str) -> Column:
-        requiring = [name for name, kind in KINDS.items() if key in kind.required]
-        return F.when((F.col("status") == OK) & F.col("kind").isin(requiring), F.col(key)).alias(key)
+    def outcomes(name: str) -> DataFrame:
+        required = KINDS[name].required if name in KINDS else ()
+        ids = (f"if(status = '{OK}', {key if key in required else 'string(NULL)'}, NULL) AS {key}" for key in ID_FIELDS)
+        return parsed[name].selectExpr("line_no", "kind", "status", *ids)
 
-    return parsed.select("line_no", "kind", "status", required_id("user_id"), required_id("business_id"))
+    return stack(list(map(outcomes, parsed)))
 
 
 def read_record_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in ``folder``. Their ``kind`` is the first one that is a word of the file's name."""
     kind = F.regexp_extract("file_name", f"(?<![A-Za-z])({'|'.join(KINDS)})(?![A-Za-z])", 1)
-    return read_delivery(spark, folder).select("line_no", kind.alias("kind"), "line")
+    return read_delivery(spark, folder, keep_marks=False).select("line_no", kind.alias("kind"), "line", "file_name")
 
 
-def load_record_files(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
+def load_record_files(
+    spark: SparkSession, folder: str, output: str, strict: bool = False, mapping: FieldMapping = None
+) -> DataFrame:
     """:func:`load_record_lines` for files in ``folder`` with names like ``user.json`` or ``tip_0007.json``."""
-    return load_record_lines(read_record_delivery(spark, folder), output, strict)
+    return load_record_lines(read_record_delivery(spark, folder), output, strict, mapping)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.files import require_replaceable
+from starcast.sources.scratch import materialize
+from starcast.sources.text_lines import number_lines, with_position
 
 # Consumers expect this exact header, spaces included.
 HEADER = ("user_id", " business_id", " prediction")
@@ -10,18 +12,27 @@ HEADER = ("user_id", " business_id", " prediction")
 FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
+def write_predictions(predictions: DataFrame, path: str, in_order: bool = False) -> None:
     """Write a folder of CSV parts in place of earlier output. Every part has the header.
 
     An id with a comma, quote or line break is quoted. Every line feed is written as CRLF, also one within quotes.
+    With ``in_order`` the lines follow their ``line_no`` through the parts in name order, at the cost of a sort.
     """
     require_replaceable(predictions.sparkSession, path)
+    if in_order:
+        predictions = predictions.orderBy("line_no")
     lines = predictions.select("user_id", "business_id", "prediction").toDF(*HEADER)
     # The writer quotes a first field that starts with its comment mark, so the mark is one that is quoted anyway.
     lines.write.options(**FORMAT, lineSep="\r\n", emptyValue="", comment=",").mode("overwrite").csv(path)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_predictions` wrote, with the ids exactly as they were."""
+def read_predictions(spark: SparkSession, path: str, number: str | None = None) -> DataFrame:
+    """Read what :func:`write_predictions` wrote, with the ids exactly as they were.
+
+    ``number`` names a first column that counts the data lines from 1 through the parts in name order.
+    """
     reader = spark.read.schema("user_id string, business_id string, prediction double")
-    return reader.options(**FORMAT, multiLine=True, mode="FAILFAST").csv(path).fillna("")
+    rows = reader.options(**FORMAT, multiLine=True, mode="FAILFAST").csv(path)
+    if number:
+        rows = number_lines(materialize(with_position(rows), "published"), number)
+    return rows.fillna("")

@@ -13,6 +13,7 @@ from starcast.sources.files import replace_tables
 from starcast.sources.schemas import RATINGS
 from starcast.sources.scratch import materialize
 from starcast.sources.text_lines import (
+    BYTE_ORDER_MARK,
     OK,
     accepted,
     first_line,
@@ -23,6 +24,7 @@ from starcast.sources.text_lines import (
     scan_lines,
     store_parsed,
     store_strictly,
+    with_marks,
 )
 
 
@@ -44,14 +46,16 @@ def read_ratings(spark: SparkSession, path: str, labelled: bool = True) -> DataF
 
     Unless ``labelled``, two fields are enough and ``stars`` is null.
     """
-    lines = scan_lines(spark, path)
+    lines, header = scan_lines(spark, path), first_line(spark, path)
+    if header and header.startswith(BYTE_ORDER_MARK):
+        lines = with_marks(materialize(lines, "lines"), lines.inputFiles())
     if labelled:
         parsed = _with_rating(lines)
     else:
         status = F.when(F.isnull("business_id"), "too_few_fields").otherwise(OK)
         parsed = _with_pair(lines).withColumns({"status": status, "stars": F.lit(None).cast("double")})
     # A header keeps its place in the numbering, but without a status it is neither accepted nor rejected.
-    parsed = parsed.withColumn("status", F.when(F.col("line") != first_line(spark, path), F.col("status")))
+    parsed = parsed.withColumn("status", F.when(F.col("line") != header, F.col("status")))
     return accepted(number_lines(store_strictly(parsed, path))).select(*RATINGS)
 
 

@@ -44,14 +44,14 @@ def discard_scratch(spark: SparkSession) -> None:
     store.delete(location, True)
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
-    """Compute ``table`` once and go on from the stored copy.
+def materialize(table: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
+    """Compute ``table`` once and go on from the stored copy, which has a subfolder for each value of ``split_by``.
 
     Unlike ``checkpoint()``, Parquet lets later steps read single columns, and tells the planner the table's
     true size, which is what decides whether it may be broadcast.
     """
     path = scratch_path(table.sparkSession, label)
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=split_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

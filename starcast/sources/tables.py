@@ -33,6 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table json_lines with each line's ``file_name``. If it has no such column, each kind counts as one file."""
+    schema = ddl(TABLES["json_lines"] | {"file_name": "string"})
+    lines = spark.read.schema(schema).parquet(table_path(data_dir, "json_lines"))
+    return lines.selectExpr(*TABLES["json_lines"], "coalesce(file_name, kind) AS file_name")
+
+
 def read_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test ratings together, told apart by a leading column ``dataset``."""
     train, test = (

@@ -3,17 +3,23 @@
 A parsed line has a ``status``: ``OK``, or the reason for which it was rejected.
 """
 
-from itertools import accumulate
+import codecs
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.files import path_depth
+from starcast.operators.joins import lookup
+from starcast.operators.ordering import totals_before
+from starcast.session import side_by_side
+from starcast.sources.files import first_bytes, path_depth
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 OK = "ok"
 
+BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
+
 # Where a scanned line lies: its file, the start of its block in the file, and a counter that rises within the block.
 POSITION = ("_file", "_block", "_row")
 
@@ -22,50 +28,92 @@ class RejectedLineError(ValueError):
     """A strict load met a line that it cannot use."""
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` under a file, folder or pattern, with its ``POSITION``."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+def with_position(scan: DataFrame) -> DataFrame:
+    """Add the ``POSITION`` to rows that come straight from files."""
+    return scan.selectExpr(
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _row",
-        "value AS line",
+        "*",
     )
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` under a file, folder or pattern, with its ``POSITION``."""
+    return with_position(spark.read.text(path, recursiveFileLookup=True)).withColumnRenamed("value", "line")
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line under ``path``, taking its files in name order. Only that file is read."""
+    """The first line under ``path``, exactly as written, taking its files in name order. Only that file is read."""
     lines = spark.read.text(path, recursiveFileLookup=True)
     for file in sorted(lines.inputFiles()):
         # A file's address is spelled with different slashes in these two places, so only its end is compared.
         in_file = F.col("_metadata.file_path").endswith(file.partition(":")[2].lstrip("/"))
         if first := lines.where(in_file & (F.col("_metadata.file_block_start") == 0)).first():
-            return first.value
+            return BYTE_ORDER_MARK * _has_mark(spark, file) + first.value
     return None
 
 
 def number_lines(stored: DataFrame, number: str = "line_no") -> DataFrame:
     """Replace the ``POSITION`` of stored lines by their number from 1, running across the files in name order.
 
-    The lines may have been parsed, but not filtered. Nothing is sorted: each block is counted on its own and then
-    shifted. One count per block is collected, which is no more than Spark itself holds to plan the scan.
+    The lines may have been parsed, but not filtered. They are not sorted: each block is counted on its own, and is then
+    shifted by the blocks before it.
     """
-    block_id = F.xxhash64("_file", "_block")
-    blocks = sorted(stored.groupBy("_file", "_block").agg(block_id, F.min("_row"), F.count("*")).collect())
-    starts = accumulate((count for *_, count in blocks), initial=1)
-    shifts = [(block, start - first_row) for (*_, block, first_row, _), start in zip(blocks, starts)]
-    by_block = small_table(stored.sparkSession, shifts, "_block bigint, _shift bigint")
-    shifted = stored.withColumn("_block", block_id).join(by_block, "_block", "left")
+    blocks = stored.groupBy("_file", "_block").agg(F.min("_row").alias("first_row"), F.count("*").alias("lines"))
+    block_id = F.xxhash64("_file", "_block").alias("_block")
+    shifts = totals_before(blocks, [], ["_file", "_block"], {"earlier": F.col("lines")})
+    # Stored first, so that the planner sees how small the table is and need not shuffle the lines.
+    shifts = materialize(shifts.select(block_id, F.expr("earlier + 1 - first_row AS _shift")), "line-shifts")
+    shifted = stored.withColumn("_block", block_id).join(shifts, "_block", "left")
     return shifted.selectExpr(f"_row + _shift AS {number}", "*").drop(*POSITION, "_shift")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line_no``, ``file_name`` and ``line`` of all files in ``folder``. A subfolder is one file in parts."""
+def read_delivery(spark: SparkSession, folder: str, keep_marks: bool = True) -> DataFrame:
+    """The ``line_no``, ``file_name`` and ``line`` of all files in ``folder``. A subfolder is one file in parts.
+
+    Spark drops a byte-order mark at the start of a file, but not elsewhere. With ``keep_marks`` it is put back, so that
+    a header equals its repeats.
+    """
     steps = "array_remove(split(regexp_replace(_file, '^[^:/]+:(//[^/]*)?', ''), '/'), '')"
     file_name = F.expr(f"url_decode(replace({steps}[{path_depth(spark, folder)}], '+', '%2B'))")
-    stored = materialize(scan_lines(spark, folder).withColumn("file_name", file_name), "delivery")
+    scanned = scan_lines(spark, folder)
+    stored = materialize(scanned.withColumn("file_name", file_name), "delivery")
+    if keep_marks:
+        stored = with_marks(stored, scanned.inputFiles())
     return number_lines(stored).select("line_no", "file_name", "line")
 
 
+def _has_mark(spark: SparkSession, file: str) -> bool:
+    return first_bytes(spark, file, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
+
+def with_marks(stored: DataFrame, files: list[str]) -> DataFrame:
+    """The stored lines of ``files``, with the byte-order marks put back that their first lines have lost."""
+    spark = stored.sparkSession
+    has_mark = side_by_side(spark, (partial(_has_mark, spark, file) for file in files))
+    if not any(has_mark):
+        return stored
+    address = F.regexp_replace("_file", "^[^:/]+:/*", "").alias("address")
+    marked = small_table(spark, zip(files, has_mark), "_file string, has_mark boolean").where("has_mark")
+    firsts = stored.where("_block = 0").groupBy("_file", address).agg(F.min("_row").alias("_first_row"))
+    joined = lookup(stored, firsts.join(marked.select(address), "address"), "_file")
+    mark = F.when(F.col("_row") == F.col("_first_row"), BYTE_ORDER_MARK)
+    return joined.withColumn("line", F.concat_ws("", mark, "line")).select(*stored.columns)
+
+
+def unapplied_files(lines: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``lines`` of the files that are not among those ``applied``, and the ``file_id`` of each of these files.
+
+    A file is known by its ``file_name`` and its lines together. So it is recognized in any later delivery, whatever
+    comes with it, whereas a name that is used again for other lines is a new file.
+    """
+    digest = F.sum(F.xxhash64("line").cast("decimal(28)"))
+    files = lines.groupBy("file_name").agg(F.concat_ws("/", "file_name", F.count("*"), digest).alias("file_id"))
+    files = materialize(files.join(applied, "file_id", "left_anti"), "new-files")
+    return lookup(lines, files, "file_name", how="left_semi").select(*lines.columns), files.select("file_id")
+
+
 def fingerprint(delivery: DataFrame) -> str:
     """A name for a table of numbered lines that follows from its content, to know a delivery that comes again."""
     count, digest = delivery.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
@@ -79,8 +127,9 @@ def store_parsed(parsed: DataFrame) -> DataFrame:
 
 def store_strictly(parsed: DataFrame, source: str) -> DataFrame:
     """:func:`store_parsed` for lines that still have their ``POSITION``, failing if any of them is rejected."""
-    stored = store_parsed(parsed)
-    if not stored.where(F.col("status") != OK).isEmpty():
+    written = Observation()
+    stored = store_parsed(parsed.observe(written, F.count_if(F.col("status") != OK).alias("rejected")))
+    if written.get["rejected"]:
         require_all_accepted(number_lines(stored.drop("line_no")), source)
     return stored
 

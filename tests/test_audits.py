@@ -1,4 +1,4 @@
-"""Quantiles and correlations, whose results no SQL definition pins down."""
+"""Quantiles, correlations and the use of fields, whose results no SQL definition pins down."""
 
 import math
 
@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from starcast.audits.correlation import correlations
+from starcast.audits.fields import field_usage
 from starcast.audits.queries import approx_feature_bins
 from starcast.evaluation.errors import error_report
 from starcast.evaluation.queries import approx_error_quantiles
 from starcast.features.columns import QUANTITIES
 from starcast.sources.tables import small_table
-from tests.helpers import defined_result
+from tests.helpers import assert_rows, defined_result, source_table
 
 
 def assert_quantile(values, cut, share):
@@ -66,3 +67,26 @@ def test_the_error_report_counts_each_range_from_its_lower_bound(spark):
         "rmse": pytest.approx(math.sqrt(5.25)),
         "rows_by_error": {"0-1": 1, "1-2": 1, "2-3": 1, "3-4": 0, "4+": 1},
     }
+
+
+def test_fields_are_counted_with_their_last_value_and_their_mapping(spark):
+    # The lines are made up for the test; the last two do not count.
+    lines = [
+        '{"business_id":"b","label":"food","label":null,"size":{"caption":1}}',
+        '{"ID":"b","business_id":null,"label":null,"l\\u0061bel":"menu"}',
+        '{"ID":null}',
+        '{"business_id":"b"}{}',
+        '["caption"]',
+    ]
+    delivery = source_table(spark, "json_lines", ({"kind": "photo", "line": line} for line in lines))
+    usage = field_usage(delivery, {"ID": "business_id"})
+    expected = [
+        ("business_id", "business_id", 3, 2, 1, 1),
+        ("ID", "business_id", 3, 2, 1, 1),
+        ("label", "label", 3, 2, 1, 2),
+        ("size", None, 3, 1, 0, None),
+        ("photo_id", "photo_id", 3, 0, 0, 3),
+        ("caption", "caption", 3, 0, 0, 3),
+    ]
+    assert_rows(usage.where("kind = 'photo'").drop("kind"), expected)
+    assert_rows(usage.where("kind = 'checkin'").drop("kind"), [(n, n, 0, 0, 0, 0) for n in ("business_id", "time")])

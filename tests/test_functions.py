@@ -20,7 +20,8 @@ CASES = {
     ),
     "whole_number": (
         text.whole_number,
-        {"12": 12, "-1": -1, "12.0": 12, "12.5": None, "n/a": None, "9223372036854775808": None, None: None},
+        {"12": 12, "-1": -1, "12.0": 12, "12.5": None, "n/a": None, "9223372036854775808": None, None: None}
+        | {"1e1": 10, "1.2345678E7": 12345678, "9007199254740993.0": 2**53 + 1, "0e5": 0, "1e-30": None, "1e19": None},
     ),
     "calendar_date": (
         text.calendar_date,
@@ -59,6 +60,8 @@ def test_fields_are_converted_to_their_types(spark):
         '{"id":"\\u0041","stars":4,"votes":2,"time":{"a":1,"b":"2","c":null}}': ("A", 4, 2, dict(a=1, b=2, c=None)),
         '{"votes":"7","stars":"3.5","id":12,"time":{}}': ("12", 3.5, 7, {}),
         '{"id":["x"],"stars":"n/a","votes":1.5,"time":"{}"}': (None, None, None, None),
+        '{"id":{"a":1,"a":2},"votes":12345678.0}': (None, None, 12345678, None),
+        '{"id":"{a}","votes":"1e1"}': ("{a}", None, 10, None),
         '{"ID":"x","inner":{"id":"x","stars":1},"time":[1]}': (None, None, None, None),
     }
     parsed = with_json_fields(small_table(spark, ([line] for line in expected), "line string"), fields)

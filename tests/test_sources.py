@@ -148,3 +148,42 @@ def test_output_never_replaces_other_data(spark, tmp_path):
         with pytest.raises(FileExistsError):
             write_predictions(small_table(spark, [], PREDICTIONS), target)
     assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+
+
+def json_delivery(spark, *lines):
+    return small_table(spark, ((n, *line) for n, line in enumerate(lines)), "line_no bigint, kind string, line string")
+
+
+def test_only_the_required_fields_decide_the_status(spark, tmp_path):
+    statuses = {
+        '{"business_id":"b","text":{"a":1,"a":2},"label":{"a":1,"a":2}}': "ok",
+        **{f'{{"business_id":"{value}"}}': "ok" for value in ("12", "true", "[1]", "{}", "1e999", "null")},
+        **{f'{{"business_id":{value}}}': "missing_field" for value in ("12", "true", "[1]", '{"a":1,"a":2}', "1e999")},
+    }
+    outcomes = load_record_lines(json_delivery(spark, *(("photo", line) for line in statuses)), str(tmp_path))
+    assert [row.status for row in sorted(outcomes.collect())] == list(statuses.values())
+
+
+def test_a_mapped_field_fills_its_column_where_that_is_absent_or_null(spark, tmp_path):
+    lines = [
+        '{"USER_ID":"a","joined":"2014-03-09"}',
+        '{"user_id":"b","USER_ID":"x","member_since":null,"joined":"2015-01-01"}',
+        '{"user_id":null,"USER_ID":"c","member_since":"2016-01-01","joined":"2000-01-01"}',
+        '{"user_id":7,"USER_ID":"d"}',
+    ]
+    checkin = "checkin", '{"business_id":"b","TIME":{"a":1}}'
+    delivery = json_delivery(spark, *(("user", line) for line in lines), checkin)
+    load_record_lines(delivery, str(tmp_path), mapping={"USER_ID": "user_id", "joined": "member_since", "TIME": "time"})
+    users = spark.read.parquet(f"{tmp_path}/users").select("user_id", "member_since")
+    assert_rows(users, [("a", "2014-03-09"), ("b", "2015-01-01"), ("c", "2016-01-01")])
+    assert spark.read.parquet(f"{tmp_path}/checkins").first().time == {"a": 1}
+
+
+def test_a_header_with_a_byte_order_mark_equals_only_its_exact_repeats(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER
+    write_lines(tmp_path / "in" / "a b.csv", marked, marked, HEADER, "u,b,4")
+    write_lines(tmp_path / "in" / "plain.csv", HEADER, marked, HEADER)
+    outcomes = load_rating_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_rows(outcomes.select("line_no", "status"), [(3, "bad_stars"), (4, "ok"), (6, "bad_stars")])
+    (tmp_path / "whole.csv.gz").write_bytes(gzip.compress(f"{marked}\nu,b,4\n{marked}\n".encode()))
+    assert_rows(read_ratings(spark, f"{tmp_path}/whole.csv.gz"), [(2, "u", "b", 4)])
