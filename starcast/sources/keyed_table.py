@@ -2,7 +2,7 @@
 
 An update writes only its own rows, to a new numbered folder, and counts once that folder is marked as complete. So a
 stop at any moment leaves the table as it was, and an update never rewrites the rest. Readers merge the folders by
-key, starting from the newest snapshot of such a merge. There must be one writer at a time.
+key, and a snapshot of the newest stands in for them when they grow many. There must be one writer at a time.
 """
 
 import re
@@ -22,6 +22,9 @@ SUM = "sum({0})"
 INITIAL_LOAD = "initial-load"
 SNAPSHOT = "snapshot"
 
+# While the updates take no more than this on disk, their keys are broadcast and the rest of the table is only scanned.
+SMALL_UPDATE_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Step:
@@ -35,6 +38,12 @@ class Step:
         """Its folder, which gives its rows the column ``step``."""
         return f"step={self.number:010d}-{self.name}"
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest step that it stands for."""
+        kind, _, since = self.name.partition("-")
+        return int(since or 0) if kind == SNAPSHOT else self.number
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -52,7 +61,7 @@ class KeyedTable:
 
     def has(self, name: str) -> bool:
         """Whether an update of this name was applied."""
-        if not re.fullmatch(r"[\w.-]+", name, re.ASCII) or name == SNAPSHOT:
+        if not re.fullmatch(r"[\w.-]+", name, re.ASCII) or name.partition("-")[0] == SNAPSHOT:
             raise ValueError(f"{name!r} cannot name an update; use letters, digits, '.', '-' and '_'")
         return any(self._newest_steps(name))
 
@@ -63,51 +72,67 @@ class KeyedTable:
         number = self.step_count()
         self._write(Step(number, name), rows)
         if number and number % self.steps_per_snapshot == 0:
-            steps = self._live_steps()
-            *updates, base = (size_in_bytes(self.spark, f"{self.path}/{step.folder}") for step in steps)
-            # Waiting until the updates outweigh the last snapshot keeps all rewriting in proportion to them.
-            if sum(updates) >= base:
-                self._write(Step(number + 1, SNAPSHOT), self._merge(steps))
+            steps = self.live_steps()
+            sizes = list(map(self._size, steps))
+            # A step is rewritten only once the newer ones outweigh it, so a row is rewritten a logarithmic number of
+            # times, and the steps that stay at least double in size from one to the next.
+            outweighed = [place for place in range(1, len(steps)) if sizes[place] <= sum(sizes[:place])]
+            if merged := outweighed and steps[: outweighed[-1] + 1]:
+                self._write(Step(number + 1, f"{SNAPSHOT}-{merged[-1].first}"), self._merge(merged))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later updates do not disturb the result."""
-        return self._merge(self._live_steps())
+        return self._merge(self.live_steps())
 
     def read_around(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The table as it was before the named update, and that update's rows."""
         (update,) = self._newest_steps(name)
-        return self._merge(self._live_steps(before=update.number)), self._merge([update])
+        return self._merge(self.live_steps(before=update.number)), self._merge([update])
 
     def step_count(self) -> int:
         """How many updates and snapshots were written so far."""
         return next((step.number + 1 for step in self._newest_steps()), 0)
 
-    def _newest_steps(self, name: str = "*") -> Iterator[Step]:
-        for folder in complete_folders(self.spark, f"{self.path}/step={'?' * 10}-{name}"):
-            number, _, found_name = folder.removeprefix("step=").partition("-")
-            yield Step(int(number), found_name)
-
-    def _live_steps(self, before: float = float("inf")) -> list[Step]:
-        """The steps that make up the table, from the newest back to the last snapshot."""
-        steps = []
-        for step in self._newest_steps():
-            if step.number < before:
-                steps.append(step)
-                if step.name == SNAPSHOT:
-                    break
+    def live_steps(self, before: int | None = None) -> list[Step]:
+        """The steps that make up the table, or made it up ``before`` a step, newest first."""
+        steps, end = [], self.step_count() if before is None else before
+        while end:
+            (step,) = self._newest_steps(number=f"{end - 1:010d}")
+            steps.append(step)
+            end = step.first
         return steps
 
+    def _newest_steps(self, name: str = "*", number: str = "?" * 10) -> Iterator[Step]:
+        for folder in complete_folders(self.spark, f"{self.path}/step={number}-{name}"):
+            found_number, _, found_name = folder.removeprefix("step=").partition("-")
+            yield Step(int(found_number), found_name)
+
+    def _size(self, step: Step) -> int:
+        return size_in_bytes(self.spark, f"{self.path}/{step.folder}")
+
     def _write(self, step: Step, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{step.folder}")
         mark_complete(self.spark, f"{self.path}/{step.folder}")
 
+    def _rows(self, steps: Sequence[Step]) -> DataFrame:
+        rows = self.spark.read.option("basePath", self.path).parquet(*(f"{self.path}/{step.folder}" for step in steps))
+        return rows.withColumn("step", F.substring("step", 1, 10).cast("bigint"))
+
     def _merge(self, steps: Sequence[Step]) -> DataFrame:
         if not steps:
             raise FileNotFoundError(f"nothing is stored at {self.path} yet")
-        rows = self.spark.read.option("basePath", self.path).parquet(*(f"{self.path}/{step.folder}" for step in steps))
+        if not self.keys or len(steps) == 1:
+            return self._rows(steps).drop("step")
+        if sum(map(self._size, steps[:-1])) > SMALL_UPDATE_BYTES:
+            return self._by_key(self._rows(steps))
+        updates, base = self._rows(steps[:-1]), self._rows(steps[-1:])
+        changed = F.broadcast(updates.select(F.struct(*self.keys).alias("_changed")))
+        is_changed = [F.col(key).eqNullSafe(F.col("_changed")[key]) for key in self.keys]
+        merged = self._by_key(base.join(changed, is_changed, "left_semi").unionByName(updates))
+        return base.join(changed, is_changed, "left_anti").drop("step").unionByName(merged)
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "step"]
-        if self.keys and len(steps) > 1:
-            rules = {name: self.column_rules.get(name, self.rule) for name in columns if name not in self.keys}
-            merged = (F.expr(rule.format(f"`{name}`")).alias(name) for name, rule in rules.items())
-            rows = rows.groupBy(*self.keys).agg(*merged)
-        return rows.select(*columns)
+        rules = {name: self.column_rules.get(name, self.rule) for name in columns if name not in self.keys}
+        merged = (F.expr(rule.format(f"`{name}`")).alias(name) for name, rule in rules.items())
+        return rows.groupBy(*self.keys).agg(*merged).select(*columns)

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from starcast.sources import keyed_table
 from starcast.sources.keyed_table import LAST_KNOWN, SUM, KeyedTable
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 
 
 def changes(spark, *rows):
@@ -37,6 +38,30 @@ def test_small_updates_never_rewrite_a_large_table(spark, tmp_path):
     assert table.step_count() == 2 and table.read().count() == 5000
 
 
+def test_after_a_small_update_only_the_changed_keys_are_shuffled(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ("key",), SUM, {"note": LAST_KNOWN})
+    table.update("large", changes(spark, (None, 1, "x"), *((str(number), number, None) for number in range(5000))))
+    table.update("small", changes(spark, (None, 1, None), ("new", 7, "y")))
+    expected = [(None, 2, "x"), ("new", 7, "y"), *((str(number), number, None) for number in range(5000))]
+    untouched, _, touched = final_plan(table.read()).partition("SortAggregate")
+    assert "LeftAnti" in untouched and "Sort" not in untouched and "hashpartitioning" not in untouched
+    assert "hashpartitioning" not in touched.partition("LeftSemi")[2]
+    assert_rows(table.read(), expected)
+    monkeypatch.setattr(keyed_table, "SMALL_UPDATE_BYTES", 0)
+    assert "Broadcast" not in final_plan(table.read())
+    assert_rows(table.read(), expected)
+
+
+def test_two_hundred_small_updates_leave_few_live_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("key",), SUM)
+    table.update("large", spark.range(100_000).selectExpr("id AS key", "0L AS n"))
+    for number in range(200):
+        table.update(f"batch-{number}", spark.range(0, 1, 1, 1).selectExpr(f"{number % 7}L AS key", "1L AS n"))
+    assert len(table.live_steps()) < 40 and table.live_steps()[-1].name == "large"
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (100_000, 200)
+    assert table.read_around("batch-150")[0].selectExpr("sum(n)").first()[0] == 150
+
+
 def test_a_stopped_update_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ("key",), SUM, {"note": LAST_KNOWN})
     table.update("one", changes(spark, ("a", 1, None)))
