@@ -12,7 +12,7 @@ from starcast.features.profiles import DEFAULT_AS_OF, business_features, user_fe
 from starcast.functions.numeric import sql_double
 from starcast.geo.clusters import GeoClusters
 from starcast.geo.enrichment import last_places, unlocated_defaults
-from starcast.geo.locations import valid_locations
+from starcast.geo.locations import COORDINATES, valid_locations
 from starcast.operators.joins import lookup, narrow
 from starcast.session import side_by_side
 from starcast.sources.files import read_json, replace_tables, write_json
@@ -52,15 +52,27 @@ class FeatureStore:
                 lambda: unlocated_defaults(site.businesses),
             ],
         )
-        businesses = clusters.assign(businesses).selectExpr(
+        return cls.assemble(users, businesses, defaults, clusters, as_of)
+
+    @classmethod
+    def assemble(
+        cls, users: DataFrame, placed: DataFrame, defaults: dict, clusters: GeoClusters, as_of: datetime.date
+    ) -> "FeatureStore":
+        """A store of the businesses in ``placed``, which have their coordinates and every feature but the cluster."""
+        businesses = clusters.assign(placed).selectExpr(
             "business_id",
             *BUSINESS_FEATURES,
             "if(latitude IS NULL, NULL, geo_cluster) AS geo_cluster",
             "postal_density",
             "state_avg_stars",
+            *COORDINATES,
         )
         return cls(users, businesses, defaults, clusters, as_of)
 
+    def with_clusters(self, clusters: GeoClusters) -> "FeatureStore":
+        """The same features for a model that was trained with other clusters."""
+        return self.assemble(self.users, self.businesses.drop("geo_cluster"), self.defaults, clusters, self.as_of)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the features under ``path`` for other applications, in place of earlier ones."""
         replace_tables(path, users=self.users, businesses=self.businesses)

@@ -55,7 +55,7 @@ def user_profile_features(users: DataFrame, as_of: datetime.date = DEFAULT_AS_OF
 
 def business_profile_features(businesses: DataFrame) -> DataFrame:
     """Per business, its stated stars, review count and open flag, and the length of its category list."""
-    return last_profiles(businesses, "business_id", _business_figures())
+    return last_profiles(businesses, "business_id", _stated_figures())
 
 
 def category_features(businesses: DataFrame, flagged: Mapping[str, str] = FLAGGED_CATEGORIES) -> DataFrame:
@@ -63,6 +63,12 @@ def category_features(businesses: DataFrame, flagged: Mapping[str, str] = FLAGGE
     return last_profiles(_with_category_set(businesses), "business_id", _category_figures(flagged))
 
 
+def business_figures(businesses: DataFrame) -> DataFrame:
+    """Per business, its profile and category features together."""
+    figures = _stated_figures() | _category_figures(FLAGGED_CATEGORIES)
+    return last_profiles(_with_category_set(businesses), "business_id", figures)
+
+
 def user_features(users: DataFrame, tips: DataFrame, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     """The twelve features of every user who has a profile or a tip."""
     return _merge([user_profile_features(users, as_of), activity.user_tip_stats(tips)], "user_id", USER_FEATURES)
@@ -70,9 +76,8 @@ def user_features(users: DataFrame, tips: DataFrame, as_of: datetime.date = DEFA
 
 def business_features(site: Site) -> DataFrame:
     """The 25 features of every business that has a profile or any activity."""
-    figures = _business_figures() | _category_figures(FLAGGED_CATEGORIES)
     sources = [
-        last_profiles(_with_category_set(site.businesses), "business_id", figures),
+        business_figures(site.businesses),
         activity.review_vote_means(site.reviews),
         activity.checkin_totals(site.checkins),
         activity.business_tip_stats(site.tips),
@@ -85,7 +90,7 @@ def _merge(sources: Sequence[DataFrame], key: str, features: Sequence[str]) -> D
     return merge_on_key(sources, key).selectExpr(key, *(f"coalesce({name}, 0) AS {name}" for name in features))
 
 
-def _business_figures() -> dict[str, Column]:
+def _stated_figures() -> dict[str, Column]:
     return {
         "biz_stars": number_or_zero("stars"),
         "biz_review_count": number_or_zero("review_count"),

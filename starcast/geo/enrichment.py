@@ -11,17 +11,23 @@ from starcast.operators.ordering import latest
 def last_places(businesses: DataFrame) -> DataFrame:
     """Per located business, its last valid location with the ``postal_density`` and ``state_avg_stars`` there."""
     locations = valid_locations(businesses)
-    places = lookup(latest(locations, "business_id"), postal_densities(locations), "postal_code")
-    return lookup(places, state_averages(businesses), "state").drop("line_no", "row_count")
+    places = latest(locations, "business_id").drop("line_no")
+    return with_regional_figures(places, postal_densities(locations), state_averages(businesses))
+
+
+def with_regional_figures(places: DataFrame, densities: DataFrame, averages: DataFrame) -> DataFrame:
+    """Add the ``postal_density`` and ``state_avg_stars`` of each place."""
+    return lookup(lookup(places, densities, "postal_code"), averages.drop("row_count"), "state")
 
 
 def unlocated_defaults(businesses: DataFrame) -> dict[str, int | float]:
-    """The three features of a business without a valid location, be it known or not.
+    """The three features of a business without a valid location, be it known or not; see :func:`blank_figures`."""
+    return blank_figures(postal_densities(valid_locations(businesses)), state_averages(businesses))
+
 
-    It has no cluster, and shares the figures of the blank postal code and the blank state. Those are 0 if no
-    business at all is located.
-    """
-    groups = stack([postal_densities(valid_locations(businesses)), state_averages(businesses).where("state = ''")])
+def blank_figures(densities: DataFrame, averages: DataFrame) -> dict[str, int | float]:
+    """No cluster, and the figures of the blank postal code and state. Those are 0 if no business at all is located."""
+    groups = stack([densities, averages.where("state = ''")])
     blank = groups.selectExpr(
         "coalesce(max(postal_density) FILTER (WHERE postal_code = ''), 0) AS postal_density",
         "if(count(postal_density) > 0, coalesce(max(state_avg_stars), 0), 0) AS state_avg_stars",

@@ -44,8 +44,18 @@ def postal_densities(locations: DataFrame) -> DataFrame:
     return locations.groupBy("postal_code").agg(F.count("*").alias("postal_density"))
 
 
-def state_averages(businesses: DataFrame) -> DataFrame:
-    """The plain mean of the profile stars in each state, located or not. Missing stars count as 0."""
+def state_totals(businesses: DataFrame) -> DataFrame:
+    """The number of profiles in each state, located or not, and the sum of their stars. Missing stars count as 0."""
     return businesses.groupBy(F.expr("coalesce(state, '')").alias("state")).agg(
-        F.count("*").alias("row_count"), F.avg(number_or_zero("stars")).alias("state_avg_stars")
+        F.count("*").alias("row_count"), F.sum(number_or_zero("stars")).alias("star_sum")
     )
+
+
+def with_state_average(totals: DataFrame) -> DataFrame:
+    """:func:`state_totals` with the mean in place of the sum."""
+    return totals.selectExpr("state", "row_count", "star_sum / row_count AS state_avg_stars")
+
+
+def state_averages(businesses: DataFrame) -> DataFrame:
+    """The plain mean of the profile stars in each state."""
+    return with_state_average(state_totals(businesses))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.incremental.totals import ActivityFeatures, RatingStatistics
 from starcast.incremental.upserts import BusinessProfiles, RatingMatrix
 from starcast.sources.scratch import scratch_path
-from starcast.sources.tables import read_table
+from starcast.sources.tables import read_record_lines, read_table
 from starcast.sources.text_lines import fingerprint
 
 
@@ -42,6 +42,5 @@ def activity_feature_refresh(spark: SparkSession, data_dir: str, output: str | N
     """Add a delivery to the stored review, tip, photo and check-in features, without the old activity."""
     features = ActivityFeatures(spark, output or scratch_path(spark, "activity-features"))
     features.store(*(read_table(spark, data_dir, name) for name in ("reviews", "tips", "photos", "checkins")))
-    delivery = read_table(spark, data_dir, "json_lines")
-    features.add(fingerprint(delivery), delivery)
+    features.add(read_record_lines(spark, data_dir))
     return features.read()

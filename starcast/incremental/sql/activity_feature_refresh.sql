@@ -1,8 +1,10 @@
 -- The activity features of the four tables extended by the delivery.
 WITH delivered AS (
     SELECT kind, true AS is_added, line_no, doc ->> 'business_id' AS business_id,
-           try_cast(doc ->> 'useful' AS BIGINT) AS useful, try_cast(doc ->> 'funny' AS BIGINT) AS funny,
-           try_cast(doc ->> 'cool' AS BIGINT) AS cool, try_cast(doc ->> 'likes' AS BIGINT) AS likes,
+           try_cast(doc ->> 'useful' AS DECIMAL(38, 12))::DOUBLE AS useful,
+           try_cast(doc ->> 'funny' AS DECIMAL(38, 12))::DOUBLE AS funny,
+           try_cast(doc ->> 'cool' AS DECIMAL(38, 12))::DOUBLE AS cool,
+           try_cast(doc ->> 'likes' AS DECIMAL(38, 12))::DOUBLE AS likes,
            doc ->> 'text' AS text, doc ->> 'label' AS label,
            list_sum([try_cast(visits AS BIGINT) FOR visits IN json_extract_string(doc, '$.time.*')]) AS visits
     FROM $json_documents WHERE status = 'ok' AND kind IN ('review', 'tip', 'photo', 'checkin')),

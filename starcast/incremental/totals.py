@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.features import activity
-from starcast.features.columns import BUSINESS_TIPS, CHECKINS, PHOTOS, REVIEW_VOTES
-from starcast.operators.joins import lookup, merge_on_key
+from starcast.features.columns import BUSINESS_TIPS, CHECKINS, PHOTOS, REVIEW_VOTES, VOTES
+from starcast.operators.joins import merge_on_key, stack
 from starcast.ratings.statistics import (
     PRIOR_WEIGHT,
     SIDES,
@@ -17,7 +17,7 @@ from starcast.ratings.statistics import (
 from starcast.sources.json_records import delivered_records
 from starcast.sources.keyed_table import INITIAL_LOAD, LAST_KNOWN, SUM, KeyedTable
 from starcast.sources.rating_csv import parse_ratings
-from starcast.sources.text_lines import accepted
+from starcast.sources.text_lines import accepted, unapplied_files
 
 
 class RatingStatistics:
@@ -36,14 +36,14 @@ class RatingStatistics:
         self.table.update(INITIAL_LOAD, totals.selectExpr("*", "0L AS added_count"))
 
     def add(self, lines: DataFrame) -> None:
-        """Count the usable lines of every file whose name has not been applied yet."""
-        applied = self.table.read().where("side = 'file'").selectExpr("entity_id AS file_name")
-        ratings = lookup(accepted(parse_ratings(lines)), applied, "file_name", how="left_anti")
-        entries = ratings.selectExpr(
-            "stack(3, 'user', user_id, 'business', business_id, 'file', file_name) AS (side, entity_id)", "stars"
-        )
-        totals = rating_totals(entries, *self.table.keys).selectExpr("*", "rating_count AS added_count")
-        self.table.update(f"files-{self.table.step_count()}", totals)
+        """Count the usable lines of every file that has not been applied yet, by its name and content."""
+        applied = self.table.read().where("side = 'file'").selectExpr("entity_id AS file_id")
+        lines, files = unapplied_files(lines, applied)
+        if not files.isEmpty():
+            totals = rating_totals(per_side(accepted(parse_ratings(lines)), "stars"), *self.table.keys)
+            receipts = files.selectExpr("'file' AS side", "file_id AS entity_id")
+            entries = stack([totals.selectExpr("*", "rating_count AS added_count"), receipts])
+            self.table.update(f"files-{self.table.step_count()}", entries)
 
     def read(self, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
         """Per user and business: its ratings, how many of them deliveries added, and its smoothed mean."""
@@ -53,30 +53,37 @@ class RatingStatistics:
 
 
 class ActivityFeatures:
-    """The stored review, tip, photo and check-in totals of every business."""
+    """The stored review, tip, photo and check-in totals of every business.
+
+    Applied files are rows of the same table, with a ``file_id`` and no business.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ("business_id",), SUM, {"checkin_total": LAST_KNOWN})
+        self.table = KeyedTable(spark, path, ("business_id", "file_id"), SUM, {"checkin_total": LAST_KNOWN})
 
     def store(self, reviews: DataFrame, tips: DataFrame, photos: DataFrame, checkins: DataFrame) -> None:
         """Fill the table from the four activity tables, unless it was filled before."""
         self.table.update(INITIAL_LOAD, _activity_totals(reviews, tips, photos, checkins, added_count="0L"))
 
-    def add(self, name: str, delivery: DataFrame) -> None:
-        """Count the usable activity lines of the delivery called ``name``, unless it was applied before."""
+    def add(self, delivery: DataFrame) -> None:
+        """Count the usable activity lines of every file that has not been applied yet, by its name and content."""
+        lines, files = unapplied_files(delivery, self.table.read().select("file_id").dropna())
+        if files.isEmpty():
+            return
         records = (
-            accepted(delivered_records(delivery, "review", skipped=["review_id", "user_id", "text", "posted_at"])),
-            accepted(delivered_records(delivery, "tip", skipped=["posted_at"])),
-            accepted(delivered_records(delivery, "photo", skipped=["photo_id", "caption"])),
-            accepted(delivered_records(delivery, "checkin")),
+            delivered_records(lines, "review", ["review_id", "user_id", "text", "posted_at"], fractional=VOTES),
+            delivered_records(lines, "tip", ["posted_at"], fractional=["likes"]),
+            delivered_records(lines, "photo", ["photo_id", "caption"]),
+            delivered_records(lines, "checkin"),
         )
         added_count = " + ".join(f"coalesce({kind}_count, 0)" for kind in ("review", "tip", "photo", "checkin"))
-        self.table.update(name, _activity_totals(*records, added_count=added_count))
+        totals = _activity_totals(*map(accepted, records), added_count=added_count)
+        self.table.update(f"files-{self.table.step_count()}", stack([totals, files]))
 
     def read(self) -> DataFrame:
         """Per business: how many records deliveries added, and its thirteen activity features."""
         features = activity.from_totals([*REVIEW_VOTES, *CHECKINS, *BUSINESS_TIPS, *PHOTOS])
-        return self.table.read().selectExpr("business_id", "added_count", *features)
+        return self.table.read().where("file_id IS NULL").selectExpr("business_id", "added_count", *features)
 
 
 def _activity_totals(
@@ -88,4 +95,5 @@ def _activity_totals(
         activity.photo_totals(photos),
         activity.checkin_totals(checkins),
     ]
-    return merge_on_key(sources, "business_id").selectExpr("*", f"{added_count} AS added_count")
+    totals = merge_on_key(sources, "business_id")
+    return totals.selectExpr("*", f"{added_count} AS added_count", "string(NULL) AS file_id")

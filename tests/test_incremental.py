@@ -4,12 +4,19 @@ import json
 import shutil
 from functools import partial
 
+import numpy as np
 import pytest
 
 from starcast.catalog import table_jobs
+from starcast.features.columns import QUANTITIES
+from starcast.features.pairs import FeatureStore
+from starcast.incremental.features import FeatureLedger
 from starcast.incremental.totals import ActivityFeatures, RatingStatistics
 from starcast.incremental.upserts import BusinessProfiles
+from starcast.plans.rescoring import rescore
+from starcast.sources.json_records import KINDS, load_record_lines
 from starcast.sources.schemas import TABLES
+from starcast.sources.tables import Site, read_record_lines, read_site, read_table
 from tests.helpers import (
     assert_rows,
     assert_same_table,
@@ -43,7 +50,8 @@ def reruns(spark, awkward_dir, tmp_path_factory):
 
 
 def json_delivery(spark, kind, *records):
-    return source_table(spark, "json_lines", ({"kind": kind, "line": json.dumps(record)} for record in records))
+    lines = source_table(spark, "json_lines", ({"kind": kind, "line": json.dumps(record)} for record in records))
+    return lines.withColumn("file_name", lines.kind)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -68,8 +76,8 @@ def test_the_newest_check_in_record_outlasts_later_activity(spark, tmp_path):
     site = site_of(spark, checkins=[{"business_id": "b", "time": {"Mon-0": 9}, "line_no": 99}])
     features = ActivityFeatures(spark, str(tmp_path))
     features.store(site.reviews, site.tips, site.photos, site.checkins)
-    features.add("first", json_delivery(spark, "checkin", {"business_id": "b", "time": {"Mon-0": 4}}))
-    features.add("second", json_delivery(spark, "review", {"business_id": "b", "useful": "3"}, {"business_id": "b"}))
+    features.add(json_delivery(spark, "checkin", {"business_id": "b", "time": {"Mon-0": 4}}))
+    features.add(json_delivery(spark, "review", {"business_id": "b", "useful": "3"}, {"business_id": "b"}))
     assert_rows(features.read().select("added_count", "checkin_total", "review_useful_avg"), [(3, 4, 1.5)])
 
 
@@ -81,3 +89,47 @@ def test_an_old_delivery_that_comes_again_does_not_undo_a_newer_one(spark, tmp_p
     assert_rows(profiles.table.read().select("business_id", "name", "state"), [("b", "newer", None)])
     set_aside = [(1, '{"business_id": 7}', "missing_field", name) for name in ("older", "newer")]
     assert_rows(spark.read.parquet(profiles.quarantine), set_aside)
+
+
+def test_a_file_name_that_is_used_again_for_other_ratings_counts(spark, tmp_path):
+    statistics = RatingStatistics(spark, str(tmp_path))
+    statistics.store(ratings_table(spark, []))
+    for rating in ("u,b,1", "u,b,5", "u,b,1"):
+        lines = ({"file_name": "ratings.csv", "line": line} for line in ("header", rating))
+        statistics.add(source_table(spark, "rating_lines", lines))
+    assert_rows(statistics.read(), [("business", "b", 2, 2, 3, 3), ("user", "u", 2, 2, 3, 3)])
+
+
+def test_a_delivery_that_comes_again_with_more_files_adds_only_those(spark, tmp_path):
+    site, features = site_of(spark), ActivityFeatures(spark, str(tmp_path))
+    features.store(site.reviews, site.tips, site.photos, site.checkins)
+    reviews = json_delivery(spark, "review", *[{"business_id": "b", "useful": 2.5}] * 2)
+    features.add(reviews)
+    renumbered = reviews.withColumn("line_no", reviews.line_no + 1)
+    features.add(json_delivery(spark, "user", {"user_id": "u"}).union(renumbered))
+    features.add(reviews.union(json_delivery(spark, "tip", {"user_id": "u", "business_id": "b", "likes": "1.5"})))
+    assert_rows(features.read().select("added_count", "review_useful_avg", "biz_tip_likes_avg"), [(3, 2.5, 1.5)])
+
+
+def test_a_delivery_gives_the_features_of_the_extended_tables_and_counts_once(spark, data_dir, model, tmp_path):
+    delivery, pairs = read_record_lines(spark, data_dir), read_table(spark, data_dir, "ratings_test")
+    rejected = load_record_lines(delivery, f"{tmp_path}/loaded").where("status != 'ok'").count()
+
+    def extended(name):
+        added = spark.read.parquet(f"{tmp_path}/loaded/{name}")
+        later = added.withColumn("line_no", added.line_no + 2**60) if "line_no" in added.columns else added
+        return read_table(spark, data_dir, name).unionByName(later)
+
+    sites = read_site(spark, data_dir), Site(**{kind.table: extended(kind.table) for kind in KINDS.values()})
+    old, new = (FeatureStore.build(site, model.clusters).attach(pairs).toArrow().sort_by("line_no") for site in sites)
+    ledger = FeatureLedger(spark, f"{tmp_path}/ledger", model.clusters, model.as_of)
+    ledger.store(sites[0])
+    ledger.apply(delivery)
+    before, after = ledger.apply(delivery)
+    assert_same_table(before.attach(pairs), old)
+    assert_same_table(after.attach(pairs), new)
+    assert spark.read.parquet(ledger.quarantine).count() == rejected
+
+    moved = np.column_stack([np.abs(new[name].to_numpy() - old[name].to_numpy()) > 1e-9 for name in QUANTITIES])
+    named = rescore(pairs, model.trees, before, after).toArrow().sort_by("line_no")["changed_features"].to_pylist()
+    assert moved.any() and named == [np.array(QUANTITIES)[row].tolist() for row in moved]
