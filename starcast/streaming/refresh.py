@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.evaluation.errors import overall_rmse
-from starcast.models.rating_model import RatingModel, TrainingSet
+from starcast.models.rating_model import PROGRESS_FOLDER, RatingModel, TrainingSet
 from starcast.models.settings import FULL, TreeSettings
 from starcast.sources.files import replace_table
 from starcast.sources.keyed_table import KeyedTable
+from starcast.sources.schemas import RATINGS
 from starcast.sources.tables import small_table
 from starcast.streaming.runtime import keep_current
 
 log = logging.getLogger(__name__)
 
-# Waiting for this much growth keeps the cost of all trainings together proportional to the ratings.
-MIN_GROWTH = 0.1
-
 DECISION = """batch_no bigint, training_rows bigint, held_out_rmse double, is_promoted boolean,
               serving_batch_no bigint, serving_rmse double"""
 
@@ -27,13 +25,13 @@ DECISION = """batch_no bigint, training_rows bigint, held_out_rmse double, is_pr
 class ModelRefresh:
     """Retrains on all ratings so far, and serves the new model only if its held-out error is lower.
 
-    A batch leads to a training if the ratings have grown by ``min_growth`` since the last one. The record of a
-    decision names the serving model, so writing that record is what replaces the model. Errors are compared
-    across restarts, so the held-out ratings must stay the same.
+    Every batch with new ratings leads to a training, so the stream's interval is what limits the cost. The serving
+    model is scored anew for each comparison, since held-out ratings and features may change at a restart. The record
+    of a decision names the serving model, so writing that record is what replaces the model.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: TreeSettings = FULL, min_growth: float = MIN_GROWTH):
-        self.spark, self.path, self.settings, self.min_growth = spark, path, settings, min_growth
+    def __init__(self, spark: SparkSession, path: str, settings: TreeSettings = FULL):
+        self.spark, self.path, self.settings = spark, path, settings
         self.decisions = KeyedTable(spark, f"{path}/decisions", ("batch_no",))
 
     def follow(self, ratings: DataFrame, held_out: TrainingSet, every: str | None = None) -> StreamingQuery:
@@ -54,23 +52,28 @@ class ModelRefresh:
     def _take_in(self, held_out: TrainingSet, batch: DataFrame, number: int) -> DataFrame:
         replace_table(batch, f"{self.path}/ratings/batch={number}")
         history, last = self.spark.read.parquet(f"{self.path}/ratings").drop("batch"), self._last_decision()
-        trained_on = last.training_rows if last else 0
-        is_due = history.count() - trained_on >= max(1, trained_on * self.min_growth)
+        is_due = history.count() > (last.training_rows if last else 0)
         return small_table(self.spark, [self._decide(history, held_out, number, last)] if is_due else [], DECISION)
 
     def _decide(self, history: DataFrame, held_out: TrainingSet, number: int, last: Row | None) -> tuple:
-        model = TrainingSet.from_store(held_out.store, history).fit(self.settings)
+        model = TrainingSet.from_store(held_out.store, history).fit(self.settings, f"{self.path}/{PROGRESS_FOLDER}")
         error = overall_rmse(model.trees.predict(held_out.rows))
         if error is None:
             raise ValueError("there are no held-out ratings to judge a model by")
 
-        is_promoted = last is None or error < last.serving_rmse
+        serving_error = last and self._serving_error(held_out)
+        is_promoted = last is None or error < serving_error
         if is_promoted:
             model.save(self.spark, self._model_path(number))
-        serving = (number, error) if is_promoted else (last.serving_batch_no, last.serving_rmse)
+        serving = (number, error) if is_promoted else (last.serving_batch_no, serving_error)
         log.info("batch %d: held-out RMSE %.6f; serving the model of batch %d", number, error, serving[0])
         return number, model.trees.scaling.row_count, error, is_promoted, *serving
 
+    def _serving_error(self, held_out: TrainingSet) -> float:
+        serving = self.serving_model()
+        ratings = held_out.rows.select(*RATINGS)
+        return overall_rmse(serving.predict(ratings, held_out.store.with_clusters(serving.clusters)))
+
     def _last_decision(self) -> Row | None:
         return self.read().orderBy(F.desc("batch_no")).first() if self.decisions.step_count() else None
 

@@ -17,7 +17,15 @@ from starcast.streaming.ingest import ReviewIngest
 from starcast.streaming.refresh import ModelRefresh
 from starcast.streaming.runtime import STATE_SETTINGS, stream_table
 from starcast.streaming.serving import LiveScoring
-from tests.helpers import assert_rows, assert_same_table, defined_result, run_together, source_frame, write_records
+from tests.helpers import (
+    assert_rows,
+    assert_same_table,
+    defined_result,
+    ratings_table,
+    run_together,
+    source_frame,
+    write_records,
+)
 
 STREAMED_TABLES = {
     "stream_review_ingest": ["json_lines"],
@@ -116,15 +124,27 @@ def test_scoring_resumes_with_the_same_model(spark, sample_dir, training, model,
 def test_only_a_better_model_replaces_the_serving_one(spark, sample_dir, training, tmp_path):
     held_out = TrainingSet.from_store(training.store, read_table(spark, sample_dir, "ratings_test"))
     ratings = source_frame(sample_dir, "ratings_train").to_dict("records")
-    # The last arrival is made up for the test: it turns every rating upside down.
-    arrivals = [ratings[:60], ratings[60:], ratings[:10], [{**row, "stars": 6 - row["stars"]} for row in ratings]]
+    # The third arrival is made up for the test: it turns every rating upside down.
+    arrivals = [ratings[:60], ratings[60:], [{**row, "stars": 6 - row["stars"]} for row in ratings], ratings[:10]]
     refresh = ModelRefresh(spark, f"{tmp_path}/refresh", replace(QUICK, trees=2))
     for arrival in arrivals:
         deliver(tmp_path, "ratings_train", arrival)
         refresh.follow(stream_table(spark, str(tmp_path), "ratings_train"), held_out).awaitTermination()
 
     decisions = refresh.read().orderBy("batch_no")
-    expected = [(0, 60, True, 0), (1, len(ratings), True, 1), (3, 2 * len(ratings) + 10, False, 1)]
+    expected = [(0, 60, True, 0), (1, len(ratings), True, 1)]
+    expected += [(2, 2 * len(ratings), False, 1), (3, 2 * len(ratings) + 10, False, 1)]
     assert_rows(decisions.select("batch_no", "training_rows", "is_promoted", "serving_batch_no"), expected)
     serving_rmse = overall_rmse(refresh.serving_model().trees.predict(held_out.rows))
     assert serving_rmse == pytest.approx(min(row.held_out_rmse for row in decisions.collect()))
+
+
+def test_after_a_restart_both_models_are_judged_on_the_new_held_out_ratings(spark, training, tmp_path):
+    # These ratings are made up for the test. The second model is off by 0.5, the first by 3 at first and then by 0.
+    refresh = ModelRefresh(spark, f"{tmp_path}/refresh", replace(QUICK, trees=1))
+    for line_no, (arriving, true_stars) in enumerate([(4.0, 1.0), (3.0, 4.0)]):
+        rating = {"line_no": line_no, "user_id": "u", "business_id": "b", "stars": arriving}
+        deliver(tmp_path, "ratings_train", [rating])
+        held_out = TrainingSet.from_store(training.store, ratings_table(spark, [("u", "b", true_stars)]))
+        refresh.follow(stream_table(spark, str(tmp_path), "ratings_train"), held_out).awaitTermination()
+    assert_rows(refresh.read(), [(0, 1, 3, True, 0, 3), (1, 2, 0.5, False, 0, 0)])
