@@ -1,99 +1,50 @@
 """User and business averages as they stood before each review, free of the later ratings that profiles include.
 
-These are running totals over time. A window per id would put a crowded id into one task, so the reviews of such
-an id are cut into evenly filled periods. Each period is summed on its own, and starts from the periods before it.
+These are running totals over time. A window per id would put a crowded id into one task, so the reviews are reduced to
+totals per id and instant, and those are accumulated over evenly filled ranges.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
+from starcast.operators.ordering import totals_before
 from starcast.ratings.statistics import PAIR
-from starcast.session import shuffle_partitions
+from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 
-# An id with fewer reviews than this is never cut into periods.
-CROWDED_FROM = 50_000
-PERIODS_PER_TASK = 8
-
 TOTALS = {"reviews": "count(*)", "rated": "count(stars)", "star_sum": "sum(stars)", "useful_sum": "sum(useful)"}
 
 
-def prior_review_features(reviews: DataFrame, crowded_from: int = CROWDED_FROM) -> DataFrame:
+def prior_review_features(reviews: DataFrame) -> DataFrame:
     """Per dated review, the count and means of the strictly earlier reviews of its business and of its user.
 
     Copies of a review count once, and reviews of the same instant do not see each other.
     """
     dated = reviews.where("posted_at IS NOT NULL").selectExpr(
-        "review_id",
-        *PAIR,
-        "bigint(cast(posted_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000) AS instant",
-        "nanvl(stars, NULL) AS stars",
-        "coalesce(useful, 0D) AS useful",
+        "review_id", *PAIR, "posted_at", "nanvl(stars, NULL) AS stars", "coalesce(useful, 0D) AS useful"
     )
     dated = materialize(dated.distinct(), "reviews")
-    with_business = _with_earlier_totals(dated, dated, "business_id", crowded_from).selectExpr(
-        *dated.columns,
+    by_user, by_business = side_by_side(dated.sparkSession, (partial(_earlier_totals, dated, key) for key in PAIR))
+    with_business = lookup(dated.drop("stars", "useful"), by_business, "business_id", "posted_at").selectExpr(
+        "review_id",
+        *PAIR,
+        "posted_at",
         "reviews AS business_prior_count",
         "try_divide(star_sum, rated) AS business_prior_stars",
         "try_divide(useful_sum, reviews) AS business_prior_useful",
     )
-    return _with_earlier_totals(with_business, dated, "user_id", crowded_from).selectExpr(
-        *with_business.drop("instant", "stars", "useful").columns,
+    return lookup(with_business, by_user, "user_id", "posted_at").selectExpr(
+        *with_business.drop("posted_at").columns,
         "reviews AS user_prior_count",
         "try_divide(star_sum, rated) AS user_prior_stars",
     )
 
 
-def _with_earlier_totals(rows: DataFrame, stored: DataFrame, key: str, crowded_from: int) -> DataFrame:
-    """Add the ``TOTALS`` of the earlier reviews of each ``key``. ``stored`` holds the same reviews, cheap to scan."""
-    period = _period(stored, key, crowded_from)
-    if period is None:
-        return _with_window_totals(rows, key)
-
-    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        stored.withColumn("period", period)
-        .where("period IS NOT NULL")
-        .groupBy(key, "period")
-        .agg(*(F.expr(total).alias(name) for name, total in TOTALS.items()))
-        .select(key, "period", *(F.sum(name).over(earlier).alias(f"start_{name}") for name in TOTALS))
-    )
-    # The reviews in a period of one instant do not see each other, so they need not meet in one task either.
-    apart = F.when(F.col("period") % 2 == 1, F.hash("review_id"))
-    within = _with_window_totals(rows.withColumn("period", period), key, "period", apart)
-    return lookup(within, materialize(starts, "period-starts"), key, "period").withColumns(
-        {name: F.expr(f"coalesce({name}, 0) + coalesce(start_{name}, 0)") for name in TOTALS}
-    )
-
-
-def _with_window_totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy("instant").rangeBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: F.expr(total).over(earlier) for name, total in TOTALS.items()})
-
-
-def _period(reviews: DataFrame, key: str, crowded_from: int) -> Column | None:
-    """The period of a review of a crowded id, and null for other reviews; ``None`` if no id is crowded.
-
-    Periods are cut at quantiles of time. Those instants get the odd numbers, and the spans between them the even.
-    """
-    count = shuffle_partitions(reviews.sparkSession) * PERIODS_PER_TASK
-    # At most ``count`` ids can each hold more than that part of the reviews.
-    is_crowded = F.col("count") > max(crowded_from, reviews.count() / count)
-    crowded = [found[key] for found in reviews.groupBy(key).count().where(is_crowded).collect()]
-    if not crowded:
-        return None
-    of_crowded = F.col(key).isin(crowded)
-    quantiles = F.percentile_approx("instant", [place / count for place in range(1, count)], 100 * count)
-    cuts = reviews.where(of_crowded).agg(F.array_distinct(quantiles)).first()[0]
-    return F.when(of_crowded, _bounds_up_to(F.col("instant"), [bound for cut in cuts for bound in (cut, cut + 1)]))
-
-
-def _bounds_up_to(value: Column, bounds: Sequence[int]) -> Column:
-    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
-    listed, steps = F.lit(bounds), F.lit([2**bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda known, step: known + F.when(F.get(listed, known + step - 1) <= value, step).otherwise(0)
-    )
+def _earlier_totals(reviews: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and instant with a review, the ``TOTALS`` of the reviews before it."""
+    instants = reviews.groupBy(key, "posted_at").agg(*(F.expr(f"{sql} AS own_{name}") for name, sql in TOTALS.items()))
+    earlier = totals_before(instants, [key], ["posted_at"], {name: F.col(f"own_{name}") for name in TOTALS})
+    return earlier.select(key, "posted_at", *TOTALS)

@@ -106,8 +106,8 @@ def common_members(pairs: DataFrame, first: DataFrame, second: DataFrame, member
         pairs = lookup(pairs, members.groupBy(owner).agg(F.count("*").alias(length)), owner, how="inner")
     pairs = materialize(pairs.selectExpr(first_owner, second_owner, "_first <= _second AS _walk_first"), "pairs")
 
-    from_first = lookup(pairs.where("_walk_first"), first, first_owner, how="inner")
-    from_second = lookup(pairs.where("NOT _walk_first"), second, second_owner, how="inner")
+    from_first = tiled_join(pairs.where("_walk_first"), first, first_owner)
+    from_second = tiled_join(pairs.where("NOT _walk_first"), second, second_owner)
     found = lookup(from_first, second, second_owner, member, how="inner").unionByName(
         lookup(from_second, first, first_owner, member, how="inner")
     )

@@ -35,11 +35,16 @@ def user_activity(cells: DataFrame) -> DataFrame:
     return cells.groupBy("user_id").agg(F.count("*").alias("activity"))
 
 
-def similarities(cells: DataFrame, min_shared: int = MIN_SHARED_USERS, busy_from: int = BUSY_FROM) -> DataFrame:
-    """Every positive Pearson correlation between two businesses with ``min_shared`` raters in common, both ways."""
+def similarities(
+    cells: DataFrame, min_shared: int = MIN_SHARED_USERS, busy_from: int = BUSY_FROM, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Every positive Pearson correlation between two businesses with ``min_shared`` raters in common, both ways.
+
+    Given a table of ``wanted`` businesses, only pairs with at least one of them are formed.
+    """
     if min_shared < 2:
         raise ValueError("a correlation needs at least two shared users")
-    sums = _shared_sums(cells, min_shared, busy_from)
+    sums = _shared_sums(_comparable_cells(cells, min_shared, wanted), min_shared, busy_from)
     spreads = sums.selectExpr("*", "n * sxx - sx * sx AS vx", "n * syy - sy * sy AS vy")
     varying = spreads.where(f"vx > {CONSTANT_TOLERANCE} * n * sxx AND vy > {CONSTANT_TOLERANCE} * n * syy")
     scored = varying.withColumn("similarity", comparable(F.expr("try_divide(n * sxy - sx * sy, sqrt(vx * vy))")))
@@ -48,8 +53,17 @@ def similarities(cells: DataFrame, min_shared: int = MIN_SHARED_USERS, busy_from
     )
 
 
+def _comparable_cells(cells: DataFrame, min_shared: int, wanted: DataFrame | None) -> DataFrame:
+    """The cells, marked ``is_wanted``, of the businesses that have enough raters and more than one number of stars."""
+    able = cells.groupBy("business_id").agg(F.expr(f"count(*) >= {min_shared} AND min(stars) < max(stars) AS able"))
+    able = able.where("able").select("business_id")
+    marks = (able if wanted is None else wanted.select("business_id").distinct()).withColumn("is_wanted", F.lit(True))
+    marked = marks if wanted is None else able.join(marks, "business_id", "left").fillna(False)
+    return materialize(lookup(cells, marked, "business_id", how="inner").select(*CELL, "is_wanted"), "cells")
+
+
 def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame:
-    """The ``MOMENTS`` summed over the shared raters of all businesses ``a < b`` that have enough of them.
+    """The ``MOMENTS`` summed over the shared raters of all businesses ``a`` and ``b`` that have enough, once a pair.
 
     Pairs are found through their shared raters, which would be quadratic in the most active users. So each business
     sets aside up to ``min_shared - 1`` busy raters, the busiest first. Two businesses with enough raters in common
@@ -65,14 +79,14 @@ def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame
     aside = materialize(aside.select(*CELL), "cells")
     by_business = aside.groupBy("business_id").agg(F.collect_list("user_id").alias("raters"))
     kept = lookup(cells, by_business, "business_id").where("raters IS NULL OR NOT array_contains(raters, user_id)")
-    kept = materialize(kept.selectExpr(*CELL, "coalesce(array_size(raters), 0) AS aside"), "cells")
+    kept = materialize(kept.selectExpr(*CELL, "is_wanted", "coalesce(array_size(raters), 0) AS aside"), "cells")
     found = materialize(_paired_sums(kept, min_shared), "pairs")
 
     # A rater whom both businesses set aside is counted on the side of a.
     by_a = lookup(found.select("a", "b"), aside.toDF("user_id", "a", "x"), "a", how="inner")
-    by_a = lookup(by_a, cells.toDF("user_id", "b", "y"), "user_id", "b", how="inner")
+    by_a = lookup(by_a, cells.select(*CELL).toDF("user_id", "b", "y"), "user_id", "b", how="inner")
     by_b = lookup(found.select("a", "b"), aside.toDF("user_id", "b", "y"), "b", how="inner")
-    by_b = lookup(by_b, kept.drop("aside").toDF("user_id", "a", "x"), "user_id", "a", how="inner")
+    by_b = lookup(by_b, kept.select(*CELL).toDF("user_id", "a", "x"), "user_id", "a", how="inner")
     late = stack([by_a, by_b]).selectExpr("a", "b", *(f"{term} AS {name}" for name, term in MOMENTS.items()))
     sums = stack([found, late]).groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in MOMENTS))
     return sums.where(F.col("n") >= min_shared)
@@ -80,10 +94,11 @@ def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame
 
 def _paired_sums(cells: DataFrame, min_shared: int) -> DataFrame:
     """The sums over ``cells`` for the pairs that may reach ``min_shared`` with the raters that were set ``aside``."""
-    left, right = cells.toDF("user_id", "a", "x", "aside_a"), cells.toDF("user_id", "b", "y", "aside_b")
+    left = cells.where("is_wanted").drop("is_wanted").toDF("user_id", "a", "x", "aside_a")
+    right = cells.toDF("user_id", "b", "y", "is_wanted", "aside_b")
     return (
         tiled_join(left, right, "user_id")
-        .where("a < b")
+        .where("a < b OR NOT is_wanted")
         .groupBy("a", "b", F.greatest("aside_a", "aside_b").alias("uncounted"))
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()))
         .where(F.col("n") + F.col("uncounted") >= min_shared)
@@ -109,7 +124,7 @@ def predict_from_neighbours(pairs: DataFrame, ratings: DataFrame, min_shared: in
     cells = stored_cells(ratings)
     mean = global_mean(cells)
     means = with_smoothed_mean(rating_totals(cells, "business_id"), mean).select("business_id", "smoothed_mean")
-    similar = materialize(similarities(cells, min_shared).drop("shared_users"), "similarities")
+    similar = materialize(similarities(cells, min_shared, wanted=pairs).drop("shared_users"), "similarities")
 
     rated = cells.selectExpr("user_id", "business_id AS neighbour_id", "stars")
     neighbours = common_members(pairs.select(*PAIR).distinct(), rated, similar, "neighbour_id")

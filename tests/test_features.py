@@ -106,8 +106,8 @@ def test_a_rerun_replaces_the_stored_feature_table(spark, sample_dir, awkward_di
     assert spark.read.parquet(str(tmp_path)).count() == defined_result(awkward_dir, "user_feature_table").num_rows
 
 
-def test_cutting_crowded_histories_into_periods_changes_nothing(spark, data_dir):
-    cut = prior_review_features(read_table(spark, data_dir, "reviews"), crowded_from=5)
+def test_cutting_crowded_histories_into_ranges_changes_nothing(spark, data_dir, unmerged_partitions):
+    cut = prior_review_features(read_table(spark, data_dir, "reviews"))
     assert_same_table(cut, defined_result(data_dir, "point_in_time_review_features"))
 
 

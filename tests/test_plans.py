@@ -53,6 +53,11 @@ def test_a_user_who_rated_everything_is_not_paired_up(spark):
     assert sorted(most_similar(everything.union(others)).collect()) == [("0", 1, "1", 3, 1), ("1", 1, "0", 3, 1)]
 
 
+def test_businesses_with_constant_stars_are_not_paired_up(spark):
+    columns = "id AS line_no", "string(id % 3) AS user_id", "string(id div 3) AS business_id", "4D AS stars"
+    assert most_similar(spark.range(600_000).selectExpr(*columns)).isEmpty()
+
+
 def test_business_features_never_read_review_texts(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(business_features(read_site(spark, sample_dir)))
