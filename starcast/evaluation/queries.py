@@ -6,6 +6,7 @@ They describe the smoothed-mean baseline, or the stored model at ``model_path``
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.evaluation import errors
+from starcast.evaluation.backtest import monthly_errors
 from starcast.evaluation.ranking import normalized_gain
 from starcast.evaluation.significance import error_gaps
 from starcast.models.baseline import Baseline
@@ -90,3 +91,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str, model_path: str |
 def ranking_quality(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """How well the predictions order each user's test businesses."""
     return normalized_gain(_scored(spark, data_dir, model_path))
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's error on each month's reviews when it has learned from earlier months only."""
+    return monthly_errors(read_table(spark, data_dir, "reviews"))

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.rating_model import stored_or_trained
-from starcast.models.settings import QUICK, TreeSettings
+from starcast.models.settings import FULL, TreeSettings
 from starcast.recommend.audiences import similar_audiences
+from starcast.recommend.hits import hit_rates
 from starcast.recommend.shortlists import SHORTLIST, best_unrated, rerank
 from starcast.recommend.similarity import most_similar, predict_from_neighbours
 from starcast.session import side_by_side
@@ -34,8 +35,14 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_unrated(read_table(spark, data_dir, "ratings_train"), read_table(spark, data_dir, "businesses"))
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how often the top ten name a business that the user went on to like, and how many they reach."""
+    train, test, businesses = (read_table(spark, data_dir, t) for t in ("ratings_train", "ratings_test", "businesses"))
+    return hit_rates(best_unrated(train, businesses), train, test, businesses)
+
+
 def model_recommendations(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """For every user, the ten of their fifty best candidates that the boosted model rates highest."""
     ratings, businesses = (read_table(spark, data_dir, name) for name in ("ratings_train", "businesses"))
