@@ -23,26 +23,24 @@ from starcast.plans.inputs import import_files
 from starcast.session import build_session
 from starcast.sources.files import replace_table, require_replaceable
 from starcast.sources.json_records import load_record_files, read_record_delivery
-from starcast.sources.rating_csv import load_rating_files
+from starcast.sources.rating_csv import load_rating_files, read_ratings
 from starcast.sources.schemas import TABLES
 from starcast.sources.scratch import discard_scratch
 from starcast.sources.tables import table_path
 from starcast.sources.text_lines import RejectedLineError, read_delivery
 
-# What ``run --full`` passes to the jobs that take these arguments.
-PRODUCTION_ARGUMENTS = {"settings": FULL, "space": FULL_SEARCH, "patience": PATIENCE, "quick": False}
-
 # The job arguments that each option of ``run`` can fill.
 JOB_OPTIONS = {
     "keep": {"output"},
     "model": {"model_path", "clusters_path"},
     "every": {"every"},
     "as_of": {"as_of"},
-    "full": set(PRODUCTION_ARGUMENTS),
+    "field": {"mapping"},
+    "quick": {"settings", "space", "named"},
 }
 
 # The tree settings that ``predict`` can override, with their types.
-TREE_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float}
+TREE_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float, "trees_per_round": int}
 
 # How each table of delivered lines is read from a folder of files.
 DELIVERY_READERS = {"rating_lines": read_delivery, "json_lines": read_record_delivery}
@@ -75,13 +73,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     arguments = parser.parse_args(argv)
     if arguments.command is _run:
         _check_run_arguments(parser, arguments)
+    if arguments.command is _predict and arguments.tune and (arguments.held_out or arguments.trees_per_round):
+        parser.error("--held-out and --trees-per-round do not apply to --tune")
     return arguments
 
 
 def _check_run_arguments(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    parameters = inspect.signature(table_jobs()[arguments.job]).parameters
     for option, names in JOB_OPTIONS.items():
-        if getattr(arguments, option) and names.isdisjoint(parameters):
+        if getattr(arguments, option) and names.isdisjoint(_job_parameters(arguments.job)):
             parser.error(f"{_flag(option)} does not apply to {arguments.job}")
     if arguments.every and not arguments.keep:
         parser.error("--every needs --keep, the folder in which the stream keeps its table")
@@ -92,10 +91,23 @@ def _check_run_arguments(parser: argparse.ArgumentParser, arguments: argparse.Na
             parser.error(f"{target} is a source table, and would be replaced")
 
 
+def _job_parameters(job: str) -> set[str]:
+    return set(inspect.signature(table_jobs()[job]).parameters)
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
+def _add_field_option(command: argparse.ArgumentParser) -> None:
+    def renaming(text: str) -> tuple[str, str]:
+        raw_name, column = text.rsplit("=", 1)
+        return raw_name, column
+
+    explanation = "let a JSON field of another name fill a column; may be repeated"
+    command.add_argument("--field", type=renaming, action="append", default=[], metavar="RAW=COLUMN", help=explanation)
+
+
 def _add_prediction_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
     predict = add_command("predict", help="train on a folder of raw files and predict a test file")
     score = add_command("score", help="predict a test file with a stored model")
@@ -105,7 +117,10 @@ def _add_prediction_commands(add_command: Callable[..., argparse.ArgumentParser]
         command.add_argument("test_file", help="CSV file of the pairs to predict")
         command.add_argument("output", help="folder for the predictions; earlier ones are replaced")
         command.add_argument("--unrated", action="store_true", help="the test file has no stars; report no error")
-    predict.add_argument("--save-model", metavar="FOLDER", help="keep the model for later scoring")
+        command.add_argument("--in-order", action="store_true", help="write predictions in the test file's order")
+        _add_field_option(command)
+    predict.add_argument("--save-model", metavar="FOLDER", help="keep the model, and resume a stopped run from there")
+    predict.add_argument("--held-out", metavar="FILE", help="halt when the error on these ratings stops improving")
     predict.add_argument("--as-of", default=DEFAULT_AS_OF, **AS_OF_OPTION)
     predict.add_argument("--quick", action="store_true", help="use light settings that train in seconds")
     predict.add_argument("--tune", action="store_true", help="search the settings and stop early")
@@ -126,6 +141,7 @@ def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> N
     importer.add_argument("data_folder", help="folder of raw files")
     importer.add_argument("test_file", help="CSV file of held-out ratings")
     importer.add_argument("data_dir", help="folder for the source tables; earlier ones are replaced")
+    _add_field_option(importer)
     importer.set_defaults(command=_import)
 
     delivery = add_command("import-delivery", help="turn delivered files into the table of lines that jobs apply")
@@ -139,6 +155,8 @@ def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> N
         loader.add_argument("folder", help="folder of delivered files")
         loader.add_argument("output", help="folder for the typed tables; earlier ones are replaced")
         loader.add_argument("--strict", action="store_true", help="fail on any unusable line")
+        if load is load_record_files:
+            _add_field_option(loader)
         loader.set_defaults(command=partial(_load, load))
 
 
@@ -158,29 +176,35 @@ def _add_run_command(add_command: Callable[..., argparse.ArgumentParser]) -> Non
     run.add_argument("--model", metavar="FOLDER", help="a stored model to use, not the baseline or a new one")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, as in '5 minutes'")
     run.add_argument("--as-of", **AS_OF_OPTION)
-    run.add_argument("--full", action="store_true", help="train with the production settings, not the light ones")
+    run.add_argument("--quick", action="store_true", help="use light settings that train in seconds")
+    _add_field_option(run)
     run.set_defaults(command=_run)
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     paths = arguments.data_folder, arguments.test_file, arguments.output
-    options = {"labelled": not arguments.unrated, "model_path": arguments.save_model, "as_of": arguments.as_of}
-    return prediction.predict_from_files(spark, *paths, _trainer(arguments), **options).report
+    options = {"model_path": arguments.save_model, "as_of": arguments.as_of, **_file_options(arguments)}
+    return prediction.predict_from_files(spark, *paths, _trainer(spark, arguments), **options).report
+
+
+def _file_options(arguments: argparse.Namespace) -> dict:
+    return {"labelled": not arguments.unrated, "mapping": dict(arguments.field), "in_order": arguments.in_order}
 
 
-def _trainer(arguments: argparse.Namespace) -> prediction.Trainer:
+def _trainer(spark: SparkSession, arguments: argparse.Namespace) -> prediction.Trainer:
+    space, patience = (QUICK_SEARCH, QUICK_PATIENCE) if arguments.quick else (FULL_SEARCH, PATIENCE)
     fixed = {name: value for name in TREE_OPTIONS if (value := getattr(arguments, name)) is not None}
     if not arguments.tune:
         settings = replace(QUICK if arguments.quick else FULL, **fixed)
-        return prediction.with_settings(settings.penalized() if arguments.penalized else settings)
-    space, patience = (QUICK_SEARCH, QUICK_PATIENCE) if arguments.quick else (FULL_SEARCH, PATIENCE)
+        held_out = read_ratings(spark, arguments.held_out) if arguments.held_out else None
+        return prediction.with_settings(settings.penalized() if arguments.penalized else settings, held_out, patience)
     space = replace(space, **{name: (value, value) for name, value in fixed.items()})
     return prediction.with_tuning(space.penalized() if arguments.penalized else space, patience)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     paths = arguments.model, arguments.data_folder, arguments.test_file, arguments.output
-    return prediction.score_files(spark, *paths, labelled=not arguments.unrated).report
+    return prediction.score_files(spark, *paths, **_file_options(arguments)).report
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -188,7 +212,7 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> dict:
-    return import_files(spark, arguments.data_folder, arguments.test_file, arguments.data_dir)
+    return import_files(spark, arguments.data_folder, arguments.test_file, arguments.data_dir, dict(arguments.field))
 
 
 def _import_delivery(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -197,21 +221,22 @@ def _import_delivery(spark: SparkSession, arguments: argparse.Namespace) -> dict
 
 
 def _load(load: Callable, spark: SparkSession, arguments: argparse.Namespace) -> dict:
-    outcomes = load(spark, arguments.folder, arguments.output, arguments.strict)
+    options = {"mapping": dict(arguments.field)} if "field" in arguments else {}
+    outcomes = load(spark, arguments.folder, arguments.output, arguments.strict, **options)
     return dict(sorted(outcomes.groupBy("status").count().collect()))
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     require_replaceable(spark, arguments.result)
-    job = table_jobs()[arguments.job]
+    job = table_jobs(arguments.quick)[arguments.job]
     offered = {
         "output": arguments.keep,
         "every": arguments.every,
         "as_of": arguments.as_of or DEFAULT_AS_OF,
         "model_path": arguments.model,
         "clusters_path": arguments.model and f"{newest_version(spark, arguments.model)}/{CLUSTERS_FILE}",
-        **(PRODUCTION_ARGUMENTS if arguments.full else {}),
+        "mapping": dict(arguments.field),
     }
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    taken = {name: value for name, value in offered.items() if value and name in _job_parameters(arguments.job)}
     result = replace_table(job(spark, arguments.data_dir, **taken), arguments.result)
     return {"row_count": result.count(), "columns": result.columns}

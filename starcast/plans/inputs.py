@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import side_by_side
 from starcast.sources.files import matching_paths, replace_table
-from starcast.sources.json_records import KINDS, read_records
+from starcast.sources.json_records import KINDS, FieldMapping, read_records
 from starcast.sources.rating_csv import read_ratings
 from starcast.sources.schemas import TABLES
 from starcast.sources.tables import Site, read_site, read_table, table_path
@@ -49,6 +49,7 @@ class JobInputs:
         data_folder: str,
         test_file: str,
         labelled: bool = True,
+        mapping: FieldMapping = None,
         patterns: Mapping[str, str] = FILE_PATTERNS,
     ) -> "JobInputs":
         """Parse two CSV and six JSON-lines inputs, each once, and stop at any unusable line.
@@ -56,7 +57,7 @@ class JobInputs:
         Unless ``labelled``, the test file needs no stars.
         """
         reads = [
-            partial(read_site_files, spark, data_folder, patterns),
+            partial(read_site_files, spark, data_folder, mapping, patterns),
             partial(read_ratings, spark, _only_match(spark, f"{data_folder}/{patterns['ratings']}")),
             partial(read_ratings, spark, _only_match(spark, test_file), labelled),
         ]
@@ -69,15 +70,22 @@ class JobInputs:
         return cls(read_site(spark, data_dir), train, test)
 
 
-def read_site_files(spark: SparkSession, data_folder: str, patterns: Mapping[str, str] = FILE_PATTERNS) -> Site:
+def read_site_files(
+    spark: SparkSession, data_folder: str, mapping: FieldMapping = None, patterns: Mapping[str, str] = FILE_PATTERNS
+) -> Site:
     """Parse the six JSON-lines inputs of a data folder, keeping the fields that features are made of."""
     paths = {kind: _only_match(spark, f"{data_folder}/{patterns[kind]}") for kind in KINDS}
-    reads = (partial(read_records, spark, path, kind, UNUSED_FIELDS.get(kind, ())) for kind, path in paths.items())
+    reads = (partial(read_records, spark, paths[kind], kind, UNUSED_FIELDS.get(kind, ()), mapping) for kind in paths)
     return Site(**{KINDS[kind].table: table for kind, table in zip(paths, side_by_side(spark, reads))})
 
 
 def import_files(
-    spark: SparkSession, data_folder: str, test_file: str, data_dir: str, patterns: Mapping[str, str] = FILE_PATTERNS
+    spark: SparkSession,
+    data_folder: str,
+    test_file: str,
+    data_dir: str,
+    mapping: FieldMapping = None,
+    patterns: Mapping[str, str] = FILE_PATTERNS,
 ) -> dict[str, int]:
     """Store the eight raw inputs, with all their fields, as source tables in ``data_dir``; return their row counts.
 
@@ -88,7 +96,8 @@ def import_files(
         "ratings_test": partial(read_ratings, spark, _only_match(spark, test_file)),
     }
     for name, kind in KINDS.items():
-        reads[kind.table] = partial(read_records, spark, _only_match(spark, f"{data_folder}/{patterns[name]}"), name)
+        path = _only_match(spark, f"{data_folder}/{patterns[name]}")
+        reads[kind.table] = partial(read_records, spark, path, name, mapping=mapping)
     tables = dict(zip(reads, side_by_side(spark, reads.values())))
 
     def store(name: str) -> int:

@@ -5,6 +5,7 @@ import json
 import logging
 import time
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -13,22 +14,32 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.errors import error_report
 from starcast.features.profiles import DEFAULT_AS_OF
-from starcast.models.learners import Trees, fit_trees
-from starcast.models.rating_model import RatingModel, TrainingSet
+from starcast.models.boosting import BoostedTrees
+from starcast.models.learners import Training
+from starcast.models.rating_model import PROGRESS_FOLDER, RatingModel, TrainingSet
 from starcast.models.settings import FULL, TreeSettings
-from starcast.models.tuning import FULL_SEARCH, PATIENCE, SearchSpace, fit_with_early_stopping, random_search
+from starcast.models.tuning import (
+    FULL_SEARCH,
+    PATIENCE,
+    SearchSpace,
+    best_round,
+    fit_with_early_stopping,
+    grow_while_improving,
+    random_search,
+)
 from starcast.operators.joins import lookup
 from starcast.plans.inputs import JobInputs, read_site_files
 from starcast.ratings.statistics import PAIR
 from starcast.sources.files import REPORT_FILE, require_replaceable, write_json
+from starcast.sources.json_records import FieldMapping
 from starcast.sources.predictions_csv import read_predictions, write_predictions
 from starcast.sources.rating_csv import read_ratings
 from starcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Turns training rows into fitted trees and an account of how they were trained.
-Trainer = Callable[[DataFrame], tuple[Trees, dict]]
+# Takes the training set and the folder for its progress, if any, and gives trees and an account of their training.
+Trainer = Callable[[TrainingSet, str | None], tuple[BoostedTrees, dict]]
 
 
 @dataclass(frozen=True)
@@ -39,17 +50,31 @@ class JobResult:
     report: dict
 
 
-def with_settings(settings: TreeSettings = FULL) -> Trainer:
-    """Train once on all rows."""
-    return lambda rows: (fit_trees(rows, settings), {"settings": asdict(settings)})
+def with_settings(
+    settings: TreeSettings = FULL, held_out: DataFrame | None = None, patience: int = PATIENCE
+) -> Trainer:
+    """Train once on all rows. Given ``held_out`` ratings, halt when ``patience`` runs out and keep the best round."""
+
+    def train(training: TrainingSet, progress: str | None) -> tuple[BoostedTrees, dict]:
+        with closing(Training(training.rows, settings, progress=progress)) as fit:
+            if held_out is None:
+                trees = fit.grow_to(settings.trees)
+            else:
+                described = TrainingSet.from_store(training.store, held_out).rows
+                trees, errors = grow_while_improving(fit, described, patience)
+                trees = trees.first_trees(best_round(errors, patience))
+        kept, used = min(fit.resumed_from, trees.tree_count), trees.tree_count
+        return trees, {"settings": asdict(settings), "trees_kept": kept, "trees_added": used - kept, "trees_used": used}
+
+    return train
 
 
 def with_tuning(space: SearchSpace = FULL_SEARCH, patience: int = PATIENCE) -> Trainer:
     """Search for settings, and refit the winner with early stopping."""
 
-    def train(rows: DataFrame) -> tuple[Trees, dict]:
-        best = random_search(rows, space).best
-        trees = fit_with_early_stopping(rows, best.settings, patience).trees
+    def train(training: TrainingSet, progress: str | None) -> tuple[BoostedTrees, dict]:
+        best = random_search(training.rows, space, progress=progress).best
+        trees = fit_with_early_stopping(training.rows, best.settings, patience, progress=progress).trees
         return trees, {
             "search": asdict(space),
             "settings": asdict(best.settings),
@@ -68,20 +93,22 @@ def run_job(
     train: Trainer,
     model_path: str | None = None,
     as_of: datetime.date = DEFAULT_AS_OF,
+    in_order: bool = False,
 ) -> JobResult:
     """Run the job and replace any earlier predictions at ``output``. Test rows take no part in training.
 
-    With a ``model_path``, the model is kept there for :func:`score_files`.
+    With a ``model_path``, the trees are kept there as they grow, so that a stopped job goes on where it was, and the
+    finished model is kept for :func:`score_files`. With ``in_order``, predictions follow the test file's order.
     """
     started = time.monotonic()
     require_replaceable(spark, output)
     inputs = read_inputs()
     training = TrainingSet.prepare(inputs.site, inputs.train, as_of)
-    trees, account = train(training.rows)
+    trees, account = train(training, model_path and f"{model_path}/{PROGRESS_FOLDER}")
     model = training.model(trees)
     if model_path:
         model.save(spark, model_path)
-    return _publish(model.predict(inputs.test, training.store), output, started, account)
+    return _publish(model.predict(inputs.test, training.store), output, in_order, started, account)
 
 
 def predict_from_files(
@@ -91,24 +118,31 @@ def predict_from_files(
     output: str,
     train: Trainer | None = None,
     labelled: bool = True,
-    model_path: str | None = None,
-    as_of: datetime.date = DEFAULT_AS_OF,
+    mapping: FieldMapping = None,
+    **options,
 ) -> JobResult:
     """:func:`run_job` on a folder of raw files and a test file, by default with the production settings."""
-    read_inputs = partial(JobInputs.from_files, spark, data_folder, test_file, labelled)
-    return run_job(spark, read_inputs, output, train or with_settings(), model_path, as_of)
+    read_inputs = partial(JobInputs.from_files, spark, data_folder, test_file, labelled, mapping)
+    return run_job(spark, read_inputs, output, train or with_settings(), **options)
 
 
 def score_files(
-    spark: SparkSession, model_path: str, data_folder: str, test_file: str, output: str, labelled: bool = True
+    spark: SparkSession,
+    model_path: str,
+    data_folder: str,
+    test_file: str,
+    output: str,
+    labelled: bool = True,
+    mapping: FieldMapping = None,
+    in_order: bool = False,
 ) -> JobResult:
     """Like :func:`predict_from_files`, but with a stored model. Nothing is fitted, and no training file is needed."""
     started = time.monotonic()
     require_replaceable(spark, output)
     model = RatingModel.load(spark, model_path)
     pairs = read_ratings(spark, test_file, labelled)
-    scored = model.predict(pairs, model.features_of(read_site_files(spark, data_folder)))
-    return _publish(scored, output, started, {"settings": asdict(model.trees.settings)})
+    scored = model.predict(pairs, model.features_of(read_site_files(spark, data_folder, mapping)))
+    return _publish(scored, output, in_order, started, {"settings": asdict(model.trees.settings)})
 
 
 def evaluate_files(spark: SparkSession, predictions_path: str, test_file: str) -> dict:
@@ -117,9 +151,9 @@ def evaluate_files(spark: SparkSession, predictions_path: str, test_file: str) -
     return error_report(lookup(read_ratings(spark, test_file), published, *PAIR))
 
 
-def _publish(scored: DataFrame, output: str, started: float, account: dict) -> JobResult:
+def _publish(scored: DataFrame, output: str, in_order: bool, started: float, account: dict) -> JobResult:
     predictions = materialize(scored, "predictions")
-    write_predictions(predictions, output)
+    write_predictions(predictions, output, in_order)
     report = {**error_report(predictions), "seconds": round(time.monotonic() - started, 1), **account}
     write_json(scored.sparkSession, f"{output}/{REPORT_FILE}", report)
     log.info("published predictions at %s: %s", output, json.dumps(report))

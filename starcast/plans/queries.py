@@ -1,24 +1,76 @@
-"""The whole job over a folder of source tables."""
+"""Whole jobs over a folder of source tables."""
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.tuning import QUICK_PATIENCE, QUICK_SEARCH, SearchSpace
+from starcast.incremental.features import FeatureLedger
+from starcast.models.learners import Training
+from starcast.models.rating_model import PROGRESS_FOLDER, RatingModel, TrainingSet, has_model
+from starcast.models.settings import FULL, TreeSettings
+from starcast.models.tuning import FULL_SEARCH, PATIENCE, SearchSpace
 from starcast.plans.inputs import JobInputs
-from starcast.plans.prediction import run_job, with_tuning
-from starcast.sources.scratch import scratch_path
+from starcast.plans.prediction import run_job, with_settings, with_tuning
+from starcast.plans.rescoring import rescore
+from starcast.sources.predictions_csv import read_predictions, write_predictions
+from starcast.sources.scratch import materialize, scratch_path
+from starcast.sources.tables import read_record_lines, read_site, read_table
 
 
 def tuned_rating_prediction_job(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    space: SearchSpace = QUICK_SEARCH,
-    patience: int = QUICK_PATIENCE,
+    space: SearchSpace = FULL_SEARCH,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Search tree settings, refit the winner with early stopping, then predict and publish the test ratings."""
     output = output or scratch_path(spark, "predictions")
     result = run_job(spark, partial(JobInputs.from_tables, spark, data_dir), output, with_tuning(space, patience))
     return result.predictions.withColumns({name: F.lit(result.report[name]) for name in ("cv_rmse", "trees_used")})
+
+
+def resumable_training_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = FULL
+) -> DataFrame:
+    """Train in two sittings that share only ``output``, and publish the predictions there in test order.
+
+    The first sitting ends at half the trees. Either may also be cut short at any point, and the job be run again.
+    Returns the published lines with their numbers.
+    """
+    output = output or scratch_path(spark, "resumed")
+    model_path, published = f"{output}/model", f"{output}/predictions"
+    rows = TrainingSet.from_tables(spark, data_dir).rows
+    with closing(Training(rows, settings, progress=f"{model_path}/{PROGRESS_FOLDER}")) as first_sitting:
+        first_sitting.grow_to(settings.trees // 2)
+
+    read_inputs = partial(JobInputs.from_tables, spark, data_dir)
+    report = run_job(spark, read_inputs, published, with_settings(settings), model_path, in_order=True).report
+    counts = {name: F.lit(report[name]) for name in ("trees_kept", "trees_added", "trees_used")}
+    return read_predictions(spark, published, number="row_no").withColumns(counts)
+
+
+def delivery_rescoring_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = FULL
+) -> DataFrame:
+    """Apply delivered records to the stored features, and score the test pairs again without retraining.
+
+    The first run trains the model and stores it and the features under ``output``; later ones read only the delivery
+    and the test pairs. The new predictions are published there too.
+    """
+    output = output or scratch_path(spark, "rescoring")
+    model_path = f"{output}/model"
+    if not has_model(spark, model_path):
+        training = TrainingSet.from_tables(spark, data_dir)
+        training.fit(settings, f"{model_path}/{PROGRESS_FOLDER}").save(spark, model_path)
+    model = RatingModel.load(spark, model_path)
+    ledger = FeatureLedger(spark, f"{output}/features", model.clusters, model.as_of)
+    ledger.store(read_site(spark, data_dir))
+    before, after = ledger.apply(read_record_lines(spark, data_dir))
+
+    pairs = read_table(spark, data_dir, "ratings_test").drop("stars")
+    rescored = materialize(rescore(pairs, model.trees, before, after), "predictions")
+    write_predictions(rescored, f"{output}/predictions")
+    return rescored

@@ -65,7 +65,8 @@ def own_scratch(spark, monkeypatch, tmp_path):
         "predict data test.csv",
         "predict data test.csv out extra",
         "run no_such_job data out",
-        "run postal_density data out --full",
+        "run postal_density data out --quick",
+        "predict data test.csv out --field no_column",
         "run postal_density data/ data/businesses.parquet/",
         "run stream_tip_stats data out --every 1min",
     ],
