@@ -33,13 +33,13 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """``records`` with their ``shard`` and their ``slot`` in it, gapless from 0 in the order of the keys.
 
-    Rows with the same key, or with none, share a shard and take neighbouring slots in any order; null sorts first.
-    Earlier columns named shard or slot are replaced. A shard is numbered by many tasks, however large it is.
+    Rows with the same key, or with none, share a shard and take neighbouring slots by a hash of their content; null
+    sorts first. Earlier columns named shard or slot are replaced. A large shard or key is numbered by many tasks.
     """
     rows = records.select(
         shard_of(F.col(key), weights).alias("shard"), F.col(key).alias("key"), F.struct("*").alias("record")
     )
-    ranked = with_rank(rows, ["shard"], ["key"], "rank")
+    ranked = with_rank(rows, ["shard"], ["key", F.xxhash64(F.col("record").cast("string"))], "rank")
     placed = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("rank") - 1)
     return ranked.select(placed.alias("record")).select("record.*")
 
