@@ -1,30 +1,35 @@
-"""The Spark side of boosting: the binned training rows, their residuals, and histograms of them."""
+"""The Spark side of boosting: the binned training rows, their residuals, and histograms of them.
 
-from collections.abc import Callable, Iterator, Sequence
+A fit makes thousands of small passes over the same blocks of rows, and planning a query for each would take longer than
+the pass. So, as in MLlib, the blocks are held as an RDD.
+"""
+
+import math
+import operator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.functions.hashing import scramble
 from starcast.models.binning import Binning
 from starcast.models.tree_nodes import Router
-from starcast.sources.scratch import checkpoint
-from starcast.workers import ship_package
+from starcast.sources.scratch import shared_folder
+from starcast.workers import settle_worker, ship_package
 
-# Residuals are stored this often. In between, the newest trees are taken off them anew on every pass.
-TREES_PER_CHECKPOINT = 8
+# Residuals are cached anew this often. In between, the newest trees are taken off them on every pass.
+TREES_PER_UPDATE = 8
+UPDATES_PER_CHECKPOINT = 10
 
-# No task, and not the driver either, receives the histograms of more tasks than this.
+# No task, and not the driver either, receives the histograms of many more tasks than this.
 FAN_IN = 16
 
-# Thousands of rows travel as one block, so the many passes do not convert them one by one.
-BLOCK = "lots binary, bins binary, residuals binary"
-PACKED = "request int, size bigint, cells binary"
-
 
 class Request(NamedTuple):
     """Histograms wanted for some ``leaves`` of a tree, over some ``features``, from the rows that ``seed`` draws."""
@@ -36,6 +41,31 @@ class Request(NamedTuple):
     seed: int
 
 
+class _Block(NamedTuple):
+    """Thousands of rows: the hash by which each is drawn, its features' bins and its residual."""
+
+    lots: np.ndarray
+    bins: np.ndarray
+    residuals: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Sums:
+    """One array per request. Most cells of deep levels are empty, so they travel compressed."""
+
+    arrays: list[np.ndarray]
+
+    def __add__(self, other: "_Sums") -> "_Sums":
+        return _Sums(list(map(operator.add, self.arrays, other.arrays)))
+
+    def __reduce__(self) -> tuple:
+        return _decompress, ([(pa.compress(cells, "lz4", asbytes=True), cells.nbytes) for cells in self.arrays],)
+
+
+def _decompress(packed: list[tuple[bytes, int]]) -> _Sums:
+    return _Sums([np.frombuffer(pa.decompress(cells, size, "lz4"), np.int64) for cells, size in packed])
+
+
 class Residuals:
     """What the trees so far leave unexplained of each row's stars, beside the bins of its features.
 
@@ -46,12 +76,14 @@ class Residuals:
 
     def __init__(self, rows: DataFrame, binning: Binning):
         ship_package(rows.sparkSession)
+        shared_folder(rows.sparkSession)
         self.binning = binning
         lot = F.xxhash64(*(name for name in rows.columns if name != "line_no"))
-        packed = rows.select(lot, "stars", *binning.cuts).mapInArrow(partial(_to_blocks, binning), BLOCK)
-        self._blocks = checkpoint(packed).persist()
-        self._tasks = self._blocks.rdd.getNumPartitions()
+        described = rows.select(lot, "stars", *binning.cuts)
+        packed = described.mapInArrow(partial(_pack, binning), "lots binary, bins binary, residuals binary")
+        self._blocks = _held(packed.rdd.map(partial(_unpack, _bin_type(binning))), durably=True)
         self._pending: list[Router] = []
+        self._updates = 0
 
     def close(self) -> None:
         """Release the cached rows."""
@@ -64,96 +96,70 @@ class Residuals:
     def histograms(self, requests: Sequence[Request]) -> list[np.ndarray]:
         """Answer all ``requests`` in one pass. Axes: residual sum in units or row count; leaf; the features' bins.
 
-        A task sends one packed array per request, whatever its rows, and these are added up in stages.
+        A task sends one array per request, whatever its rows, and these are added up in stages.
         """
-        if len(self._pending) >= TREES_PER_CHECKPOINT:
-            updated = checkpoint(self._blocks.mapInArrow(self._on_blocks(_updated_blocks), BLOCK))
+        if len(self._pending) >= TREES_PER_UPDATE:
+            self._updates += 1
+            is_checkpoint_due = self._updates % UPDATES_PER_CHECKPOINT == 0
+            updated = _held(self._blocks.map(partial(_less, self._pending)), durably=is_checkpoint_due)
             self.close()
-            self._blocks, self._pending = updated.persist(), []
+            self._blocks, self._pending = updated, []
 
-        add_up = partial(_add_up, requests, self.binning.bin_counts, self.binning.unit)
-        partial_sums, tasks = self._blocks.mapInArrow(self._on_blocks(add_up), PACKED), self._tasks
-        while tasks > FAN_IN:
-            tasks = -(-tasks // FAN_IN)
-            dealt = partial_sums.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-            partial_sums = dealt.mapInArrow(_merge, PACKED)
-        totals = _total(partial_sums.collect())
-        return [totals[number].reshape(2, len(request.leaves), -1) for number, request in enumerate(requests)]
+        add_up = partial(_add_up, requests, self._pending, self.binning.bin_counts, self.binning.unit)
+        stages = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), FAN_IN)))
+        sums = self._blocks.mapPartitions(add_up).treeReduce(operator.add, stages)
+        return [cells.reshape(2, len(request.leaves), -1) for cells, request in zip(sums.arrays, requests)]
 
-    def _on_blocks(self, work: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """``work(blocks, pending trees)`` as a function of Arrow batches."""
-        width, bin_type, pending = len(self.binning.cuts), _bin_type(self.binning), self._pending
 
-        def blocks(batches):
-            for batch in batches:
-                for lots, bins, residuals in zip(*batch.columns):
-                    matrix = np.frombuffer(bins.as_buffer(), bin_type).reshape(-1, width)
-                    yield np.frombuffer(lots.as_buffer(), np.uint64), matrix, np.frombuffer(residuals.as_buffer())
-
-        return lambda batches: work(blocks(batches), pending)
+def _held(blocks: RDD, durably: bool) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if durably:
+        blocks.checkpoint()
+    blocks.count()
+    return blocks
 
 
 def _bin_type(binning: Binning) -> np.dtype:
     return np.min_scalar_type(binning.bin_counts.max() - 1)
 
 
-def _block(lots: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"lots": [lots.tobytes()], "bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
-
-
-def _to_blocks(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         lots, stars, *values = (column.to_numpy() for column in batch.columns)
         bins = np.column_stack([cuts.searchsorted(x, "right") for cuts, x in zip(binning.cuts.values(), values)])
-        yield _block(lots, bins.astype(_bin_type(binning)), stars - binning.mean_stars)
+        block = _Block(lots, bins.astype(_bin_type(binning)), stars - binning.mean_stars)
+        yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
 
-def _less(residuals: np.ndarray, bins: np.ndarray, trees: Sequence[Router]) -> np.ndarray:
-    """Subtracting one tree at a time gives the same bits wherever the checkpoints fall."""
-    for tree in trees:
-        residuals = residuals - tree.predict(bins)
-    return residuals
+def _unpack(bin_type: np.dtype, packed: Row) -> _Block:
+    lots = np.frombuffer(packed.lots, np.uint64)
+    return _Block(lots, np.frombuffer(packed.bins, bin_type).reshape(len(lots), -1), np.frombuffer(packed.residuals))
 
 
-def _updated_blocks(blocks: Iterator[tuple], pending: Sequence[Router]) -> Iterator[pa.RecordBatch]:
-    for lots, bins, residuals in blocks:
-        yield _block(lots, bins, _less(residuals, bins, pending))
+def _less(trees: Sequence[Router], block: _Block) -> _Block:
+    """Subtracting one tree at a time gives the same bits wherever the updates fall."""
+    residuals = block.residuals
+    for tree in trees:
+        residuals = residuals - tree.predict(block.bins)
+    return block._replace(residuals=residuals)
 
 
 def _add_up(
-    requests: Sequence[Request], bin_counts: np.ndarray, unit: float, blocks: Iterator[tuple], pending: Sequence[Router]
-) -> Iterator[pa.RecordBatch]:
+    requests: Sequence[Request], pending: list[Router], bin_counts: np.ndarray, unit: float, blocks: Iterable[_Block]
+) -> Iterator[_Sums]:
+    settle_worker()
     ends = [np.cumsum(bin_counts[request.features]) for request in requests]
     # The real part of a cell takes the residuals and the imaginary part counts the rows, in one sweep.
     totals = [np.zeros(len(request.leaves) * end[-1], complex) for request, end in zip(requests, ends)]
-    for lots, bins, residuals in blocks:
+    for block in blocks:
         for request, end, cells in zip(requests, ends, totals):
             first_cell = np.full(len(request.tree.left), -1)
             first_cell[list(request.leaves)] = np.arange(0, len(cells), end[-1])
-            starts = first_cell[request.tree.leaves(bins)]
-            is_drawn = scramble(lots ^ np.uint64(request.seed)) >> np.uint64(11) < request.row_share * 2**53
+            starts = first_cell[request.tree.leaves(block.bins)]
+            is_drawn = scramble(block.lots ^ np.uint64(request.seed)) >> np.uint64(11) < request.row_share * 2**53
             chosen = np.flatnonzero(is_drawn & (starts >= 0))
-            own_bins = bins[chosen]
-            amounts = np.rint(_less(residuals[chosen], own_bins, pending) / unit) + 1j
+            _, bins, residuals = _less(pending, _Block(*(array[chosen] for array in block)))
+            starts, amounts = starts[chosen], np.rint(residuals / unit) + 1j
             for feature, first_bin in zip(request.features, end - bin_counts[request.features]):
-                np.add.at(cells[first_bin:], starts[chosen] + own_bins[:, feature], amounts)
-    yield _pack({number: np.concatenate([cells.real, cells.imag]) for number, cells in enumerate(totals)})
-
-
-def _pack(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Most cells of deep levels are empty, so the arrays compress well."""
-    arrays = [cells.astype(np.int64) for cells in totals.values()]
-    packed = [pa.compress(cells, "lz4", asbytes=True) for cells in arrays]
-    columns = {"request": list(totals), "size": [cells.nbytes for cells in arrays], "cells": packed}
-    return pa.record_batch(columns, pa.schema({"request": pa.int32(), "size": pa.int64(), "cells": pa.binary()}))
-
-
-def _total(packed: Iterator[tuple[int, int, bytes]]) -> dict[int, np.ndarray]:
-    totals = {}
-    for request, size, cells in packed:
-        totals[request] = totals.get(request, 0) + np.frombuffer(pa.decompress(cells, size, "lz4"), np.int64)
-    return totals
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _pack(_total(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[:3]))))
+                np.add.at(cells[first_bin:], starts + bins[:, feature], amounts)
+    yield _Sums([np.concatenate([cells.real, cells.imag], dtype=np.int64, casting="unsafe") for cells in totals])

@@ -1,5 +1,6 @@
 """The Spark session for stand-alone runs, and running independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,10 +26,16 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Over TCP, a small Python task waits some 40 ms for acknowledgements. On a cluster that hardly counts, and the paths
+# of its containers can be too long for these sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("starcast").config(map={**SESSION_SETTINGS, **(settings or {})})
+    is_local = master.startswith("local") if master else "PYSPARK_GATEWAY_PORT" not in os.environ
+    chosen = {**SESSION_SETTINGS, **(LOCAL_SETTINGS if is_local else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("starcast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

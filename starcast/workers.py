@@ -1,9 +1,11 @@
-"""Making this package importable in the executors' Python workers."""
+"""Preparing the executors' Python workers."""
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -32,3 +34,12 @@ def ship_package(spark: SparkSession) -> None:
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied.add(context)
+
+
+@cache
+def settle_worker() -> None:
+    """Exempt what this worker has imported from garbage collection. Call it in tasks that come by the thousand.
+
+    A worker collects after every task, and going over its libraries again takes longer than a small task does.
+    """
+    gc.freeze()
