@@ -19,19 +19,28 @@ from starcast.workers import ship_package
 # Working arrays are some twenty times the size of their texts, so a batch is handled in portions of about this size.
 PORTION_BYTES = 2**21
 
+# A batch is copied several times outside the heap on its way to Python.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
-def per_text(
-    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str, portion_bytes: int = PORTION_BYTES
-) -> Column:
-    """A column of ``docs`` that ``compute`` makes from their whole texts, many at a time. Null arrives as empty."""
-    ship_package(docs.sparkSession)
+
+def per_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column of ``docs`` that ``compute`` makes from their whole texts, many at a time. Null arrives as empty.
+
+    Unless the session limits the size of Arrow batches itself, it gets the limit ``BATCH_BYTES``.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def of_texts(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        portion = (np.cumsum(as_numpy(pc.binary_length(texts)), dtype=np.int64) - 1) // portion_bytes
+        portion = (np.cumsum(as_numpy(pc.binary_length(texts)), dtype=np.int64) - 1) // PORTION_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in pairwise(cuts)])
+        results = pa.concat_arrays([compute(texts[start:end]) for start, end in pairwise(cuts)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return of_texts(F.make_valid_utf8(text_or_empty()))
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import per_text
 from starcast.llm.token_ids import ID_TYPE, TokenEncoder
-from starcast.llm.tokenization import PORTION_BYTES
 from starcast.operators.ordering import with_rank
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
@@ -42,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     its own pieces, also one with a repeated or null id. Other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(tokenizer_file))
-    text_ids = per_text(docs, lambda texts: encoder.value.encode(texts), "binary", PORTION_BYTES)
+    text_ids = per_text(docs, lambda texts: encoder.value.encode(texts), "binary")
     ids = F.concat(text_ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
     encoded = docs.select("doc_id", ids.alias("ids")).withColumn("total", F.expr(f"length(ids) div {ID_BYTES}"))
     ends = F.sequence((F.col("total") - 1) % capacity + 1, F.col("total"), F.lit(capacity))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starcast.llm.batches import as_numpy, per_text, starts_of
-from starcast.llm.tokenization import PORTION_BYTES, ChunkTokenizer
+from starcast.llm.tokenization import ChunkTokenizer
 
 # A worker remembers the counts of this many chunks, of this many characters at most.
 REMEMBERED_CHUNKS = 340_000
@@ -58,5 +58,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     truncated. Every row is counted on its own and nothing is shuffled. An earlier column n_tokens is replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_file))
-    n_tokens = per_text(docs, lambda texts: counter.value.counts(texts), "bigint", PORTION_BYTES)
-    return docs.withColumn("n_tokens", n_tokens)
+    return docs.withColumn("n_tokens", per_text(docs, lambda texts: counter.value.counts(texts), "bigint"))

@@ -16,9 +16,6 @@ from starcast.llm.batches import as_numpy
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The more text is cut up at a time, the smaller the share of distinct chunks.
-PORTION_BYTES = 2**23
-
 # UTF-8 bytes that may begin a white-space character outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
