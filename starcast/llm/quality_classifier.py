@@ -25,7 +25,7 @@ def train_quality_model(
 ) -> AttentionModel:
     """Fit a model to the texts of ``docs`` and the 0/1 column ``quality`` of ``labels``, matched by doc_id.
 
-    The executors encode a sample and the driver fits on it. The sample is drawn by a hash of the id, so it does not
+    The executors encode a sample, which is collected for the fit. It is drawn by a hash of the id, so it does not
     depend on the layout of the tables, and is bounded twice: ``most_documents`` labelled ids, and ``most_bytes`` of
     encoded passages. Documents in it are whole.
 
