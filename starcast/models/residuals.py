@@ -27,7 +27,7 @@ from starcast.workers import settle_worker, ship_package
 TREES_PER_UPDATE = 8
 UPDATES_PER_CHECKPOINT = 10
 
-# No task, and not the driver either, receives the histograms of many more tasks than this.
+# The histograms of about this many tasks are added up in one place.
 FAN_IN = 16
 
 

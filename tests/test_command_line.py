@@ -1,5 +1,6 @@
 """The commands, from raw files to published results."""
 
+import inspect
 import json
 import shutil
 from pathlib import Path
@@ -10,6 +11,9 @@ import pytest
 
 from starcast import cli
 from starcast.catalog import PACKAGE_FOLDER, table_jobs
+from starcast.models.comparison import NAMED_SETTINGS
+from starcast.models.settings import FULL
+from starcast.models.tuning import FULL_SEARCH
 from starcast.plans.inputs import FILE_PATTERNS
 from starcast.sources import scratch
 from starcast.sources.json_records import KINDS
@@ -82,6 +86,31 @@ def test_every_job_is_documented():
     assert [name for name in table_jobs() if f"`{name}`" not in listed] == []
 
 
+def test_jobs_that_train_default_to_the_production_settings_and_have_a_quick_form():
+    production = {"settings": FULL, "space": FULL_SEARCH, "patience": 50, "named": NAMED_SETTINGS}
+    assert (FULL.trees, FULL.max_depth, FULL_SEARCH.candidates) == (1800, 8, 50)
+    for name, job in table_jobs().items():
+        parameters = inspect.signature(job).parameters
+        defaults = {key: parameters[key].default for key in production if key in parameters}
+        assert defaults == {key: production[key] for key in defaults}
+        assert bool(defaults) == (table_jobs(quick=True)[name] is not job)
+
+
+def test_a_rerun_on_renamed_fields_resumes_and_writes_in_test_order(
+    spark, command, predicted, raw_dir, sample_dir, tmp_path, unmerged_partitions
+):
+    renamed, model = shutil.copytree(raw_dir, tmp_path / "raw"), shutil.copytree(predicted[0] / "model", tmp_path / "m")
+    (renamed / "user.json").write_text((raw_dir / "user.json").read_text().replace('"member_since"', '"joined"'))
+    test_file, output = renamed / "ratings_test.csv", tmp_path / "output"
+    options = "--save-model", model, "--field", "joined=member_since", "--in-order", "--held-out", test_file
+    report = command("predict", renamed, test_file, output, "--quick", *options)
+    assert report["trees_kept"] == report["trees_used"] > 5 and report["trees_added"] == 0
+
+    written = read_predictions(spark, str(output), number="row_no").orderBy("row_no").collect()
+    pairs = source_frame(sample_dir, "ratings_test")[["user_id", "business_id"]]
+    assert len(list(output.glob("part-*"))) > 1 and [list(row[1:3]) for row in written] == pairs.values.tolist()
+
+
 def test_raw_files_give_the_predictions_of_the_typed_tables(spark, predicted, sample_dir, training, model):
     folder, report = predicted
     expected = model.predict(read_table(spark, sample_dir, "ratings_test"), training.store)

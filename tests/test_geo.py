@@ -116,3 +116,10 @@ def test_crowded_surroundings_match_the_comparison_of_all_businesses(spark):
         stars = [other % 5 for other, there in enumerate(spots) if other != number and kilometres(spot, there) <= 1]
         expected.append((f"b{number}", len(stars), sum(stars) / len(stars) if stars else None))
     assert_rows(surroundings(businesses_at(spark, spots), most_comparisons=400), expected)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("starcast.geo.clusters.MAX_ITERATIONS", 2)
+    monkeypatch.setattr("starcast.geo.clusters.SETTLED_SHIFT", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        GeoClusters.fit(spark.range(9).selectExpr("double(id) AS latitude", "double(id % 2) AS longitude"), k=2)
