@@ -3,6 +3,7 @@
 import gc
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from functools import cache
@@ -11,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starcast.sources.files import write_bytes
-from starcast.sources.scratch import scratch_path
+from starcast.sources.scratch import shared_folder
 
 _supplied = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -30,7 +31,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in folder.rglob("*.py"):
                 archive.write(module, module.relative_to(folder.parent))
-        path = f"{scratch_path(spark, 'code')}.zip"
+        # Executors that start later fetch it too, so it lies outside the scratch folder, which may be discarded.
+        path = f"{shared_folder(spark)}/starcast-code-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied.add(context)
