@@ -90,9 +90,14 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` whose id :func:`contamination` does not find contaminated, unchanged."""
-    flagged = materialize(contamination(docs, benchmark, **settings).where("contaminated").select("doc_id"), "flagged")
-    return docs.join(broadcast_if_few(flagged), docs["doc_id"].eqNullSafe(flagged["doc_id"]), "left_anti")
+    """The rows of ``docs`` that :func:`contamination` does not find contaminated, unchanged.
+
+    Each row is judged by its own text, so a clean one stays even if it shares its id, or the lack of one, with others.
+    """
+    identity = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    judged = contamination(docs.select(identity.alias("doc_id"), "text"), benchmark, **settings)
+    flagged = materialize(judged.where("contaminated").select("doc_id"), "flagged")
+    return docs.join(broadcast_if_few(flagged), identity == flagged["doc_id"], "left_anti")
 
 
 def _words() -> Column:

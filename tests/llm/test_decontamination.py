@@ -55,3 +55,9 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert_rows(kept.select("doc_id", "text"), clean)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 7
+
+
+def test_a_clean_row_stays_although_it_shares_its_id_with_a_contaminated_one(spark):
+    clean = [(None, prose(2, 30)), (None, None), (7, prose(2, 30)), (8, prose(3, 5_000))]
+    docs = documents(spark, [*clean, (None, QUESTION), (7, QUESTION), (8, QUESTION), (8, QUESTION)])
+    assert_rows(drop_contaminated(docs, benchmark(spark, [(1, QUESTION)])), clean)
