@@ -22,19 +22,51 @@ from starcast.llm.feistel import Feistel, interleave
 # Dates are permuted among the 17 * 4297 days of the years 1900 to 2099.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
+# A date with slashes is read month first, unless its first number cannot be a month.
+DAY_FIRST = r"(1[3-9]|[23]\d)/(\d\d)/(\d{4})"
+
+# Three days in five come after the 12th, so this many moves in a row miss them less than once in 10 ** 25 times.
+MOST_DATE_MOVES = 64
+
 # Ways to write a date: the pattern, the order of its groups as year-month-day, and Spark's format.
 DATE_FORMATS = (
     (r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3", "yyyy-MM-dd"),
     (r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3", "yyyy/MM/dd"),
+    (DAY_FIRST, "$3-$2-$1", "dd/MM/yyyy"),
     (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2", "MM/dd/yyyy"),
     (r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1", "dd.MM.yyyy"),
 )
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 _ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 _MAILBOX_ALPHABETS = (digits, ascii_lowercase, ascii_uppercase, _ACCENTED, _ACCENTED.upper())
 # Letters are split after f, so that a hexadecimal token stays hexadecimal.
 _TOKEN_ALPHABETS = (digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase[:6], ascii_uppercase[6:])
-_TOKEN_LABEL = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?"""
+_HEX_LETTERS = (ascii_lowercase[:6], ascii_uppercase[:6])
+# A token follows its name, or begins with the published prefix of a widely used kind of key.
+_KEY_PREFIXES = r"AKIA|gh[oprsu]_|github_pat_|xox[abprs]-|[rs]k_(?:live|test)_"
+_TOKEN_LABEL = rf"""(?:(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?|{_KEY_PREFIXES})"""
 
 
 def _luhn_sum(number: Column) -> Column:
@@ -69,6 +101,19 @@ def _iban(value: Column, cipher: Feistel) -> Column:
     return F.when(complete(account) == value, bound(permuted, complete))
 
 
+def _iban_pattern() -> str:
+    """In groups of four, only the country's length tells where an IBAN ends and a following number begins."""
+
+    def in_groups(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last_group = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{last_group}"
+
+    known = "|".join(in_groups(length, countries) for length, countries in IBAN_LENGTHS.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{known}|{other})(?![A-Za-z])"
+
+
 def _ssn(value: Column, cipher: Feistel) -> Column:
     """Areas run from 001 to 899 without 666, groups from 01 and serial numbers from 0001."""
     area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
@@ -100,14 +145,37 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_min(in_range), F.array_join(moved.cast("array<string>"), "."))
 
 
+def _ipv6(value: Column, cipher: Feistel) -> Column:
+    """The first group and all zeros stay, so the short and the long spelling of an address remain one address."""
+    groups, gaps = F.regexp_count(value, F.lit("[^:]+")), F.regexp_count(value, F.lit("::"))
+    rest = cipher.characters(F.substring(value, 5, 50), [digits[1:], *_HEX_LETTERS], F.lit("ipv6"))
+    return F.when((gaps == 0) & (groups == 8) | (gaps == 1) & (groups < 8), F.concat(F.substring(value, 1, 4), rest))
+
+
+def _mac(value: Column, cipher: Feistel) -> Column:
+    """A hardware address gets the same pseudonym in either case, and with colons or hyphens."""
+    is_mixed = value.contains(":") & value.contains("-")
+    return F.when(~is_mixed, cipher.characters(value, [digits, *_HEX_LETTERS], F.lit("mac")))
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
-    """A day gets the same pseudonym however it is written."""
+    """A day gets the same pseudonym however it is written, with one exception.
+
+    A ``DAY_FIRST`` date must not turn into one that reads month first, so it moves on until it is past a 12th again.
+    """
     high, low = DAY_RADICES
 
-    def moved(number: Column) -> Column:
+    def day_of(number: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY), number)
+
+    def move(number: Column, moves: Column) -> Column:
         symbols = cipher.symbols(F.array(F.floor(number / low), number % low), F.lit([high, low]), F.lit("date"))
-        day = bound(symbols, lambda pair: F.date_add(F.lit(FIRST_DAY), (pair[0] * low + pair[1]).cast("int")))
-        return F.when(number.between(0, high * low - 1), bound(day, written))
+        following = bound(symbols, lambda pair: (pair[0] * low + pair[1]).cast("int"))
+        return F.when((moves > 1) & (F.day(day_of(number)) > 12), number).otherwise(following)
+
+    def moved(number: Column) -> Column:
+        moves = F.sequence(F.lit(1), F.when(value.rlike(DAY_FIRST), MOST_DATE_MOVES).otherwise(1))
+        return F.when(number.between(0, high * low - 1), bound(day_of(F.aggregate(moves, number, move)), written))
 
     def written(day: Column) -> Column:
         return F.coalesce(*(F.when(value.rlike(shape), F.date_format(day, form)) for shape, _, form in DATE_FORMATS))
@@ -140,11 +208,13 @@ class Kind(NamedTuple):
 KINDS = (
     Kind("email", r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Kind("token", _TOKEN_LABEL + r"[\w-]{16,512}+", _token),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)(?![A-Za-z])", _iban),
+    Kind("iban", _iban_pattern(), _iban),
     Kind("card", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![A-Za-z])", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Kind("date", "|".join(shape for shape, _, _ in DATE_FORMATS), _date),
     Kind("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
+    Kind("ipv6", r"(?i:(?:[23][\da-f]|f[c-e])[\da-f]{2}(?:::?[\da-f]{1,4}){2,7}(?![a-z]|:[\da-f:]))", _ipv6),
+    Kind("mac", r"(?i:[\da-f]{2}(?<![:-]\w\w[:-]\w\w)(?:[:-][\da-f]{2}){5}(?![a-z]|[:-][\da-f]))", _mac),
     Kind(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
