@@ -2,8 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the folder of source tables. All but the last return rows of
 ``docs`` with the columns they came with, whatever those are called, and give no rows for no rows. Texts are read whole.
+
+``python corpus_pipeline.py TABLES FOLDER`` runs them all. After a stop, the same command goes on where it was.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.llm.decontamination import drop_contaminated
@@ -11,7 +17,9 @@ from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.pii import pseudonymize
 from starcast.llm.quality_rules import drop_low_quality
 from starcast.llm.queries import packing_manifest, read_corpus_table, session_secret
-from starcast.sources.scratch import materialize
+from starcast.llm.stages import run_stages
+from starcast.session import build_session
+from starcast.sources.scratch import discard_scratch, scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of whose words a twentieth or more lie in benchmark passages.
 
-    Null texts stay. Rows with the same id, or with none, go or stay together.
+    Null texts stay. Each row is judged by its own text, whatever its id.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -54,9 +62,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table documents. Each result is stored in the shared folder and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table documents. Each result is stored as Parquet and read by the next.
+
+    The results go to the shared folder, or to a ``folder`` from which a later call resumes.
+    """
+    return run_stages(spark, STAGES, sf_dir, folder or scratch_path(spark, "pipeline"))[-1].table
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents and benchmark")
+    parser.add_argument("folder", help="folder for the results of the stages")
+    arguments = parser.parse_args(argv)
+
+    spark = build_session()
+    try:
+        report = [
+            {"stage": name, "row_count": table.count(), "path": path, "reused": reused}
+            for name, table, path, reused in run_stages(spark, STAGES, arguments.data_dir, arguments.folder)
+        ]
+        print(json.dumps(report, indent=2))
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
