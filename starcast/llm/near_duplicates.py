@@ -6,8 +6,8 @@ third of the corpus, so its pairs are never listed. They are settled in steps, n
 1. Documents with equal shingle sets become one node.
 2. Each node is compared with its hub, the most central node of all its buckets. That joins most of a group of copies
    at the cost of one comparison each.
-3. In the buckets that are still divided, nodes with too many shingles of their own to resemble anyone are set aside.
-   That removes documents that share only boilerplate.
+3. In the buckets that are still divided, nodes with too many shingles of their own to resemble even the smallest
+   member are set aside. That removes documents that share only boilerplate or a template.
 4. The others are dealt into blocks of bounded size. Two blocks that share a bucket are compared in one task, unless
    they are joined already, and the task returns only the links that connect something new.
 """
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from starcast.llm.batches import as_numpy, per_text, starts_of
 from starcast.llm.components import connected_components
 from starcast.llm.signatures import MultiIndex, shingle_sets
-from starcast.operators.joins import broadcast_if_few, lookup, spread, tiled_join
+from starcast.operators.joins import broadcast_if_few, lookup, narrow, spread, tiled_join
 from starcast.sources.scratch import materialize
 
 # A block weighs about this much, where a node weighs its shingles plus NODE_WEIGHT.
@@ -169,9 +169,11 @@ def _remaining_links(
     divided = teams.agg((F.min("team") < F.max("team")).alias("divided")).where("divided")
     members = materialize(lookup(members.drop("size"), divided, "bucket", how="left_semi"), "divided-buckets")
 
-    hopeful = _with_enough_in_common(sets.join(members.select("node").distinct(), "node"), test.percent)
-    blocks = _blocks(materialize(followers.join(hopeful, "node"), "hopeful"), block_weight)
-    tiles = _block_pairs(materialize(members.join(blocks, "node"), "block-members"))
+    reaches = _reaches(sets.join(members.select("node").distinct(), "node"), test.percent)
+    hopeful = materialize(followers.join(reaches, "node"), "hopeful")
+    members = materialize(_within_reach(members.join(hopeful, "node")), "members-in-reach")
+    blocks = _blocks(narrow(hopeful, members, "node"), block_weight)
+    tiles = _block_pairs(members.join(blocks, "node"))
     sides = spread(tiles.select("tile", F.explode(F.array_distinct("tile")).alias("block")), "block")
     rows = sides.join(blocks.select("node", "team", "block").join(sets, "node"), "block")
 
@@ -182,12 +184,25 @@ def _remaining_links(
     return by_tile.applyInArrow(link, "node bigint, partner bigint")
 
 
-def _with_enough_in_common(sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes of whose shingles ``percent`` or more occur in another node too, as a link requires."""
+def _reaches(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, reach) for the nodes of whose shingles ``percent`` or more occur in another node too, as a link requires.
+
+    Sets of sizes m and n with c in common are linked if (100 + percent) * c >= percent * (m + n). As c is at most the
+    number of shingles that a node shares with anyone, no partner of it has more than ``reach`` shingles.
+    """
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
     counted = sets.join(unshared.groupBy("node").agg(F.count("*").alias("unshared")), "node", "left")
-    return counted.where(f"100 * (n_shingles - coalesce(unshared, 0)) >= {percent} * n_shingles").select("node")
+    shared = counted.withColumn("shared", F.expr("n_shingles - coalesce(unshared, 0)"))
+    enough = shared.where(f"100 * shared >= {percent} * n_shingles")
+    return enough.selectExpr("node", f"{100 + percent} * shared div {percent} - n_shingles AS reach")
+
+
+def _within_reach(members: DataFrame) -> DataFrame:
+    """(bucket, node) of the members that reach the smallest of their bucket and that one of it reaches."""
+    bounds = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest"))
+    bounded = lookup(members, bounds, "bucket")
+    return bounded.where("smallest <= reach AND n_shingles <= farthest").select("bucket", "node")
 
 
 def _blocks(followers: DataFrame, block_weight: int) -> DataFrame:

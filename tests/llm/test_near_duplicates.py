@@ -65,3 +65,26 @@ def test_one_row_of_each_class_stays_even_if_rows_repeat(spark):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert_rows(kept.select("doc_id", "text"), [(2, text), (4, other), (5, None), (6, ""), (None, text)])
+
+
+def filled_in(template, page, words):
+    return " ".join([template, *(f"own{page}x{place}" for place in range(words))])
+
+
+def test_pages_of_one_template_that_all_just_miss_each_other_are_not_compared(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("blocks were compared")
+
+    monkeypatch.setattr("starcast.llm.near_duplicates._spanning_links", refuse)
+    texts = {page: filled_in(prose(1, 204), page, 18 + page % 10) for page in range(2_000)}
+    assert_rows(near_duplicate_classes(documents(spark, texts), 85), [(n, 218 + n % 10, n, True) for n in texts])
+
+
+def test_pages_of_one_template_are_linked_up_to_the_last_possible_word(spark):
+    # 170 shared shingles reach 85 % with 30 others at most, and the pages of a template begin ever later.
+    texts = {
+        100 * template + page: filled_in(prose(template, 174), 100 * template + page, template + page)
+        for template in range(20)
+        for page in range(32)
+    }
+    assert_rows(near_duplicate_classes(documents(spark, texts), 85), duplicate_classes(texts, 85))
