@@ -223,6 +223,9 @@ KINDS = (
     ),
 )
 
+# None of KINDS begins with a short plain word, unless a value is assigned to it. One test spares trying them all.
+_NO_PLAIN_WORD = r"(?!\p{L}{0,19}+[,.]? (?![=:]))"
+
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS, report: str | None = None) -> DataFrame:
     """``docs`` with the valid values of ``kinds`` in ``text`` replaced. The text keeps its length and all else.
@@ -240,8 +243,9 @@ def restore(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) -> Data
 
 
 def _rewrite(docs: DataFrame, cipher: Feistel, kinds: Sequence[Kind], report: str | None) -> DataFrame:
+    shortcut = _NO_PLAIN_WORD if set(kinds) <= set(KINDS) else ""
     # A candidate is no part of a longer word or of a dotted number.
-    candidate = rf"(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in kinds)})(?!\.?\d)"
+    candidate = rf"(?<![A-Za-z\d]){shortcut}(?<!\d\.)(?:{'|'.join(kind.pattern for kind in kinds)})(?!\.?\d)"
 
     def judged(value: Column) -> Column:
         def as_kind(kind: Kind) -> Column:
