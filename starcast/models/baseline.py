@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup, narrow
-from starcast.ratings.statistics import PRIOR_WEIGHT, SIDES, global_mean, rating_totals, with_smoothed_mean
-from starcast.sources.scratch import materialize_all
+from starcast.ratings.statistics import (
+    PRIOR_WEIGHT,
+    SIDES,
+    global_mean_of_totals,
+    per_side,
+    rating_totals,
+    with_smoothed_mean,
+)
+from starcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -20,20 +27,18 @@ class Baseline:
 
     @classmethod
     def fit(cls, ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> "Baseline":
-        """Learn the means from every row of ``ratings``."""
-        mean = global_mean(ratings)
+        """Learn the means in one scan of ``ratings``. Their totals are stored, so predicting reads no rating again."""
+        totals = rating_totals(per_side(ratings, "stars"), "side", "entity_id")
+        totals = materialize(totals, "rating-totals", split_by="side")
+        mean = global_mean_of_totals(totals.where("side = 'business'"))
         users, businesses = (
-            with_smoothed_mean(rating_totals(ratings, f"{side}_id"), mean, prior_weight).selectExpr(
-                f"{side}_id", f"rating_count AS {side}_count", f"smoothed_mean AS {side}_mean"
+            with_smoothed_mean(totals.where(F.col("side") == side), mean, prior_weight).selectExpr(
+                f"entity_id AS {side}_id", f"rating_count AS {side}_count", f"smoothed_mean AS {side}_mean"
             )
             for side in SIDES
         )
         return cls(mean, users, businesses)
 
-    def materialized(self) -> "Baseline":
-        """The same predictor with its means stored, for using it many times."""
-        return Baseline(self.global_mean, *materialize_all(users=self.users, businesses=self.businesses))
-
     def narrowed_to(self, pairs: DataFrame) -> "Baseline":
         """The part of the predictor that ``pairs`` refer to, for predicting a small batch from large tables."""
         users, businesses = narrow(self.users, pairs, "user_id"), narrow(self.businesses, pairs, "business_id")

@@ -40,6 +40,18 @@ def test_hot_keys_are_split_between_aggregations_on_the_same_key(ratings):
     assert split_joins(error_totals(Baseline.fit(ratings).predict(ratings), "business_id")) == 2
 
 
+def test_the_baseline_reads_each_rating_once(spark, ratings):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    Baseline.fit(ratings.mapInArrow(counted, ratings.schema)).predict(ratings).toArrow()
+    assert read.value == ratings.count()
+
+
 def test_hot_keys_are_split_when_features_are_attached(ratings, training):
     described = training.store.attach(ratings).select(*ratings.columns, "rating_interaction")
     assert split_joins(described) == 2
