@@ -22,7 +22,7 @@ from starcast.models.rating_model import RatingModel
 from starcast.models.residuals import Request, Residuals
 from starcast.models.settings import QUICK, Penalties, TreeSettings
 from starcast.models.tree_nodes import Node, Router
-from starcast.models.tuning import FULL_SEARCH, best_round, fit_with_early_stopping
+from starcast.models.tuning import FULL_SEARCH, QUICK_SEARCH, best_round, fit_with_early_stopping, random_search
 from starcast.operators.scaling import Scaling
 from starcast.sources.tables import read_table, small_table
 from tests.helpers import root_mean_square, session_settings
@@ -244,6 +244,33 @@ def test_a_search_draws_within_its_ranges_and_follows_its_seed():
     assert all(4 <= c.penalties.l2 <= 6.5 and 1 <= c.penalties.min_gain <= 1.5 for c in candidates)
 
 
+def test_a_search_bins_each_fold_once_and_scores_like_separate_fits(spark, monkeypatch):
+    noise = (f"double(pmod(hash(id, '{name}'), 5) + 1) AS {name}" for name in ("stars", *MODEL_FEATURES))
+    rows = spark.range(0, 200, 1, 1).selectExpr("id AS line_no", *noise)
+    space = replace(QUICK_SEARCH, candidates=2, folds=2, trees=(9, 10), max_depth=(1, 1))
+    binned, prepare = [], Residuals.__init__
+
+    def noting(residuals, rows, binning):
+        binned.append(binning)
+        prepare(residuals, rows, binning)
+
+    monkeypatch.setattr(Residuals, "__init__", noting)
+    last = random_search(rows, space, fits_at_once=1).trials[-1]
+    assert len(binned) == space.folds
+    alone = fit_trees(rows.where("line_no < 100"), last.settings)
+    assert last.fold_rmse[1] == pytest.approx(alone.rmse_by_round(rows.where("line_no >= 100"))[-1], rel=1e-12)
+
+
+@pytest.mark.parametrize("depth", [0, 5, 8])
+def test_bins_reach_the_same_leaves_as_values(depth):
+    dice, splits = np.random.default_rng(3), 2**depth - 1
+    nodes = [Node((number + 1).bit_length() - 1, 1, 0.0, number) for number in range(2 * splits + 1)]
+    for number, (feature, cut) in enumerate(dice.integers([0, 1], [6, 256], (splits, 2)).tolist()):
+        nodes[number] = nodes[number]._replace(left=2 * number + 1, feature=feature, threshold=float(cut), gain=1.0)
+    tree, bins, chosen = Router(nodes), dice.integers(0, 256, (6, 3000), np.uint8), np.arange(1, 3000, 3)
+    np.testing.assert_array_equal(tree.leaves_of_bins(bins, chosen), tree.leaves(bins.T[chosen]))
+
+
 @pytest.mark.parametrize(("stars", "tree", "weight"), [(3.5, 5, 0.25), (1, 5, 0), (5, 4, 1), (1, 3, 0.5)])
 def test_the_blend_weight_minimizes_the_error_between_zero_and_one(spark, stars, tree, weight):
     scored = small_table(spark, [(stars, tree, 3)], "stars double, tree_prediction double, prediction double")
