@@ -1,22 +1,42 @@
 """Taste factors for what the baseline leaves unexplained, by alternating least squares.
 
-MLlib's ALS needs 32-bit ids and gathers all ratings of a business in one task. Here the normal equations of each
-id are plain sums, which Spark adds up before the shuffle, so a very popular business costs no more than any other.
+MLlib's ALS needs 32-bit ids and gathers all ratings of a business in one task. Here the rated pairs are dealt into
+evenly filled blocks, once by user and once by business, and a very popular id is split over several of them. From then
+on only vectors are shuffled, each once to every block that needs it.
 """
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.matrices import to_matrix
 from starcast.models.baseline import Baseline
-from starcast.operators.joins import lookup
+from starcast.operators.joins import spread
+from starcast.ratings.matrix import with_numbers
 from starcast.ratings.statistics import PAIR, rating_totals
 from starcast.sources.files import replace_table
 from starcast.sources.scratch import materialize
+from starcast.workers import ship_package
+
+PAIRS_PER_BLOCK = 1_000_000
+
+# An id with more ratings than this is split into parts of about this size.
+RATINGS_PER_PART = 10_000
+
+# Steps within one plan share the shuffles of the pairs; storing the vectors keeps that plan short.
+ITERATIONS_PER_PLAN = 4
+
+OTHER_SIDE = {"user": "business", "business": "user"}
+
+# What a block is told of an id: its vector, or if it is split, one part's share of its normal equations.
+# Of the copies that go to several blocks, one is marked as the first.
+MESSAGES = "block int, number bigint, is_split boolean, is_first boolean, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -41,19 +61,17 @@ class FactorModel:
     def fit(cls, ratings: DataFrame, path: str, settings: FactorSettings = FactorSettings()) -> "FactorModel":
         """Learn from all ``ratings``, and store the tables ``users`` and ``businesses`` under ``path``."""
         baseline = Baseline.fit(ratings)
-        residuals = baseline.predict(rating_totals(ratings, *PAIR)).selectExpr(
-            *PAIR, "rating_count", "star_sum - rating_count * prediction AS residual_sum"
-        )
-        pairs = materialize(residuals, "residuals")
-
-        draws = (f"hash(user_id, {settings.seed}, {place}) / pow(2, 31)" for place in range(settings.rank))
-        with_users = pairs.withColumn("factors", F.expr(f"array({', '.join(draws)})"))
-        for _ in range(settings.iterations - 1):
-            businesses = materialize(_solve(with_users, "business_id", settings), "factors")
-            users = _solve(lookup(pairs, businesses, "business_id"), "user_id", settings)
-            with_users = lookup(pairs, users, "user_id")
-        businesses = replace_table(_solve(with_users, "business_id", settings), f"{path}/businesses")
-        users = replace_table(_solve(lookup(pairs, businesses, "business_id"), "user_id", settings), f"{path}/users")
+        user_ids, business_ids = with_numbers(baseline.users, "user"), with_numbers(baseline.businesses, "business")
+        blocks = _Blocks.of(ratings, replace(baseline, users=user_ids, businesses=business_ids), settings)
+
+        of_users = blocks.drawn_users()
+        for iteration in range(1, settings.iterations):
+            of_users = blocks.refit("user", blocks.refit("business", of_users))
+            if iteration % ITERATIONS_PER_PLAN == 0:
+                of_users = materialize(of_users, "factors")
+        of_businesses = materialize(blocks.refit("business", of_users), "factors")
+        businesses = replace_table(blocks.vectors("business", of_businesses, business_ids), f"{path}/businesses")
+        users = replace_table(blocks.vectors("user", blocks.refit("user", of_businesses), user_ids), f"{path}/users")
         return cls(baseline, users, businesses)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -67,25 +85,107 @@ class FactorModel:
         )
 
 
-def _solve(pairs: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
-    """The best ``factors`` of each ``key``, from pairs that hold the ``factors`` of the other side."""
-    places = range(settings.rank)
-    gram = [f"sum(rating_count * factors[{i}] * factors[{j}])" for i in places for j in places if i <= j]
-    moments = [f"sum(residual_sum * factors[{i}])" for i in places]
-    equations = pairs.groupBy(key).agg(F.expr(f"array({', '.join(gram + moments)})").alias("sums"))
-    return equations.select(key, _ridge_solver(settings.rank, settings.penalty)("sums").alias("factors"))
-
-
-def _ridge_solver(rank: int, penalty: float) -> Callable:
-    """A vectorized function from the upper triangle and right-hand side of normal equations to their solution."""
+@dataclass(frozen=True)
+class _Blocks:
+    """The rated ``pairs``, each in one of ``count`` blocks of users and in one of as many blocks of businesses."""
 
-    @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(rank)
-        values = sums.flatten().to_numpy().reshape(-1, len(rows) + rank)
-        gram = np.empty((len(values), rank, rank))
-        gram[:, rows, columns] = gram[:, columns, rows] = values[:, :-rank]
-        solved = np.linalg.solve(gram + penalty * np.eye(rank), values[:, -rank:, None])
-        return pa.FixedSizeListArray.from_arrays(solved.ravel(), rank).cast(pa.list_(pa.float64()))
+    pairs: DataFrame
+    count: int
+    settings: FactorSettings
 
-    return solve
+    @classmethod
+    def of(cls, ratings: DataFrame, numbered: Baseline, settings: FactorSettings) -> "_Blocks":
+        """Store what a baseline with ``numbered`` ids leaves unexplained of each pair's stars."""
+        ship_package(ratings.sparkSession)
+        count = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(ratings.count() / PAIRS_PER_BLOCK))
+        columns = ["user_id", "rating_count", "coalesce(star_sum - rating_count * prediction, 0) AS residual_sum"]
+        for side, other in OTHER_SIDE.items():
+            part = f"pmod(hash({other}_id), ceil({side}_count / {RATINGS_PER_PART}))"
+            columns += [
+                f"{side}_no",
+                f"int(pmod(hash({side}_id) + {part}, {count})) AS {side}_block",
+                f"{side}_count > {RATINGS_PER_PART} AS {side}_is_split",
+            ]
+        predicted = numbered.predict(rating_totals(ratings.dropna(subset=PAIR), *PAIR), "user_no", "business_no")
+        return cls(materialize(predicted.selectExpr(*columns), "residuals"), count, settings)
+
+    def drawn_users(self) -> DataFrame:
+        """``MESSAGES`` with the random vectors that the users start from."""
+        draws = (f"hash(user_id, {self.settings.seed}, {place}) / pow(2, 31)" for place in range(self.settings.rank))
+        needed = spread(self.pairs.selectExpr("business_block AS block", "user_no AS number", "user_id"), "block")
+        return needed.selectExpr("block", "number", "false AS is_split", f"array({', '.join(draws)}) AS values")
+
+    def refit(self, side: str, of_others: DataFrame) -> DataFrame:
+        """``MESSAGES`` with the best vectors of one ``side``, given those with the vectors of the other."""
+        other, count, settings = OTHER_SIDE[side], self.count, self.settings
+        pairs = self.pairs.selectExpr(
+            f"{side}_block AS block",
+            f"{side}_no AS number",
+            f"{side}_is_split AS is_split",
+            f"{other}_no AS other",
+            f"{other}_block AS other_block",
+            "double(rating_count) AS weight",
+            "residual_sum AS residual",
+        )
+        blocks = spread(pairs, "block").groupBy("block").cogroup(of_others.groupBy("block"))
+        return blocks.applyInArrow(lambda block, messages: _refit_block(block, messages, count, settings), MESSAGES)
+
+    def vectors(self, side: str, messages: DataFrame, ids: DataFrame) -> DataFrame:
+        """The ``factors`` of each of the numbered ``ids``."""
+        settings = self.settings
+
+        def finish(received: pa.Table) -> pa.Table:
+            numbers, vectors = _read_vectors(received, settings)
+            return pa.table({f"{side}_no": numbers, "factors": _as_lists(vectors)})
+
+        dealt = messages.where("is_first").withColumn("block", F.pmod(F.hash("number"), F.lit(self.count)))
+        finished = dealt.groupBy("block").applyInArrow(finish, f"{side}_no bigint, factors array<double>")
+        return finished.join(ids, f"{side}_no").select(f"{side}_id", "factors")
+
+
+def _refit_block(pairs: pa.Table, messages: pa.Table, block_count: int, settings: FactorSettings) -> pa.Table:
+    """Send each whole id's vector to its partners' blocks, and each split id's share of equations to all blocks."""
+    numbers, first_rows, owners = np.unique(pairs["number"].to_numpy(), return_index=True, return_inverse=True)
+    known, vectors = _read_vectors(messages, settings)
+    inputs = vectors.T.take(known.searchsorted(pairs["other"].to_numpy()), axis=1)
+    weights, residuals = pairs["weight"].to_numpy(), pairs["residual"].to_numpy()
+    gram = (weights * inputs[i] * inputs[j] for i, j in zip(*np.triu_indices(settings.rank)))
+    sums = np.array([np.bincount(owners, terms) for terms in chain(gram, (residuals * x for x in inputs))]).T
+
+    def addressed(routes: np.ndarray, values: np.ndarray) -> pa.Table:
+        senders, blocks = np.divmod(routes, block_count)
+        address = {"block": blocks.astype(np.int32), "number": numbers[senders], "is_split": is_split[senders]}
+        return pa.table(address | {"is_first": np.diff(senders, prepend=-1) > 0, "values": _as_lists(values[senders])})
+
+    is_split = pairs["is_split"].to_numpy()[first_rows]
+    routes = np.sort((owners * block_count + pairs["other_block"].to_numpy())[~is_split[owners]])
+    whole = addressed(routes[np.diff(routes, prepend=-1) > 0], _solve(sums, settings))
+    everywhere = np.add.outer(np.flatnonzero(is_split) * block_count, np.arange(block_count)).ravel()
+    return pa.concat_tables([whole, addressed(everywhere, sums)])
+
+
+def _read_vectors(messages: pa.Table, settings: FactorSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``messages`` tell of, in rising order, and their vectors."""
+    rank = settings.rank
+    whole, parts = messages.filter(pc.invert(messages["is_split"])), messages.filter(messages["is_split"])
+    split, owners = np.unique(parts["number"].to_numpy(), return_inverse=True)
+    sums = np.zeros((len(split), rank * (rank + 1) // 2 + rank))
+    np.add.at(sums, owners, to_matrix(parts["values"].combine_chunks(), sums.shape[1]))
+    numbers = np.concatenate([whole["number"].to_numpy(), split])
+    vectors = np.concatenate([to_matrix(whole["values"].combine_chunks(), rank), _solve(sums, settings)])
+    order = numbers.argsort()
+    return numbers[order], vectors[order]
+
+
+def _solve(sums: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    """The ridge solution for each row of ``sums``: the upper triangle and right-hand side of normal equations."""
+    rank = settings.rank
+    rows, columns = np.triu_indices(rank)
+    gram = np.empty((len(sums), rank, rank))
+    gram[:, rows, columns] = gram[:, columns, rows] = sums[:, :-rank]
+    gram += settings.penalty * np.eye(rank)
+    return np.linalg.solve(gram, sums[:, -rank:, None])[:, :, 0]
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import with_rank
+from starcast.sources.scratch import materialize
 
 PAGE_SIZE = 1_000
 
@@ -15,6 +16,14 @@ def matrix_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_numbers(ids: DataFrame, side: str) -> DataFrame:
+    """A table with one row per user or business, stored with a ``user_no`` or ``business_no`` that stands for the id.
+
+    Numbers take a fraction of the ids' room in a shuffle. They are distinct, but follow no order.
+    """
+    return materialize(ids.withColumn(f"{side}_no", F.monotonically_increasing_id()), f"{side}-numbers")
+
+
 def partner_pages(ratings: DataFrame, side: str, partner: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The distinct partners of each user or business in code point order, cut into pages numbered from 1.
 

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -82,6 +83,27 @@ def final_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, folder, action):
+    """How much ``action`` writes to shuffles, by an event log that is kept in ``folder`` meanwhile."""
+    core, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = core.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, core.hadoopConfiguration()
+    )
+    log.start()
+    core.listenerBus().waitUntilEmpty()
+    core.addSparkListener(log)
+    try:
+        action()
+        core.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        core.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def rows_of(table):
     """The rows of a DataFrame or Arrow table as tuples, in an order that does not depend on rounding noise."""
     return sorted(zip(*(column.to_pylist() for column in _arrow(table).columns)), key=_sort_key)
