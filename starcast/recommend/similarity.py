@@ -1,13 +1,15 @@
 """Businesses that the same users rate alike, and predictions from them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import comparable
-from starcast.operators.joins import common_members, lookup, stack, tiled_join
+from starcast.operators.joins import common_members, lookup, narrow, stack, tiled_join
 from starcast.operators.ordering import top_per_group
-from starcast.ratings.matrix import matrix_cells
-from starcast.ratings.statistics import PAIR, global_mean, rating_totals, with_smoothed_mean
+from starcast.ratings.matrix import matrix_cells, with_numbers
+from starcast.ratings.statistics import PAIR, SIDES, global_mean, rating_totals, with_smoothed_mean
 from starcast.sources.scratch import materialize
 
 MIN_SHARED_USERS = 3
@@ -16,7 +18,14 @@ NEIGHBOURS = 20
 # A user who rated at least this many businesses is busy.
 BUSY_FROM = 500
 
+# A business with at least this many raters is popular.
+POPULAR_FROM = 1_000
+
+# A task adds up about this many meetings of two businesses at a shared rater.
+MEETINGS_PER_TASK = 1_000_000
+
 CELL = ("user_id", "business_id", "stars")
+MARKS = ("is_wanted", "is_popular")
 
 # What one shared user, who gave x and y stars, adds to the sums behind a correlation.
 MOMENTS = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
@@ -30,6 +39,14 @@ def stored_cells(ratings: DataFrame) -> DataFrame:
     return materialize(matrix_cells(ratings).select(*CELL), "cells")
 
 
+def _numbered(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``rows`` with the numbers of their ``users`` and ``businesses`` in place of the ids."""
+    for ids, side in ((businesses, "business"), (users, "user")):
+        known = lookup(rows, ids, f"{side}_id")
+        rows = known.withColumn(f"{side}_id", F.col(f"{side}_no")).select(*rows.columns)
+    return rows
+
+
 def user_activity(cells: DataFrame) -> DataFrame:
     """Each user's ``activity``: the number of businesses that they rated."""
     return cells.groupBy("user_id").agg(F.count("*").alias("activity"))
@@ -54,12 +71,16 @@ def similarities(
 
 
 def _comparable_cells(cells: DataFrame, min_shared: int, wanted: DataFrame | None) -> DataFrame:
-    """The cells, marked ``is_wanted``, of the businesses that have enough raters and more than one number of stars."""
-    able = cells.groupBy("business_id").agg(F.expr(f"count(*) >= {min_shared} AND min(stars) < max(stars) AS able"))
-    able = able.where("able").select("business_id")
+    """The cells of the businesses that have enough raters and more than one number of stars, with their ``MARKS``."""
+    able = (
+        cells.groupBy("business_id")
+        .agg(F.count("*").alias("raters"), F.expr("min(stars) < max(stars) AS varies"))
+        .where(f"raters >= {min_shared} AND varies")
+        .selectExpr("business_id", f"raters >= {POPULAR_FROM} AS is_popular")
+    )
     marks = (able if wanted is None else wanted.select("business_id").distinct()).withColumn("is_wanted", F.lit(True))
     marked = marks if wanted is None else able.join(marks, "business_id", "left").fillna(False)
-    return materialize(lookup(cells, marked, "business_id", how="inner").select(*CELL, "is_wanted"), "cells")
+    return materialize(lookup(cells, marked, "business_id", how="inner").select(*CELL, *MARKS), "cells")
 
 
 def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame:
@@ -74,42 +95,63 @@ def _shared_sums(cells: DataFrame, min_shared: int, busy_from: int) -> DataFrame
     if busy.isEmpty():
         return _paired_sums(cells.withColumn("aside", F.lit(0)), min_shared)
 
-    of_busy = lookup(cells, busy, "user_id", how="inner")
+    of_busy = materialize(lookup(cells, busy, "user_id", how="inner"), "cells")
     aside = top_per_group(of_busy, ["business_id"], [F.desc("activity"), "user_id"], min_shared - 1, "place")
     aside = materialize(aside.select(*CELL), "cells")
     by_business = aside.groupBy("business_id").agg(F.collect_list("user_id").alias("raters"))
     kept = lookup(cells, by_business, "business_id").where("raters IS NULL OR NOT array_contains(raters, user_id)")
-    kept = materialize(kept.selectExpr(*CELL, "is_wanted", "coalesce(array_size(raters), 0) AS aside"), "cells")
+    kept = materialize(kept.selectExpr(*CELL, *MARKS, "coalesce(array_size(raters), 0) AS aside"), "cells")
     found = materialize(_paired_sums(kept, min_shared), "pairs")
 
     # A rater whom both businesses set aside is counted on the side of a.
     by_a = lookup(found.select("a", "b"), aside.toDF("user_id", "a", "x"), "a", how="inner")
-    by_a = lookup(by_a, cells.select(*CELL).toDF("user_id", "b", "y"), "user_id", "b", how="inner")
+    by_a = lookup(by_a, of_busy.select(*CELL).toDF("user_id", "b", "y"), "user_id", "b", how="inner")
     by_b = lookup(found.select("a", "b"), aside.toDF("user_id", "b", "y"), "b", how="inner")
-    by_b = lookup(by_b, kept.select(*CELL).toDF("user_id", "a", "x"), "user_id", "a", how="inner")
+    kept_busy = narrow(kept, busy, "user_id").select(*CELL)
+    by_b = lookup(by_b, kept_busy.toDF("user_id", "a", "x"), "user_id", "a", how="inner")
     late = stack([by_a, by_b]).selectExpr("a", "b", *(f"{term} AS {name}" for name, term in MOMENTS.items()))
     sums = stack([found, late]).groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in MOMENTS))
     return sums.where(F.col("n") >= min_shared)
 
 
 def _paired_sums(cells: DataFrame, min_shared: int) -> DataFrame:
-    """The sums over ``cells`` for the pairs that may reach ``min_shared`` with the raters that were set ``aside``."""
-    left = cells.where("is_wanted").drop("is_wanted").toDF("user_id", "a", "x", "aside_a")
-    right = cells.toDF("user_id", "b", "y", "is_wanted", "aside_b")
+    """The sums over ``cells`` for the pairs that may reach ``min_shared`` with the raters that were set ``aside``.
+
+    Most pairs meet only once, so adding up before the shuffle would merge nothing and widen every row. Their bare
+    stars go to the task of one of the two businesses instead. That is never a popular one: two popular businesses can
+    meet very often, so their sums are formed before the shuffle.
+    """
+    per_user = cells.groupBy("user_id").agg(F.count("*").alias("rated"), F.count_if("is_wanted").alias("wanted"))
+    total = per_user.selectExpr("sum(wanted * (rated - (wanted + 1) / 2))").first()[0] or 0
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MEETINGS_PER_TASK))
+    scattered = _meetings(cells).where("NOT is_popular").drop("is_popular").repartition(tasks, "a")
+    frequent = _meetings(cells.where("is_popular"))
+    moments = [F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()]
+    sums = [meetings.groupBy("a", "b", "uncounted").agg(*moments) for meetings in (scattered, frequent)]
+    return stack(sums).where(F.col("n") + F.col("uncounted") >= min_shared).drop("uncounted")
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """The stars ``x`` and ``y`` of each shared rater of ``a`` and ``b``. If ``a`` ``is_popular``, then so is ``b``."""
+    rated = cells.select(*CELL, "is_popular", "aside", "is_wanted")
+    left = rated.where("is_wanted").drop("is_wanted").toDF("user_id", "a", "x", "popular_a", "aside_a")
+    right = rated.toDF("user_id", "b", "y", "popular_b", "aside_b", "is_wanted")
+    turned = (f"if(popular_a, {other}, {name}) AS {name}" for name, other in ("ab", "ba", "xy", "yx"))
     return (
         tiled_join(left, right, "user_id")
         .where("a < b OR NOT is_wanted")
-        .groupBy("a", "b", F.greatest("aside_a", "aside_b").alias("uncounted"))
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()))
-        .where(F.col("n") + F.col("uncounted") >= min_shared)
-        .drop("uncounted")
+        .selectExpr(*turned, "greatest(aside_a, aside_b) AS uncounted", "popular_a AND popular_b AS is_popular")
     )
 
 
 def most_similar(ratings: DataFrame, neighbours: int = NEIGHBOURS, min_shared: int = MIN_SHARED_USERS) -> DataFrame:
     """Each business's closest ``neighbours``, by similarity, then by shared users, then by id."""
     order = [F.desc("similarity"), F.desc("shared_users"), "neighbour_id"]
-    similar = similarities(stored_cells(ratings), min_shared)
+    users, businesses = (with_numbers(ratings.select(f"{side}_id").distinct(), side) for side in SIDES)
+    similar = similarities(stored_cells(_numbered(ratings, users, businesses)), min_shared)
+    for name in ("business_id", "neighbour_id"):
+        numbered = similar.withColumnRenamed(name, "number")
+        similar = lookup(numbered, businesses.toDF(name, "number"), "number").drop("number")
     return top_per_group(similar, ["business_id"], order, neighbours, "neighbour_rank").select(
         "business_id", "neighbour_rank", "neighbour_id", "shared_users", "similarity"
     )
@@ -121,19 +163,23 @@ def predict_from_neighbours(pairs: DataFrame, ratings: DataFrame, min_shared: in
     It is the business's smoothed mean, plus the similarity-weighted average of how far the user rated each such
     neighbour above that neighbour's mean.
     """
-    cells = stored_cells(ratings)
+    users, businesses = (with_numbers(ratings.select(f"{side}_id").distinct(), side) for side in SIDES)
+    cells = stored_cells(_numbered(ratings, users, businesses))
+    asked = materialize(lookup(lookup(pairs, users, "user_id"), businesses, "business_id"), "pairs")
+    wanted = asked.select("user_no", "business_no").toDF(*PAIR).dropna()
     mean = global_mean(cells)
     means = with_smoothed_mean(rating_totals(cells, "business_id"), mean).select("business_id", "smoothed_mean")
-    similar = materialize(similarities(cells, min_shared, wanted=pairs).drop("shared_users"), "similarities")
+    similar = materialize(similarities(cells, min_shared, wanted=wanted).drop("shared_users"), "similarities")
 
     rated = cells.selectExpr("user_id", "business_id AS neighbour_id", "stars")
-    neighbours = common_members(pairs.select(*PAIR).distinct(), rated, similar, "neighbour_id")
+    neighbours = common_members(wanted.distinct(), rated, similar, "neighbour_id")
     offsets = (
         lookup(neighbours, means.toDF("neighbour_id", "neighbour_mean"), "neighbour_id")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n"), F.expr("sum(similarity * (stars - neighbour_mean)) / sum(similarity) AS lift"))
     )
-    return lookup(lookup(pairs, means, "business_id"), offsets, *PAIR).select(
+    with_means = lookup(asked, means.toDF("business_no", "smoothed_mean"), "business_no")
+    return lookup(with_means, offsets.toDF("user_no", "business_no", "n", "lift"), "user_no", "business_no").select(
         *pairs.columns,
         F.expr("coalesce(n, 0) AS neighbour_count"),
         (F.coalesce("smoothed_mean", mean) + F.expr("coalesce(lift, 0)")).alias("prediction"),
