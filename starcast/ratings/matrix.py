@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.hot_keys import split_hot
 from starcast.operators.ordering import with_rank
 from starcast.sources.scratch import materialize
 
@@ -39,12 +40,19 @@ def partner_pages(ratings: DataFrame, side: str, partner: str, page_size: int =
 def partner_lists(ratings: DataFrame, side: str, partner: str) -> DataFrame:
     """The distinct partners of each user or business as one complete list, in code point order.
 
-    Ids are deduplicated and sorted in separate runs by first character, and the last step only joins the runs up.
+    An ordinary list is built in one shuffle. The partners of a hot id would crowd a task that way, so they are
+    deduplicated and sorted in separate runs by first character, and a second shuffle only joins the runs up.
     The finished list is still a single value, which Spark limits to 2 GB; past that, use :func:`partner_pages`.
     """
     owner, member = f"{side}_id", f"{partner}_id"
-    runs = ratings.groupBy(owner, F.substring(member, 1, 1)).agg(F.sort_array(F.collect_set(member)).alias("run"))
-    return runs.groupBy(owner).agg(
-        F.sum(F.size("run")).alias(f"{partner}_count"),
-        F.flatten(F.sort_array(F.collect_list("run"))).alias(f"{partner}_ids"),
+    count, ids = f"{partner}_count", f"{partner}_ids"
+    ordinary, hot = split_hot(ratings, owner)
+    members = F.collect_set(member)
+    lists = ordinary.groupBy(owner).agg(F.size(members).cast("bigint").alias(count), F.sort_array(members).alias(ids))
+
+    runs = hot.groupBy(owner, F.substring(member, 1, 1)).agg(F.sort_array(members).alias("run"))
+    hot_lists = runs.groupBy(owner).agg(
+        F.sum(F.size("run")).alias(count), F.flatten(F.sort_array(F.collect_list("run"))).alias(ids)
     )
+    # The long lists go first: if the first part of a union turns out empty, Spark copies the rows of the second.
+    return hot_lists.unionByName(lists)
