@@ -41,6 +41,22 @@ def test_the_businesses_of_ordinary_users_are_shuffled_once(spark, tmp_path):
     assert final_plan(partner_lists(ratings, "user", "business")).count("Exchange") == 1
 
 
+def test_only_the_users_of_a_hot_business_are_shuffled_twice(spark, tmp_path):
+    ratings = many_ratings(spark, hot_business="id % 5 = 0")
+    shuffled = shuffled_bytes(spark, tmp_path, lambda: partner_lists(ratings, "business", "user").toArrow())
+    assert 0 < shuffled / RATINGS < 70
+    raters = ratings.toPandas().groupby("business_id").user_id
+    expected = [(business, users.nunique(), sorted(set(users))) for business, users in raters]
+    assert_rows(partner_lists(ratings, "business", "user"), expected)
+
+
+def test_the_list_of_a_hot_business_is_joined_up_from_runs_and_not_copied(spark):
+    plan = final_plan(partner_lists(many_ratings(spark, hot_business="true"), "business", "user"))
+    last_stage = plan.partition("Exchange")[0]
+    assert "collect_list(run" in last_stage
+    assert "collect_set" not in last_stage and "Project" not in last_stage
+
+
 def test_lists_keep_null_owners_and_drop_null_and_repeated_partners(spark, any_hot_ids):
     pairs = [(user, business) for user in ("busy", None) for business in [*ODD_IDS, None] * 2]
     pairs += [("", "b"), ("", "b"), ("", "a"), ("lone", None)]
