@@ -1,6 +1,6 @@
 """Telling hot keys from ordinary ones, so that only hot keys pay for being spread over many tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
@@ -13,15 +13,23 @@ HOT_SHARE = 0.1
 HARMLESS_ROWS = 10_000
 
 
-def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that can be shuffled by ``key`` alone without crowding a task, and those of the hot keys.
+def find_hot(rows: DataFrame, *keys: str) -> tuple[Column, int]:
+    """The condition that a row's ``keys`` are frequent enough to crowd a task, and the number of all ``rows``.
 
-    The keys are counted now, in a sketch of fixed size. Its estimates only choose the part: every key, null included,
-    lies wholly in one of the two. The count reads only the key, and each part then reads ``rows`` on its own, so they
-    should be cheap to scan. If no key is hot, that part reads nothing.
+    The keys are counted now, in a sketch of fixed size. The condition rests on estimates, but it is never null and is
+    the same for all rows of a key, null included, so it can choose between two ways to an exact result.
     """
-    sketch = F.expr(f"approx_top_k(hash(`{key}`), {TRACKED_KEYS}, {TRACKED_KEYS})")
+    sketch = F.call_function("approx_top_k", F.hash(*keys), F.lit(TRACKED_KEYS), F.lit(TRACKED_KEYS))
     frequent, total = rows.agg(sketch, F.count("*")).first()
     most_rows = max(HOT_SHARE * total / shuffle_partitions(rows.sparkSession), HARMLESS_ROWS)
-    is_hot = F.hash(key).isin([key_hash for key_hash, count in frequent if count > most_rows])
+    return F.hash(*keys).isin([key_hash for key_hash, count in frequent if count > most_rows]), total
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be shuffled by ``key`` alone without crowding a task, and those of the hot keys.
+
+    :func:`find_hot` reads the key, and each part then reads ``rows`` on its own, so they should be cheap to scan. If no
+    key is hot, that part reads nothing.
+    """
+    is_hot, _ = find_hot(rows, key)
     return rows.where(~is_hot), rows.where(is_hot)

@@ -1,9 +1,12 @@
 """Counts and means of the ratings of each user and business. Every row counts, repeated pairs too."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import shrunk_mean
+from starcast.operators.hot_keys import find_hot
 
 PAIR = ("user_id", "business_id")
 SIDES = ("user", "business")
@@ -11,6 +14,9 @@ SIDES = ("user", "business")
 # A smoothed mean is pulled toward the global mean as if by this many further ratings.
 PRIOR_WEIGHT = 5
 
+# So many ratings are sorted and summed in less than 100 MB. Their compressed size would be no guide to that.
+RATINGS_PER_TASK = 200_000
+
 
 def global_mean(ratings: DataFrame) -> Column:
     """The mean of all stars, computed now and returned as a constant."""
@@ -27,9 +33,30 @@ def per_side(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("stack(2, 'user', user_id, 'business', business_id) AS (side, entity_id)", *columns)
 
 
-def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
-    """Per key, ``rating_count`` and ``star_sum``."""
-    return ratings.groupBy(*keys).agg(F.count("*").alias("rating_count"), F.sum("stars").alias("star_sum"))
+def rating_totals(ratings: DataFrame, *keys: str, together: str | None = None) -> DataFrame:
+    """Per key, ``rating_count`` and ``star_sum``.
+
+    ``together`` names one of the ``keys``. Totals that share its value then lie in one task, unless it is hot, so that
+    a further aggregation by it has little left to shuffle. This suits groups of mostly one row, such as pairs.
+    """
+    totals = {"rating_count": F.count("*"), "star_sum": F.sum("stars")}
+    if together is None:
+        return ratings.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+
+    # The groups of a hot value are spread over all tasks, and a group that is hot itself is summed before its shuffle.
+    hot_value, row_count = find_hot(ratings, together)
+    hot_group, _ = find_hot(ratings.where(hot_value), *keys)
+    route = F.when(hot_value, F.hash(*keys)).otherwise(F.hash(together))
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / RATINGS_PER_TASK))
+    # Sorted rows compress better in the shuffle, because equal ids follow each other.
+    gathered = ratings.where(~hot_group).sortWithinPartitions(together, *keys).repartition(tasks, route)
+
+    # A window needs one sort, where groupBy would hold these rows in two hash tables in the same task.
+    group = Window.partitionBy(*keys, route).orderBy("stars")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = (total.over(whole_group).alias(name) for name, total in totals.items())
+    summed = gathered.select(*keys, *sums, F.row_number().over(group).alias("_place")).where("_place = 1")
+    return summed.drop("_place").unionByName(rating_totals(ratings.where(hot_group), *keys))
 
 
 def with_smoothed_mean(totals: DataFrame, mean: Column, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
@@ -40,7 +67,7 @@ def with_smoothed_mean(totals: DataFrame, mean: Column, prior_weight: float = PR
 
 def rating_statistics(ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Per user and per business: its ratings, its distinct partners, and its plain and smoothed mean."""
-    pairs = per_side(rating_totals(ratings, *PAIR), "rating_count", "star_sum")
+    pairs = per_side(rating_totals(ratings, *PAIR, together="user_id"), "rating_count", "star_sum")
     totals = pairs.groupBy("side", "entity_id").agg(
         F.sum("rating_count").alias("rating_count"),
         F.count("*").alias("partner_count"),

@@ -4,8 +4,10 @@ import pytest
 
 from starcast.operators import hot_keys
 from starcast.operators.hot_keys import split_hot
+from starcast.ratings import statistics
 from starcast.ratings.matrix import partner_lists
-from tests.helpers import assert_rows, final_plan, ratings_table, shuffled_bytes
+from starcast.ratings.statistics import PAIR, rating_statistics, rating_totals
+from tests.helpers import assert_rows, assert_same_table, final_plan, ratings_table, shuffled_bytes
 
 RATINGS = 60_000
 ODD_IDS = ["", " a", "A", "a", "a ", "ab", "\uff5e", "\U0001f600"]
@@ -69,3 +71,43 @@ def test_no_ratings_give_no_lists(spark):
     lists = partner_lists(ratings_table(spark, []), "user", "business")
     assert lists.dtypes == [("user_id", "string"), ("business_count", "bigint"), ("business_ids", "array<string>")]
     assert_rows(lists, [])
+
+
+def test_statistics_add_up_each_user_before_the_second_shuffle(spark, tmp_path, unmerged_partitions, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    ratings = many_ratings(spark)
+    shuffled = shuffled_bytes(spark, tmp_path, lambda: rating_statistics(ratings).toArrow())
+    assert 0 < shuffled / RATINGS < 90
+    assert final_plan(rating_statistics(ratings)).count("Exchange") == 2
+
+
+def test_totals_keep_ordinary_users_together_and_spread_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "RATINGS_PER_TASK", 2000)
+    ratings = many_ratings(spark, hot_user="id % 5 < 2", hot_business="id % 5 = 0")
+    totals = rating_totals(ratings, *PAIR, together="user_id")
+    assert_same_table(totals, rating_totals(ratings, *PAIR))
+
+    placed = totals.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    tasks_per_user = placed.groupby("user_id").task.nunique()
+    assert tasks_per_user.drop("hot").max() == 1
+    assert placed.groupby("task").size().max() < 2000
+    plan = final_plan(totals)
+    assert plan.count("Exchange") == 2 and "partial_count" in plan
+
+
+def test_statistics_count_null_ids_null_stars_and_repeated_rows(spark, any_hot_ids):
+    triples = [("busy", "b", 3.0)] * 12 + [("busy", None, 5.0), ("busy", None, None), ("", "", None)]
+    triples += [(None, "b", 1.0), (None, None, 2.0), (None, None, 4.0)]
+    expected = [
+        ("user", "busy", 14, 2, 41 / 14, 3, 56 / 19),
+        ("user", "", 1, 1, None, 3, None),
+        ("user", None, 3, 2, 7 / 3, 3, 22 / 8),
+        ("business", "b", 13, 2, 37 / 13, 3, 52 / 18),
+        ("business", "", 1, 1, None, 3, None),
+        ("business", None, 4, 2, 11 / 4, 3, 26 / 9),
+    ]
+    assert_rows(rating_statistics(ratings_table(spark, triples)), expected)
+
+
+def test_no_ratings_give_no_statistics(spark):
+    assert_rows(rating_statistics(ratings_table(spark, [])), [])
